@@ -62,7 +62,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def assert_load_matches_sql(frame: DataFrame, data_dir: str, sql: str, old_table: str) -> None:
-    """Assert that ids are unique, and that the rows match once ids above the old ones are nulled."""
+    """Assert that ids are unique, and that the rows match with ids above the old ones as null."""
     ids = [row.id for row in frame.select("id").collect()]
     assert None not in ids and len(set(ids)) == len(ids)
     [(last_old_id,)] = sql_rows(data_dir, f"SELECT greatest(max(id), 0) FROM {old_table}")

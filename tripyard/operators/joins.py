@@ -1,5 +1,6 @@
 """Equi-joins that do not send a hot key's rows to a single task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,13 @@ from tripyard.sources.scratch import Stored
 BROADCAST_SETTING = "spark.tripyard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key is hot above this share of the rows, so at most 1,000 keys are.
-HOT_SHARE = 0.001
-MAX_SALTS = 512
+# A key is hot if it has one in this many rows, so at most this many keys are.
+_HOT_ONE_IN = 1_000
+# The share of rows on which keys are counted. It decides only how a join is spread, not its result.
+_CENSUS_SHARE = 0.01
+# Salts land on tasks at random, so it takes several per task to even them out.
+_SALTS_PER_TASK = 16
+_STREAM_SALTS = 32
 
 
 def may_broadcast(spark: SparkSession, size: int) -> bool:
@@ -64,12 +69,13 @@ def salted_join(
     ``census`` if that has the same keys and is cheaper to read. A stream cannot be read ahead, so
     there every key counts as hot.
     """
-    salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     if facts.isStreaming:
-        is_hot = F.lit(True)
+        is_hot, salts = F.lit(True), _STREAM_SALTS
     else:
-        hot = frequent_hashes(facts if census is None else census, keys, HOT_SHARE)
-        is_hot = is_among("_hash", hot)
+        hashes, salts = _hot_keys(facts if census is None else census, keys)
+        if salts <= 1:
+            return join_on(facts, table, keys, how, also)
+        is_hot = is_among("_hash", hashes)
     # Both terms are the same when a task is retried. The second one also parts identical rows.
     salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(salts)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -80,6 +86,13 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def frequent_hashes(rows: DataFrame, keys: Sequence[str], share: float) -> list[int]:
-    """At most ``1 / share`` key hashes, among them those of all keys with that share of rows."""
-    return rows.select(key_hash(keys).alias("hash")).freqItems(["hash"], share).first()[0]
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """The hashes of the hot keys, and the number of salts that the hottest one needs."""
+    sampled = rows.select(key_hash(keys).alias("hash")).sample(_CENSUS_SHARE, seed=0)
+    commonest = sampled.rollup("hash").count().orderBy(F.desc("count")).limit(_HOT_ONE_IN + 1)
+    counts = dict(commonest.where(F.col("count") > 1).collect())
+    total = counts.pop(None, 1)
+    hot = {hashed: count for hashed, count in counts.items() if count * _HOT_ONE_IN >= total}
+    hottest = max(hot.values(), default=0)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return list(hot), min(hottest, math.ceil(hottest / total * tasks * _SALTS_PER_TASK))

@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 
 def forecast_weekly_trips(trips: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Forecast the latest ``horizon`` weeks from those before, beside ``actual`` and ``baseline``."""
+    """Forecast the latest ``horizon`` weeks from those before, to compare with what happened."""
     examples = store(_examples(trips, horizon)).rows
     age = F.col("age")
     weights = _fit(examples.where(age - F.col("ahead") >= horizon), horizon)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tripyard.functions.clock import month_start
-from tripyard.functions.keys import is_among, key_hash
+from tripyard.functions.keys import key_hash
 from tripyard.operators.cleaning import dated
-from tripyard.operators.joins import frequent_hashes
+from tripyard.operators.joins import lookup
 from tripyard.operators.locating import SIDES, located, route_km
 from tripyard.schemas import DATE, RECORD_KEY, TEXT, schema
 from tripyard.sources.inputs import read_input
+from tripyard.sources.scratch import store
 from tripyard.sources.warehouse import Warehouse
 
 TRIP_SKETCHES = schema(region=TEXT, month=DATE, sketch=BinaryType())
@@ -21,6 +22,7 @@ TRIP_SKETCHES = schema(region=TEXT, month=DATE, sketch=BinaryType())
 _LOG_BUCKETS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
+_PARTITIONS_PER_SKETCH = 512
 
 
 def trip_sketches(records: DataFrame) -> DataFrame:
@@ -59,13 +61,33 @@ def approx_distance_quantiles(
 def hot_points(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The origins and destinations that make up at least one in ``one_in`` of their side.
 
-    A frequent-items summary names a bounded set of candidates, and a second scan counts only them.
-    The long tail of points is never shuffled.
+    Frequent-items sketches name the candidates and a second scan counts only them, so the long
+    tail of points is never shuffled. There is a sketch for every few hundred input partitions; a
+    point that is hot overall is hot in at least one of them.
     """
-    origins, destinations = (_candidate_counts(records, side, one_in) for side in SIDES)
+    points = (
+        records.select(*(F.col(f"{side}_coord").alias(side) for side in SIDES))
+        .unpivot([], SIDES, "side", "point")
+        .where(F.isnotnull("point"))
+        .withColumn("hash", F.xxhash64("point"))
+    )
+    # Tracking ten times the items that can be hot keeps a count's error under half the threshold.
+    sketch = F.call_function("approx_top_k", "hash", F.lit(2 * one_in), F.lit(10 * one_in))
+    candidates = (
+        points.withColumn("stretch", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SKETCH))
+        .groupBy("side", "stretch")
+        .agg(sketch.alias("commonest"), F.count("*").alias("total"))
+        .select("side", "total", F.inline("commonest"))
+        .where(F.col("count") * one_in >= F.col("total"))
+        .select("side", F.col("item").alias("hash"), F.lit(True).alias("is_candidate"))
+        .distinct()
+    )
+    # All other points share the null group, so that a side's total comes from the same scan.
     count = F.col("records_estimate")
     return (
-        origins.unionByName(destinations)
+        lookup(points, store(candidates), ["side", "hash"], "left")
+        .groupBy("side", F.when(F.col("is_candidate"), F.col("point")).alias("point"))
+        .agg(F.count("*").alias("records_estimate"))
         .withColumn("total", F.sum(count).over(Window.partitionBy("side")))
         .where(F.isnotnull("point") & (count * one_in >= F.col("total")))
         .drop("total")
@@ -86,18 +108,6 @@ def run_approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return approx_distance_quantiles(read_input(spark, data_dir, "trips_ldw"))
 
 
-def run_approx_hot_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_hot_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the exact points that dominate the feed, such as stands and device defaults."""
     return hot_points(read_input(spark, data_dir, "raw_trips"))
-
-
-def _candidate_counts(records: DataFrame, side: str, one_in: int) -> DataFrame:
-    points = records.select(F.col(f"{side}_coord").alias("point")).where(F.isnotnull("point"))
-    candidates = frequent_hashes(points, ["point"], 1 / (one_in + 1))
-    # All other points share the null group, so that the side's total comes from the same scan.
-    candidate = F.when(is_among("hash", candidates), F.col("point")).alias("point")
-    return (
-        points.withColumn("hash", key_hash(["point"]))
-        .groupBy(F.lit(side).alias("side"), candidate)
-        .agg(F.count("*").alias("records_estimate"))
-    )

@@ -67,7 +67,7 @@ class FileJob(StreamJob):
 
     @abstractmethod
     def load(self, records: DataFrame, tag: str) -> dict[str, int]:
-        """Load a batch; return its numbers of ``records``, ``rejected`` ones and ``loaded`` trips."""
+        """Load a batch and count its ``records``, the ``rejected`` and the ``loaded`` ones."""
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Load the batch, unless the log shows that it is complete already."""
