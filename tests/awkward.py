@@ -35,6 +35,7 @@ ODD_HALVES = [
     ("7.50", "45.0"),
     ("-0", "0"),
     ("0", "-0.0"),
+    ("45", "7.5"),
     ("181", "0"),
     ("0", "90.1"),
     ("NaN", "NaN"),

@@ -6,13 +6,16 @@ import pytest
 
 from tests.comparing import assert_load_matches_sql, assert_matches_sql
 from tripyard.plain_sql import plain_sql
-from tripyard.plans.ingest import backlog, bucket, chunks, recovery, status
+from tripyard.plans.ingest import attempts, backlog, bucket, chunks, recovery, status
 from tripyard.plans.quality import repeats, timeliness, validation
 from tripyard.plans.reports import demand, estimates, sources, weekly
 from tripyard.plans.spatial import areas, places, routes, similarity
 from tripyard.plans.warehouse import corrections, exports, merge, reshaping, totals
 
 EXACT_JOBS = [
+    attempts.run_attempt_summary,
+    attempts.run_failure_causes,
+    attempts.run_task_durations,
     backlog.run_clean_trips,
     backlog.run_union_batches,
     bucket.run_read_csv_files,
@@ -20,7 +23,6 @@ EXACT_JOBS = [
     chunks.run_clean_chunks_to_csv,
     chunks.run_write_chunk_files,
     recovery.run_resume_failed_loads,
-    status.run_attempt_summary,
     status.run_ingest_status,
     repeats.run_chunk_dedup_leak,
     repeats.run_duplicate_key_report,
@@ -31,6 +33,7 @@ EXACT_JOBS = [
     timeliness.run_late_arrivals,
     timeliness.run_source_silences,
     validation.run_check_csv_files,
+    validation.run_label_spellings,
     validation.run_profile_raw_trips,
     validation.run_quarantine_bad_trips,
     demand.run_busiest_hour,
@@ -49,6 +52,7 @@ EXACT_JOBS = [
     weekly.run_weekly_trend,
     areas.run_area_flows,
     areas.run_region_mismatches,
+    areas.run_swapped_axes,
     areas.run_weekly_average_by_box,
     places.run_pickup_hotspots,
     routes.run_similar_trip_groups,
@@ -59,6 +63,7 @@ EXACT_JOBS = [
     exports.run_database_append,
     exports.run_export_trips_csv,
     merge.run_new_trips,
+    merge.run_new_weekly_counts,
     merge.run_staged_trip_outcomes,
     reshaping.run_compact_warehouse,
     reshaping.run_typed_trip_points,

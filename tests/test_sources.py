@@ -49,6 +49,8 @@ def test_a_failed_load_leaves_the_table_as_it_was(warehouse, frame, stop_before_
     with pytest.raises(Stop):
         warehouse.trips.replace(frame([trip(2)], TRIP_VALUES))
     assert rows_of(warehouse.trips.read(), *TRIP_FIELDS) == [trip(1)]
+    [leftover] = warehouse.trips.superseded()
+    assert rows_of(warehouse.spark.read.parquet(leftover), *TRIP_FIELDS) == [trip(2)]
 
 
 def test_months_are_read_and_replaced_alone(warehouse, frame):

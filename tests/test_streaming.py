@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, late records and batches that fail midway."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import to_arrow
 from tests.comparing import in_order, rows_of
+from tests.conftest import Stop
 from tests.examples import drop_file, names_below, record, trip
 from tripyard.schemas import AREA_BOXES, ATTEMPTS, DROP_FILES, RECORD_TEXT, TRIP_FIELDS
 from tripyard.sources.storage import unique_name
-from tripyard.streaming.ingest import LandTrips, MergeTrips, watch_drop_folder
+from tripyard.streaming.ingest import LandTrips, MergeTrips
 from tripyard.streaming.monitoring import OverdueFiles, StatusAlerts, file_events
 from tripyard.streaming.summaries import BoxCounts, LatestSource, SourceSpells, WeeklyTrips
 
@@ -49,12 +51,14 @@ def attempt(key: int, file_id: int, outcome: str, try_no: int = 1, minutes: int
     return key, file_id, "load_counts", try_no, started_at, 1.0, outcome, None
 
 
-def test_files_land_once(spark, warehouse, tmp_path, crash_then_restart):
-    job, stream = LandTrips(warehouse), watch_drop_folder(spark, str(tmp_path))
-    drop_file(tmp_path, "1_feed.csv", record(1), record(1, "later"), record(2, time="soon"))
-    crash_then_restart(job, stream, "landed_trips")
-    drop_file(tmp_path, "2_feed.csv", record(1))
-    LandTrips(warehouse).catch_up(stream)
+def test_files_land_once_even_under_a_reused_name(warehouse, tmp_path, stop_before_commit):
+    job = LandTrips(warehouse)
+    drop_file(tmp_path, "feed.csv", record(1), record(1, "later"), record(2, time="soon"))
+    stop_before_commit("landed_trips")
+    with pytest.raises(StreamingQueryException):
+        job.watch(str(tmp_path), once=True)
+    drop_file(tmp_path, "feed.csv", record(1))
+    LandTrips(warehouse).watch(str(tmp_path), once=True)
 
     assert rows_of(job.table.read()) == [(1, 1, *trip(1)), (2, 1, *trip(1))]
     assert rows_of(warehouse.quarantine.read(), "file_id", "line_no") == [(1, 3)]
@@ -63,18 +67,34 @@ def test_files_land_once(spark, warehouse, tmp_path, crash_then_restart):
         ("success", 1, 0, 1),
         ("success", 3, 1, 1),
     ]
-    assert "1_feed.csv" in names_below(tmp_path / "done")
+    assert names_below(tmp_path) == names_below(tmp_path / "done") == ["feed.csv", "feed.csv"]
 
 
-def test_batches_merge_against_all_history(spark, warehouse, tmp_path, crash_then_restart):
-    job, stream = MergeTrips(warehouse), watch_drop_folder(spark, str(tmp_path))
+def test_a_running_watch_merges_against_all_history(
+    warehouse, tmp_path, stop_before_commit, monkeypatch
+):
     drop_file(tmp_path, "a.csv", record(1), record(2, time=None))
-    crash_then_restart(job, stream, "merged_trips_batches")
+    stop_before_commit("merged_trips_batches")
+    with pytest.raises(StreamingQueryException):
+        MergeTrips(warehouse).watch(str(tmp_path))
+
     ancient = "1999-01-01 00:00:00"
-    drop_file(tmp_path, "b.csv", record(1, "later"), record(2, time=None), record(3, time=ancient))
-    job.catch_up(stream)
+    late_records = [record(1, "later"), record(2, time=None), record(3, time=ancient)]
+    pauses = []
+
+    def pause(seconds: int) -> None:
+        if pauses:
+            raise Stop
+        pauses.append(seconds)
+        drop_file(tmp_path, "b.csv", *late_records)
+        os.utime(tmp_path / "consume" / "b.csv", (0, 0))
+
+    monkeypatch.setattr("tripyard.streaming.ingest.sleep", pause)
+    with pytest.raises(Stop):
+        MergeTrips(warehouse).watch(str(tmp_path))
     expected = [trip(1), trip(2, time=None), trip(3, time=ancient)]
     assert rows_of(warehouse.trips.read(), *TRIP_FIELDS) == in_order(expected)
+    assert pauses == [30]
 
 
 def test_weekly_trips_count_each_trip_once(warehouse, arrive, crash_then_restart):

@@ -19,7 +19,7 @@ from tripyard.plans.warehouse.reshaping import compact_warehouse
 from tripyard.session import build_session
 from tripyard.sources.deliveries import NUMBERED, PLAIN
 from tripyard.sources.warehouse import Warehouse
-from tripyard.streaming.ingest import MergeTrips, watch_drop_folder
+from tripyard.streaming.ingest import MergeTrips
 
 LAYOUTS = {"plain": PLAIN, "numbered": NUMBERED}
 SHOWN_ROWS = 50
@@ -105,9 +105,8 @@ def _ingest_bucket(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge files into the warehouse as they appear in DROP_DIR/consume."""
-    layout = LAYOUTS[options.layout]
-    job = MergeTrips(Warehouse(spark, options.warehouse), layout)
-    job.start(watch_drop_folder(spark, options.drop_dir, layout), options.once).awaitTermination()
+    job = MergeTrips(Warehouse(spark, options.warehouse), LAYOUTS[options.layout])
+    job.watch(options.drop_dir, options.once)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -8,6 +8,10 @@ POINT_OPEN = "POINT ("
 POINT_CLOSE = ")"
 
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
+# Nearly all coordinates show by their whole degrees that they are in range. Matching these first
+# spares them a conversion to double, which costs more than the match.
+_SURE_LONGITUDE = r"-?(?:1[0-7][0-9]|[0-9]{1,2})(?:\.[0-9]+)?"
+_SURE_LATITUDE = r"-?[1-8]?[0-9](?:\.[0-9]+)?"
 
 
 def strip_point(point: Column) -> Column:
@@ -28,15 +32,24 @@ def join_point(first: Column, second: Column) -> Column:
 
 def is_plain_point(point: Column) -> Column:
     """Whether the text is exactly ``POINT (x y)`` with two plain decimal numbers."""
-    return point.rlike(rf"\APOINT \({_NUMBER} {_NUMBER}\)\z")
+    return _has_shape(point, _NUMBER, _NUMBER)
+
+
+def is_sound_point(point: Column) -> Column:
+    """Whether the text is a plain point that lies on the globe."""
+    is_sure = _has_shape(point, _SURE_LONGITUDE, _SURE_LATITUDE)
+    return is_sure | (is_plain_point(point) & is_on_globe(*split_point(point)))
 
 
 def is_on_globe(lon: Column, lat: Column) -> Column:
     """Whether two texts are plain decimal numbers that make a longitude and a latitude."""
-    plain = rf"\A{_NUMBER}\z"
-    return (
-        lon.rlike(plain)
-        & lat.rlike(plain)
-        & (F.abs(lon.try_cast("double")) <= 180)
-        & (F.abs(lat.try_cast("double")) <= 90)
-    )
+    return _is_within(lon, 180, _SURE_LONGITUDE) & _is_within(lat, 90, _SURE_LATITUDE)
+
+
+def _is_within(text: Column, limit: int, sure: str) -> Column:
+    in_range = text.rlike(rf"\A{_NUMBER}\z") & (F.abs(text.try_cast("double")) <= limit)
+    return text.rlike(rf"\A{sure}\z") | in_range
+
+
+def _has_shape(point: Column, x: str, y: str) -> Column:
+    return point.rlike(rf"\APOINT \({x} {y}\)\z")

@@ -41,9 +41,7 @@ def _stars(edges: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[leaves], "b": nodes[root[leaves]]})
 
 
-def settle_visits(
-    nodes: pd.DataFrame, links: pd.DataFrame, tolerance: float
-) -> pd.DataFrame:
+def settle_visits(nodes: pd.DataFrame, links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     """Solve ``visits = inflow + the shares of visits passed on along links`` for one block."""
     index = pd.Index(nodes["node"])
     source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])

@@ -35,8 +35,8 @@ def fit_groups(
     ``points`` is read once per pass and should be stored.
     """
     centres = store(_seed_centres(points, group, features, k, seed))
-    cluster = nearest_centre("centres", features, k)
-    moved = cluster != nearest_centre("previous", features, k)
+    cluster = nearest_centre("centres", features)
+    moved = cluster != nearest_centre("previous", features)
     for finished in range(max_passes):
         assigned = lookup(points, centres.select(group, "centres", "previous"), [group]).select(
             group, *features, cluster.alias("cluster"), moved.alias("moved")
@@ -51,17 +51,15 @@ def fit_groups(
     return centres.select(group, "centres")
 
 
-def nearest_centre(centres: str, features: Sequence[str], k: int) -> Column:
-    """The index of the nearest among the up to ``k`` vectors in an array column."""
-    distances = [
-        " + ".join(
-            f"pow(`{name}` - get(get(`{centres}`, {index}), {axis}), 2)"
-            for axis, name in enumerate(features)
-        )
-        for index in range(k)
-    ]
-    listed = F.expr(f"array({', '.join(distances)})")
-    return (F.array_position(listed, F.array_min(listed)) - 1).cast("int")
+def nearest_centre(centres: str, features: Sequence[str]) -> Column:
+    """The index of the vector in an array column that is nearest to a row's features."""
+
+    def ranked(centre: Column, index: Column) -> Column:
+        distance = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
+        return F.struct(distance.alias("distance"), index.alias("index"))
+
+    # Spelling out all centres instead generates a method too long for the JVM to compile.
+    return F.array_min(F.transform(centres, ranked))["index"]
 
 
 def _seed_centres(

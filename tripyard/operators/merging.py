@@ -54,4 +54,5 @@ def possible_matches(table: Table, batch: DataFrame, key: Sequence[str]) -> Data
 
 def upsert(table: Table, changed: DataFrame, key: Sequence[str]) -> None:
     """Rewrite a summary table with ``changed`` in place of the rows that have their keys."""
-    table.replace(join_on(table.read(), changed, key, "left_anti").unionByName(changed))
+    others = join_on(table.read(), changed, key, "left_anti")
+    table.replace(others.unionByName(changed).hint("rebalance"))

@@ -39,23 +39,22 @@ def pagerank(
     is_inner = F.col("block") == F.col("target_block")
     inner = links.where(is_inner).select("block", "source", "target", "share")
     crossing = links.where(~is_inner).select("source", "target", "share")
-    has_crossing = not crossing.isEmpty()
-
-    def settle(block_nodes, block_links):
-        return kernels.settle_visits(block_nodes, block_links, tolerance / 100)
-
     inflow = nodes.rows.select("block", "node", F.lit(1.0).alias("inflow"))
-    while True:
-        blocks = inflow.groupBy("block").cogroup(inner.groupBy("block"))
-        state = store(
-            blocks.applyInPandas(settle, "block long, node long, inflow double, visits double")
-        )
-        if not has_crossing:
-            break
-        exchanged = store(_exchange(state, crossing)).rows
-        if exchanged.where(F.col("change") > tolerance).isEmpty():
-            break
-        inflow = exchanged.drop("change")
+
+    if crossing.isEmpty():
+        state = _settle_blocks(inflow, inner, tolerance)
+    else:
+        # Cached by block, the links are not shuffled again; a lost copy is read anew.
+        inner = inner.repartition("block").sortWithinPartitions("block").persist()
+        try:
+            while True:
+                state = _settle_blocks(inflow, inner, tolerance)
+                exchanged = store(_exchange(state, crossing)).rows
+                if exchanged.where(F.col("change") > tolerance).isEmpty():
+                    break
+                inflow = exchanged.drop("change")
+        finally:
+            inner.unpersist()
     total = state.rows.agg(F.sum("visits")).first()[0] or 1.0
     return state.rows.select("node", (F.col("visits") / total).alias("score"))
 
@@ -85,6 +84,15 @@ def _links(flows: DataFrame, nodes: Stored, damping: float) -> DataFrame:
     return both.select("source", "target", share, "block", "target_block")
 
 
+def _settle_blocks(inflow: DataFrame, inner: DataFrame, tolerance: float) -> Stored:
+    def settle(nodes, links):
+        return kernels.settle_visits(nodes, links, tolerance / 100)
+
+    blocks = inflow.groupBy("block").cogroup(inner.groupBy("block"))
+    columns = "block long, node long, inflow double, visits double"
+    return store(blocks.applyInPandas(settle, columns))
+
+
 def _exchange(state: Stored, crossing: DataFrame) -> DataFrame:
     """Each node's next inflow: its own walker and those who come from other blocks."""
     senders = state.select(F.col("node").alias("source"), "visits")

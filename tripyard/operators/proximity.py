@@ -1,5 +1,16 @@
-"""Finding trips that are close in time and at both ends, without comparing all pairs."""
+"""Finding trips that are close in time and at both ends, without comparing all pairs.
 
+Three steps keep the pairs few, and none of them loses one:
+
+* Exact copies are folded into a *spot*, named after their lowest id.
+* Spots are filed in *blocks* of time and of three-dimensional space at either end, and meet only
+  the blocks that their tolerance reaches into, about 3.6 in all. A chord is never longer than its
+  arc, so this holds at the poles and the date line too.
+* In a crowded block, the spots within half the tolerance of the typical route form a *lane*. Any
+  two of them are close at both ends, so among themselves they fold into one spot per moment.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,15 +19,21 @@ from pyspark.sql import functions as F
 from tripyard.functions.clock import SECOND, epoch_micros
 from tripyard.functions.geo import haversine_km, space_km
 from tripyard.functions.keys import all_of, floor_div
-from tripyard.operators.joins import salted_join
+from tripyard.operators.joins import join_on, lookup, salted_join
 from tripyard.operators.locating import ROUTE, SIDES, located
+from tripyard.operators.ordering import keep_first
+from tripyard.sources.scratch import Stored, measure, store
 
 SPOT = ("micros", *ROUTE)
+# A block is crowded with more spots than this.
+CROWD = 200
 
 # Block widths, in tolerances. Wider blocks hold more strangers; narrower ones need more probes.
 _SPACE_WIDTH = 10
 _TIME_WIDTH = 5
 _ROUNDING_KM = 1e-6
+_SPOT_COLUMNS = ("spot", "copies", "lane", *SPOT)
+_LANE_ROUTE = tuple(f"lane_{name}" for name in ROUTE)
 
 
 @dataclass(frozen=True)
@@ -27,64 +44,138 @@ class Tolerance:
     km: float = 0.1
 
 
-def placed_trips(trips: DataFrame) -> DataFrame:
-    """The ``id`` and the numeric ``SPOT`` of each trip that has a time and two usable points."""
+@dataclass(frozen=True)
+class Layer:
+    """A share of all pairs of alike trips. Each pair is in exactly one layer.
+
+    ``trips`` have an ``id`` and a ``SPOT``. ``copied`` names the ``spot`` of those that share one;
+    they are pairs of this layer if it ``counts_inside``. ``pairs`` has every two alike spots once:
+    ``spot``, ``copies``, ``other_spot`` and ``other_copies``.
+    """
+
+    trips: DataFrame
+    copied: Stored
+    pairs: DataFrame
+
+
+def alike_layers(trips: DataFrame, tolerance: Tolerance, crowd: int = CROWD) -> list[Layer]:
+    """First the layer of all trips with a time and usable points, then that of the lanes if any."""
     timed = located(trips.where(F.isnotnull("datetime")))
-    return timed.select("id", epoch_micros("datetime").alias("micros"), *ROUTE)
+    placed = timed.select("id", epoch_micros("datetime").alias("micros"), *ROUTE)
+    spots = _fold(placed.withColumn("lane", F.lit(None).cast("long")))
+    loads = _filed(spots, tolerance).groupBy("block").count()
+    crowded = store(loads.where(F.col("count") > crowd).select("block"))
+    if not crowded.count:
+        probes, filed = _probes(spots, tolerance), _as_other(_filed(spots, tolerance))
+        pairs = join_on(probes, filed, ["block"], also=_is_alike(tolerance))
+        return [Layer(placed, _copied(spots, F.lit(True)), pairs)]
+
+    lanes = store(_join_lanes(spots, crowded, tolerance))
+    spots = store(lookup(spots.drop("lane"), lanes.select("spot", "lane"), ["spot"], "left")).rows
+    outer = Layer(placed, _copied(spots, F.isnull("lane")), _pairs_across_lanes(spots, tolerance))
+
+    in_lanes = lookup(placed, lanes, SPOT).select("id", "lane", "micros", *_LANE_ROUTE)
+    snapped = in_lanes.toDF("id", "lane", *SPOT)
+    moments = _fold(snapped)
+    inner = Layer(snapped, _copied(moments, F.lit(True)), _pairs_within_lanes(moments, tolerance))
+    return [outer, inner]
+
+
+def _fold(trips: DataFrame) -> DataFrame:
+    folded = trips.groupBy("lane", *SPOT)
+    return store(folded.agg(F.min("id").alias("spot"), F.count("*").alias("copies"))).rows
+
+
+def _copied(spots: DataFrame, counts_inside: Column) -> Stored:
+    several = spots.where(F.col("copies") > 1)
+    return measure(several.select("spot", *SPOT, counts_inside.alias("counts_inside")))
+
+
+def _join_lanes(spots: DataFrame, crowded: Stored, tolerance: Tolerance) -> DataFrame:
+    """The spots near the median route of a crowded block, each with one such lane and its route."""
+    medians = (F.percentile_approx(name, 0.5).alias(name) for name in ROUTE)
+    routes = (
+        lookup(_filed(spots, tolerance), crowded, ["block"], "left_semi")
+        .groupBy(_block(tolerance).alias("lane"))
+        .agg(*medians)
+    )
+    reaching = _reach(routes, tolerance).withColumnsRenamed(dict(zip(ROUTE, _LANE_ROUTE)))
+    candidates = spots.select("spot", *SPOT, _block(tolerance).alias("block"))
+    is_member = _is_near("lane", tolerance.km / 2 - _ROUNDING_KM)
+    members = lookup(candidates, store(reaching), ["block"], also=is_member)
+    return keep_first(members.drop("block"), ["spot"], ["lane"])
 
 
-def distinct_spots(placed: DataFrame) -> DataFrame:
-    """Fold exact copies into one row, named ``spot`` after their lowest id, and count them."""
-    return placed.groupBy(*SPOT).agg(F.min("id").alias("spot"), F.count("*").alias("copies"))
+def _pairs_across_lanes(spots: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Each probe visits a block's loose spots and each of its lanes, except the probe's own."""
+    probes, filed = _probes(spots, tolerance), _as_other(_filed(spots, tolerance))
+    shelf = ["block", "other_lane"]
+    lanes = store(filed.select(*shelf).dropna().distinct())
+    is_foreign = ~F.col("lane").eqNullSafe(F.col("other_lane"))
+    lane_visits = lookup(probes, lanes, ["block"], also=is_foreign, census=filed)
+    visits = probes.unionByName(lane_visits, allowMissingColumns=True)
+    return salted_join(visits, filed, shelf, also=_is_alike(tolerance))
 
 
-def alike_spots(spots: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Every pair of alike spots, once: ``spot``, ``copies``, ``other_spot``, ``other_copies``.
+def _pairs_within_lanes(moments: DataFrame, tolerance: Tolerance) -> DataFrame:
+    probes, filed = _probes(moments, tolerance), _as_other(_filed(moments, tolerance))
+    visits = probes.withColumn("other_lane", F.col("lane"))
+    return salted_join(visits, filed, ["block", "other_lane"], also=_is_alike(tolerance))
 
-    Spots are filed in blocks of time and of three-dimensional space at either end. Each one probes
-    its own block and those that its tolerance reaches into, about 3.6 in all. A chord is never
-    longer than its arc, so no pair is missed at the poles or the date line. Crowded blocks are
-    spread over many tasks.
-    """
-    reach = tolerance.seconds * SECOND
-    radius = tolerance.km + _ROUNDING_KM
-    micros = F.col("micros")
-    space = [axis for side in SIDES for axis in space_km(*_point(side))]
-    spots = spots.withColumns({f"km_{index}": axis for index, axis in enumerate(space)})
-
-    # Each pair is found from its earlier spot, so time is probed forwards only.
-    period = max(reach, 1) * _TIME_WIDTH
-    own = [floor_div(micros, period)]
-    reached = [F.sequence(own[0], floor_div(micros + reach, period))]
-    for index in range(len(space)):
-        km = F.col(f"km_{index}")
-        own.append(_stripe(km, radius))
-        reached.append(F.sequence(_stripe(km - radius, radius), _stripe(km + radius, radius)))
-
-    probes = spots
-    for index, stripes in enumerate(reached):
-        probes = probes.withColumn(f"stripe_{index}", F.explode(stripes))
-    block = F.xxhash64(*(f"stripe_{index}" for index in range(len(reached))))
-    carried = ("spot", "copies", *SPOT)
-    probes = probes.select(block.alias("block"), *carried)
-    filed = spots.select(
-        F.xxhash64(*own).alias("block"), *(F.col(name).alias(f"other_{name}") for name in carried)
-    )
 
-    delay = F.col("other_micros") - micros
+def _is_alike(tolerance: Tolerance) -> Column:
+    """True from the earlier spot of a pair only, which is why time is probed forwards only."""
+    delay = F.col("other_micros") - F.col("micros")
     is_later = (delay > 0) | ((delay == 0) & (F.col("other_spot") > F.col("spot")))
-    is_near = all_of(
-        haversine_km(*_point(side), *_point(f"other_{side}")) <= tolerance.km for side in SIDES
-    )
-    alike = is_later & (delay <= reach) & is_near
-    pairs = salted_join(probes, filed, ["block"], also=alike, census=filed)
-    return pairs.select("spot", "copies", "other_spot", "other_copies")
+    return is_later & (delay <= tolerance.seconds * SECOND) & _is_near("other", tolerance.km)
 
 
-def _point(side: str) -> tuple[Column, Column]:
-    return F.col(f"{side}_lon"), F.col(f"{side}_lat")
+def _is_near(prefix: str, km: float) -> Column:
+    return all_of(haversine_km(*_point(side), *_point(f"{prefix}_{side}")) <= km for side in SIDES)
+
 
+def _filed(spots: DataFrame, tolerance: Tolerance) -> DataFrame:
+    return spots.withColumn("block", _block(tolerance, [_period(tolerance)]))
 
-def _stripe(km: Column, radius: float) -> Column:
-    """Stripes are centred on zero, so that the much-used point (0 0) lies on no border."""
-    return F.floor(km / (radius * _SPACE_WIDTH) + 0.5)
+
+def _probes(spots: DataFrame, tolerance: Tolerance) -> DataFrame:
+    periods = F.sequence(_period(tolerance), _period(tolerance, later_s=tolerance.seconds))
+    return _reach(spots, tolerance, [periods])
+
+
+def _as_other(filed: DataFrame) -> DataFrame:
+    return filed.withColumnsRenamed({name: f"other_{name}" for name in _SPOT_COLUMNS})
+
+
+def _block(tolerance: Tolerance, further: Sequence[Column] = ()) -> Column:
+    """The hash of a route's six stripes of space and of any ``further`` stripes."""
+    return F.xxhash64(*map(F.floor, _in_stripes(tolerance)), *further)
+
+
+def _reach(routes: DataFrame, tolerance: Tolerance, further: Sequence[Column] = ()) -> DataFrame:
+    """Each row once for every ``block`` within the tolerance; ``further`` are arrays of stripes."""
+    places = {f"_place_{index}": place for index, place in enumerate(_in_stripes(tolerance))}
+    margin = 1 / _SPACE_WIDTH
+    spans = [
+        F.sequence(F.floor(F.col(name) - margin), F.floor(F.col(name) + margin)) for name in places
+    ]
+    stripes = {f"_stripe_{index}": span for index, span in enumerate([*spans, *further])}
+    reached = routes.withColumns(places)
+    for name, span in stripes.items():
+        reached = reached.withColumn(name, F.explode(span))
+    return reached.select(*routes.columns, F.xxhash64(*stripes).alias("block"))
+
+
+def _in_stripes(tolerance: Tolerance) -> list[Column]:
+    """A route's coordinates in block widths, shifted so that (0 0) lies on no border."""
+    width = (tolerance.km + _ROUNDING_KM) * _SPACE_WIDTH
+    return [km / width + 0.5 for side in SIDES for km in space_km(*_point(side))]
+
+
+def _period(tolerance: Tolerance, later_s: int = 0) -> Column:
+    width = max(tolerance.seconds, 1) * SECOND * _TIME_WIDTH
+    return floor_div(F.col("micros") + later_s * SECOND, width)
+
+
+def _point(side: str) -> tuple[Column, Column]:
+    return F.col(f"{side}_lon"), F.col(f"{side}_lat")

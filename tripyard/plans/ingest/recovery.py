@@ -26,7 +26,8 @@ def resume_failed_loads(
     """
     loaded = attempts.where(has_succeeded("load_trips"))
     unfinished = store(unseen(files.select("file_id"), loaded, ["file_id"]))
-    checked = with_problem(lookup(records, unfinished, ["file_id"], "left_semi"), load_rules())
+    pending = lookup(records, unfinished, ["file_id"], "left_semi")
+    checked = store(with_problem(pending, load_rules())).rows
     sound, bad = split_by_problem(checked)
 
     warehouse.reject(unseen(bad, warehouse.quarantine.read(), ARRIVAL_ORDER))

@@ -48,10 +48,10 @@ def learn_patterns(warehouse: Warehouse, vectors: DataFrame, k: int = PATTERNS)
     pattern_centres(warehouse).replace(fit_groups(vectors, "area_id", FEATURES, k).rows)
 
 
-def assign_patterns(warehouse: Warehouse, vectors: DataFrame, k: int = PATTERNS) -> DataFrame:
+def assign_patterns(warehouse: Warehouse, vectors: DataFrame) -> DataFrame:
     """The nearest stored ``pattern`` of each of the ``city_vectors``, old or new."""
     centres = measure(pattern_centres(warehouse).read())
-    pattern = nearest_centre("centres", FEATURES, k).alias("pattern")
+    pattern = nearest_centre("centres", FEATURES).alias("pattern")
     return lookup(vectors, centres, ["area_id"]).select("area_id", "id", pattern)
 
 

@@ -1,13 +1,14 @@
-"""Looking at deliveries before they are loaded."""
+"""Finding flawed records, damaged files and misspelt labels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.rules import advisory_rules, load_rules
 from tripyard.operators.cleaning import split_by_problem, with_problem
 from tripyard.operators.csv_lines import BODY_CLASSES, classify_lines
-from tripyard.schemas import ARRIVAL_ORDER, RECORD_FIELDS, RECORDS, TEXT, schema
-from tripyard.sources.inputs import literal_rows, read_input
+from tripyard.schemas import ARRIVAL_ORDER, LABELS, RECORD_FIELDS, RECORDS, TEXT, schema
+from tripyard.sources.inputs import read_input
+from tripyard.sources.literals import literal_rows
 from tripyard.sources.warehouse import Warehouse
 
 
@@ -77,6 +78,22 @@ def profile_records(records: DataFrame) -> DataFrame:
     )
 
 
+def label_spellings(trips: DataFrame) -> DataFrame:
+    """The regions and datasources that differ from a commoner one only in case or outer spaces.
+
+    Such variants split every report. ``canonical`` is the commonest spelling, the lowest on ties.
+    """
+    spellings = (
+        trips.unpivot([], LABELS, "column_name", "spelling")
+        .where(F.isnotnull("spelling"))
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("trips"))
+    )
+    variants = Window.partitionBy("column_name", F.lower(F.trim("spelling")))
+    canonical = F.first("spelling").over(variants.orderBy(F.desc("trips"), "spelling"))
+    return spellings.withColumn("canonical", canonical).where("spelling != canonical")
+
+
 def run_quarantine_bad_trips(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "backlog"
 ) -> DataFrame:
@@ -93,3 +110,8 @@ def run_check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_profile_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the five delivered columns."""
     return profile_records(read_input(spark, data_dir, "raw_trips"))
+
+
+def run_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the warehouse's misspelt regions and datasources to their usual spelling."""
+    return label_spellings(read_input(spark, data_dir, "trips_ldw"))

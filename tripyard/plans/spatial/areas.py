@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.clock import week_start
+from tripyard.functions.points import is_on_globe
 from tripyard.operators.boxes import BoxGrid
-from tripyard.operators.locating import ROUTE, located
+from tripyard.operators.locating import ROUTE, SIDES, located
 from tripyard.operators.ordering import keep_first
 from tripyard.plans.reports.weekly import weeks_covered
+from tripyard.schemas import LABELS
 from tripyard.sources.inputs import read_input
 
 
@@ -73,6 +75,34 @@ def region_mismatches(trips: DataFrame, boxes: DataFrame) -> DataFrame:
     return keep_first(held, ["id"], ["area_id"]).withColumn("problem", problem)
 
 
+def swapped_axes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The trip ends that lie in a city box of their region only with their two numbers exchanged.
+
+    Returns the trip, the ``side`` and the corrected ``lon`` and ``lat``.
+    """
+    grid = BoxGrid(boxes.where(F.col("kind") == "city"), F.col("region").alias("box_region"))
+    halves = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.col(f"lat_{side}").alias("first"),
+            F.col(f"long_{side}").alias("second"),
+        )
+        for side in SIDES
+    ]
+    first, second = (F.col(name).try_cast("double") for name in ("first", "second"))
+    readings = {"given_lon": first, "given_lat": second, "fixed_lon": second, "fixed_lat": first}
+    ends = (
+        trips.select("id", *LABELS, F.inline(F.array(*halves)))
+        .where(is_on_globe(F.col("second"), F.col("first")))
+        .withColumns(readings)
+    )
+    is_own_city = F.col("region") == F.col("box_region")
+    fixable = grid.join(ends, "fixed", "left_semi", is_own_city)
+    return grid.join(fixable, "given", "left_anti", is_own_city).select(
+        "id", "side", *LABELS, F.col("fixed_lon").alias("lon"), F.col("fixed_lat").alias("lat")
+    )
+
+
 def run_weekly_average_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the warehouse's trips per week in every bounding box."""
     return weekly_average_by_box(*_trips_and_boxes(spark, data_dir))
@@ -88,5 +118,10 @@ def run_region_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_mismatches(*_trips_and_boxes(spark, data_dir))
 
 
+def run_swapped_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the points whose longitude and latitude were exchanged, and put them right."""
+    return swapped_axes(*_trips_and_boxes(spark, data_dir))
+
+
 def _trips_and_boxes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "trips_ldw"), read_input(spark, data_dir, "area_boxes")

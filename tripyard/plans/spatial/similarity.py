@@ -1,51 +1,26 @@
 """One ride reported several times, metres and seconds apart, which the exact trip key misses.
 
-Exact copies are folded into *spots* before any pair is formed, so a trip that was sent a billion
+Both jobs work on the spots of ``tripyard.operators.proximity``, so a trip that was sent a billion
 times is compared once.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.components import connected_components, relabel
 from tripyard.operators.joins import lookup
 from tripyard.operators.ordering import with_running_totals
-from tripyard.operators.proximity import (
-    SPOT,
-    Tolerance,
-    alike_spots,
-    distinct_spots,
-    placed_trips,
-)
+from tripyard.operators.proximity import SPOT, Layer, Tolerance, alike_layers
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import Stored, measure, store
+from tripyard.sources.scratch import Stored, store
 
 
 def near_duplicate_trips(trips: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The trips alike to one with a lower id: the lowest, ``match_id``, and how many ``matches``.
-
-    Two spots of one trip each make one match, which is added up on the spot. Where copies are
-    involved the matches are counted from sorted ids instead, never from pairs of trips.
-    """
-    placed = placed_trips(trips)
-    spots = store(distinct_spots(placed)).rows
-    # Of two alike spots the host has more copies, or else the higher id.
-    ends = [
-        F.struct(F.col(f"{which}copies").alias("copies"), F.col(f"{which}spot").alias("spot"))
-        for which in ("", "other_")
-    ]
-    host, guest = F.greatest(*ends), F.least(*ends)["spot"]
-    links = store(
-        alike_spots(spots, tolerance)
-        .groupBy(host["spot"].alias("host"), F.when(host["copies"] > 1, guest).alias("guest"))
-        .agg(F.min(guest).alias("match_id"), F.count("*").alias("matches"))
-    ).rows
-
-    simple = links.where(F.isnull("guest")).select(F.col("host").alias("id"), "match_id", "matches")
-    copies = lookup(placed, _copied_spots(spots), SPOT).select("spot", "id")
-    visits = links.where(F.isnotnull("guest")).select("host", "guest")
+    """The trips alike to one with a lower id: the lowest, ``match_id``, and how many there are."""
     return (
-        simple.unionByName(_matches_with_copies(store(copies).rows, visits))
+        reduce(DataFrame.unionByName, map(_matches, alike_layers(trips, tolerance)))
         .groupBy("id")
         .agg(F.min("match_id").alias("match_id"), F.sum("matches").alias("matches"))
     )
@@ -53,13 +28,15 @@ def near_duplicate_trips(trips: DataFrame, tolerance: Tolerance = Tolerance()) -
 
 def similar_trip_clusters(trips: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Give all trips linked by a chain of alike pairs their lowest id as ``cluster_id``."""
-    placed = placed_trips(trips)
-    spots = store(distinct_spots(placed)).rows
-    edges = alike_spots(spots, tolerance).select("spot", "other_spot").toDF("a", "b")
-    at_spots = lookup(placed, _copied_spots(spots), SPOT, "left").select(
+    outer, *lanes = alike_layers(trips, tolerance)
+    links = [layer.pairs.select("spot", "other_spot") for layer in (outer, *lanes)]
+    links += [lookup(layer.trips, layer.copied, SPOT).select("spot", "id") for layer in lanes]
+    clusters = connected_components(reduce(DataFrame.union, links).toDF("a", "b"))
+
+    at_spots = lookup(outer.trips, outer.copied, SPOT, "left").select(
         "id", F.coalesce("spot", "id").alias("cluster_id")
     )
-    members = store(relabel(at_spots, connected_components(edges), "cluster_id")).rows
+    members = store(relabel(at_spots, clusters, "cluster_id")).rows
     followers = members.where(F.col("id") != F.col("cluster_id")).groupBy("cluster_id").count()
     size = (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size")
     sized = lookup(members, store(followers), ["cluster_id"], "left")
@@ -76,32 +53,52 @@ def run_similar_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_trip_clusters(read_input(spark, data_dir, "trips_ldw"))
 
 
-def _copied_spots(spots: DataFrame) -> Stored:
-    return measure(spots.where(F.col("copies") > 1).drop("copies"))
+def _matches(layer: Layer) -> DataFrame:
+    """Partial counts of each trip's matches in a layer.
 
+    Of two alike spots the *host* is the one with more copies, or else with the higher id, and the
+    other is its *guest*. A host of one trip matches all its guests, which are added up at once.
+    """
+    ends = [
+        F.struct(F.col(f"{which}copies").alias("copies"), F.col(f"{which}spot").alias("spot"))
+        for which in ("", "other_")
+    ]
+    host, guest = F.greatest(*ends), F.least(*ends)["spot"]
+    visits = layer.pairs.groupBy(
+        host["spot"].alias("host"), F.when(host["copies"] > 1, guest).alias("guest")
+    )
+    links = store(visits.agg(F.min(guest).alias("match_id"), F.count("*").alias("matches")))
+    single = links.rows.where(F.isnull("guest")).drop("guest").withColumnRenamed("host", "id")
+    copies = lookup(layer.trips, layer.copied, SPOT).select("spot", "id", "counts_inside")
+    to_copies = links.where(F.isnotnull("guest")).select("host", "guest")
+    return single.unionByName(_matches_with_copies(store(copies).rows, to_copies))
 
-def _matches_with_copies(copies: DataFrame, visits: DataFrame) -> DataFrame:
-    """Matches among the trips of each copied spot, and between them and those of its guests.
 
-    Each host lists its own trips and its guests' in id order. One of its own matches everything
-    before it in the list; a guest's trip matches only the host's own.
+def _matches_with_copies(copies: DataFrame, visits: Stored) -> DataFrame:
+    """Matches at hosts of several trips, counted from sorted ids and never from pairs of trips.
+
+    Each host lists its own trips and its guests' in id order. A guest's trip matches the host's
+    own that come before it. One of the host's own matches the guests' before it too.
     """
-    hosts = measure(visits.select("host", F.col("guest").alias("spot")))
+    hosts = visits.select("host", F.col("guest").alias("spot"))
     later_copies = copies.where(F.col("id") != F.col("spot"))
-    guests = visits.select("host", F.col("guest").alias("id")).unionByName(
+    guests = hosts.rows.toDF("host", "id").unionByName(
         lookup(later_copies, hosts, ["spot"]).select("host", "id")
     )
-    own = copies.select(F.col("spot").alias("host"), "id", F.lit(True).alias("is_own"))
-    listed = own.unionByName(guests.withColumn("is_own", F.lit(False)))
+    own = copies.withColumnRenamed("spot", "host")
+    listed = own.withColumn("is_own", F.lit(True)).unionByName(
+        guests.withColumns({"is_own": F.lit(False), "counts_inside": F.lit(True)})
+    )
 
-    is_own = F.col("is_own")
-    weights = {"all_so_far": F.lit(1), "own_so_far": is_own.cast("int")}
+    is_own, counts_own = F.col("is_own"), F.col("counts_inside")
+    weights = {"own_so_far": is_own.cast("int"), "guests_so_far": (~is_own).cast("int")}
     counted = with_running_totals(listed, ["host"], ["id"], weights)
-    first_guests = store(visits.groupBy("host").agg(F.min("guest").alias("first_guest")))
-    match_id = F.least("host", F.when(is_own, F.col("first_guest")))
-    matches = F.when(is_own, F.col("all_so_far") - 1).otherwise(F.col("own_so_far"))
+    first_guests = store(visits.rows.groupBy("host").agg(F.min("guest").alias("first_guest")))
+    match_id = F.least(F.when(counts_own, F.col("host")), F.when(is_own, F.col("first_guest")))
+    own_before = F.when(counts_own, F.col("own_so_far") - weights["own_so_far"]).otherwise(0)
+    guests_before = F.when(is_own, F.col("guests_so_far")).otherwise(0)
     return (
         lookup(counted, first_guests, ["host"], "left", census=own)
-        .select("id", match_id.alias("match_id"), matches.alias("matches"))
+        .select("id", match_id.alias("match_id"), (own_before + guests_before).alias("matches"))
         .where(F.col("matches") > 0)
     )

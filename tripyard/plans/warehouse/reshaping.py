@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.clock import month_start
 from tripyard.operators.joins import lookup
 from tripyard.operators.locating import ROUTE, SIDES, with_coordinates
+from tripyard.operators.merging import unseen
 from tripyard.operators.ordering import keep_first
 from tripyard.schemas import (
     DOUBLE,
@@ -21,7 +22,7 @@ from tripyard.schemas import (
     schema,
 )
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import Stored
+from tripyard.sources.scratch import Stored, measure
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
@@ -72,21 +73,21 @@ def build_star_schema(warehouse: Warehouse, trips: DataFrame) -> StarSchema:
     """Write ``star_trips`` and its lookups ``star_regions``, ``star_datasources``, ``star_points``.
 
     Origins and destinations share the points. A null value, or a point with two null halves, has
-    no lookup row and so gets a null key.
+    no lookup row and so gets a null key. Lookups only grow, so keys stay the same from run to run
+    and a run that stops midway leaves the old trips readable.
     """
     lookups = {}
     for name in LABELS:
         table = warehouse.table(f"star_{name}s", schema(id=LONG, **{name: TEXT}))
-        values = table.replace(trips.select(name).dropna().distinct())
+        values = _extend_lookup(table, trips.select(name))
         lookups[f"{name}_key"] = values.select(F.col("id").alias(f"{name}_key"), name)
 
     ends = [
         F.struct(F.col(f"lat_{side}").alias("lat"), F.col(f"long_{side}").alias("long"))
         for side in SIDES
     ]
-    distinct_points = trips.select(F.inline(F.array(*ends))).dropna(how="all").distinct()
     table = warehouse.table("star_points", schema(id=LONG, lat=TEXT, long=TEXT))
-    points = table.replace(distinct_points)
+    points = _extend_lookup(table, trips.select(F.inline(F.array(*ends))))
     for side in SIDES:
         halves = [F.col(half).alias(f"{half}_{side}") for half in ("lat", "long")]
         lookups[f"{side}_key"] = points.select(F.col("id").alias(f"{side}_key"), *halves)
@@ -120,3 +121,9 @@ def run_trip_star_schema(
     """Write the warehouse as a star schema and put the trips together again from it."""
     trips = read_input(spark, data_dir, "trips_ldw")
     return build_star_schema(Warehouse(spark, output_dir), trips).trips()
+
+
+def _extend_lookup(table: Table, values: DataFrame) -> Stored:
+    distinct = values.dropna(how="all").distinct()
+    table.append(unseen(distinct, table.read(), values.columns, null_safe=True))
+    return measure(table.read())

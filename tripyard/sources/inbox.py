@@ -1,16 +1,18 @@
 """Taking files from a drop folder so that a stop loses none and loads none twice."""
 
 import json
+import posixpath
 import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.schemas import TEXT, schema
 from tripyard.sources.storage import Storage, unique_name
 
-_LIST_COLUMNS = schema(file_name=TEXT, claimed_name=TEXT)
+_LIST_COLUMNS = schema(delivery=TEXT, file_name=TEXT, claimed_name=TEXT)
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,8 @@ class Claim:
     """A fixed set of files to be loaded together.
 
     ``tag`` stays the same if the load is taken up again. ``folder`` holds the files, and ``files``
-    lists each one's ``file_name`` in the drop folder and its ``claimed_name`` in ``folder``.
+    lists each one's ``file_name`` in the drop folder, its ``claimed_name`` in ``folder`` and the
+    ``delivery`` that it is, or is a part of.
     """
 
     tag: str
@@ -30,8 +33,10 @@ class Inbox:
     """Files arrive in ``<root>/consume``, load from ``claimed`` and end in ``done`` or ``failed``.
 
     Only paths that fully match ``pattern`` are taken. With ``renumber`` the claimed files are named
-    ``<number>_<name>``, counting from 1 in the order of their paths. A file is archived as
-    ``done/<tag>/<its path>``, with ``archive_prefix`` before its name, so names may be reused.
+    ``<number>_<name>``, counting on from the last claim in the order of their paths; the files of a
+    folder named ``*.csv`` are parts of one delivery and share a number. A file is archived as
+    ``done/<tag>/<its path>``, with ``archive_prefix`` before its name, so names may be reused. The
+    list of each closed claim is kept in ``ledger``.
     """
 
     def __init__(
@@ -48,16 +53,17 @@ class Inbox:
         self._renumber = renumber
         self._archive_prefix = archive_prefix
         self._storage = Storage(spark, root)
+        self.claimed_dir = f"{root}/claimed"
 
     def claims(self) -> Iterator[Claim]:
         """The claims that earlier runs left unarchived, then one for all files now waiting."""
-        for tag in self._storage.names(f"{self._root}/claimed"):
+        for tag in self._storage.names(self.claimed_dir):
             if self._storage.exists(self._list_path(tag)):
                 yield self._collect(tag)
         found = self._storage.walk(f"{self._root}/consume")
-        if waiting := sorted(filter(self._pattern.fullmatch, found)):
+        if waiting := list(filter(self._pattern.fullmatch, found)):
             tag = unique_name()
-            entries = [self._entry(number, path) for number, path in enumerate(waiting, 1)]
+            entries = self._entries(waiting)
             # The list comes first, so that a stop among the moves can be made good.
             self._storage.publish_text(self._list_path(tag), "\n".join(map(json.dumps, entries)))
             yield self._collect(tag)
@@ -68,19 +74,17 @@ class Inbox:
         moves = []
         for name, claimed in self._listed(claim.tag):
             if claimed in present:
-                end = self._end("failed" if name in failed else "done", claim.tag)
+                end = self._folder("failed" if name in failed else "done", claim.tag)
                 moves.append((f"{claim.folder}/{claimed}", f"{end}/{self._archive_name(name)}"))
         self._storage.move_all(moves)
-        remains = f"{self._root}/claimed/{claim.tag}"
-        self._storage.move(remains, f"{self._end('done', claim.tag)}/_claim")
+        self._storage.move(self._folder("claimed", claim.tag), self._folder("ledger", claim.tag))
 
     def _collect(self, tag: str) -> Claim:
         """Move in the listed files that are neither claimed nor archived yet."""
-        folder = f"{self._root}/claimed/{tag}/files"
+        folder = f"{self.claimed_dir}/{tag}/files"
         present = set(self._storage.walk(folder))
-        archived = {
-            name for end in ("done", "failed") for name in self._storage.walk(self._end(end, tag))
-        }
+        ends = self._folder("done", tag), self._folder("failed", tag)
+        archived = {name for end in ends for name in self._storage.walk(end)}
         self._storage.move_all(
             (f"{self._root}/consume/{name}", f"{folder}/{claimed}")
             for name, claimed in self._listed(tag)
@@ -89,19 +93,37 @@ class Inbox:
         return Claim(tag, folder, self._spark.read.schema(_LIST_COLUMNS).json(self._list_path(tag)))
 
     def _listed(self, tag: str) -> list[tuple[str, str]]:
-        entries = map(json.loads, self._storage.read_text(self._list_path(tag)).splitlines())
-        return [(entry["file_name"], entry["claimed_name"]) for entry in entries]
-
-    def _entry(self, number: int, path: str) -> dict[str, str]:
-        claimed_name = f"{number}_{path.rpartition('/')[2]}" if self._renumber else path
-        return {"file_name": path, "claimed_name": claimed_name}
-
-    def _list_path(self, tag: str) -> str:
-        return f"{self._root}/claimed/{tag}/files.json"
-
-    def _end(self, outcome: str, tag: str) -> str:
-        return f"{self._root}/{outcome}/{tag}"
+        return [(each["file_name"], each["claimed_name"]) for each in self._read_list(tag)]
+
+    def _entries(self, paths: list[str]) -> Iterator[dict]:
+        closed = self._storage.last_name(f"{self._root}/ledger")
+        last_number = self._read_list(closed, "ledger")[-1]["number"] if closed else 0
+        ordered = sorted(paths, key=lambda path: (_delivery_of(path), path))
+        for number, (delivery, parts) in enumerate(groupby(ordered, _delivery_of), last_number + 1):
+            for path in parts:
+                claimed_name = f"{number}_{posixpath.basename(path)}" if self._renumber else path
+                yield {
+                    "number": number,
+                    "delivery": delivery,
+                    "file_name": path,
+                    "claimed_name": claimed_name,
+                }
+
+    def _read_list(self, tag: str, stage: str = "claimed") -> list[dict]:
+        lines = self._storage.read_text(self._list_path(tag, stage)).splitlines()
+        return [json.loads(line) for line in lines]
+
+    def _list_path(self, tag: str, stage: str = "claimed") -> str:
+        return f"{self._folder(stage, tag)}/files.json"
+
+    def _folder(self, stage: str, tag: str) -> str:
+        return f"{self._root}/{stage}/{tag}"
 
     def _archive_name(self, file_name: str) -> str:
         parent, slash, name = file_name.rpartition("/")
         return f"{parent}{slash}{self._archive_prefix}{name}"
+
+
+def _delivery_of(path: str) -> str:
+    folder = posixpath.dirname(path)
+    return folder if folder.endswith(".csv") else path

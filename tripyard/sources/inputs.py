@@ -1,12 +1,9 @@
-"""Input tables: those of a data folder, and the few rows that a job makes itself."""
-
-from collections.abc import Sequence
+"""The tables that the ``run_*`` jobs take from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripyard import schemas
+from tripyard.sources.table import Table
 
 INPUT_TABLES = {
     "raw_trips": schemas.RECORDS,
@@ -22,13 +19,8 @@ INPUT_TABLES = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], columns: StructType) -> DataFrame:
-    """A handful of rows, or none. Unlike ``createDataFrame`` this starts no Python workers."""
-    if not rows:
-        return literal_rows(spark, [[None] * len(columns)], columns).limit(0)
-    structs = [F.struct(*map(F.lit, row)).cast(columns) for row in rows]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    """A warehouse's table of that name, or else the file or folder ``<name>.parquet``."""
+    table = Table(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
+    if table.exists():
+        return table.read()
+    return spark.read.schema(table.columns).parquet(f"{data_dir}/{name}.parquet")

@@ -32,6 +32,11 @@ class Storage:
         """The sorted names directly inside a folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries(folder))
 
+    def last_name(self, folder: str, pattern: str = "*") -> str | None:
+        """The greatest name in a folder that matches a glob. The other names stay in the JVM."""
+        matches = self._fs.globStatus(self._path(f"{folder}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def walk(self, folder: str) -> Iterator[str]:
         """The paths of all files below a folder, relative to it."""
         for entry in self._entries(folder):

@@ -8,7 +8,7 @@ happens once. A table has one writer at a time. Superseded folders are left in p
 
 import json
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,17 +17,19 @@ from pyspark.sql.types import StructType
 
 from tripyard.functions.clock import month_label
 from tripyard.schemas import TEXT, schema
-from tripyard.sources.inputs import literal_rows
+from tripyard.sources.literals import literal_rows
 from tripyard.sources.scratch import Stored, size_metrics
 from tripyard.sources.storage import Storage, unique_name
 
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
+_VERSION_DIGITS = 10
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """The table's folders after a load, and what that load added."""
+    """The table's folders after a load, and what that load added. Version 0 is the absent table."""
 
+    version: int = 0
     folders: list[str] = field(default_factory=list)
     max_id: int = 0
     added: list[str] = field(default_factory=list)
@@ -49,81 +51,75 @@ class Table:
         self.columns = columns
         self.monthly = monthly
         self._storage = Storage(spark, path)
+        self._commits = f"{path}/_commits"
+
+    def exists(self) -> bool:
+        """Whether the table has had a load."""
+        return self._commit().version > 0
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the result.
 
         ``months`` keeps only those of a monthly table, given as yyyy-MM or ``unknown``.
         """
-        folders = self._latest(self._history()).folders
+        folders = self._commit().folders
         return self._scan([name for name in folders if months is None or _month(name) in months])
 
     def max_id(self) -> int:
         """The highest id that the table has ever held, and at least 0."""
-        return self._latest(self._history()).max_id
+        return self._commit().max_id
 
     def loaded(self, tag: str) -> Stored | None:
         """The rows that were loaded under ``tag``, if any load has it."""
-        return self._find(self._history(), tag)
+        if not _TAG.fullmatch(tag):
+            raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
+        commit = self._commit(tag)
+        return self._added(commit) if commit.version else None
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Stored:
         """Add rows, unless ``tag`` is loaded already. Returns the load as read back."""
-        return self._load(rows, tag, keep=lambda folder: True)
+        return self.replace(rows, tag, months=())
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, months: Collection[str] | None = None
     ) -> Stored:
         """Like ``append``, but drop the present rows: all of them, or those of ``months``."""
-        return self._load(
-            rows, tag, keep=lambda folder: months is not None and _month(folder) not in months
-        )
+        if tag and (done := self.loaded(tag)):
+            return done
+        before = self._commit()
+        kept = [] if months is None else [f for f in before.folders if _month(f) not in months]
+        added, metrics = self._write(rows, before.max_id)
+        commit = _Commit(before.version + 1, kept + added, added=added, **metrics)
+        self._publish(commit, tag)
+        return self._added(commit)
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        history = self._history()
-        self._publish(history, unique_name(), _Commit(max_id=self._latest(history).max_id))
+        before = self._commit()
+        self._publish(_Commit(before.version + 1, max_id=before.max_id), None)
 
-    def _load(self, rows: DataFrame, tag: str | None, keep: Callable[[str], bool]) -> Stored:
-        tag = tag or unique_name()
-        if not _TAG.fullmatch(tag):
-            raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
-        history = self._history()
-        if done := self._find(history, tag):
-            return done
-        before = self._latest(history)
-        added, metrics = self._write(rows, before.max_id)
-        commit = _Commit([*filter(keep, before.folders), *added], added=added, **metrics)
-        self._publish(history, tag, commit)
-        return Stored(self._scan(added), commit.count, commit.size)
+    def superseded(self) -> list[str]:
+        """The paths of the loads that the table no longer uses, for a retention job to remove.
 
-    def _publish(self, history: list[str], tag: str, commit: _Commit) -> None:
-        if self._history() != history:
-            raise RuntimeError(f"another writer changed {self.path}; nothing was loaded")
-        self._storage.publish_text(
-            f"{self.path}/_commits/{len(history):010d}-{tag}.json", json.dumps(asdict(commit))
-        )
+        A load that is being written is among them, so ask only while no job writes to the table.
+        """
+        used = {name.partition("/")[0] for name in self._commit().folders}
+        parts = [name for name in self._storage.names(self.path) if name.startswith("part=")]
+        return [f"{self.path}/{name}" for name in parts if name not in used]
 
     def _write(self, rows: DataFrame, max_id: int) -> tuple[list[str], dict]:
-        has_ids = "id" in self.columns.names
-        if has_ids and "id" not in rows.columns:
-            rows = rows.withColumn("id", F.lit(None).cast("long"))
-        rows = rows.select(*self.columns.names)
-        if rows.schema.simpleString() != self.columns.simpleString():
-            raise TypeError(
-                f"{self.path} takes {self.columns.simpleString()}, not {rows.schema.simpleString()}"
-            )
+        rows = self._conform(rows)
         if self.monthly:
             # Rebalancing splits a crowded month over many tasks and packs quiet ones together.
             rows = rows.withColumn("month", month_label("datetime")).hint("rebalance", "month")
-        highest = F.max(F.lit(max_id))
-        if has_ids:
+        highest = F.lit(max_id)
+        if "id" in self.columns.names:
             # No shuffle follows, so a retried task renumbers only its own files.
             fresh = F.monotonically_increasing_id() + (max_id + 1)
             rows = rows.withColumn("id", F.coalesce("id", fresh))
-            highest = F.max("id")
+            highest = F.greatest(F.max("id"), highest)
         written = Observation()
-        highest = F.greatest(highest, F.lit(max_id)).alias("max_id")
-        writer = rows.observe(written, highest, *size_metrics(self.columns)).write
+        writer = rows.observe(written, highest.alias("max_id"), *size_metrics(self.columns)).write
         part = f"part={unique_name()}"
         writer.parquet(f"{self.path}/{part}", partitionBy="month" if self.monthly else None)
         if self.monthly:
@@ -131,30 +127,39 @@ class Table:
             return [f"{part}/{name}" for name in names if name.startswith("month=")], written.get
         return [part] if written.get["count"] else [], written.get
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        if "id" not in rows.columns:
+            rows = rows.withColumn("id", F.lit(None).cast("long"))
+        rows = rows.select(*self.columns.names)
+        wanted, given = self.columns.simpleString(), rows.schema.simpleString()
+        if given != wanted:
+            raise TypeError(f"{self.path} takes {wanted}, not {given}")
+        return rows
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], self.columns)
-        levels = schema(part=TEXT, month=TEXT) if self.monthly else schema(part=TEXT)
+        levels = schema(part=TEXT, month=TEXT) if _month(folders[0]) else schema(part=TEXT)
         reader = self.spark.read.schema(schema(self.columns, levels)).option("basePath", self.path)
         paths = [f"{self.path}/{name}" for name in folders]
         return reader.parquet(*paths).select(*self.columns.names)
 
-    def _history(self) -> list[str]:
-        names = self._storage.names(f"{self.path}/_commits")
-        return [name for name in names if not name.startswith(".")]
+    def _added(self, commit: _Commit) -> Stored:
+        return Stored(self._scan(commit.added), commit.count, commit.size)
 
-    def _latest(self, history: list[str]) -> _Commit:
-        if not history:
+    def _commit(self, tag: str = "*") -> _Commit:
+        """The newest commit, or the one with a given tag."""
+        name = self._storage.last_name(self._commits, f"{'[0-9]' * _VERSION_DIGITS}-{tag}.json")
+        if name is None:
             return _Commit()
-        return _Commit(**json.loads(self._storage.read_text(f"{self.path}/_commits/{history[-1]}")))
+        return _Commit(**json.loads(self._storage.read_text(f"{self._commits}/{name}")))
 
-    def _find(self, history: list[str], tag: str) -> Stored | None:
-        tagged = [name for name in history if name.partition("-")[2] == f"{tag}.json"]
-        if not tagged:
-            return None
-        commit = self._latest(tagged)
-        return Stored(self._scan(commit.added), commit.count, commit.size)
+    def _publish(self, commit: _Commit, tag: str | None) -> None:
+        if self._commit().version != commit.version - 1:
+            raise RuntimeError(f"another writer changed {self.path}; nothing was loaded")
+        name = f"{commit.version:0{_VERSION_DIGITS}d}-{tag or unique_name()}.json"
+        self._storage.publish_text(f"{self._commits}/{name}", json.dumps(asdict(commit)))
 
 
 def _month(folder: str) -> str:
-    return folder.rpartition("/month=")[2]
+    return folder.partition("/month=")[2]

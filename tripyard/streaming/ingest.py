@@ -1,10 +1,10 @@
 """Ingesting trip files as they appear in a drop folder."""
 
-import time
 from abc import abstractmethod
 from datetime import datetime, timezone
+from time import perf_counter, sleep
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.rules import load_rules
@@ -13,12 +13,11 @@ from tripyard.operators.ordering import keep_first
 from tripyard.plans.warehouse.merge import first_sightings
 from tripyard.schemas import DOUBLE, INSTANT, LONG, RECORD_KEY, TEXT, TRIP_VALUES, schema
 from tripyard.sources.deliveries import PLAIN, Layout
-from tripyard.sources.inputs import literal_rows
+from tripyard.sources.literals import literal_rows
 from tripyard.sources.scratch import store
-from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
-from tripyard.streaming.job import StreamJob
+from tripyard.streaming.job import POLL_SECONDS, StreamJob
 
 BATCH_LOG = schema(
     batch=TEXT,
@@ -35,26 +34,8 @@ BATCH_LOG = schema(
 _ANY_AGE = "36500d"
 
 
-def watch_drop_folder(
-    spark: SparkSession, drop_dir: str, layout: Layout = PLAIN, max_files: int | None = None
-) -> DataFrame:
-    """The files that appear below ``<drop_dir>/consume``, as a stream for the jobs in this module.
-
-    Spark remembers the paths it has read, so senders must not reuse a name. It moves a batch's
-    files below ``done`` when the next batch begins. ``max_files`` bounds a batch; leave it out if
-    deliveries come in parts, which must be moved in together.
-    """
-    reader = spark.readStream.options(
-        cleanSource="archive", sourceArchiveDir=f"{drop_dir}/done", maxFileAge=_ANY_AGE
-    )
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    Storage(spark, drop_dir).make_folder(f"{drop_dir}/consume")
-    return layout.scan(reader, f"{drop_dir}/consume")
-
-
 class FileJob(StreamJob):
-    """A job on ``watch_drop_folder`` that quarantines bad records and logs every batch."""
+    """A job on the files of a drop folder that quarantines bad records and logs every batch."""
 
     def __init__(self, warehouse: Warehouse, layout: Layout = PLAIN):
         super().__init__(warehouse)
@@ -65,6 +46,24 @@ class FileJob(StreamJob):
         """One ``success`` row per batch with its counts, and a ``failed`` row per failed try."""
         return self.warehouse.table(f"{self.name}_batches", BATCH_LOG)
 
+    def watch(self, drop_dir: str, once: bool = False) -> None:
+        """Stream in the files of ``<drop_dir>/consume``: every 30 seconds, or just ``once``.
+
+        Spark's file source skips a path that it has read before, and senders reuse their names. So
+        new files are first claimed into a folder of their own, and archived when the stream has
+        caught up with them.
+        """
+        spark = self.warehouse.spark
+        inbox = self._layout.inbox(spark, drop_dir)
+        while True:
+            for claim in inbox.claims():
+                reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+                self.catch_up(self._layout.scan(reader, inbox.claimed_dir))
+                inbox.archive(claim)
+            if once:
+                return
+            sleep(POLL_SECONDS)
+
     @abstractmethod
     def load(self, records: DataFrame, tag: str) -> dict[str, int]:
         """Load a batch and count its ``records``, the ``rejected`` and the ``loaded`` ones."""
@@ -73,10 +72,10 @@ class FileJob(StreamJob):
         """Load the batch, unless the log shows that it is complete already."""
         if self.batch_log.loaded(tag):
             return
-        run_at, started = datetime.now(timezone.utc), time.perf_counter()
+        run_at, started = datetime.now(timezone.utc), perf_counter()
 
         def entry(**values) -> DataFrame:
-            values.update(batch=tag, run_at=run_at, duration_s=time.perf_counter() - started)
+            values.update(batch=tag, run_at=run_at, duration_s=perf_counter() - started)
             row = [values.get(name) for name in BATCH_LOG.names]
             return literal_rows(self.warehouse.spark, [row], BATCH_LOG)
 

@@ -13,7 +13,7 @@ from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
-POLL_INTERVAL = "30 seconds"
+POLL_SECONDS = 30
 
 
 class StreamJob(ABC):
@@ -45,7 +45,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, once: bool = False) -> StreamingQuery:
         """Look for new input every 30 seconds or, with ``once``, until none is left."""
-        trigger = {"availableNow": True} if once else {"processingTime": POLL_INTERVAL}
+        trigger = {"availableNow": True} if once else {"processingTime": f"{POLL_SECONDS} seconds"}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger)
         return writer.foreachBatch(self._on_batch).start()

@@ -83,4 +83,5 @@ class OverdueFiles(StreamJob):
         deadline = arrived + F.make_dt_interval(mins=F.lit(self._limit_minutes))
         overdue = touched.where(arrived.isNotNull() & (loaded.isNull() | (loaded > deadline)))
         judged = overdue.withColumn("delay_s", seconds_between(arrived, loaded))
-        self.table.replace(unseen(self.table.read(), touched, ["file_id"]).unionByName(judged))
+        others = unseen(self.table.read(), touched, ["file_id"])
+        self.table.replace(others.unionByName(judged).hint("rebalance"))
