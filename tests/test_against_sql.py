@@ -36,6 +36,7 @@ EXACT_JOBS = [
     validation.run_label_spellings,
     validation.run_profile_raw_trips,
     validation.run_quarantine_bad_trips,
+    validation.run_repair_records,
     demand.run_busiest_hour,
     demand.run_dashboard_totals,
     demand.run_hourly_profile,
@@ -54,6 +55,7 @@ EXACT_JOBS = [
     areas.run_region_mismatches,
     areas.run_swapped_axes,
     areas.run_weekly_average_by_box,
+    areas.run_weekly_average_in_area,
     places.run_pickup_hotspots,
     routes.run_similar_trip_groups,
     routes.run_top_routes,

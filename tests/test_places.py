@@ -1,4 +1,4 @@
-"""Cell scores and service zones."""
+"""Areas given by coordinates, cell scores and service zones."""
 
 import random
 from collections import Counter
@@ -7,7 +7,9 @@ import pytest
 
 from tests.brute_force import lowest_linked, stationary_shares
 from tests.comparing import rows_of, sql_rows
+from tests.examples import trip
 from tripyard.plain_sql import plain_sql
+from tripyard.plans.spatial.areas import weekly_average_in_area
 from tripyard.plans.spatial.places import run_cell_flow_rank, run_service_zones, service_zones
 from tripyard.schemas import TRIP_VALUES
 
@@ -23,6 +25,21 @@ def cell_flows(data_dir: str, per_degree: int) -> list[tuple]:
     )
 
 
+@pytest.mark.parametrize(
+    "bounds, region, expected",
+    [
+        ((1, 45, 2, 45), None, (2, 4, 2, 0.5)),
+        ((1, 45, 2, 45), "Other", (1, 4, 1, 0.25)),
+        ((179, 0, -179, 90), None, (2, 4, 1, 0.5)),
+        ((1, 46, 2, 47), None, (0, 4, 0, 0.0)),
+    ],
+)
+def test_an_area_is_averaged_over_all_weeks(frame, bounds, region, expected):
+    rows = [trip(1), trip(2, region="Other", time="2018-05-28 00:00:00"), trip(1, time=None)]
+    trips = frame([*rows, trip(180), trip(-179)], TRIP_VALUES)
+    assert rows_of(weekly_average_in_area(trips, bounds, region)) == [expected]
+
+
 def test_cell_scores_are_the_walkers_long_run_shares(spark, data_dir):
     flows = cell_flows(data_dir, 100)
     scores = {(x, y): score for x, y, score in run_cell_flow_rank(spark, data_dir).collect()}

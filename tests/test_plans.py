@@ -5,15 +5,18 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests.comparing import rows_of
 from tests.conftest import NO_BROADCASTS, session_settings
-from tests.examples import trip
+from tests.examples import MONDAY, trip
+from tripyard.operators.bloom import filter_size
+from tripyard.operators.joins import BROADCAST_SETTING, salted_join
 from tripyard.operators.merging import possible_matches
 from tripyard.plans.ingest.backlog import run_clean_trips
 from tripyard.plans.ingest.chunks import run_chunk_split
 from tripyard.plans.quality.timeliness import run_late_arrivals
 from tripyard.plans.reports import demand, sources
 from tripyard.plans.spatial import areas, similarity
-from tripyard.schemas import TRIP_KEY, TRIP_VALUES
+from tripyard.schemas import TRIP_FIELDS, TRIP_KEY, TRIP_VALUES
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
@@ -72,3 +75,19 @@ def test_a_merge_reads_the_batchs_months_and_broadcasts_within_the_limit(spark,
     assert len(narrowed.inputFiles()) == narrowed.count() == 1
     with session_settings(spark, NO_BROADCASTS):
         assert "Broadcast" not in plan_of(possible_matches(warehouse.trips, batch, TRIP_KEY))
+
+
+def test_a_large_batch_still_narrows_the_months_of_its_late_trips(spark, warehouse, frame):
+    late = "2017-01-01 00:00:00"
+    history = [trip(ride, time=time) for ride in range(50) for time in (late, MONDAY)]
+    warehouse.trips.append(frame(history, TRIP_VALUES))
+    batch = frame([trip(7, time=late), *map(trip, range(100, 200))], TRIP_VALUES)
+    with session_settings(spark, {BROADCAST_SETTING: str(filter_size(50))}):
+        narrowed = possible_matches(warehouse.trips, batch, TRIP_KEY)
+    assert rows_of(narrowed, *TRIP_FIELDS) == sorted([trip(7, time=late), *map(trip, range(50))])
+
+
+def test_a_salted_join_shuffles_each_side_once(spark, as_if_large):
+    facts = spark.range(8000).selectExpr("id", "id % 3 AS key")
+    joined = salted_join(facts, spark.range(400).toDF("key"), ["key"])
+    assert plan_of(joined).count("Exchange") == 2

@@ -1,9 +1,11 @@
 """Stored tables, scratch space, the inbox, CSV files and the SQL database."""
 
 import random
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
@@ -12,9 +14,9 @@ from tests.examples import drop_file, names_below, trip
 from tripyard.plans.warehouse.exports import append_to_database
 from tripyard.schemas import TEXT, TRIP_FIELDS, TRIP_VALUES, TRIPS, schema
 from tripyard.sources.csv_files import publish_csv, read_csv, write_csv
-from tripyard.sources.database import embedded_database
-from tripyard.sources.deliveries import number_lines, scan_lines
+from tripyard.sources.database import Database, embedded_database
 from tripyard.sources.inbox import Inbox
+from tripyard.sources.lines import fixed_splits, number_lines, scan_lines
 from tripyard.sources.scratch import scratch_scope, shared_root, store
 from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
@@ -167,6 +169,41 @@ def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
     assert numbered == [(file_id, n, str(n)) for file_id in (1, 2) for n in range(1, 3001)]
 
 
+def test_line_numbers_are_refused_if_the_splits_change(spark, tmp_path):
+    drop_file(tmp_path, "1_a.csv", *map(str, range(2, 3001)), header="1")
+    numbered = number_lines(scan_lines(spark.read, f"{tmp_path}/consume"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        with pytest.raises(SparkRuntimeException, match="the splits changed"):
+            numbered.collect()
+
+
+def test_fixed_splits_outlast_a_change_of_parallelism(spark, tmp_path):
+    for file_id in range(1, 5):
+        drop_file(tmp_path, f"{file_id}_a.csv", "2", header="1")
+    with fixed_splits(spark):
+        numbered = number_lines(scan_lines(spark.read, f"{tmp_path}/consume"))
+        with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+            assert rows_of(numbered, "line_no", "line_text") == [(1, "1")] * 4 + [(2, "2")] * 4
+
+
+@pytest.mark.parametrize("repeats, appended", [(1, 1), (3, 0)])
+def test_a_task_that_commits_twice_appends_no_row_twice(
+    spark, frame, monkeypatch, repeats, appended
+):
+    write, repeating = Database._write, iter(range(repeats))
+
+    def write_again(database, rows, *arguments) -> None:
+        write(database, rows, *arguments)
+        if not rows.isEmpty() and next(repeating, None) is not None:
+            write(database, rows, *arguments)
+
+    monkeypatch.setattr(Database, "_write", write_again)
+    database = embedded_database(spark)
+    with nullcontext() if appended else pytest.raises(RuntimeError, match="nothing was appended"):
+        database.append(frame([(1, *trip(1))], TRIPS), "trips")
+    assert rows_of(database.read(spark, "trips", TRIPS)) == [(1, *trip(1))] * appended
+
+
 def test_database_appends_keep_earlier_rows(spark, frame):
     database = embedded_database(spark)
     rows = [(1, *trip(1, time="2018-03-25 02:30:00")), (2, *trip(2, source="", region=None))]

@@ -4,15 +4,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, in_order, rows_of, sql_rows
 from tests.examples import trip
+from tripyard.operators import surrogates
 from tripyard.plans.warehouse import reshaping, screening
 from tripyard.plans.warehouse.corrections import upsert_trip_labels
 from tripyard.plans.warehouse.exports import export_trips_csv
 from tripyard.plans.warehouse.merge import merge_trips
 from tripyard.plans.warehouse.totals import WEEKLY_TOTALS, add_to_weekly_totals
-from tripyard.schemas import TRIP_FIELDS, TRIP_KEY, TRIP_VALUES, TRIPS
+from tripyard.schemas import LONG, TEXT, TRIP_FIELDS, TRIP_KEY, TRIP_VALUES, TRIPS, schema
 
 JUNE = "2018-06-04 00:00:00"
 
@@ -93,6 +95,20 @@ def test_the_star_schema_gives_back_every_trip(spark, data_dir):
         assert all((key is None) == (set(values) == {None}) for key, *values in entries)
 
 
+def test_values_whose_hashes_clash_get_their_own_lasting_keys(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(surrogates, "key_hash", lambda names: F.length(names[0]).cast("long"))
+    table = warehouse.table("names", schema(id=LONG, name=TEXT))
+
+    def keys_of(*names: str | None) -> dict:
+        values = frame([(name,) for name in names], "name string")
+        entries = surrogates.extend_lookup(table, values).rows
+        return dict(rows_of(surrogates.with_key(values, entries, "id"), "name", "id"))
+
+    first, second = keys_of("b", "c", "c", "long", None), keys_of("a", "b", "c", "long", None)
+    assert first.items() < second.items() and second[None] is None
+    assert len(set(second.values())) == 5 and table.read().count() == 4
+
+
 def test_screening_misses_no_known_trip_and_passes_few_others(spark, data_dir, tmp_path):
     verdicts = dict(screening.run_approx_known_trips(spark, data_dir, str(tmp_path)).collect())
     key = ", ".join(TRIP_KEY)

@@ -17,7 +17,7 @@ from tripyard.plans.ingest.drop_folder import ingest_drop_folder
 from tripyard.plans.ingest.status import FILE_STATUS, audit_table
 from tripyard.plans.warehouse.reshaping import compact_warehouse
 from tripyard.session import build_session
-from tripyard.sources.deliveries import NUMBERED, PLAIN
+from tripyard.sources.deliveries import NUMBERED, PLAIN, Layout
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming.ingest import MergeTrips
 
@@ -70,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--once", action="store_true", help="stop when no new file is left")
     for command in (ingest, watch):
         command.add_argument("--layout", choices=LAYOUTS, default="plain")
+        command.add_argument(
+            "--repair", action="store_true", help="accept other ways to write times and points"
+        )
     add("ingest-bucket", _ingest_bucket, "location", "warehouse")
     add("compact", _compact, "warehouse")
     add("sql", _sql, "warehouse", "statement")
@@ -91,7 +94,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV files in DROP_DIR/consume; a file with a bad record loads nothing."""
     warehouse = Warehouse(spark, options.warehouse)
-    layout = LAYOUTS[options.layout]
+    layout = _layout(options)
     for tag in ingest_drop_folder(warehouse, options.drop_dir, layout, options.chunk_size):
         status = audit_table(warehouse).loaded(tag).rows.select(*FILE_STATUS.names)
         status.orderBy("status", "file_id").show(SHOWN_ROWS, truncate=False)
@@ -105,7 +108,7 @@ def _ingest_bucket(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge files into the warehouse as they appear in DROP_DIR/consume."""
-    job = MergeTrips(Warehouse(spark, options.warehouse), LAYOUTS[options.layout])
+    job = MergeTrips(Warehouse(spark, options.warehouse), _layout(options))
     job.watch(options.drop_dir, options.once)
 
 
@@ -120,17 +123,23 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
 
 
-def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, int | str]:
+def _layout(options: argparse.Namespace) -> Layout:
+    layout = LAYOUTS[options.layout]
+    return layout.with_repairs() if options.repair else layout
+
+
+def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, int | float | str]:
     """Parse ``name=value`` pairs by the types that the job declares."""
     known = list(inspect.signature(job).parameters)[2:]
-    kinds = typing.get_type_hints(job)
+    hints = typing.get_type_hints(job)
     parameters = {}
     for name, _, value in (assignment.partition("=") for assignment in assignments):
         if name not in known:
             raise SystemExit(f"unknown parameter {name!r}; the job takes {known}")
-        is_number = int in (kinds[name], *typing.get_args(kinds[name]))
+        kind, *_ = typing.get_args(hints[name]) or [hints[name]]
         try:
-            parameters[name] = int(value) if is_number else value
+            parameters[name] = kind(value)
         except ValueError:
-            raise SystemExit(f"{name} must be a whole number, not {value!r}") from None
+            wanted = "a whole number" if kind is int else "a number"
+            raise SystemExit(f"{name} must be {wanted}, not {value!r}") from None
     return parameters

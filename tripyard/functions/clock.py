@@ -15,13 +15,13 @@ DAY = 24 * HOUR
 UNKNOWN_MONTH = "unknown"
 
 # yyyy-MM-dd HH:mm:ss and nothing else. The calendar has no year 0.
-_TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_time(name: str) -> Column:
     """The time in a text column, or null unless it is a real one written yyyy-MM-dd HH:mm:ss."""
     text = F.col(name)
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
 def format_time(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 POINT_OPEN = "POINT ("
 POINT_CLOSE = ")"
 
-_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
+NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 # Nearly all coordinates show by their whole degrees that they are in range. Matching these first
 # spares them a conversion to double, which costs more than the match.
 _SURE_LONGITUDE = r"-?(?:1[0-7][0-9]|[0-9]{1,2})(?:\.[0-9]+)?"
@@ -32,7 +32,7 @@ def join_point(first: Column, second: Column) -> Column:
 
 def is_plain_point(point: Column) -> Column:
     """Whether the text is exactly ``POINT (x y)`` with two plain decimal numbers."""
-    return _has_shape(point, _NUMBER, _NUMBER)
+    return _has_shape(point, NUMBER, NUMBER)
 
 
 def is_sound_point(point: Column) -> Column:
@@ -47,7 +47,7 @@ def is_on_globe(lon: Column, lat: Column) -> Column:
 
 
 def _is_within(text: Column, limit: int, sure: str) -> Column:
-    in_range = text.rlike(rf"\A{_NUMBER}\z") & (F.abs(text.try_cast("double")) <= limit)
+    in_range = text.rlike(rf"\A{NUMBER}\z") & (F.abs(text.try_cast("double")) <= limit)
     return text.rlike(rf"\A{sure}\z") | in_range
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.clock import parse_time
 from tripyard.functions.keys import any_null
-from tripyard.functions.points import is_on_globe, is_plain_point, split_point
+from tripyard.functions.points import is_sound_point, split_point
 from tripyard.schemas import RECORD_FIELDS
 
 # Widths of the warehouse's text columns, in Unicode code points.
@@ -40,8 +40,8 @@ def advisory_rules() -> Rules:
     """Flaws that are worth reporting but do not stop a load."""
     return {
         "missing_value": any_null(RECORD_FIELDS),
-        "odd_origin": _is_odd_point("origin_coord"),
-        "odd_destination": _is_odd_point("destination_coord"),
+        "odd_origin": ~is_sound_point(F.col("origin_coord")),
+        "odd_destination": ~is_sound_point(F.col("destination_coord")),
     }
 
 
@@ -65,8 +65,3 @@ def _has_long_half(name: str) -> Column:
     return (F.length(name) > TEXT_WIDTH) & (
         F.greatest(F.length(first), F.length(second)) > TEXT_WIDTH
     )
-
-
-def _is_odd_point(name: str) -> Column:
-    point = F.col(name)
-    return ~(is_plain_point(point) & is_on_globe(*split_point(point)))

@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 from tripyard.functions.keys import all_of, key_hash
 from tripyard.operators.joins import lookup
 from tripyard.schemas import LONG, schema
-from tripyard.sources.scratch import measure
+from tripyard.sources.scratch import Stored, measure
 
 _KEYS_PER_BLOCK = 16
+# What one row takes in a broadcast hash table.
+_BYTES_PER_BLOCK = 64
 _WORDS = tuple(f"word_{index}" for index in range(4))
 
 FILTER_COLUMNS = schema(blocks=LONG, block=LONG, **dict.fromkeys(_WORDS, LONG))
 
 
+def filter_size(capacity: int) -> int:
+    """The most bytes in memory of a filter for ``capacity`` keys."""
+    return _blocks(capacity) * _BYTES_PER_BLOCK
+
+
 def build_filter(rows: DataFrame, key: Sequence[str], capacity: int) -> DataFrame:
     """The filter of the rows' keys, sized for ``capacity`` distinct ones."""
-    blocks = capacity // _KEYS_PER_BLOCK + 1
+    blocks = _blocks(capacity)
     words = [F.bit_or(_bits(index)).alias(word) for index, word in enumerate(_WORDS)]
     filled = _placed(rows, key, blocks).groupBy("block").agg(*words)
     return filled.withColumn("blocks", F.lit(blocks).cast("long"))
@@ -32,16 +39,33 @@ def probe_filter(rows: DataFrame, key: Sequence[str], stored: DataFrame, name: s
     """Add the column ``name``: true for every key in the ``stored`` filter and for few others."""
     some_block = stored.select("blocks").first()
     placed = _placed(rows, key, some_block.blocks if some_block else 1)
-    present = all_of(
-        F.col(word).bitwiseAND(_bits(index)) == _bits(index) for index, word in enumerate(_WORDS)
-    )
     joined = lookup(placed, measure(stored.drop("blocks")), ["block"], "left")
-    return joined.select(*rows.columns, F.coalesce(present, F.lit(False)).alias(name))
+    return joined.select(*rows.columns, F.coalesce(_passes(), F.lit(False)).alias(name))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str], capacity: int) -> DataFrame:
+    """All rows whose key is among the at most ``capacity`` of ``wanted``, and few others."""
+    blocks = _blocks(capacity)
+    words = build_filter(wanted, key, capacity).drop("blocks")
+    table = Stored(words, blocks, filter_size(capacity))
+    passed = lookup(_placed(rows, key, blocks), table, ["block"], "left_semi", _passes())
+    return passed.select(*rows.columns)
+
+
+def _blocks(capacity: int) -> int:
+    return capacity // _KEYS_PER_BLOCK + 1
 
 
 def _placed(rows: DataFrame, key: Sequence[str], blocks: int) -> DataFrame:
-    hashed = key_hash(key)
-    return rows.withColumns({"block": F.pmod(hashed, F.lit(blocks)), "_picks": F.xxhash64(hashed)})
+    hashed = F.col("_key_hash")
+    places = {"block": F.pmod(hashed, F.lit(blocks)), "_picks": F.xxhash64(hashed)}
+    return rows.withColumn("_key_hash", key_hash(key)).withColumns(places)
+
+
+def _passes() -> Column:
+    return all_of(
+        F.col(word).bitwiseAND(_bits(index)) == _bits(index) for index, word in enumerate(_WORDS)
+    )
 
 
 def _bits(index: int) -> Column:

@@ -1,5 +1,7 @@
 """From delivered records to trips: chunks, repeats, times and points."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,21 @@ from tripyard.functions.points import split_point
 from tripyard.functions.rules import Rules, first_broken
 from tripyard.operators.ordering import keep_first
 from tripyard.schemas import RECORD_FIELDS, RECORD_KEY, TRIP_FIELDS
+from tripyard.sources.scratch import Stored, store
 
 # Records per chunk: in general, and when files are loaded into the warehouse.
 DEFAULT_CHUNK_SIZE = 10_000
 LOAD_CHUNK_SIZE = 100_000
 
 
+class Cleaned(NamedTuple):
+    """The ``trips``, the ``refused`` records as delivered, and the ``problem`` of every record."""
+
+    trips: DataFrame
+    refused: DataFrame
+    verdicts: Stored
+
+
 def chunk_of(offset: Column, chunk_size: int) -> Column:
     """The chunk, from 0, of the record that has ``offset`` records before it."""
     if chunk_size < 1:
@@ -57,6 +68,17 @@ def to_trips(records: DataFrame, fix_axes: bool = False) -> DataFrame:
     return records.withColumns(columns).select(*others, *TRIP_FIELDS)
 
 
+def clean_or_refuse(records: DataFrame, rules: Rules) -> Cleaned:
+    """Read and parse the records once, and part the trips from the records that break a rule."""
+    is_bad = F.isnotnull("problem")
+    delivered = F.when(is_bad, F.struct(*RECORD_FIELDS))
+    parsed = store(to_trips(with_problem(records, rules).withColumn("delivered", delivered)))
+    others = [name for name in records.columns if name not in RECORD_FIELDS]
+    trips = parsed.rows.where(~is_bad).select(*others, *TRIP_FIELDS)
+    refused = parsed.rows.where(is_bad).select(*others, "delivered.*", "problem")
+    return Cleaned(trips, refused, parsed.select(*others, "problem"))
+
+
 def dated(records: DataFrame) -> DataFrame:
     """The records that have a real time, with ``datetime`` parsed and the points untouched."""
     return records.withColumn("datetime", parse_time("datetime")).where(F.isnotnull("datetime"))

@@ -1,6 +1,7 @@
 """Equi-joins that do not send a hot key's rows to a single task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,18 +13,22 @@ from tripyard.sources.scratch import Stored
 BROADCAST_SETTING = "spark.tripyard.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# A key is hot if it has one in this many rows, so at most this many keys are.
-_HOT_ONE_IN = 1_000
 # The share of rows on which keys are counted. It decides only how a join is spread, not its result.
 _CENSUS_SHARE = 0.01
-# Salts land on tasks at random, so it takes several per task to even them out.
-_SALTS_PER_TASK = 16
-_STREAM_SALTS = 32
+# No key may add more than this to one task, as a part of the average task's rows.
+_KEY_LOAD = 1 / 8
+_STREAM_SPREAD = 32
 
 
-def may_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes are within the session's limit for a broadcast."""
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may broadcast in this session."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_on(
@@ -49,7 +54,7 @@ def lookup(
     census: DataFrame | None = None,
 ) -> DataFrame:
     """``join_on`` for a measured table: broadcast if it is small enough, else ``salted_join``."""
-    if may_broadcast(facts.sparkSession, table.size):
+    if table.size <= broadcast_limit(facts.sparkSession):
         return join_on(facts, F.broadcast(table.rows), keys, how, also)
     return salted_join(facts, table.rows, keys, how, also, census)
 
@@ -64,35 +69,47 @@ def salted_join(
 ) -> DataFrame:
     """``join_on`` for two large sides, of which ``facts`` may have hot keys.
 
-    The facts of a hot key are dealt out over many tasks and its ``table`` rows are copied to each
-    of them; other keys are joined as usual. Hot keys are found in one pass over ``facts``, or over
-    ``census`` if that has the same keys and is cheaper to read. A stream cannot be read ahead, so
-    there every key counts as hot.
+    The facts of a hot key are dealt out evenly over as many tasks as their number calls for, and
+    its ``table`` rows are copied to each of those; any other key goes to one task. Hot keys are
+    found in one pass over ``facts``, or over ``census`` if that has the same keys and is cheaper to
+    read. A stream cannot be read ahead, so there every key counts as hot.
     """
+    tasks = shuffle_tasks(facts.sparkSession)
     if facts.isStreaming:
-        is_hot, salts = F.lit(True), _STREAM_SALTS
+        spread = F.lit(min(_STREAM_SPREAD, tasks))
+    elif hot := _hot_keys(facts if census is None else census, keys, tasks):
+        spreads = (F.when(is_among("_hash", hashes), count) for count, hashes in hot.items())
+        spread = F.coalesce(*spreads, F.lit(1))
     else:
-        hashes, salts = _hot_keys(facts if census is None else census, keys)
-        if salts <= 1:
-            return join_on(facts, table, keys, how, also)
-        is_hot = is_among("_hash", hashes)
+        return join_on(facts, table, keys, how, also)
+
+    def place(rows: DataFrame, salt: Column, name: str) -> DataFrame:
+        salted = rows.withColumn("_hash", key_hash(keys)).withColumn("_salt", salt)
+        task = (F.pmod("_hash", F.lit(tasks)) + F.col("_salt")) % tasks
+        placed = salted.select(*rows.columns, task.cast("int").alias(name))
+        return placed.repartitionById(tasks, name)
+
     # Both terms are the same when a task is retried. The second one also parts identical rows.
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(salts)).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    hashed = key_hash(keys)
-    dealt = facts.withColumn("_hash", hashed).withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = table.withColumn("_hash", hashed).withColumn("_salt", every_salt)
-    joined = join_on(dealt.drop("_hash"), copied.drop("_hash"), [*keys, "_salt"], how, also)
-    return joined.drop("_salt")
+    draw = F.xxhash64(*facts.columns, F.spark_partition_id())
+    dealt = place(facts, F.pmod(draw, spread), "_task")
+    copied = place(table, F.explode(F.sequence(F.lit(0), spread - 1)), "_table_task")
+    same_task = F.col("_task") == F.col("_table_task")
+    joined = join_on(dealt, copied, keys, how, same_task if also is None else same_task & also)
+    return joined.drop("_task", "_table_task")
+
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, list[int]]:
+    """The hashes of the keys that are too common for one task, by the tasks that each one needs.
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the hot keys, and the number of salts that the hottest one needs."""
+    Needs are rounded up to powers of two, so that a row is tested against few lists.
+    """
+    most = round(tasks / _KEY_LOAD)
     sampled = rows.select(key_hash(keys).alias("hash")).sample(_CENSUS_SHARE, seed=0)
-    commonest = sampled.rollup("hash").count().orderBy(F.desc("count")).limit(_HOT_ONE_IN + 1)
-    counts = dict(commonest.where(F.col("count") > 1).collect())
+    repeated = sampled.rollup("hash").count().where(F.col("count") > 1)
+    counts = dict(repeated.orderBy(F.desc("count")).limit(most + 1).collect())
     total = counts.pop(None, 1)
-    hot = {hashed: count for hashed, count in counts.items() if count * _HOT_ONE_IN >= total}
-    hottest = max(hot.values(), default=0)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return list(hot), min(hottest, math.ceil(hottest / total * tasks * _SALTS_PER_TASK))
+    hot = defaultdict(list)
+    for hashed, count in counts.items():
+        if (need := count * most / total) > 1:
+            hot[min(2 ** math.ceil(math.log2(need)), tasks)].append(hashed)
+    return hot

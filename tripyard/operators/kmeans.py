@@ -1,10 +1,10 @@
 """k-means for many groups at once, each with its own centres."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators import kernels
@@ -35,12 +35,9 @@ def fit_groups(
     ``points`` is read once per pass and should be stored.
     """
     centres = store(_seed_centres(points, group, features, k, seed))
-    cluster = nearest_centre("centres", features)
-    moved = cluster != nearest_centre("previous", features)
     for finished in range(max_passes):
-        assigned = lookup(points, centres.select(group, "centres", "previous"), [group]).select(
-            group, *features, cluster.alias("cluster"), moved.alias("moved")
-        )
+        nearest = {"cluster": "centres", "former": "previous"}
+        assigned = with_nearest(points, centres, group, features, k, nearest)
         means = _cluster_means(assigned, group, features)
         current = centres.rows.select(group, F.col("centres").alias("previous"))
         following = store(means.join(current, group))
@@ -51,15 +48,35 @@ def fit_groups(
     return centres.select(group, "centres")
 
 
-def nearest_centre(centres: str, features: Sequence[str]) -> Column:
-    """The index of the vector in an array column that is nearest to a row's features."""
-
-    def ranked(centre: Column, index: Column) -> Column:
-        distance = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
-        return F.struct(distance.alias("distance"), index.alias("index"))
+def with_nearest(
+    points: DataFrame,
+    table: Stored,
+    group: str,
+    features: Sequence[str],
+    k: int,
+    nearest: Mapping[str, str],
+) -> DataFrame:
+    """Add the index of each point's nearest centre, among the up to ``k`` of its group.
 
-    # Spelling out all centres instead generates a method too long for the JVM to compile.
-    return F.array_min(F.transform(centres, ranked))["index"]
+    ``nearest`` maps the name of each new column to the column of ``table`` that holds the centres.
+    They are spread over plain columns before the join, which leaves only arithmetic to do per row.
+    """
+    coordinates, distances = [], []
+    for name, centres in nearest.items():
+        sums = []
+        for index in range(k):
+            axes = [f"_{name}_{index}_{axis}" for axis in range(len(features))]
+            coordinates += [
+                f"coalesce(get(`{centres}`, {index})[{axis}], double('inf')) AS {alias}"
+                for axis, alias in enumerate(axes)
+            ]
+            gaps = (f"(`{feature}` - {alias})" for feature, alias in zip(features, axes))
+            sums.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
+        distances.append(f"array({', '.join(sums)}) AS {name}")
+    spread = Stored(table.rows.selectExpr(group, *coordinates), table.count, table.size * k)
+    measured = lookup(points.fillna(0.0, list(features)), spread, [group], census=points)
+    indexes = (f"int(array_position({name}, array_min({name})) - 1) AS {name}" for name in nearest)
+    return measured.selectExpr(*points.columns, *distances).selectExpr(*points.columns, *indexes)
 
 
 def _seed_centres(
@@ -82,7 +99,7 @@ def _cluster_means(assigned: DataFrame, group: str, features: Sequence[str]) ->
     clusters = assigned.groupBy(group, "cluster").agg(
         F.array(*map(F.avg, features)).alias("mean"),
         F.count("*").alias("rows"),
-        F.count_if("moved").alias("moved"),
+        F.count_if(F.col("cluster") != F.col("former")).alias("moved"),
     )
     return clusters.groupBy(group).agg(
         F.sort_array(F.collect_list(F.struct("cluster", "mean")))["mean"].alias("centres"),

@@ -3,16 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripyard.functions.clock import month_label
-from tripyard.functions.keys import key_hash
-from tripyard.operators.joins import join_on, may_broadcast
+from tripyard.operators.bloom import filter_size, sift
+from tripyard.operators.joins import broadcast_limit, join_on
 from tripyard.sources.table import Table
 
-# What one 64-bit hash takes in a broadcast hash table.
-_BYTES_PER_HASH = 32
-
 
 def unseen(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], null_safe: bool = False
@@ -33,23 +29,35 @@ def narrow_to_batch(
 ) -> DataFrame:
     """Drop stored rows that cannot share a key with the batch, before anything is shuffled.
 
-    The batch's key hashes are broadcast if their counted size allows it. For a larger batch the
-    stored rows are returned as they are, to be compared in a shuffle.
+    A Bloom filter of the batch is broadcast if its size, which follows from the number of rows,
+    allows it. For a larger batch the stored rows are all returned, to be compared in a shuffle.
     """
     batch_rows = batch.count() if batch_rows is None else batch_rows
-    if not may_broadcast(batch.sparkSession, batch_rows * _BYTES_PER_HASH):
+    if filter_size(batch_rows) > broadcast_limit(batch.sparkSession):
         return stored
-    hashes = F.broadcast(batch.select(key_hash(key).alias("_batch_hash")))
-    return stored.join(hashes, key_hash(key) == F.col("_batch_hash"), "left_semi")
+    return sift(stored, batch, key, batch_rows)
 
 
 def possible_matches(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """``narrow_to_batch`` for a monthly table, of which only the batch's months are read.
 
-    The key must include ``datetime``. The batch is read twice, so it should be cheap to read.
+    A large batch lies mostly in the newest months, but its few late trips reach all the others. So
+    the months with the fewest batch rows are narrowed as far as one broadcast goes, and only the
+    rest are returned whole. The key must include ``datetime``. The batch is read twice, so it
+    should be cheap to read.
     """
-    rows, months = batch.agg(F.count("*"), F.collect_set(month_label("datetime"))).first()
-    return narrow_to_batch(table.read(set(months)), batch, key, rows)
+    month = month_label("datetime")
+    limit = broadcast_limit(batch.sparkSession)
+    counts = dict(batch.groupBy(month).count().collect())
+    sparse, sparse_rows = set(), 0
+    for label in sorted(counts, key=counts.get):
+        if filter_size(sparse_rows + counts[label]) <= limit:
+            sparse.add(label)
+            sparse_rows += counts[label]
+    dense = counts.keys() - sparse
+    late = batch.where(~month.isin(*dense)) if dense else batch
+    narrowed = narrow_to_batch(table.read(sparse), late, key, sparse_rows)
+    return narrowed.unionByName(table.read(dense)) if dense else narrowed
 
 
 def upsert(table: Table, changed: DataFrame, key: Sequence[str]) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.joins import join_on, lookup
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize, store
 
 # The rank of an approximate percentile is off by at most one part in this many.
 _SKETCH_ACCURACY = 10_000
@@ -25,7 +25,9 @@ def keep_first(
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     counts = [F.count("*").alias(count_as)] if count_as else []
-    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"), *counts)
+    # Spark sorts to find these groups, and a leading hash decides nearly every comparison.
+    groups = rows.groupBy(F.hash(*keys), *keys)
+    firsts = groups.agg(F.min(F.struct(*order, *rest)).alias("_first"), *counts)
     columns = [name if name in keys else f"_first.{name}" for name in rows.columns]
     return firsts.select(*columns, *([count_as] if count_as else []))
 
@@ -51,7 +53,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ticks = {"_range": F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}
-    numbered = store(ranges.withColumns(ticks)).rows
+    numbered = materialize(ranges.withColumns(ticks))
     extents = sorted(numbered.groupBy("_range").agg(F.min("_tick"), F.count("*")).collect())
     shifts = [0] * (extents[-1][0] + 1 if extents else 1)
     earlier = 0
@@ -71,7 +73,7 @@ def with_running_totals(
     range border, so the carried-over sums, which are broadcast, have at most one row per range.
     """
     ranges = rows.withColumns(dict(weights)).repartitionByRange(*within, *order)
-    ranged = store(ranges.withColumn("_range", F.spark_partition_id())).rows
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*within, "_range"]
     earlier_ranges = (
         Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

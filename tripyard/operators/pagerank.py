@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripyard.operators import kernels
 from tripyard.operators.joins import lookup
 from tripyard.operators.ordering import with_running_totals
-from tripyard.sources.scratch import Stored, store
+from tripyard.sources.scratch import Stored, materialize, store
 
 BLOCK_SIZE = 4_000_000
 
@@ -35,7 +35,7 @@ def pagerank(
         raise ValueError(f"damping must be in [0, 1), not {damping}")
     flows = store(edges.select("source", "target", "weight"))
     nodes = _blocked_nodes(flows, locality, block_size)
-    links = store(_links(flows.rows, nodes, damping)).rows
+    links = materialize(_links(flows.rows, nodes, damping))
     is_inner = F.col("block") == F.col("target_block")
     inner = links.where(is_inner).select("block", "source", "target", "share")
     crossing = links.where(~is_inner).select("source", "target", "share")
@@ -49,7 +49,7 @@ def pagerank(
         try:
             while True:
                 state = _settle_blocks(inflow, inner, tolerance)
-                exchanged = store(_exchange(state, crossing)).rows
+                exchanged = materialize(_exchange(state, crossing))
                 if exchanged.where(F.col("change") > tolerance).isEmpty():
                     break
                 inflow = exchanged.drop("change")

@@ -22,7 +22,7 @@ from tripyard.functions.keys import all_of, floor_div
 from tripyard.operators.joins import join_on, lookup, salted_join
 from tripyard.operators.locating import ROUTE, SIDES, located
 from tripyard.operators.ordering import keep_first
-from tripyard.sources.scratch import Stored, measure, store
+from tripyard.sources.scratch import Stored, materialize, measure, store
 
 SPOT = ("micros", *ROUTE)
 # A block is crowded with more spots than this.
@@ -71,7 +71,7 @@ def alike_layers(trips: DataFrame, tolerance: Tolerance, crowd: int = CROWD) ->
         return [Layer(placed, _copied(spots, F.lit(True)), pairs)]
 
     lanes = store(_join_lanes(spots, crowded, tolerance))
-    spots = store(lookup(spots.drop("lane"), lanes.select("spot", "lane"), ["spot"], "left")).rows
+    spots = materialize(lookup(spots.drop("lane"), lanes.select("spot", "lane"), ["spot"], "left"))
     outer = Layer(placed, _copied(spots, F.isnull("lane")), _pairs_across_lanes(spots, tolerance))
 
     in_lanes = lookup(placed, lanes, SPOT).select("id", "lane", "micros", *_LANE_ROUTE)
@@ -83,7 +83,7 @@ def alike_layers(trips: DataFrame, tolerance: Tolerance, crowd: int = CROWD) ->
 
 def _fold(trips: DataFrame) -> DataFrame:
     folded = trips.groupBy("lane", *SPOT)
-    return store(folded.agg(F.min("id").alias("spot"), F.count("*").alias("copies"))).rows
+    return materialize(folded.agg(F.min("id").alias("spot"), F.count("*").alias("copies")))
 
 
 def _copied(spots: DataFrame, counts_inside: Column) -> Stored:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.attempts import is_final_failure, is_finished
 from tripyard.operators.ordering import summarize_with_percentiles
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize
 
 
 def attempt_summary(files: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -55,17 +55,18 @@ def task_durations(attempts: DataFrame) -> DataFrame:
     timed = attempts.where(F.isnotnull("duration_s")).select("attempt_id", *groups, "duration_s")
     percents = {"median_s": 50, "p95_s": 95}
     totals = {"attempts": F.count("*"), "total_s": F.sum("duration_s")}
-    once = store(timed.distinct()).rows
+    once = materialize(timed.distinct())
     return summarize_with_percentiles(once, groups, "duration_s", percents, totals)
 
 
 def failure_causes(attempts: DataFrame) -> DataFrame:
     """Why tasks fail: per task and ``cause``, the failures, their files and the final ones.
 
-    A cause is the first line of the error message with each number replaced by ``#``.
+    A cause is the whole error message without what differs from one try to the next: the indented
+    lines of stack traces are left out, and each number is replaced by ``#``.
     """
-    headline = F.substring_index("error_message", "\n", 1)
-    cause = F.regexp_replace(headline, "[0-9]+", "#").alias("cause")
+    statement = F.regexp_replace("error_message", r"\n[ \t][^\n]*", "")
+    cause = F.regexp_replace(statement, "[0-9]+", "#").alias("cause")
     is_final = is_final_failure().alias("is_final")
     return (
         attempts.where(F.col("outcome") == "failed")

@@ -11,9 +11,9 @@ from tripyard.operators.ordering import with_position
 from tripyard.plans.ingest.status import drop_files_with_bad_times
 from tripyard.schemas import ARRIVAL_ORDER, LONG, TEXT, TRIP_VALUES, WEEKLY_VALUES, schema
 from tripyard.sources.csv_files import publish_csv, read_csv
-from tripyard.sources.deliveries import file_id_of
 from tripyard.sources.inbox import Inbox
 from tripyard.sources.inputs import read_input
+from tripyard.sources.lines import file_id_of
 from tripyard.sources.scratch import measure
 from tripyard.sources.warehouse import Warehouse
 

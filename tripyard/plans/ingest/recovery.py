@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.attempts import has_succeeded
 from tripyard.functions.rules import load_rules
-from tripyard.operators.cleaning import split_by_problem, to_trips, with_problem
+from tripyard.operators.cleaning import clean_or_refuse
 from tripyard.operators.joins import lookup
 from tripyard.operators.merging import unseen
 from tripyard.plans.warehouse.merge import first_sightings
 from tripyard.schemas import ARRIVAL_ORDER
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize, store
 from tripyard.sources.warehouse import Warehouse
 
 
@@ -27,14 +27,13 @@ def resume_failed_loads(
     loaded = attempts.where(has_succeeded("load_trips"))
     unfinished = store(unseen(files.select("file_id"), loaded, ["file_id"]))
     pending = lookup(records, unfinished, ["file_id"], "left_semi")
-    checked = store(with_problem(pending, load_rules())).rows
-    sound, bad = split_by_problem(checked)
+    trips, refused, verdicts = clean_or_refuse(pending, load_rules())
 
-    warehouse.reject(unseen(bad, warehouse.quarantine.read(), ARRIVAL_ORDER))
-    inserted = store(first_sightings(warehouse.trips, to_trips(sound))).rows
+    warehouse.reject(unseen(refused, warehouse.quarantine.read(), ARRIVAL_ORDER))
+    inserted = materialize(first_sightings(warehouse.trips, trips))
     warehouse.trips.append(inserted)
 
-    received = checked.groupBy("file_id").agg(
+    received = verdicts.rows.groupBy("file_id").agg(
         F.count("*").alias("records"), F.count("problem").alias("rejected")
     )
     added = inserted.groupBy("file_id").agg(F.count("*").alias("inserted"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.counting import count_by_monday, fill_gaps
 from tripyard.schemas import DOUBLE, LONG, schema
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize
 from tripyard.sources.warehouse import Warehouse
 
 HORIZON = 4
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 def forecast_weekly_trips(trips: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast the latest ``horizon`` weeks from those before, to compare with what happened."""
-    examples = store(_examples(trips, horizon)).rows
+    examples = materialize(_examples(trips, horizon))
     age = F.col("age")
     weights = _fit(examples.where(age - F.col("ahead") >= horizon), horizon)
     return examples.where((age == horizon) & F.col("has_begun")).select(
@@ -48,7 +48,7 @@ def forecast_weekly_trips(trips: DataFrame, horizon: int = HORIZON) -> DataFrame
 
 def forecast_coming_weeks(trips: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast the ``horizon`` weeks after the latest trip's, having learned from all weeks."""
-    examples = store(_examples(trips, horizon)).rows
+    examples = materialize(_examples(trips, horizon))
     weights = _fit(examples.where(F.isnotnull("actual")), horizon)
     return examples.where(F.col("age") == 0).select(
         "region",
@@ -87,7 +87,7 @@ def _examples(trips: DataFrame, horizon: int) -> DataFrame:
 
     ``age`` is the number of weeks from that week to the latest.
     """
-    counts = store(count_by_monday(trips)).rows
+    counts = materialize(count_by_monday(trips))
     ends = counts.agg(F.min("week_start"), F.max("week_start")).first()
     first, last = (F.lit(monday).cast("date") for monday in ends)
     padding = counts.select(

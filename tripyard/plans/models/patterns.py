@@ -8,12 +8,11 @@ from pyspark.sql.types import ArrayType
 
 from tripyard.functions.clock import DAY, epoch_micros
 from tripyard.operators.boxes import BoxGrid
-from tripyard.operators.joins import lookup
-from tripyard.operators.kmeans import fit_groups, nearest_centre
+from tripyard.operators.kmeans import fit_groups, with_nearest
 from tripyard.operators.locating import ROUTE, located
 from tripyard.schemas import DOUBLE, LONG, schema
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import measure, store
+from tripyard.sources.scratch import materialize, measure
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
@@ -51,8 +50,9 @@ def learn_patterns(warehouse: Warehouse, vectors: DataFrame, k: int = PATTERNS)
 def assign_patterns(warehouse: Warehouse, vectors: DataFrame) -> DataFrame:
     """The nearest stored ``pattern`` of each of the ``city_vectors``, old or new."""
     centres = measure(pattern_centres(warehouse).read())
-    pattern = nearest_centre("centres", FEATURES).alias("pattern")
-    return lookup(vectors, centres, ["area_id"]).select("area_id", "id", pattern)
+    k = centres.rows.agg(F.max(F.array_size("centres"))).first()[0] or 1
+    assigned = with_nearest(vectors, centres, "area_id", FEATURES, k, {"pattern": "centres"})
+    return assigned.select("area_id", "id", "pattern")
 
 
 def run_learn_trip_patterns(
@@ -61,6 +61,6 @@ def run_learn_trip_patterns(
     """Learn eight patterns per city from the warehouse and assign its trips to them."""
     warehouse = Warehouse(spark, output_dir)
     trips = read_input(spark, data_dir, "trips_ldw")
-    vectors = store(city_vectors(trips, read_input(spark, data_dir, "area_boxes"))).rows
+    vectors = materialize(city_vectors(trips, read_input(spark, data_dir, "area_boxes")))
     learn_patterns(warehouse, vectors)
     return assign_patterns(warehouse, vectors)

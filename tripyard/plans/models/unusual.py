@@ -14,7 +14,7 @@ from tripyard.operators.joins import lookup
 from tripyard.operators.locating import with_coordinates
 from tripyard.schemas import LABELS
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize, store
 
 ROUTE_TRAITS = ("origin", "destination", "length")
 TRAITS = (*ROUTE_TRAITS, "hour")
@@ -33,7 +33,7 @@ def score_unusual_trips(trips: DataFrame) -> DataFrame:
     Ten bits mean a thousand times rarer than usual. A missing time or an unusable point is a value
     like any other, so it stands out exactly where it is rare.
     """
-    described = store(_describe(trips)).rows
+    described = materialize(_describe(trips))
     surprise = -F.log2("likelihood")
     usual = F.sum(surprise * F.col("count") / F.col("feed_trips")).over(_histogram())
     model = store(_histograms(described).withColumn("excess", surprise - usual))

@@ -14,7 +14,7 @@ from tripyard.operators.joins import lookup, salted_join
 from tripyard.operators.ordering import with_running_totals
 from tripyard.schemas import ARRIVAL_ORDER, RECORD_FIELDS, RECORD_KEY
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize, store
 
 
 def duplicate_key_report(records: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def resent_files(records: DataFrame) -> DataFrame:
     ranked, and two files count as equal if the sums of a 120-bit SHA-256 of rank and record agree.
     """
     checksum = F.sum(key_hash(RECORD_FIELDS).cast("decimal(20,0)")).alias("checksum")
-    summed = store(records.groupBy("file_id").agg(checksum)).rows
+    summed = materialize(records.groupBy("file_id").agg(checksum))
     shared = summed.groupBy("checksum").count().where(F.col("count") > 1).select("checksum")
     suspects = store(salted_join(summed, shared, ["checksum"], "left_semi").select("file_id"))
 
@@ -95,7 +95,7 @@ def resent_files(records: DataFrame) -> DataFrame:
         F.count("*").alias("records"), *(F.sum(half).alias(name) for name, half in halves.items())
     )
     content = ["records", *halves]
-    contents = store(files).rows
+    contents = materialize(files)
     firsts = contents.groupBy(*content).agg(F.min("file_id").alias("first_file_id"))
     return (
         salted_join(contents, firsts, content)
@@ -107,12 +107,24 @@ def resent_files(records: DataFrame) -> DataFrame:
 def file_overlap(records: DataFrame) -> DataFrame:
     """Split each file's distinct trips by the file that first brought them, with their ``share``.
 
-    The row whose two ids are equal counts the file's new trips.
+    The row whose two ids are equal counts the file's new trips. Most trips occur in one file only;
+    they are just counted, and only the others are looked up again.
     """
-    sightings = records.select("file_id", *RECORD_KEY).distinct()
-    firsts = records.groupBy(*RECORD_KEY).agg(F.min("file_id").alias("first_file_id"))
-    traced = salted_join(sightings, firsts, RECORD_KEY, census=records)
-    pairs = store(traced.groupBy("file_id", "first_file_id").agg(F.count("*").alias("trips"))).rows
+    first = F.col("first_file_id")
+    recurs = F.col("last_file_id") > first
+    recurring_key = (F.when(recurs, F.col(name)).alias(name) for name in RECORD_KEY)
+    debuts = store(
+        records.groupBy(*RECORD_KEY)
+        .agg(F.min("file_id").alias("first_file_id"), F.max("file_id").alias("last_file_id"))
+        .groupBy(first, recurs.alias("recurs"), *recurring_key)
+        .agg(F.count("*").alias("trips"))
+    )
+    recurring = debuts.where(F.col("recurs")).select(*RECORD_KEY, first)
+    known = lookup(records, recurring, RECORD_KEY, also=F.col("file_id") > first)
+    pair = ["file_id", "first_file_id"]
+    repeats = known.select(*pair, *RECORD_KEY).distinct().select(*pair, F.lit(1).alias("trips"))
+    traced = repeats.unionByName(debuts.rows.select(first.alias("file_id"), first, "trips"))
+    pairs = materialize(traced.groupBy(*pair).agg(F.sum("trips").alias("trips")))
     totals = pairs.groupBy("file_id").agg(F.sum("trips").alias("total"))
     share = (F.col("trips") / F.col("total")).alias("share")
     return salted_join(pairs, totals, ["file_id"]).select(*pairs.columns, share)

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions.clock import TIME_SHAPE
+from tripyard.functions.keys import all_of
+from tripyard.functions.points import is_plain_point
+from tripyard.functions.repairs import repaired_fields
 from tripyard.functions.rules import advisory_rules, load_rules
 from tripyard.operators.cleaning import split_by_problem, with_problem
 from tripyard.operators.csv_lines import BODY_CLASSES, classify_lines
+from tripyard.operators.locating import SIDES
 from tripyard.schemas import ARRIVAL_ORDER, LABELS, RECORD_FIELDS, RECORDS, TEXT, schema
 from tripyard.sources.inputs import read_input
 from tripyard.sources.literals import literal_rows
+from tripyard.sources.scratch import materialize
 from tripyard.sources.warehouse import Warehouse
 
 
@@ -36,6 +42,25 @@ def quarantine_bad_trips(warehouse: Warehouse, records: DataFrame, tag: str) ->
     return broken_rules(accepted.unionByName(quarantined))
 
 
+def repair_records(records: DataFrame) -> DataFrame:
+    """The records whose time or points can be rewritten in the standard form, so rewritten.
+
+    ``repaired`` names the changed fields, and ``problem`` is what would still stop the record from
+    loading. This previews ``Layout.with_repairs``, and it also takes a quarantine's rows.
+    """
+    repairs = repaired_fields()
+    changed = (F.when(F.col(name) != F.col(f"delivered.{name}"), name) for name in repairs)
+    is_standard = all_of(is_plain_point(F.col(f"{side}_coord")) for side in SIDES)
+    is_standard &= F.col("datetime").rlike(TIME_SHAPE)
+    rewritten = materialize(
+        records.where(~is_standard)
+        .withColumn("delivered", F.struct(*repairs))
+        .withColumns(repairs)
+        .select(*ARRIVAL_ORDER, *RECORD_FIELDS, F.concat_ws(",", *changed).alias("repaired"))
+    )
+    return with_problem(rewritten.where(F.col("repaired") != ""), load_rules())
+
+
 def check_csv_files(lines: DataFrame) -> DataFrame:
     """Per object: the header's width, the record fields it lacks, and its lines by class."""
     header = ["header_fields", *(f"{name}_at" for name in RECORD_FIELDS)]
@@ -102,6 +127,11 @@ def run_quarantine_bad_trips(
     return quarantine_bad_trips(Warehouse(spark, output_dir), records, batch)
 
 
+def run_repair_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the delivered times and points that are only written differently."""
+    return repair_records(read_input(spark, data_dir, "raw_trips"))
+
+
 def run_check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every file in the bucket for header drift and damaged lines."""
     return check_csv_files(read_input(spark, data_dir, "csv_lines"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.clock import SECOND, day_of, epoch_micros, month_start
-from tripyard.functions.keys import floor_div
+from tripyard.functions.keys import any_null, floor_div
 from tripyard.operators.counting import countable
 from tripyard.operators.joins import lookup
 from tripyard.sources.inputs import read_input
@@ -17,20 +17,26 @@ def dashboard_totals(trips: DataFrame) -> DataFrame:
     """Trips, exact distinct origins and the latest time, by region, datasource and month.
 
     Every subtotal is included. The ``all_*`` flags tell a summed-over column from a null value.
+    The cube copies its input eight times. Most origins occur under one region, datasource and month
+    only and so count once in every subtotal; these enter it as a number and not one by one.
     """
     halves = ("lat_origin", "long_origin")
     flags = {"all_regions": "region", "all_sources": "datasource", "all_months": "month"}
-    # Reducing to one row per origin first spares the cube from copying every trip eight times.
+    sums = F.sum("trips").alias("trips"), F.max("latest").alias("latest")
+    is_lone = ~any_null(halves) & (F.count("*").over(Window.partitionBy(*halves)) == 1)
+    shared = (F.when(~F.col("is_lone"), F.col(half)).alias(half) for half in halves)
     origins = (
         trips.withColumn("month", month_start("datetime"))
         .groupBy(*flags.values(), *halves)
         .agg(F.count("*").alias("trips"), F.max("datetime").alias("latest"))
+        .withColumn("is_lone", is_lone)
+        .groupBy(*flags.values(), *shared)
+        .agg(*sums, F.count_if("is_lone").alias("lone_origins"))
     )
     totals = origins.cube(*flags.values()).agg(
         *((F.grouping(name) == 1).alias(flag) for flag, name in flags.items()),
-        F.sum("trips").alias("trips"),
-        F.count_distinct(*halves).alias("origins"),
-        F.max("latest").alias("latest"),
+        *sums,
+        (F.count_distinct(*halves) + F.sum("lone_origins")).alias("origins"),
     )
     return totals.select(*flags, *flags.values(), "trips", "origins", "latest")
 

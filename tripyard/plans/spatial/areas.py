@@ -24,11 +24,26 @@ def weekly_average_by_box(trips: DataFrame, boxes: DataFrame) -> DataFrame:
         .groupBy("area_id")
         .agg(F.count("*").alias("trips"), F.count_distinct("week_start").alias("active_weeks"))
     )
+    return _with_weekly_average(boxes.select("area_id").join(totals, "area_id", "left"), trips)
+
+
+def weekly_average_in_area(
+    trips: DataFrame, bounds: tuple[float, float, float, float], region: str | None = None
+) -> DataFrame:
+    """One row as in ``weekly_average_by_box``, for ``bounds`` given as west, south, east, north.
+
+    Bounds whose west lies east of their east cross the date line. ``region`` narrows the trips.
+    """
+    west, south, east, north = bounds
+    lon = F.col("origin_lon")
+    is_across = lon.between(west, east) if west <= east else (lon >= west) | (lon <= east)
+    own = trips if region is None else trips.where(F.col("region") == region)
+    count = F.count("datetime").alias("trips")
     return (
-        boxes.join(totals, "area_id", "left")
-        .select("area_id", "trips", weeks_covered(trips).alias("weeks"), "active_weeks")
-        .withColumn("avg_per_week", F.try_divide("trips", "weeks"))
-        .fillna(0)
+        located(own, "origin")
+        .where(is_across & F.col("origin_lat").between(south, north))
+        .agg(count, F.count_distinct(week_start("datetime")).alias("active_weeks"))
+        .transform(_with_weekly_average, trips)
     )
 
 
@@ -108,6 +123,20 @@ def run_weekly_average_by_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_average_by_box(*_trips_and_boxes(spark, data_dir))
 
 
+def run_weekly_average_in_area(
+    spark: SparkSession,
+    data_dir: str,
+    west: float = -180,
+    south: float = -90,
+    east: float = 180,
+    north: float = 90,
+    region: str | None = None,
+) -> DataFrame:
+    """Average the trips per week in an area given by coordinates, a region or both."""
+    trips = read_input(spark, data_dir, "trips_ldw")
+    return weekly_average_in_area(trips, (west, south, east, north), region)
+
+
 def run_area_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the origin-to-destination matrix of the districts."""
     return area_flows(*_trips_and_boxes(spark, data_dir))
@@ -123,5 +152,11 @@ def run_swapped_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     return swapped_axes(*_trips_and_boxes(spark, data_dir))
 
 
+def _with_weekly_average(totals: DataFrame, trips: DataFrame) -> DataFrame:
+    *leading, active_weeks = totals.columns
+    averages = totals.select(*leading, weeks_covered(trips).alias("weeks"), active_weeks)
+    return averages.withColumn("avg_per_week", F.try_divide("trips", "weeks")).fillna(0)
+
+
 def _trips_and_boxes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "trips_ldw"), read_input(spark, data_dir, "area_boxes")

@@ -9,7 +9,7 @@ from tripyard.operators.joins import lookup
 from tripyard.operators.locating import located
 from tripyard.operators.pagerank import pagerank
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize, store
 
 # The side, in degrees, of the squares that are kept together when the map is cut into blocks.
 _TILE_DEGREES = 2
@@ -22,7 +22,7 @@ def pickup_hotspots(trips: DataFrame, per_degree: int = 200, one_in: int = 20_00
     ``one_in`` such cells however many trips there are. A hotspot is named after its least cell.
     """
     pickups = located(trips, "origin").groupBy(cell_of("origin", per_degree).alias("cell"))
-    cells = store(pickups.agg(F.count("*").alias("trips"))).rows
+    cells = materialize(pickups.agg(F.count("*").alias("trips")))
     count = F.col("trips")
     total = cells.agg(F.sum(count)).first()[0] or 0
     dense = cells.where((count >= 2) & (count * one_in >= total))
@@ -54,7 +54,7 @@ def service_zones(trips: DataFrame, per_degree: int = 20, target: float = 0.75)
     which at least halves their number, until each is contained or touches no other. Returns one row
     per cell; a zone is named after its least cell.
     """
-    flows = store(_cell_flows(trips, per_degree)).rows
+    flows = materialize(_cell_flows(trips, per_degree))
     both_ways = flows.unionByName(flows.toDF("b", "a", "trips"))
     cells = both_ways.groupBy(F.col("a").alias("cell")).agg(F.sum("trips").alias("trip_ends"))
     borders = _touching_pairs(cells).withColumns({"trips": F.lit(0), "touches": F.lit(True)})
@@ -67,7 +67,7 @@ def service_zones(trips: DataFrame, per_degree: int = 20, target: float = 0.75)
         if not merges.count:
             break
         ties = _sum_ties(relabel(ties, merges, "a", "b"))
-        zoned = store(relabel(zoned, merges, "zone")).rows
+        zoned = materialize(relabel(zoned, merges, "zone"))
 
     return lookup(zoned, store(_zone_summary(ties)), ["zone"]).select(
         *cell_indexes("cell", "cell"),
@@ -107,7 +107,7 @@ def _touching_pairs(cells: DataFrame) -> DataFrame:
 
 def _sum_ties(ties: DataFrame) -> DataFrame:
     totals = F.sum("trips").alias("trips"), F.bool_or("touches").alias("touches")
-    return store(ties.groupBy("a", "b").agg(*totals)).rows
+    return materialize(ties.groupBy("a", "b").agg(*totals))
 
 
 def _zone_summary(ties: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tripyard.operators.joins import lookup
 from tripyard.operators.ordering import with_running_totals
 from tripyard.operators.proximity import SPOT, Layer, Tolerance, alike_layers
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import Stored, store
+from tripyard.sources.scratch import Stored, materialize, store
 
 
 def near_duplicate_trips(trips: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -36,7 +36,7 @@ def similar_trip_clusters(trips: DataFrame, tolerance: Tolerance = Tolerance())
     at_spots = lookup(outer.trips, outer.copied, SPOT, "left").select(
         "id", F.coalesce("spot", "id").alias("cluster_id")
     )
-    members = store(relabel(at_spots, clusters, "cluster_id")).rows
+    members = materialize(relabel(at_spots, clusters, "cluster_id"))
     followers = members.where(F.col("id") != F.col("cluster_id")).groupBy("cluster_id").count()
     size = (F.coalesce("count", F.lit(0)) + 1).alias("cluster_size")
     sized = lookup(members, store(followers), ["cluster_id"], "left")
@@ -71,7 +71,7 @@ def _matches(layer: Layer) -> DataFrame:
     single = links.rows.where(F.isnull("guest")).drop("guest").withColumnRenamed("host", "id")
     copies = lookup(layer.trips, layer.copied, SPOT).select("spot", "id", "counts_inside")
     to_copies = links.where(F.isnotnull("guest")).select("host", "guest")
-    return single.unionByName(_matches_with_copies(store(copies).rows, to_copies))
+    return single.unionByName(_matches_with_copies(materialize(copies), to_copies))
 
 
 def _matches_with_copies(copies: DataFrame, visits: Stored) -> DataFrame:

@@ -9,7 +9,7 @@ from tripyard.operators.joins import lookup
 from tripyard.operators.merging import possible_matches, unseen
 from tripyard.schemas import LABELS, TRIP_FIELDS, TRIP_KEY
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize, store
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def upsert_trip_labels(table: Table, batch: DataFrame) -> DataFrame:
         .groupBy(*TRIP_KEY)
         .agg(*(newest[name].alias(f"new_{name}") for name in LABELS))
     )
-    known = store(possible_matches(table, corrections.rows, TRIP_KEY)).rows
+    known = materialize(possible_matches(table, corrections.rows, TRIP_KEY))
     corrected = {name: F.coalesce(f"new_{name}", name) for name in LABELS}
     is_same = all_of(value.eqNullSafe(F.col(name)) for name, value in corrected.items())
     changes = store(

@@ -30,11 +30,7 @@ def export_trips_csv(trips: DataFrame, location: str) -> DataFrame:
 
 
 def append_to_database(trips: DataFrame, database: Database, table: str) -> DataFrame:
-    """Append trips to a database table by column name and return all of that table.
-
-    An absent table is created with its columns in alphabetical order.
-    """
-    database.append(trips.select(*sorted(TRIPS.names)).limit(0), table)
+    """Append trips to a database table by column name and return all of that table."""
     database.append(trips, table)
     return database.read(trips.sparkSession, table, TRIPS)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tripyard.functions.clock import month_start
 from tripyard.operators.joins import lookup
 from tripyard.operators.locating import ROUTE, SIDES, with_coordinates
-from tripyard.operators.merging import unseen
 from tripyard.operators.ordering import keep_first
+from tripyard.operators.surrogates import extend_lookup, with_key
 from tripyard.schemas import (
     DOUBLE,
     LABELS,
@@ -22,7 +22,7 @@ from tripyard.schemas import (
     schema,
 )
 from tripyard.sources.inputs import read_input
-from tripyard.sources.scratch import Stored, measure
+from tripyard.sources.scratch import Stored
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
@@ -79,7 +79,7 @@ def build_star_schema(warehouse: Warehouse, trips: DataFrame) -> StarSchema:
     lookups = {}
     for name in LABELS:
         table = warehouse.table(f"star_{name}s", schema(id=LONG, **{name: TEXT}))
-        values = _extend_lookup(table, trips.select(name))
+        values = extend_lookup(table, trips.select(name))
         lookups[f"{name}_key"] = values.select(F.col("id").alias(f"{name}_key"), name)
 
     ends = [
@@ -87,14 +87,14 @@ def build_star_schema(warehouse: Warehouse, trips: DataFrame) -> StarSchema:
         for side in SIDES
     ]
     table = warehouse.table("star_points", schema(id=LONG, lat=TEXT, long=TEXT))
-    points = _extend_lookup(table, trips.select(F.inline(F.array(*ends))))
+    points = extend_lookup(table, trips.select(F.inline(F.array(*ends))))
     for side in SIDES:
         halves = [F.col(half).alias(f"{half}_{side}") for half in ("lat", "long")]
         lookups[f"{side}_key"] = points.select(F.col("id").alias(f"{side}_key"), *halves)
 
     keyed = trips
-    for values in lookups.values():
-        keyed = lookup(keyed, values, values.rows.columns[1:], "left", census=trips)
+    for key, values in lookups.items():
+        keyed = with_key(keyed, values.rows, key)
     return StarSchema(warehouse.table("star_trips", STAR_FACTS).replace(keyed).rows, lookups)
 
 
@@ -121,9 +121,3 @@ def run_trip_star_schema(
     """Write the warehouse as a star schema and put the trips together again from it."""
     trips = read_input(spark, data_dir, "trips_ldw")
     return build_star_schema(Warehouse(spark, output_dir), trips).trips()
-
-
-def _extend_lookup(table: Table, values: DataFrame) -> Stored:
-    distinct = values.dropna(how="all").distinct()
-    table.append(unseen(distinct, table.read(), values.columns, null_safe=True))
-    return measure(table.read())

@@ -1,7 +1,9 @@
 """Tables in a SQL database, over JDBC."""
 
 import logging
+import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from tripyard.sources.storage import unique_name
 URL_SETTING = "spark.tripyard.jdbc.url"
 
 _ROWS_PER_ROUND_TRIP = 10_000
+_TRIES = 3
 
 log = logging.getLogger(__name__)
 
@@ -32,16 +35,19 @@ class Database:
     times_as_text: bool = False
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Append by column name, creating the table if it is absent.
+        """Append by column name. An absent table is created, its columns in alphabetical order.
 
-        Each task is one transaction, so a task that dies midway leaves nothing behind. One that
-        dies between its commit and its report is run again; give the table a key to rule that out.
+        Tasks commit one by one, and one that is lost just after its commit is run again. So they
+        fill a staging table of this call's own, which one transaction then copies if it holds
+        exactly the rows sent. Readers see all rows or none, and no row is appended twice.
         """
         if self.times_as_text:
             times = [each.name for each in rows.schema if each.dataType == TIME]
             rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
-        writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_ROUND_TRIP)
-        writer.jdbc(self.url, table, "append", dict(self.properties))
+        self._write(rows.select(*sorted(rows.columns)).limit(0), table)
+        count = rows.count()
+        if not any(self._append_once(rows, count, table) for _ in range(_TRIES)):
+            raise RuntimeError(f"tasks kept writing rows twice; nothing was appended to {table}")
 
     def read(
         self, spark: SparkSession, table: str, columns: StructType, split_on: str = "id"
@@ -53,7 +59,8 @@ class Database:
                 **self.properties, url=self.url, fetchsize=_ROWS_PER_ROUND_TRIP
             )
 
-        extent = f'SELECT min("{split_on}") AS low, max("{split_on}") AS high FROM {table}'
+        column = self._quoted(spark, split_on)
+        extent = f"SELECT min({column}) AS low, max({column}) AS high FROM {table}"
         low, high = reader().option("query", extent).load().first()
         rows = reader().options(
             dbtable=table,
@@ -67,6 +74,35 @@ class Database:
             *(F.col(each.name).cast(each.dataType).alias(each.name) for each in columns)
         )
 
+    def _append_once(self, rows: DataFrame, count: int, table: str) -> bool:
+        spark = rows.sparkSession
+        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        names = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        self._write(rows.limit(0), staging, "error")
+        try:
+            self._write(rows, staging)
+            is_whole = f"(SELECT count(*) FROM {staging}) = {count}"
+            copy = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE {is_whole}"
+            return self._execute(spark, copy) == count
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
+    def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_ROUND_TRIP)
+        writer.jdbc(self.url, table, mode, dict(self.properties))
+
+    def _execute(self, spark: SparkSession, statement: str) -> int:
+        """Run one statement as one transaction and return the number of rows that it changed."""
+        java = spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            return connection.createStatement().executeLargeUpdate(statement)
+
+    def _quoted(self, spark: SparkSession, name: str) -> str:
+        dialects = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(name)
+
 
 def session_database(spark: SparkSession) -> Database:
     """The database named by ``spark.tripyard.jdbc.url``, or else a new embedded one."""

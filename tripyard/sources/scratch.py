@@ -24,7 +24,7 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 @dataclass(frozen=True)
 class Stored:
-    """Written rows, with their number and an estimate of their bytes in memory."""
+    """Rows with their known number and an estimate of their bytes in memory."""
 
     rows: DataFrame
     count: int
@@ -72,13 +72,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def store(rows: DataFrame) -> Stored:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to scratch and read them back."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame) -> Stored:
+    """``materialize`` the rows and measure them on the way."""
     written = Observation()
-    rows.observe(written, *size_metrics(rows.schema)).write.parquet(path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), **written.get)
+    return Stored(materialize(rows.observe(written, *size_metrics(rows.schema))), **written.get)
 
 
 def measure(rows: DataFrame) -> Stored:

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.rules import load_rules
-from tripyard.operators.cleaning import split_by_problem, to_trips, with_problem
+from tripyard.operators.cleaning import clean_or_refuse
 from tripyard.operators.ordering import keep_first
 from tripyard.plans.warehouse.merge import first_sightings
 from tripyard.schemas import DOUBLE, INSTANT, LONG, RECORD_KEY, TEXT, TRIP_VALUES, schema
 from tripyard.sources.deliveries import PLAIN, Layout
 from tripyard.sources.literals import literal_rows
-from tripyard.sources.scratch import store
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming.job import POLL_SECONDS, StreamJob
@@ -98,12 +97,11 @@ class LandTrips(FileJob):
     def load(self, records: DataFrame, tag: str) -> dict[str, int]:
         """Keep each trip's first record per file; land it or, if it is bad, quarantine it."""
         firsts = keep_first(records, ["file_id", *RECORD_KEY], ["line_no"], "copies")
-        checked = store(with_problem(firsts, load_rules())).rows
-        sound, bad = split_by_problem(checked)
+        trips, refused, verdicts = clean_or_refuse(firsts, load_rules())
         return {
-            "records": checked.agg(F.sum("copies")).first()[0] or 0,
-            "rejected": self.warehouse.reject(bad, tag),
-            "loaded": self.table.append(to_trips(sound), tag).count,
+            "records": verdicts.rows.agg(F.sum("copies")).first()[0] or 0,
+            "rejected": self.warehouse.reject(refused, tag),
+            "loaded": self.table.append(trips, tag).count,
         }
 
 
@@ -119,10 +117,9 @@ class MergeTrips(FileJob):
 
     def load(self, records: DataFrame, tag: str) -> dict[str, int]:
         """Quarantine the bad records and merge the others, with nulls equal."""
-        checked = store(with_problem(records, load_rules()))
-        sound, bad = split_by_problem(checked.rows)
+        trips, refused, verdicts = clean_or_refuse(records, load_rules())
         return {
-            "records": checked.count,
-            "rejected": self.warehouse.reject(bad, tag),
-            "loaded": self.table.append(first_sightings(self.table, to_trips(sound)), tag).count,
+            "records": verdicts.count,
+            "rejected": self.warehouse.reject(refused, tag),
+            "loaded": self.table.append(first_sightings(self.table, trips), tag).count,
         }

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripyard.operators.merging import upsert
-from tripyard.sources.scratch import scratch_scope, store
+from tripyard.sources.scratch import materialize, scratch_scope
 from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
@@ -70,4 +70,4 @@ class SummaryJob(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Changed rows carry whole values, not increments, so applying them twice does no harm."""
-        upsert(self.table, store(batch).rows, self.key)
+        upsert(self.table, materialize(batch), self.key)

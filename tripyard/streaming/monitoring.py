@@ -8,7 +8,7 @@ from tripyard.functions.clock import seconds_between
 from tripyard.operators.joins import lookup
 from tripyard.operators.merging import narrow_to_batch, unseen
 from tripyard.schemas import DOUBLE, LONG, TEXT, TIME, schema
-from tripyard.sources.scratch import measure, store
+from tripyard.sources.scratch import materialize, measure, store
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming.job import StreamJob
 
@@ -78,7 +78,7 @@ class OverdueFiles(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Judge the files that the batch touched anew; doing so twice does no harm."""
-        touched = store(batch).rows
+        touched = materialize(batch)
         arrived, loaded = F.col("arrived_at"), F.col("loaded_at")
         deadline = arrived + F.make_dt_interval(mins=F.lit(self._limit_minutes))
         overdue = touched.where(arrived.isNotNull() & (loaded.isNull() | (loaded > deadline)))

@@ -10,7 +10,7 @@ from tripyard.operators.cleaning import dated
 from tripyard.operators.counting import count_by_monday
 from tripyard.operators.merging import possible_matches, unseen
 from tripyard.schemas import DATE, LABELS, LONG, TEXT, TIME, schema
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import materialize
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming.job import StreamJob, SummaryJob
 
@@ -30,7 +30,7 @@ class WeeklyTrips(StreamJob):
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Remember the batch's unseen trips and add only them to the counts."""
         seen = self.warehouse.table(f"{self.name}_seen", _SEEN_TRIPS, monthly=True)
-        trips = store(batch.distinct()).rows
+        trips = materialize(batch.distinct())
         known = possible_matches(seen, trips, trips.columns)
         fresh = seen.append(unseen(trips, known, trips.columns, null_safe=True), tag).rows
         counts = self.table.read().unionByName(count_by_monday(fresh))
