@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.awkward import awkward_tables, to_arrow, write_tables
 from tripyard.operators.joins import BROADCAST_SETTING
-from tripyard.session import build_session
+from tripyard.session import build_session, session_settings
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
@@ -29,18 +28,6 @@ def spark() -> SparkSession:
     return build_session("local[4]", settings)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the session does not have otherwise, for the length of a block."""
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small data take the paths of large data: no broadcasts and no merged partitions."""

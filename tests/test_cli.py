@@ -1,10 +1,14 @@
 """The command line, from a dropped file to a report."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import rows_of
 from tests.examples import drop_file, record
 from tripyard.cli import main
+from tripyard.schemas import REJECTED_RECORDS
 
 
 def test_an_ingested_warehouse_can_be_reported_on(spark, tmp_path, capsys):
@@ -18,6 +22,28 @@ def test_an_ingested_warehouse_can_be_reported_on(spark, tmp_path, capsys):
     assert "trips: 2" in capsys.readouterr().out
 
 
+def test_tidying_keeps_rows_and_tags_and_names_what_is_left_over(warehouse, frame, capsys):
+    batches = {tag: frame([(1, 1, *record(1), tag)], REJECTED_RECORDS) for tag in "ab"}
+    for tag, batch in batches.items():
+        warehouse.reject(batch, tag)
+    main(["tidy", warehouse.path])
+    leftovers = capsys.readouterr().out.split()
+    warehouse.reject(batches["a"], "a")
+    [used] = warehouse.quarantine.read().inputFiles()
+    assert len(leftovers) == 2 and not any(folder in used for folder in leftovers)
+    main(["sql", warehouse.path, "SELECT min(problem) || max(problem) || count(*) FROM quarantine"])
+    assert "ab2" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["live_box_counts", "overdue_files"])
+def test_a_live_table_follows_a_data_folder(warehouse, awkward_dir, tmp_path, name):
+    for table in Path(awkward_dir).iterdir():
+        (tmp_path / table.name).mkdir()
+        shutil.copy(table, tmp_path / table.name)
+    main(["follow", str(tmp_path), warehouse.path, name, "--once"])
+    assert warehouse.tables()[name].read().count() > 0
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     assert "latest_datasource          Report which datasource" in capsys.readouterr().out

@@ -15,13 +15,9 @@ from tripyard.operators.boxes import BoxGrid
 from tripyard.operators.components import connected_components
 from tripyard.operators.joins import join_on, salted_join
 from tripyard.operators.kmeans import fit_groups
-from tripyard.operators.ordering import (
-    keep_first,
-    summarize_with_percentiles,
-    with_position,
-    with_running_totals,
-)
+from tripyard.operators.ordering import keep_first, with_position, with_running_totals
 from tripyard.operators.pagerank import pagerank
+from tripyard.operators.percentiles import summarize_with_percentiles
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -68,16 +64,18 @@ def test_running_totals_carry_across_ranges(frame):
     assert rows_of(totals, "g", "at", "s") == in_order(expected)
 
 
-def test_percentiles_are_exact_where_the_sketch_is_not(frame):
+def test_percentiles_are_exact(frame):
     rng = random.Random(0)
     groups = {None: [rng.expovariate(1) for _ in range(120_001)], "ties": [1.0] * 19 + [9.0]}
+    groups["narrow"] = [-1e9 + rng.random() for _ in range(5_000)]
+    groups["extreme"] = [-math.inf, -1e-300, 0.0, 1e300, math.inf]
     rows = frame([(key, v) for key, values in groups.items() for v in values], "g string, v double")
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     expected = [
         (key, *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()))
         for key, values in groups.items()
     ]
-    assert rows_of(summarize_with_percentiles(rows, ["g"], "v", percents, {})) == expected
+    assert rows_of(summarize_with_percentiles(rows, ["g"], "v", percents, {})) == in_order(expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [150, 10_000])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import rows_of
-from tests.conftest import NO_BROADCASTS, session_settings
+from tests.conftest import NO_BROADCASTS
 from tests.examples import MONDAY, trip
 from tripyard.operators.bloom import filter_size
 from tripyard.operators.joins import BROADCAST_SETTING, salted_join
@@ -17,6 +17,7 @@ from tripyard.plans.quality.timeliness import run_late_arrivals
 from tripyard.plans.reports import demand, sources
 from tripyard.plans.spatial import areas, similarity
 from tripyard.schemas import TRIP_FIELDS, TRIP_KEY, TRIP_VALUES
+from tripyard.session import session_settings
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"

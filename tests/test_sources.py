@@ -9,10 +9,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
-from tests.conftest import Stop, session_settings
+from tests.conftest import Stop
 from tests.examples import drop_file, names_below, trip
 from tripyard.plans.warehouse.exports import append_to_database
 from tripyard.schemas import TEXT, TRIP_FIELDS, TRIP_VALUES, TRIPS, schema
+from tripyard.session import session_settings
 from tripyard.sources.csv_files import publish_csv, read_csv, write_csv
 from tripyard.sources.database import Database, embedded_database
 from tripyard.sources.inbox import Inbox

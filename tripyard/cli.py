@@ -19,6 +19,7 @@ from tripyard.plans.warehouse.reshaping import compact_warehouse
 from tripyard.session import build_session
 from tripyard.sources.deliveries import NUMBERED, PLAIN, Layout
 from tripyard.sources.warehouse import Warehouse
+from tripyard.streaming.following import LIVE_TABLES, follow
 from tripyard.streaming.ingest import MergeTrips
 
 LAYOUTS = {"plain": PLAIN, "numbered": NUMBERED}
@@ -67,7 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "drop_dir", "warehouse")
     ingest.add_argument("--chunk-size", type=int, default=LOAD_CHUNK_SIZE)
     watch = add("watch", _watch, "drop_dir", "warehouse")
-    watch.add_argument("--once", action="store_true", help="stop when no new file is left")
+    live = add("follow", _follow, "data_dir", "warehouse")
+    live.add_argument("table", choices=LIVE_TABLES)
+    for command in (watch, live):
+        command.add_argument("--once", action="store_true", help="stop when no new file is left")
     for command in (ingest, watch):
         command.add_argument("--layout", choices=LAYOUTS, default="plain")
         command.add_argument(
@@ -75,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     add("ingest-bucket", _ingest_bucket, "location", "warehouse")
     add("compact", _compact, "warehouse")
+    add("tidy", _tidy, "warehouse")
     add("sql", _sql, "warehouse", "statement")
     return parser
 
@@ -112,13 +117,28 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job.watch(options.drop_dir, options.once)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a live table current as Parquet files appear in the tables of DATA_DIR."""
+    warehouse = Warehouse(spark, options.warehouse)
+    table = follow(warehouse, options.data_dir, options.table, options.once)
+    table.show(SHOWN_ROWS, truncate=False)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the warehouse's trips by month, with one row per trip key."""
     print(f"{compact_warehouse(Warehouse(spark, options.warehouse).trips).count()} trips kept")
 
 
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather every table's small files and list the folders that may now be removed."""
+    for table in Warehouse(spark, options.warehouse).tables().values():
+        table.gather()
+        for path in table.superseded():
+            print(path)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Query trips_ldw, trips_by_area_ldw and their staging tables in Spark SQL."""
+    """Query the warehouse's tables, such as trips_ldw or ingest_audit, in Spark SQL."""
     Warehouse(spark, options.warehouse).register_views()
     spark.sql(options.statement).show(SHOWN_ROWS, truncate=False)
 

@@ -15,7 +15,7 @@ DAY = 24 * HOUR
 UNKNOWN_MONTH = "unknown"
 
 # yyyy-MM-dd HH:mm:ss and nothing else. The calendar has no year 0.
-TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def parse_time(name: str) -> Column:

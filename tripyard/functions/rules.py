@@ -62,6 +62,6 @@ def _table_rules(long_point: Column) -> Rules:
 def _has_long_half(name: str) -> Column:
     first, second = split_point(F.col(name))
     # The first test spares nearly every point from being split.
-    return (F.length(name) > TEXT_WIDTH) & (
+    return (F.octet_length(name) > TEXT_WIDTH) & (
         F.greatest(F.length(first), F.length(second)) > TEXT_WIDTH
     )

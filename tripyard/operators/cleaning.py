@@ -10,7 +10,7 @@ from tripyard.functions.keys import floor_div
 from tripyard.functions.points import split_point
 from tripyard.functions.rules import Rules, first_broken
 from tripyard.operators.ordering import keep_first
-from tripyard.schemas import RECORD_FIELDS, RECORD_KEY, TRIP_FIELDS
+from tripyard.schemas import ARRIVAL_ORDER, RECORD_FIELDS, RECORD_KEY, TRIP_FIELDS
 from tripyard.sources.scratch import Stored, store
 
 # Records per chunk: in general, and when files are loaded into the warehouse.
@@ -33,14 +33,22 @@ def chunk_of(offset: Column, chunk_size: int) -> Column:
     return floor_div(offset, chunk_size)
 
 
-def first_in_chunk(records: DataFrame, chunk_size: int) -> DataFrame:
-    """Cut each file into chunks and keep the first record of each trip in each chunk.
+def first_records(records: DataFrame, *within: str) -> DataFrame:
+    """The first record, by file and line, of each trip in each group of ``within``.
 
     Trips compare by the raw text of both points and the time, so region and datasource play no
-    part. Adds ``chunk_no`` and ``copies``, the number of records that a kept one stands for.
+    part. Adds ``copies``, the number of records that a kept one stands for.
     """
+    # Spark sorts to find these groups. Points all begin alike, so it is faster with a time first.
+    timed = records.withColumn("_time", F.col("datetime").try_cast("timestamp_ntz"))
+    order = [name for name in ARRIVAL_ORDER if name not in within]
+    return keep_first(timed, ["_time", *within, *RECORD_KEY], order, "copies").drop("_time")
+
+
+def first_in_chunk(records: DataFrame, chunk_size: int) -> DataFrame:
+    """Cut each file into chunks, ``chunk_no``, and keep the ``first_records`` of each."""
     chunked = records.withColumn("chunk_no", chunk_of(F.col("line_no") - 1, chunk_size))
-    return keep_first(chunked, ["file_id", "chunk_no", *RECORD_KEY], ["line_no"], "copies")
+    return first_records(chunked, "file_id", "chunk_no")
 
 
 def with_problem(records: DataFrame, rules: Rules) -> DataFrame:

@@ -32,7 +32,7 @@ def fit_groups(
     Each pass of Lloyd's algorithm is one scan and one aggregation for all groups together, so a
     large group is spread over all tasks. The result is the first set of centres that the next pass
     confirms: in no group would more than ``tolerance`` of the rows change their cluster.
-    ``points`` is read once per pass and should be stored.
+    ``points`` is read once per pass and should be stored. Its rows must differ, as an id ensures.
     """
     centres = store(_seed_centres(points, group, features, k, seed))
     for finished in range(max_passes):
@@ -87,14 +87,22 @@ def _seed_centres(
         centres = kernels.fit_centres(vectors, k, seed).tolist()
         return pd.DataFrame({group: sample[group].iloc[:1].to_numpy(), "centres": [centres]})
 
-    drawn = points.withColumn("_draw", F.xxhash64(F.lit(seed), *points.columns))
-    samples = top_rows(drawn, [group], ["_draw"], _SEED_ROWS).select(group, "position", *features)
+    samples = _sample(points, group, seed).select(group, "position", *features)
     fitted = samples.groupBy(group).applyInPandas(
         fit, f"`{group}` long, centres array<array<double>>"
     )
     return fitted.withColumn("previous", F.col("centres"))
 
 
+def _sample(points: DataFrame, group: str, seed: int) -> DataFrame:
+    """``_SEED_ROWS`` rows of each group. Groups are thinned first, so that few rows are ranked."""
+    sizes = store(points.groupBy(group).agg(F.count("*").alias("_size")))
+    draw = F.xxhash64(F.lit(seed), *points.columns) / 2.0**64 + 0.5
+    drawn = lookup(points, sizes, [group]).withColumn("_draw", draw)
+    thinned = drawn.where(F.col("_draw") * F.col("_size") <= 2 * _SEED_ROWS)
+    return top_rows(thinned, [group], ["_draw"], _SEED_ROWS)
+
+
 def _cluster_means(assigned: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
     clusters = assigned.groupBy(group, "cluster").agg(
         F.array(*map(F.avg, features)).alias("mean"),

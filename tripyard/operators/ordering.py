@@ -1,4 +1,4 @@
-"""Order-dependent results (first rows, positions, running totals, percentiles) at any size.
+"""Order-dependent results (first rows, positions, running totals) at any size.
 
 None of these sorts a whole table or a whole group in one task.
 """
@@ -8,11 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import join_on, lookup
-from tripyard.sources.scratch import materialize, store
-
-# The rank of an approximate percentile is off by at most one part in this many.
-_SKETCH_ACCURACY = 10_000
+from tripyard.operators.joins import join_on
+from tripyard.sources.scratch import materialize
 
 
 def keep_first(
@@ -25,9 +22,7 @@ def keep_first(
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     counts = [F.count("*").alias(count_as)] if count_as else []
-    # Spark sorts to find these groups, and a leading hash decides nearly every comparison.
-    groups = rows.groupBy(F.hash(*keys), *keys)
-    firsts = groups.agg(F.min(F.struct(*order, *rest)).alias("_first"), *counts)
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"), *counts)
     columns = [name if name in keys else f"_first.{name}" for name in rows.columns]
     return firsts.select(*columns, *([count_as] if count_as else []))
 
@@ -90,54 +85,3 @@ def with_running_totals(
         for name in weights
     ]
     return join_on(ranged, F.broadcast(carried), piece, "left").select(*rows.columns, *totals)
-
-
-def summarize_with_percentiles(
-    rows: DataFrame,
-    within: Sequence[str],
-    value: str,
-    percents: Mapping[str, int],
-    aggregates: Mapping[str, Column],
-) -> DataFrame:
-    """One row per group with ``aggregates`` and exact percentiles of the non-null ``value``.
-
-    Percentile ``p`` is the value at ascending position ``ceil(p * n / 100)``. A first pass brackets
-    it with a quantile sketch, whose rank error has a guaranteed bound. A second pass clamps every
-    value into the bracket, which keeps its rank and leaves only a sliver of distinct values to
-    shuffle and sort.
-    """
-    margin = 3 / _SKETCH_ACCURACY
-    edges = [
-        min(max(percent / 100 + side, 0.0), 1.0)
-        for percent in percents.values()
-        for side in (-margin, margin)
-    ]
-    sketch = F.percentile_approx(value, edges, _SKETCH_ACCURACY).alias("_edges")
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    groups = store(rows.groupBy(*within).agg(F.count("*").alias("_n"), sketch, *named))
-
-    edge = F.col("_edges")
-    clamped = [
-        F.struct(
-            F.lit(percent).alias("_percent"),
-            F.least(F.greatest(value, edge[2 * index]), edge[2 * index + 1]).alias("_value"),
-        )
-        for index, percent in enumerate(percents.values())
-    ]
-    tallies = (
-        lookup(rows.select(*within, value), groups.select(*within, "_n", "_edges"), within)
-        .select(*within, "_n", F.inline(F.array(*clamped)))
-        .groupBy(*within, "_n", "_percent", "_value")
-        .count()
-    )
-    ranked = with_running_totals(
-        tallies, [*within, "_percent"], ["_value"], {"rank": F.col("count")}
-    )
-    reached = ranked.where(F.col("rank") * 100 >= F.col("_n") * F.col("_percent"))
-    found = reached.groupBy(*within).agg(
-        *(
-            F.min(F.when(F.col("_percent") == percent, F.col("_value"))).alias(name)
-            for name, percent in percents.items()
-        )
-    )
-    return join_on(groups.rows.drop("_n", "_edges"), found, within)

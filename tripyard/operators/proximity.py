@@ -10,6 +10,7 @@ Three steps keep the pairs few, and none of them loses one:
   two of them are close at both ends, so among themselves they fold into one spot per moment.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.clock import SECOND, epoch_micros
-from tripyard.functions.geo import haversine_km, space_km
+from tripyard.functions.geo import EARTH_RADIUS_KM, haversine_km, space_km
 from tripyard.functions.keys import all_of, floor_div
 from tripyard.operators.joins import join_on, lookup, salted_join
 from tripyard.operators.locating import ROUTE, SIDES, located
@@ -131,7 +132,11 @@ def _is_alike(tolerance: Tolerance) -> Column:
 
 
 def _is_near(prefix: str, km: float) -> Column:
-    return all_of(haversine_km(*_point(side), *_point(f"{prefix}_{side}")) <= km for side in SIDES)
+    ends = [(_point(side), _point(f"{prefix}_{side}")) for side in SIDES]
+    # Latitudes alone rule out most strangers, at a fraction of the cost of a distance.
+    degrees = math.degrees((km + _ROUNDING_KM) / EARTH_RADIUS_KM)
+    is_level = all_of(F.abs(own[1] - other[1]) <= degrees for own, other in ends)
+    return is_level & all_of(haversine_km(*own, *other) <= km for own, other in ends)
 
 
 def _filed(spots: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.attempts import is_final_failure, is_finished
-from tripyard.operators.ordering import summarize_with_percentiles
+from tripyard.operators.percentiles import summarize_with_percentiles
 from tripyard.sources.inputs import read_input
 from tripyard.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def task_durations(attempts: DataFrame) -> DataFrame:
     groups = ["task_name", "outcome"]
     timed = attempts.where(F.isnotnull("duration_s")).select("attempt_id", *groups, "duration_s")
     percents = {"median_s": 50, "p95_s": 95}
-    totals = {"attempts": F.count("*"), "total_s": F.sum("duration_s")}
+    totals = {"attempts": (F.sum, F.lit(1)), "total_s": (F.sum, F.col("duration_s"))}
     once = materialize(timed.distinct())
     return summarize_with_percentiles(once, groups, "duration_s", percents, totals)
 

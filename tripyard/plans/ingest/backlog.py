@@ -1,13 +1,14 @@
 """Jobs on a whole backlog of delivered records at once."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.clock import parse_time
 from tripyard.functions.rules import time_rules, unsplit_rules
-from tripyard.operators.cleaning import split_by_problem, to_trips, with_problem
-from tripyard.operators.ordering import keep_first
-from tripyard.schemas import ARRIVAL_ORDER, LONG, RECORD_KEY, TEXT, TIME, TRIP_FIELDS, schema
+from tripyard.operators.cleaning import first_records, split_by_problem, to_trips, with_problem
+from tripyard.schemas import ARRIVAL_ORDER, LONG, TEXT, TIME, TRIP_FIELDS, schema
 from tripyard.sources.inputs import read_input
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
@@ -24,8 +25,8 @@ def clean_trips(records: DataFrame, fix_axes: bool = False) -> tuple[DataFrame,
     """
     # The time is part of the key, so the two sides can be deduplicated apart.
     sound, bad = split_by_problem(with_problem(records, time_rules()))
-    trips = to_trips(keep_first(sound, RECORD_KEY, ARRIVAL_ORDER), fix_axes)
-    return trips, keep_first(bad, RECORD_KEY, ARRIVAL_ORDER)
+    kept, left_out = (first_records(side).drop("copies") for side in (sound, bad))
+    return to_trips(kept, fix_axes), left_out
 
 
 def union_batches(loaded: DataFrame, staged: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -68,11 +69,9 @@ def run_load_raw_table(
     """Load all delivered records into the raw table, oldest files first, in several appends."""
     warehouse = Warehouse(spark, output_dir)
     records = read_input(spark, data_dir, "raw_trips")
-    lowest, highest = records.agg(F.min("file_id"), F.max("file_id")).first()
-    if lowest is not None:
-        step = (highest - lowest) // appends + 1
-        for first in range(lowest, highest + 1, step):
-            last = min(first + step - 1, highest)
-            batch = records.where(F.col("file_id").between(first, last))
-            append_raw_records(warehouse, batch, tag=f"files_{first}_{last}")
+    lowest, highest = records.agg(F.min("file_id"), F.max("file_id")).fillna(0).first()
+    borders = [lowest + (highest - lowest + 1) * index // appends for index in range(appends + 1)]
+    for first, following in pairwise(borders):
+        batch = records.where(F.col("file_id").between(first, following - 1))
+        append_raw_records(warehouse, batch, tag=f"files_{first}_{following - 1}")
     return raw_table(warehouse).read()

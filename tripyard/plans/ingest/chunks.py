@@ -117,9 +117,11 @@ def stage_chunk_files(warehouse: Warehouse, chunk_dir: str) -> DataFrame:
     return trips.drop("file_id").unionByName(weekly, allowMissingColumns=True)
 
 
-def run_chunk_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all delivered records and cut them into chunks of 10,000."""
-    return chunk_split(read_input(spark, data_dir, "raw_trips"))
+def run_chunk_split(
+    spark: SparkSession, data_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
+    """Number all delivered records and cut them into equal chunks."""
+    return chunk_split(read_input(spark, data_dir, "raw_trips"), chunk_size)
 
 
 def run_write_chunk_files(

@@ -7,7 +7,7 @@ from tripyard.functions.clock import DAY, SECOND, day_of, period_of, seconds_bet
 from tripyard.operators.cleaning import dated
 from tripyard.operators.counting import countable, fill_gaps
 from tripyard.operators.joins import lookup
-from tripyard.operators.ordering import summarize_with_percentiles
+from tripyard.operators.percentiles import summarize_with_percentiles
 from tripyard.sources.inputs import read_input
 from tripyard.sources.scratch import measure
 
@@ -28,14 +28,15 @@ def late_arrivals(records: DataFrame, files: DataFrame) -> DataFrame:
     )
     lag = F.col("lag")
     counts = {
-        "records": F.count("*"),
-        "ahead": F.count_if(lag < 0),
-        "over_a_day": F.count_if(lag > DAY_SECONDS),
-        "past_week": F.count_if("is_past_week"),
+        "records": F.lit(True),
+        "ahead": lag < 0,
+        "over_a_day": lag > DAY_SECONDS,
+        "past_week": F.col("is_past_week"),
     }
+    totals = {name: (F.sum, counted.cast("int")) for name, counted in counts.items()}
+    totals["max_lag_s"] = (F.max, lag)
     percents = {"median_lag_s": 50, "p95_lag_s": 95}
-    aggregates = {**counts, "max_lag_s": F.max(lag)}
-    summary = summarize_with_percentiles(lags, ["datasource"], "lag", percents, aggregates)
+    summary = summarize_with_percentiles(lags, ["datasource"], "lag", percents, totals)
     return summary.select("datasource", *counts, *percents, "max_lag_s")
 
 

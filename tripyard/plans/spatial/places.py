@@ -11,6 +11,8 @@ from tripyard.operators.pagerank import pagerank
 from tripyard.sources.inputs import read_input
 from tripyard.sources.scratch import materialize, store
 
+# The share of a service zone's trip ends that should belong to trips within it.
+CONTAINMENT = 0.75
 # The side, in degrees, of the squares that are kept together when the map is cut into blocks.
 _TILE_DEGREES = 2
 
@@ -45,7 +47,7 @@ def cell_flow_rank(trips: DataFrame, per_degree: int = 100, damping: float = 0.8
     return pagerank(flows, damping, tiles).select(*cell_indexes("node", "cell"), "score")
 
 
-def service_zones(trips: DataFrame, per_degree: int = 20, target: float = 0.75) -> DataFrame:
+def service_zones(trips: DataFrame, per_degree: int = 20, target: float = CONTAINMENT) -> DataFrame:
     """Divide the cells where trips start or end into contiguous zones that keep most trips inside.
 
     This is how travel-to-work areas are drawn. Every cell starts as a zone. A zone whose
@@ -88,9 +90,9 @@ def run_cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_flow_rank(read_input(spark, data_dir, "trips_ldw"))
 
 
-def run_service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw service zones within which three quarters of the trips stay."""
-    return service_zones(read_input(spark, data_dir, "trips_ldw"))
+def run_service_zones(spark: SparkSession, data_dir: str, target: float = CONTAINMENT) -> DataFrame:
+    """Draw service zones within which most trips stay."""
+    return service_zones(read_input(spark, data_dir, "trips_ldw"), target=target)
 
 
 def _cell_flows(trips: DataFrame, per_degree: int) -> DataFrame:

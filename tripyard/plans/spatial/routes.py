@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripyard.functions.clock import day_of
 from tripyard.functions.geo import grid_index
 from tripyard.operators.locating import ROUTE, located, route_km
-from tripyard.operators.ordering import summarize_with_percentiles, top_rows
+from tripyard.operators.ordering import top_rows
+from tripyard.operators.percentiles import summarize_with_percentiles
 from tripyard.schemas import LABELS
 from tripyard.sources.inputs import read_input
 
@@ -48,9 +49,11 @@ def trip_distance_stats(trips: DataFrame) -> DataFrame:
     """Trip lengths per region and datasource: mean, exact median and 95th percentile, maximum."""
     lengths = located(trips).select(*LABELS, route_km().alias("km"))
     percents = {"median_km": 50, "p95_km": 95}
-    aggregates = {"trips": F.count("*"), "mean_km": F.avg("km"), "max_km": F.max("km")}
-    summary = summarize_with_percentiles(lengths, LABELS, "km", percents, aggregates)
-    return summary.select(*LABELS, "trips", "mean_km", *percents, "max_km")
+    km = F.col("km")
+    totals = {"trips": (F.sum, F.lit(1)), "total_km": (F.sum, km), "max_km": (F.max, km)}
+    summary = summarize_with_percentiles(lengths, LABELS, "km", percents, totals)
+    mean = (F.col("total_km") / F.col("trips")).alias("mean_km")
+    return summary.select(*LABELS, "trips", mean, *percents, "max_km")
 
 
 def run_similar_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:

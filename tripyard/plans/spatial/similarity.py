@@ -43,14 +43,18 @@ def similar_trip_clusters(trips: DataFrame, tolerance: Tolerance = Tolerance())
     return sized.select("id", "cluster_id", size)
 
 
-def run_near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the trips within 60 seconds and 100 metres, at both ends, of an earlier row."""
-    return near_duplicate_trips(read_input(spark, data_dir, "trips_ldw"))
+def run_near_duplicate_trips(
+    spark: SparkSession, data_dir: str, seconds: int = Tolerance.seconds, km: float = Tolerance.km
+) -> DataFrame:
+    """Find the trips that are seconds and metres, at both ends, from an earlier row."""
+    return near_duplicate_trips(read_input(spark, data_dir, "trips_ldw"), Tolerance(seconds, km))
 
 
-def run_similar_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_similar_trip_clusters(
+    spark: SparkSession, data_dir: str, seconds: int = Tolerance.seconds, km: float = Tolerance.km
+) -> DataFrame:
     """Give all reports of one ride a common id."""
-    return similar_trip_clusters(read_input(spark, data_dir, "trips_ldw"))
+    return similar_trip_clusters(read_input(spark, data_dir, "trips_ldw"), Tolerance(seconds, km))
 
 
 def _matches(layer: Layer) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables that the ``run_*`` jobs take from a data folder."""
+"""The tables that jobs take from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,9 @@ INPUT_TABLES = {
     "area_boxes": schemas.AREA_BOXES,
 }
 
+# By default a stream skips files a week older than the newest, as a moved-in backfill would be.
+ANY_AGE = "36500d"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A warehouse's table of that name, or else the file or folder ``<name>.parquet``."""
@@ -24,3 +27,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table.exists():
         return table.read()
     return spark.read.schema(table.columns).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of the Parquet files that appear below the folder ``<name>.parquet``."""
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    options = {"recursiveFileLookup": True, "maxFileAge": ANY_AGE}
+    return reader.options(**options).parquet(f"{data_dir}/{name}.parquet")

@@ -4,14 +4,14 @@ By the time they are read, files are named ``<number>_<anything>``, by their sen
 That number is the ``file_id``, and files that share one are parts of one delivery.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tripyard.operators.joins import lookup
+from tripyard.session import session_settings
 from tripyard.sources.scratch import store
 
 Reader = DataFrameReader | DataStreamReader
@@ -63,14 +63,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def fixed_splits(spark: SparkSession) -> Iterator[None]:
+def fixed_splits(spark: SparkSession) -> AbstractContextManager:
     """Cut files in the same places throughout a block, even if executors come and go."""
-    if spark.conf.get(_SPLITS_SETTING, None):
-        yield
-        return
-    spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SPLITS_SETTING)
+    splits = spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    return session_settings(spark, {_SPLITS_SETTING: splits})

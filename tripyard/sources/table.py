@@ -30,6 +30,7 @@ class _Commit:
     """The table's folders after a load, and what that load added. Version 0 is the absent table."""
 
     version: int = 0
+    columns: str = ""
     folders: list[str] = field(default_factory=list)
     max_id: int = 0
     added: list[str] = field(default_factory=list)
@@ -53,6 +54,15 @@ class Table:
         self._storage = Storage(spark, path)
         self._commits = f"{path}/_commits"
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table | None":
+        """The table at ``path`` with the columns of its latest load, or None if there is none."""
+        commit = cls(spark, path, StructType())._commit()
+        if not commit.version:
+            return None
+        monthly = any(map(_month, commit.folders))
+        return cls(spark, path, StructType.fromDDL(commit.columns), monthly)
+
     def exists(self) -> bool:
         """Whether the table has had a load."""
         return self._commit().version > 0
@@ -89,24 +99,35 @@ class Table:
         before = self._commit()
         kept = [] if months is None else [f for f in before.folders if _month(f) not in months]
         added, metrics = self._write(rows, before.max_id)
-        commit = _Commit(before.version + 1, kept + added, added=added, **metrics)
+        commit = self._after(before, folders=kept + added, added=added, **metrics)
         self._publish(commit, tag)
         return self._added(commit)
 
     def clear(self) -> None:
         """Leave the table without rows."""
         before = self._commit()
-        self._publish(_Commit(before.version + 1, max_id=before.max_id), None)
+        self._publish(self._after(before, max_id=before.max_id), None)
+
+    def gather(self) -> None:
+        """Rewrite the small files of many loads as few large ones. Rows, ids and tags are kept."""
+        if len(self._parts()) > 1:
+            self.replace(self.read().hint("rebalance"))
 
     def superseded(self) -> list[str]:
         """The paths of the loads that the table no longer uses, for a retention job to remove.
 
         A load that is being written is among them, so ask only while no job writes to the table.
         """
-        used = {name.partition("/")[0] for name in self._commit().folders}
+        used = self._parts()
         parts = [name for name in self._storage.names(self.path) if name.startswith("part=")]
         return [f"{self.path}/{name}" for name in parts if name not in used]
 
+    def _parts(self) -> set[str]:
+        return {name.partition("/")[0] for name in self._commit().folders}
+
+    def _after(self, before: _Commit, **fields) -> _Commit:
+        return _Commit(before.version + 1, self.columns.simpleString(), **fields)
+
     def _write(self, rows: DataFrame, max_id: int) -> tuple[list[str], dict]:
         rows = self._conform(rows)
         if self.monthly:
@@ -114,7 +135,8 @@ class Table:
             rows = rows.withColumn("month", month_label("datetime")).hint("rebalance", "month")
         highest = F.lit(max_id)
         if "id" in self.columns.names:
-            # No shuffle follows, so a retried task renumbers only its own files.
+            # No shuffle follows, so a retried task renumbers only its own files. Each task takes
+            # 2**33 ids, which leaves room for a billion tasks in the life of a table.
             fresh = F.monotonically_increasing_id() + (max_id + 1)
             rows = rows.withColumn("id", F.coalesce("id", fresh))
             highest = F.greatest(F.max("id"), highest)

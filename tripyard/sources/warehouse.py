@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tripyard.schemas import MALFORMED_LINES, REJECTED_RECORDS, STAGED_TRIPS, TRIPS, WEEKLY_COUNTS
 from tripyard.sources.inputs import read_input
 from tripyard.sources.scratch import scratch_path
+from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -80,10 +81,16 @@ class Warehouse:
         """Like ``copy_trips``, for ``trips_by_area_ldw``."""
         return _copy(self.weekly_counts, data_dir, "trips_by_area_ldw")
 
+    def tables(self) -> dict[str, Table]:
+        """Every table that has had a load, by name."""
+        names = Storage(self.spark, self.path).names(self.path)
+        opened = {name: Table.open(self.spark, f"{self.path}/{name}") for name in names}
+        return {name: table for name, table in opened.items() if table}
+
     def register_views(self) -> None:
-        """Let ``spark.sql`` see the four main tables, as they are now, under their names."""
-        for table in (self.trips, self.weekly_counts, self.staged_trips, self.staged_weekly_counts):
-            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+        """Let ``spark.sql`` see all ``tables``, as they are now, under their names."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
 
 
 def _copy(table: Table, data_dir: str, name: str) -> int:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.rules import load_rules
-from tripyard.operators.cleaning import clean_or_refuse
-from tripyard.operators.ordering import keep_first
+from tripyard.operators.cleaning import clean_or_refuse, first_records
 from tripyard.plans.warehouse.merge import first_sightings
-from tripyard.schemas import DOUBLE, INSTANT, LONG, RECORD_KEY, TEXT, TRIP_VALUES, schema
+from tripyard.schemas import DOUBLE, INSTANT, LONG, TEXT, TRIP_VALUES, schema
 from tripyard.sources.deliveries import PLAIN, Layout
+from tripyard.sources.inputs import ANY_AGE
 from tripyard.sources.literals import literal_rows
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
@@ -29,9 +29,6 @@ BATCH_LOG = schema(
     duration_s=DOUBLE,
 )
 
-# By default Spark skips files a week older than the newest, as a moved-in backfill would be.
-_ANY_AGE = "36500d"
-
 
 class FileJob(StreamJob):
     """A job on the files of a drop folder that quarantines bad records and logs every batch."""
@@ -56,7 +53,7 @@ class FileJob(StreamJob):
         inbox = self._layout.inbox(spark, drop_dir)
         while True:
             for claim in inbox.claims():
-                reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+                reader = spark.readStream.option("maxFileAge", ANY_AGE)
                 self.catch_up(self._layout.scan(reader, inbox.claimed_dir))
                 inbox.archive(claim)
             if once:
@@ -96,8 +93,7 @@ class LandTrips(FileJob):
 
     def load(self, records: DataFrame, tag: str) -> dict[str, int]:
         """Keep each trip's first record per file; land it or, if it is bad, quarantine it."""
-        firsts = keep_first(records, ["file_id", *RECORD_KEY], ["line_no"], "copies")
-        trips, refused, verdicts = clean_or_refuse(firsts, load_rules())
+        trips, refused, verdicts = clean_or_refuse(first_records(records, "file_id"), load_rules())
         return {
             "records": verdicts.rows.agg(F.sum("copies")).first()[0] or 0,
             "rejected": self.warehouse.reject(refused, tag),

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripyard.operators.joins import shuffle_tasks
 from tripyard.operators.merging import upsert
+from tripyard.session import session_settings
 from tripyard.sources.scratch import materialize, scratch_scope
 from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
@@ -15,6 +17,8 @@ from tripyard.sources.warehouse import Warehouse
 
 POLL_SECONDS = 30
 
+_SUMMARY_PARTITIONS = 16
+
 
 class StreamJob(ABC):
     """A stream that maintains the warehouse table ``name``.
@@ -68,6 +72,13 @@ class SummaryJob(StreamJob):
     key: tuple[str, ...]
     output_mode = "update"
 
+    def start(self, stream: DataFrame, once: bool = False) -> StreamingQuery:
+        """A summary is small, and each partition of its state costs a file in every batch."""
+        spark = self.warehouse.spark
+        partitions = min(shuffle_tasks(spark), _SUMMARY_PARTITIONS)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return super().start(stream, once)
+
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Changed rows carry whole values, not increments, so applying them twice does no harm."""
         upsert(self.table, materialize(batch), self.key)
