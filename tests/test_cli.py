@@ -3,12 +3,14 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import to_arrow
 from tests.comparing import rows_of
-from tests.examples import drop_file, record
+from tests.examples import drop_file, record, trip
 from tripyard.cli import main
-from tripyard.schemas import REJECTED_RECORDS
+from tripyard.schemas import REJECTED_RECORDS, TRIP_VALUES
 
 
 def test_an_ingested_warehouse_can_be_reported_on(spark, tmp_path, capsys):
@@ -22,6 +24,15 @@ def test_an_ingested_warehouse_can_be_reported_on(spark, tmp_path, capsys):
     assert "trips: 2" in capsys.readouterr().out
 
 
+def test_chunks_are_staged_and_merged_in_two_steps(warehouse, tmp_path, capsys):
+    (tmp_path / "consume").mkdir()
+    pq.write_table(to_arrow([trip(1), trip(1)], TRIP_VALUES), tmp_path / "consume" / "a.parquet")
+    main(["stage", str(tmp_path), warehouse.path])
+    for added in (1, 0):
+        main(["merge", warehouse.path])
+        assert f"{added} trips and 0 weekly counts added" in capsys.readouterr().out
+
+
 def test_tidying_keeps_rows_and_tags_and_names_what_is_left_over(warehouse, frame, capsys):
     batches = {tag: frame([(1, 1, *record(1), tag)], REJECTED_RECORDS) for tag in "ab"}
     for tag, batch in batches.items():

@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tripyard import plans
 from tripyard.operators.cleaning import LOAD_CHUNK_SIZE
 from tripyard.plans.ingest.bucket import ingest_bucket
+from tripyard.plans.ingest.chunks import stage_chunk_files
 from tripyard.plans.ingest.drop_folder import ingest_drop_folder
 from tripyard.plans.ingest.status import FILE_STATUS, audit_table
+from tripyard.plans.warehouse.merge import merge_trips, merge_weekly_counts
 from tripyard.plans.warehouse.reshaping import compact_warehouse
 from tripyard.session import build_session
 from tripyard.sources.deliveries import NUMBERED, PLAIN, Layout
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming.following import LIVE_TABLES, follow
-from tripyard.streaming.ingest import MergeTrips
+from tripyard.streaming.ingest import LandTrips, MergeTrips
 
 LAYOUTS = {"plain": PLAIN, "numbered": NUMBERED}
 SHOWN_ROWS = 50
@@ -68,6 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "drop_dir", "warehouse")
     ingest.add_argument("--chunk-size", type=int, default=LOAD_CHUNK_SIZE)
     watch = add("watch", _watch, "drop_dir", "warehouse")
+    watch.add_argument("--land", action="store_true", help="only clean files, into landed_trips")
     live = add("follow", _follow, "data_dir", "warehouse")
     live.add_argument("table", choices=LIVE_TABLES)
     for command in (watch, live):
@@ -78,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
             "--repair", action="store_true", help="accept other ways to write times and points"
         )
     add("ingest-bucket", _ingest_bucket, "location", "warehouse")
+    add("stage", _stage, "chunk_dir", "warehouse")
+    merge = add("merge", _merge, "warehouse")
+    merge.add_argument("--null-safe", action="store_true", help="treat nulls in a key as equal")
     add("compact", _compact, "warehouse")
     add("tidy", _tidy, "warehouse")
     add("sql", _sql, "warehouse", "statement")
@@ -113,7 +119,8 @@ def _ingest_bucket(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge files into the warehouse as they appear in DROP_DIR/consume."""
-    job = MergeTrips(Warehouse(spark, options.warehouse), _layout(options))
+    kind = LandTrips if options.land else MergeTrips
+    job = kind(Warehouse(spark, options.warehouse), _layout(options))
     job.watch(options.drop_dir, options.once)
 
 
@@ -124,6 +131,20 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     table.show(SHOWN_ROWS, truncate=False)
 
 
+def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the staging tables from the cleaned Parquet chunks in CHUNK_DIR/consume."""
+    staged = stage_chunk_files(Warehouse(spark, options.warehouse), options.chunk_dir)
+    staged.groupBy("target").count().show()
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the unseen rows of both staging tables to the warehouse."""
+    warehouse = Warehouse(spark, options.warehouse)
+    trips = merge_trips(warehouse.trips, warehouse.staged_trips.read(), options.null_safe)
+    counts = merge_weekly_counts(warehouse.weekly_counts, warehouse.staged_weekly_counts.read())
+    print(f"{trips.count} trips and {counts.count} weekly counts added")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the warehouse's trips by month, with one row per trip key."""
     print(f"{compact_warehouse(Warehouse(spark, options.warehouse).trips).count()} trips kept")

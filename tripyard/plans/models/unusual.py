@@ -62,11 +62,13 @@ def suspect_feeds(trips: DataFrame) -> DataFrame:
 
     A feed that is wrong throughout looks normal by its own standard, but not here. ``divergence``
     is in bits per trip, near 0 for a feed like the rest, and ``reason`` is the trait that adds
-    most. A feed that has its region to itself cannot be judged and gets no row.
+    most. Every feed is credited with ``PRIOR_TRIPS`` normal trips, so that a few odd ones prove
+    little. A feed that has its region to itself cannot be judged and gets no row.
     """
     others = F.col("region_trips") - F.col("feed_trips")
     elsewhere = (F.col("region_count") - F.col("count") + UNSEEN_TRIPS) / (others + 1)
-    bits = F.sum(F.log2(F.col("likelihood") / elsewhere) * F.col("count") / F.col("feed_trips"))
+    weight = F.col("count") / (F.col("feed_trips") + PRIOR_TRIPS)
+    bits = F.sum(F.log2(F.col("likelihood") / elsewhere) * weight)
     return (
         _histograms(_describe(trips))
         .where(others > 0)
