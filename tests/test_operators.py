@@ -105,6 +105,15 @@ def test_pagerank_solves_the_walk(frame, block_size):
     assert dict(rows_of(scores)) == pytest.approx(stationary_shares(edges), rel=1e-6)
 
 
+def test_pagerank_spreads_a_hub_over_the_blocks_of_its_neighbours(frame):
+    edges = [(0, node, node) for node in range(1, 60)] + [(node, 99, 1) for node in range(1, 60, 2)]
+    scores = pagerank(
+        frame(edges, "source long, target long, weight long"),
+        with_group=lambda nodes: nodes.withColumn("group", F.col("node")),
+    )
+    assert dict(rows_of(scores)) == pytest.approx(stationary_shares(edges), rel=1e-9)
+
+
 def test_box_grid_finds_every_holding_box(frame):
     rng = random.Random(0)
     spans = [sorted(rng.randint(-720, 720) / 4 for _ in "ab") for _ in range(160)]

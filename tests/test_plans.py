@@ -88,7 +88,8 @@ def test_a_large_batch_still_narrows_the_months_of_its_late_trips(spark, warehou
     assert rows_of(narrowed, *TRIP_FIELDS) == sorted([trip(7, time=late), *map(trip, range(50))])
 
 
-def test_a_salted_join_shuffles_each_side_once(spark, as_if_large):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_shuffles_each_side_once(spark, as_if_large, how):
     facts = spark.range(8000).selectExpr("id", "id % 3 AS key")
-    joined = salted_join(facts, spark.range(400).toDF("key"), ["key"])
-    assert plan_of(joined).count("Exchange") == 2
+    plan = plan_of(salted_join(facts, spark.range(400).toDF("key"), ["key"], how))
+    assert plan.count("Exchange") == len(re.findall("Exchange .*_salt", plan)) == 2

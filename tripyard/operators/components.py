@@ -9,7 +9,7 @@ from tripyard.operators import kernels
 from tripyard.operators.joins import lookup
 from tripyard.sources.scratch import Stored, store
 
-EDGES_PER_TASK = 2_000_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Stored:

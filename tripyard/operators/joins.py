@@ -15,9 +15,12 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 # The share of rows on which keys are counted. It decides only how a join is spread, not its result.
 _CENSUS_SHARE = 0.01
-# No key may add more than this to one task, as a part of the average task's rows.
-_KEY_LOAD = 1 / 8
-_STREAM_SPREAD = 32
+# A key is hot if its rows would fill this part of the average task.
+_HOT_LOAD = 1 / 4
+# Salts land on tasks at random, so each may fill only a small part of one for them to even out.
+_SALT_LOAD = 1 / 64
+_MIN_ROWS_PER_SALT = 20
+_STREAM_SALTS = 32
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -69,47 +72,42 @@ def salted_join(
 ) -> DataFrame:
     """``join_on`` for two large sides, of which ``facts`` may have hot keys.
 
-    The facts of a hot key are dealt out evenly over as many tasks as their number calls for, and
-    its ``table`` rows are copied to each of those; any other key goes to one task. Hot keys are
-    found in one pass over ``facts``, or over ``census`` if that has the same keys and is cheaper to
-    read. A stream cannot be read ahead, so there every key counts as hot.
+    The facts of a hot key are dealt out over as many salts as their number calls for, and its
+    ``table`` rows are copied to each of those; other keys are joined as usual. Hot keys are found
+    in one pass over ``facts``, or over ``census`` if that has the same keys and is cheaper to read.
+    A stream cannot be read ahead, so there every key counts as hot.
     """
-    tasks = shuffle_tasks(facts.sparkSession)
     if facts.isStreaming:
-        spread = F.lit(min(_STREAM_SPREAD, tasks))
-    elif hot := _hot_keys(facts if census is None else census, keys, tasks):
-        spreads = (F.when(is_among("_hash", hashes), count) for count, hashes in hot.items())
-        spread = F.coalesce(*spreads, F.lit(1))
+        salts = F.lit(_STREAM_SALTS)
+    elif hot := _hot_keys(facts if census is None else census, keys):
+        needs = (F.when(is_among("_hash", hashes), need) for need, hashes in hot.items())
+        salts = F.coalesce(*needs, F.lit(1))
     else:
         return join_on(facts, table, keys, how, also)
 
-    def place(rows: DataFrame, salt: Column, name: str) -> DataFrame:
-        salted = rows.withColumn("_hash", key_hash(keys)).withColumn("_salt", salt)
-        task = (F.pmod("_hash", F.lit(tasks)) + F.col("_salt")) % tasks
-        placed = salted.select(*rows.columns, task.cast("int").alias(name))
-        return placed.repartitionById(tasks, name)
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.withColumn("_hash", key_hash(keys)).withColumn("_salt", salt).drop("_hash")
 
     # Both terms are the same when a task is retried. The second one also parts identical rows.
     draw = F.xxhash64(*facts.columns, F.spark_partition_id())
-    dealt = place(facts, F.pmod(draw, spread), "_task")
-    copied = place(table, F.explode(F.sequence(F.lit(0), spread - 1)), "_table_task")
-    same_task = F.col("_task") == F.col("_table_task")
-    joined = join_on(dealt, copied, keys, how, same_task if also is None else same_task & also)
-    return joined.drop("_task", "_table_task")
+    dealt = with_salt(facts, F.pmod(draw, salts).cast("int"))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(dealt, copied, [*keys, "_salt"], how, also).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, list[int]]:
-    """The hashes of the keys that are too common for one task, by the tasks that each one needs.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of salts that they need.
 
     Needs are rounded up to powers of two, so that a row is tested against few lists.
     """
-    most = round(tasks / _KEY_LOAD)
+    tasks = shuffle_tasks(rows.sparkSession)
     sampled = rows.select(key_hash(keys).alias("hash")).sample(_CENSUS_SHARE, seed=0)
     repeated = sampled.rollup("hash").count().where(F.col("count") > 1)
-    counts = dict(repeated.orderBy(F.desc("count")).limit(most + 1).collect())
-    total = counts.pop(None, 1)
+    counts = dict(repeated.orderBy(F.desc("count")).take(round(tasks / _HOT_LOAD) + 1))
+    per_task = counts.pop(None, 0) / tasks
+    per_salt = max(per_task * _SALT_LOAD, _MIN_ROWS_PER_SALT * _CENSUS_SHARE)
     hot = defaultdict(list)
     for hashed, count in counts.items():
-        if (need := count * most / total) > 1:
-            hot[min(2 ** math.ceil(math.log2(need)), tasks)].append(hashed)
+        if count >= per_task * _HOT_LOAD:
+            hot[2 ** math.ceil(math.log2(count / per_salt))].append(hashed)
     return hot

@@ -41,16 +41,27 @@ def _stars(edges: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[leaves], "b": nodes[root[leaves]]})
 
 
-def settle_visits(nodes: pd.DataFrame, links: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Solve ``visits = inflow + the shares of visits passed on along links`` for one block."""
-    index = pd.Index(nodes["node"])
-    source, target = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-    share, inflow = links["share"].to_numpy(float), nodes["inflow"].to_numpy(float)
-    visits, wave = inflow, inflow
-    while (wave > tolerance * inflow).any():
-        wave = np.bincount(target, share * wave[source], len(index))
-        visits = visits + wave
-    return nodes.assign(visits=visits)
+def walk_block(state: pd.DataFrame, links: pd.DataFrame, negligible: float) -> pd.DataFrame:
+    """Let a block's ``waiting`` walkers follow its links, and add their ``visits``.
+
+    Walkers that take a link to another block are returned as waiting there.
+    """
+    state = state.groupby(["block", "node"], as_index=False).sum()
+    nodes = pd.Index(state["node"])
+    links = links[links["source"].isin(nodes)]
+    stays = links["target_block"] == links["block"]
+    inner, outer = links[stays], links[~stays]
+    source, target = nodes.get_indexer(inner["source"]), nodes.get_indexer(inner["target"])
+    share, waiting = inner["share"].to_numpy(float), state["waiting"].to_numpy(float)
+    visits = np.zeros(len(nodes))
+    while (waiting > negligible).any():
+        visits += waiting
+        waiting = np.bincount(target, share * waiting[source], len(nodes))
+    leaving = outer["share"] * visits[nodes.get_indexer(outer["source"])]
+    arrivals = leaving.groupby([outer["target_block"], outer["target"]]).sum()
+    elsewhere = arrivals.rename_axis(["block", "node"]).reset_index(name="waiting")
+    here = state.assign(visits=state["visits"] + visits, waiting=waiting)
+    return pd.concat([here, elsewhere.assign(visits=0.0)], ignore_index=True)
 
 
 def fit_centres(vectors: np.ndarray, k: int, seed: int, steps: int = 100) -> np.ndarray:

@@ -1,22 +1,25 @@
-"""Weighted PageRank by block iteration."""
+"""Weighted PageRank, by moving walkers block by block."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators import kernels
-from tripyard.operators.joins import lookup
+from tripyard.operators.joins import lookup, shuffle_tasks
 from tripyard.operators.ordering import with_running_totals
 from tripyard.sources.scratch import Stored, materialize, store
 
 BLOCK_SIZE = 4_000_000
 
+_PASSES_PER_CHECK = 5
+_STATE = "block long, node long, visits double, waiting double"
+
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    locality: Sequence[Column] = (),
+    with_group: Callable[[DataFrame], DataFrame] | None = None,
     tolerance: float = 1e-10,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
@@ -26,83 +29,74 @@ def pagerank(
     at a dead end, it jumps to any node. Scores are proportional to the visits of walkers that start
     once at every node and stop at their first jump, so dead ends need no special step.
 
-    Nodes are cut into blocks of about ``block_size`` nodes and edges, in the order of ``locality``
-    (expressions on ``node`` that keep linked nodes together). In each pass every block is solved
-    exactly by one task, and only the flow between blocks is joined and summed. Passes end when that
-    flow has settled, which takes far fewer than plain iteration if most edges stay in their block.
+    Nodes are cut into blocks of up to about ``block_size`` edges. In a pass each block lets its
+    walkers go until they stop or leave, and one shuffle takes those who left to their new blocks.
+    That needs far fewer passes than plain iteration if most edges stay in their block, so
+    ``with_group`` may add a ``group`` to a frame of nodes, to keep closely linked ones together.
+    ``tolerance`` bounds the relative error of every score.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be in [0, 1), not {damping}")
     flows = store(edges.select("source", "target", "weight"))
-    nodes = _blocked_nodes(flows, locality, block_size)
-    links = materialize(_links(flows.rows, nodes, damping))
-    is_inner = F.col("block") == F.col("target_block")
-    inner = links.where(is_inner).select("block", "source", "target", "share")
-    crossing = links.where(~is_inner).select("source", "target", "share")
-    inflow = nodes.rows.select("block", "node", F.lit(1.0).alias("inflow"))
-
-    if crossing.isEmpty():
-        state = _settle_blocks(inflow, inner, tolerance)
-    else:
-        # Cached by block, the links are not shuffled again; a lost copy is read anew.
-        inner = inner.repartition("block").sortWithinPartitions("block").persist()
-        try:
-            while True:
-                state = _settle_blocks(inflow, inner, tolerance)
-                exchanged = materialize(_exchange(state, crossing))
-                if exchanged.where(F.col("change") > tolerance).isEmpty():
-                    break
-                inflow = exchanged.drop("change")
-        finally:
-            inner.unpersist()
-    total = state.rows.agg(F.sum("visits")).first()[0] or 1.0
-    return state.rows.select("node", (F.col("visits") / total).alias("score"))
-
-
-def _blocked_nodes(flows: Stored, locality: Sequence[Column], block_size: int) -> Stored:
-    leaving = flows.rows.select(F.col("source").alias("node"), "weight")
-    reached = flows.rows.select(F.col("target").alias("node"))
-    nodes = (
-        leaving.unionByName(reached, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("weight").alias("outflow"), (F.count("weight") + 1).alias("size"))
+    nodes = materialize(_nodes(flows.rows))
+    grouped = with_group(nodes) if with_group else nodes.withColumn("group", F.lit(0))
+    homes = store(_with_block(grouped, flows.count, block_size))
+    links = materialize(_links(flows.rows, homes, damping))
+
+    def walk(state, block_links):
+        return kernels.walk_block(state, block_links, tolerance / 100)
+
+    state = homes.rows.select("block", "node", F.lit(0.0), F.lit(1.0))
+    state = state.toDF("block", "node", "visits", "waiting")
+    while True:
+        for _ in range(_PASSES_PER_CHECK):
+            blocks = state.groupBy("block").cogroup(links.groupBy("block"))
+            state = blocks.applyInPandas(walk, _STATE)
+        state = materialize(
+            state.groupBy("block", "node").agg(*(F.sum(n).alias(n) for n in ("visits", "waiting")))
+        )
+        if state.where(F.col("waiting") > tolerance / 2).isEmpty():
+            break
+    visits = state.join(homes.rows, ["block", "node"], "left_semi")
+    total = visits.agg(F.sum("visits")).first()[0]
+    return visits.select("node", (F.col("visits") / F.lit(total)).alias("score"))
+
+
+def _nodes(flows: DataFrame) -> DataFrame:
+    leaving = flows.select(F.col("source").alias("node"), "weight")
+    reached = flows.select(F.col("target").alias("node"))
+    ends = leaving.unionByName(reached, allowMissingColumns=True)
+    return ends.groupBy("node").agg(F.sum("weight").alias("outflow"), F.count("*").alias("degree"))
+
+
+def _with_block(nodes: DataFrame, edges: int, block_size: int) -> DataFrame:
+    """Deal the groups out over one block per task, and cut the blocks that come out too large."""
+    tasks = shuffle_tasks(nodes.sparkSession)
+    dealt = nodes.withColumn("block", F.pmod(F.xxhash64("group"), F.lit(tasks)))
+    if 2 * edges <= block_size:
+        return dealt
+    filled = with_running_totals(dealt, ["block"], ["group", "node"], {"filled": F.col("degree")})
+    piece = F.floor(F.col("filled") / block_size)
+    return filled.withColumn("block", F.col("block") + piece * tasks)
+
+
+def _links(flows: DataFrame, homes: Stored, damping: float) -> DataFrame:
+    """The edges with the ``share`` of walkers that take them, and the ``block`` that holds them.
+
+    An edge lies in the block of its end with fewer edges, so a hub's are spread over many blocks. A
+    source has a stand-in in each other block that holds edges of its own, and passes all its
+    walkers on to these.
+    """
+    sources = homes.select(F.col("node").alias("source"), "outflow", "block", "degree")
+    targets = homes.select(
+        F.col("node").alias("target"),
+        F.col("block").alias("target_block"),
+        F.col("degree").alias("target_degree"),
     )
-    # An edge brings at most two nodes with it.
-    if 3 * flows.count <= block_size:
-        return store(nodes.withColumn("block", F.lit(0).cast("long")))
-    placed = nodes.withColumn("place", F.struct(*locality, "node"))
-    filled = with_running_totals(placed, [], ["place"], {"filled": F.col("size")})
-    block = F.floor(F.col("filled") / block_size).alias("block")
-    return store(filled.select("node", "outflow", block))
-
-
-def _links(flows: DataFrame, nodes: Stored, damping: float) -> DataFrame:
-    sources = nodes.select(F.col("node").alias("source"), "outflow", "block")
-    targets = nodes.select(F.col("node").alias("target"), F.col("block").alias("target_block"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
     both = lookup(lookup(flows, sources, ["source"]), targets, ["target"], census=flows)
-    return both.select("source", "target", share, "block", "target_block")
-
-
-def _settle_blocks(inflow: DataFrame, inner: DataFrame, tolerance: float) -> Stored:
-    def settle(nodes, links):
-        return kernels.settle_visits(nodes, links, tolerance / 100)
-
-    blocks = inflow.groupBy("block").cogroup(inner.groupBy("block"))
-    columns = "block long, node long, inflow double, visits double"
-    return store(blocks.applyInPandas(settle, columns))
-
-
-def _exchange(state: Stored, crossing: DataFrame) -> DataFrame:
-    """Each node's next inflow: its own walker and those who come from other blocks."""
-    senders = state.select(F.col("node").alias("source"), "visits")
-    arrivals = (
-        lookup(crossing, senders, ["source"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.sum(F.col("share") * F.col("visits")).alias("arrivals"))
-    )
-    inflow = 1 + F.coalesce("arrivals", F.lit(0.0))
-    change = F.abs(1 - F.col("inflow") / inflow)
-    return state.rows.join(arrivals, "node", "left").select(
-        "block", "node", inflow.alias("inflow"), change.alias("change")
-    )
+    own, other = F.col("block"), F.col("target_block")
+    holder = F.when(F.col("degree") > F.col("target_degree"), other).otherwise(own)
+    share = damping * F.col("weight") / F.col("outflow")
+    held = both.select(holder.alias("block"), "source", other, "target", share.alias("share"))
+    relays = both.where(holder != own).select(own, "source", other).distinct()
+    return held.unionByName(relays.withColumns({"target": F.col("source"), "share": F.lit(1.0)}))

@@ -1,9 +1,11 @@
 """Places that emerge from the trips themselves: hotspots, attracting cells and service zones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.geo import cell_indexes, cell_of, touching_cells
+from tripyard.functions.geo import cell_id, cell_indexes, cell_of, touching_cells
 from tripyard.operators.components import connected_components, relabel
 from tripyard.operators.joins import lookup
 from tripyard.operators.locating import located
@@ -13,8 +15,8 @@ from tripyard.sources.scratch import materialize, store
 
 # The share of a service zone's trip ends that should belong to trips within it.
 CONTAINMENT = 0.75
-# The side, in degrees, of the squares that are kept together when the map is cut into blocks.
-_TILE_DEGREES = 2
+# Cells belong to one town if they lie in touching squares with this side, in degrees.
+_TOWN_DEGREES = 0.25
 
 
 def pickup_hotspots(trips: DataFrame, per_degree: int = 200, one_in: int = 20_000) -> DataFrame:
@@ -41,10 +43,9 @@ def pickup_hotspots(trips: DataFrame, per_degree: int = 200, one_in: int = 20_00
 
 def cell_flow_rank(trips: DataFrame, per_degree: int = 100, damping: float = 0.85) -> DataFrame:
     """Score each cell by the share of time that a vehicle following random trips spends in it."""
-    tile = _TILE_DEGREES * per_degree
-    tiles = [F.floor(index / tile) for index in cell_indexes("node", "cell")]
     flows = _cell_flows(trips, per_degree).toDF("source", "target", "weight")
-    return pagerank(flows, damping, tiles).select(*cell_indexes("node", "cell"), "score")
+    scores = pagerank(flows, damping, partial(_with_town, per_degree=per_degree))
+    return scores.select(*cell_indexes("node", "cell"), "score")
 
 
 def service_zones(trips: DataFrame, per_degree: int = 20, target: float = CONTAINMENT) -> DataFrame:
@@ -107,6 +108,14 @@ def _touching_pairs(cells: DataFrame) -> DataFrame:
     return around.join(cells.select(F.col("cell").alias("b")), "b", "left_semi")
 
 
+def _with_town(cells: DataFrame, per_degree: int) -> DataFrame:
+    """Add the town of each cell ``node`` as its ``group``. Few trips leave their town."""
+    side = _TOWN_DEGREES * per_degree
+    square = cell_id(*(F.floor(index / side) for index in cell_indexes("node", "cell")))
+    towns = connected_components(_touching_pairs(cells.select(square.alias("cell")).distinct()))
+    return relabel(cells.withColumn("group", square), towns, "group")
+
+
 def _sum_ties(ties: DataFrame) -> DataFrame:
     totals = F.sum("trips").alias("trips"), F.bool_or("touches").alias("touches")
     return materialize(ties.groupBy("a", "b").agg(*totals))

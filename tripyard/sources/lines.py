@@ -16,7 +16,9 @@ from tripyard.sources.scratch import store
 
 Reader = DataFrameReader | DataStreamReader
 
-_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# Spark weighs every file as 4 MiB or more. Most deliveries are far smaller, and tasks would then
+# get equal numbers of files, with all the large ones in the first.
+_OPEN_COST_BYTES = 128 << 10
 
 
 def file_id_of(path: Column) -> Column:
@@ -64,6 +66,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def fixed_splits(spark: SparkSession) -> AbstractContextManager:
-    """Cut files in the same places throughout a block, even if executors come and go."""
-    splits = spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
-    return session_settings(spark, {_SPLITS_SETTING: splits})
+    """Cut files evenly, and in the same places throughout a block even if executors come and go."""
+    defaults = {
+        "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+    return session_settings(spark, unset)

@@ -13,6 +13,7 @@ from tripyard.plans.warehouse.merge import first_sightings
 from tripyard.schemas import DOUBLE, INSTANT, LONG, TEXT, TRIP_VALUES, schema
 from tripyard.sources.deliveries import PLAIN, Layout
 from tripyard.sources.inputs import ANY_AGE
+from tripyard.sources.lines import fixed_splits
 from tripyard.sources.literals import literal_rows
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
@@ -54,7 +55,8 @@ class FileJob(StreamJob):
         while True:
             for claim in inbox.claims():
                 reader = spark.readStream.option("maxFileAge", ANY_AGE)
-                self.catch_up(self._layout.scan(reader, inbox.claimed_dir))
+                with fixed_splits(spark):
+                    self.catch_up(self._layout.scan(reader, inbox.claimed_dir))
                 inbox.archive(claim)
             if once:
                 return
