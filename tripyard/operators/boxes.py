@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.geo import cell_id
-from tripyard.operators.joins import lookup
+from tripyard.operators.joins import broadcast_limit, lookup
 from tripyard.sources.scratch import store
 
 _BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")
@@ -35,6 +35,11 @@ class BoxGrid:
         cell = cell_id(F.col("_x"), F.col("_y")).alias("_cell")
         self._cells = store(listed.select(cell, *bounds, *columns))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the grid can be broadcast, so that a join does not shuffle the points."""
+        return self._cells.size <= broadcast_limit(self._cells.rows.sparkSession)
+
     def join(
         self, points: DataFrame, side: str, how: str = "inner", also: Column | None = None
     ) -> DataFrame:

@@ -17,7 +17,7 @@ from tripyard.sources.warehouse import Warehouse
 
 POLL_SECONDS = 30
 
-_SUMMARY_PARTITIONS = 16
+_SMALL_STATE_PARTITIONS = 16
 
 
 class StreamJob(ABC):
@@ -29,6 +29,8 @@ class StreamJob(ABC):
     name: str
     columns: StructType
     output_mode = "append"
+    # Each partition of Spark's state costs a file in every batch, so small state gets few.
+    has_small_state = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -52,7 +54,10 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if once else {"processingTime": f"{POLL_SECONDS} seconds"}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", self._checkpoint).trigger(**trigger)
-        return writer.foreachBatch(self._on_batch).start()
+        spark = self.warehouse.spark
+        few = {"spark.sql.shuffle.partitions": min(shuffle_tasks(spark), _SMALL_STATE_PARTITIONS)}
+        with session_settings(spark, few if self.has_small_state else {}):
+            return writer.foreachBatch(self._on_batch).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has arrived since the last run, and stop."""
@@ -72,13 +77,6 @@ class SummaryJob(StreamJob):
     key: tuple[str, ...]
     output_mode = "update"
 
-    def start(self, stream: DataFrame, once: bool = False) -> StreamingQuery:
-        """A summary is small, and each partition of its state costs a file in every batch."""
-        spark = self.warehouse.spark
-        partitions = min(shuffle_tasks(spark), _SUMMARY_PARTITIONS)
-        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            return super().start(stream, once)
-
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Changed rows carry whole values, not increments, so applying them twice does no harm."""
         upsert(self.table, materialize(batch), self.key)

@@ -44,6 +44,7 @@ class LatestSource(SummaryJob):
     name = "live_latest_source"
     columns = schema(region=TEXT, datasource=TEXT, latest=TIME, qty=LONG)
     key = ("region",)
+    has_small_state = True
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The newest record wins, then the lowest datasource, with null last."""
@@ -70,6 +71,7 @@ class BoxCounts(SummaryJob):
     def __init__(self, warehouse: Warehouse, boxes: DataFrame):
         super().__init__(warehouse)
         self._grid = BoxGrid(boxes, "area_id")
+        self.has_small_state = self._grid.is_small
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Join both ends of each record to the boxes and count them apart."""
