@@ -1,6 +1,6 @@
-"""Slow and obvious versions of the graph operators."""
+"""Slow and obvious versions of the graph operators and the anomaly scores."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -32,3 +32,29 @@ def stationary_shares(edges: list[tuple], damping: float = 0.85) -> dict:
         followed = np.bincount(target, chance * shares[source], len(nodes))
         shares = followed + (1 - followed.sum()) / len(nodes)
     return dict(zip(nodes, shares))
+
+
+def surprises(trips: list[tuple], prior: float, unseen: float) -> tuple[dict, dict]:
+    """The score of each trip (id, region, datasource, *traits) and the divergence of each feed."""
+    regions, feeds = defaultdict(list), defaultdict(list)
+    for trip in trips:
+        regions[trip[1]].append(trip)
+        feeds[trip[1:3]].append(trip)
+    scores, divergences = defaultdict(float), defaultdict(float)
+    for feed, own in feeds.items():
+        region = regions[feed[0]]
+        for trait in range(3, len(own[0])):
+            here, around = (Counter(trip[trait] for trip in rows) for rows in (own, region))
+            likelihood = {
+                value: (count - 1 + prior * (around[value] - 1 + unseen) / len(region))
+                / (len(own) - 1 + prior)
+                for value, count in here.items()
+            }
+            bits = -np.log2([likelihood[trip[trait]] for trip in own])
+            for trip, excess in zip(own, bits - bits.mean()):
+                scores[trip[0]] += excess
+            if others := len(region) - len(own):
+                for value, count in here.items():
+                    ratio = likelihood[value] * (others + 1) / (around[value] - count + unseen)
+                    divergences[feed] += np.log2(ratio) * count / (len(own) + prior)
+    return scores, divergences

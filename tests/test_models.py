@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import surprises
 from tests.comparing import in_order, rows_of, sql_rows
 from tripyard.plain_sql import plain_sql
 from tripyard.plans.models import forecast, patterns, regions, unusual
@@ -100,6 +102,19 @@ def test_every_trip_gets_a_finite_score(spark, data_dir):
     assert np.isfinite([score for _, score in scores]).all()
 
 
+def test_scores_equal_a_count_by_hand(spark, data_dir):
+    traits = """
+        (floor(10 * origin_lon), floor(10 * origin_lat)),
+        (floor(10 * destination_lon), floor(10 * destination_lat)),
+        floor(log2(km + 0.01)), (hour(datetime), isodow(datetime) > 5)"""
+    trips = sql_rows(data_dir, f"SELECT id, region, datasource, {traits} FROM ({LOCATED})")
+    scores, divergences = surprises(trips, unusual.PRIOR_TRIPS, unusual.UNSEEN_TRIPS)
+    scored = unusual.run_score_unusual_trips(spark, data_dir)
+    assert dict(rows_of(scored, "id", "score")) == pytest.approx(scores, abs=1e-9)
+    feeds = unusual.run_suspect_feeds(spark, data_dir).collect()
+    assert {feed[:2]: feed.divergence for feed in feeds} == pytest.approx(divergences, abs=1e-9)
+
+
 def test_planted_faults_score_highest(frame):
     rng = random.Random(0)
 

@@ -165,7 +165,7 @@ def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
         drop_file(tmp_path, f"{file_id}_a.csv", *map(str, range(2, 3001)), header="1")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         scanned = scan_lines(spark.read, f"{tmp_path}/consume")
-        assert scanned.select("path", "split_start").distinct().count() > 10
+        assert scanned.select("file_name", "split_start").distinct().count() > 10
         numbered = rows_of(number_lines(scanned))
     assert numbered == [(file_id, n, str(n)) for file_id in (1, 2) for n in range(1, 3001)]
 

@@ -36,7 +36,7 @@ def scan_lines(reader: Reader, folder: str) -> DataFrame:
     lines = csv_files(reader).text(folder, lineSep="\n")
     return lines.select(
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_name").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
 
@@ -49,17 +49,17 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     the result within ``fixed_splits``; it fails rather than misnumber lines if the splits change.
     """
     ticked = scanned.withColumn("tick", F.monotonically_increasing_id())
-    split = ["path", "split_start"]
+    split = ["file_name", "split_start"]
     so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy(*split))
     splits = (
         ticked.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("tick").alias("last_tick"))
-        .withColumn("file_id", file_id_of(F.col("path")))
+        .withColumn("file_id", file_id_of(F.col("file_name")))
         .withColumn("last_line", so_far)
     )
     remaining = F.col("last_tick") - F.col("tick")
     line_no = F.when(remaining.between(0, F.col("lines") - 1), F.col("last_line") - remaining)
-    moved = F.raise_error(F.concat(F.lit("the splits changed while reading "), "path"))
+    moved = F.raise_error(F.concat(F.lit("the splits changed while reading "), "file_name"))
     return lookup(ticked, store(splits), split, "left").select(
         "file_id", line_no.otherwise(moved).alias("line_no"), "line_text"
     )

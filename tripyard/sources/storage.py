@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_MOVES = 8
+_PARALLEL_MOVES = 16
 
 
 def unique_name() -> str:
