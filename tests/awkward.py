@@ -186,7 +186,7 @@ def _bucket(rng: random.Random, loaded: list) -> list:
         "consume/a/zähler log.csv": f"\ufeff{HEADER}\r",
         "consume/_100% [x]+.csv": '"datasource","origin_coord",destination_coord,datetime,"region"',
         "consume/B.csv": "region,origin_coord,destination_coord,datetime,region,note",
-        "consume/no header.csv": None,
+        "consume/no header 10:30.csv": None,
         "consume/empty header.csv": "",
         "consume/broken header.csv": 'region,"origin',
         "consume/partial.csv.tmp": HEADER,

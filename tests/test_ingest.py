@@ -55,6 +55,24 @@ def test_a_drop_folder_goes_through_to_both_tables(warehouse, tmp_path):
     assert ingest_drop_folder(warehouse, str(tmp_path)) == []
 
 
+def test_no_file_name_blocks_the_drop_folder(warehouse, tmp_path):
+    names = ["at 10:30.csv", "a:b/c.csv", ".hidden.csv", "{x}*?\\%41#.csv", "two\nlines\u2028.csv"]
+    for ride, name in enumerate(names):
+        drop_file(tmp_path, name, record(ride))
+    ingest_drop_folder(warehouse, str(tmp_path))
+    assert loaded(warehouse) == [trip(ride) for ride in range(len(names))]
+    assert rows_of(audit_table(warehouse).read(), "file_name") == sorted(zip(names))
+    assert len(names_below(tmp_path / "done")) == len(names)
+
+
+def test_the_parts_of_a_folder_are_one_delivery(warehouse, tmp_path):
+    for part in range(12):
+        drop_file(tmp_path, f"feed.csv/{part:02}.csv", record(1 if part > 1 else 2, f"s{part}"))
+    ingest_drop_folder(warehouse, str(tmp_path))
+    assert loaded(warehouse) == [trip(2, "s0"), trip(1, "s2")]
+    assert rows_of(audit_table(warehouse).read(), "file_name", "records") == [("feed.csv", 12)]
+
+
 def test_repeats_and_counts_are_per_chunk(warehouse, tmp_path):
     rides = [record(1), record(2), record(1, "other"), record(3), record(1)]
     drop_file(tmp_path, "a.csv", *rides)

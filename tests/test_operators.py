@@ -3,6 +3,7 @@
 import math
 import random
 from collections import defaultdict
+from datetime import date
 from itertools import accumulate
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.brute_force import lowest_linked, stationary_shares
 from tests.comparing import in_order, rows_of
 from tripyard.operators.boxes import BoxGrid
 from tripyard.operators.components import connected_components
+from tripyard.operators.counting import fill_gaps
 from tripyard.operators.joins import join_on, salted_join
 from tripyard.operators.kmeans import fit_groups
 from tripyard.operators.ordering import keep_first, with_position, with_running_totals
@@ -45,6 +47,13 @@ def test_keep_first_takes_whole_rows_with_nulls_equal(frame):
     assert rows_of(firsts) == [(None, 1, None, 2), ("k", 5, "only", 1)]
 
 
+def test_a_stray_date_adds_only_the_empty_days_within_reach(frame):
+    days = [date(1, 1, 1), date(2020, 1, 1), date(2020, 1, 5)]
+    counts = frame([("Aster", day, 9) for day in days], "region string, day date, trips long")
+    ordinals = [day.toordinal() for (day,) in rows_of(fill_gaps(counts, "day", 1, reach=2), "day")]
+    assert ordinals == [1, 2, 3, *range(days[1].toordinal() - 2, days[2].toordinal() + 1)]
+
+
 def test_positions_are_dense_across_ranges(frame):
     values = random.Random(0).sample(range(10**9), 2000)
     numbered = with_position(frame([(value,) for value in values], "v long"), [F.desc("v")])

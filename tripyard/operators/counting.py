@@ -33,10 +33,20 @@ def count_by_monday(trips: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(counts: DataFrame, period: str, days: int) -> DataFrame:
-    """Add rows with 0 ``trips`` between each region's dates in ``period``, one every ``days``."""
+def fill_gaps(counts: DataFrame, period: str, days: int, reach: int | None = None) -> DataFrame:
+    """Add rows with 0 ``trips`` between each region's dates in ``period``, one every ``days``.
+
+    With ``reach`` only that many are added at either end of a gap. Windows of up to that length see
+    the same zeros, and a stray date in the year 1 does not bring two thousand years of them.
+    """
     following = F.lead(period).over(Window.partitionBy("region").orderBy(period))
     spans = counts.withColumn("gap", F.coalesce(F.datediff(following, period) - days, F.lit(0)))
-    filled = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), "gap", F.lit(days))))
+    zero, gap, step = F.lit(0), F.col("gap"), F.lit(days)
+    offsets = F.sequence(zero, gap, step)
+    if reach is not None:
+        head = F.sequence(zero, F.least(gap, step * reach), step)
+        tail = F.sequence(F.greatest(gap - step * (reach - 1), zero), gap, step)
+        offsets = F.array_union(head, tail)
+    filled = spans.withColumn("offset", F.explode(offsets))
     trips = F.when(F.col("offset") == 0, F.col("trips")).otherwise(0)
     return filled.select("region", F.date_add(period, "offset").alias(period), trips.alias("trips"))

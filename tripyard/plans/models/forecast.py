@@ -94,7 +94,8 @@ def _examples(trips: DataFrame, horizon: int) -> DataFrame:
         "region", F.explode(F.array(first, last)).alias("week_start"), F.lit(0).alias("trips")
     )
     padded = counts.unionByName(padding).groupBy("region", "week_start")
-    series = fill_gaps(padded.agg(F.sum("trips").alias("trips")), "week_start", 7)
+    reach = max(FEATURE_WEEKS) + horizon
+    series = fill_gaps(padded.agg(F.sum("trips").alias("trips")), "week_start", 7, reach)
 
     calendar = Window.partitionBy("region").orderBy("week_start")
 

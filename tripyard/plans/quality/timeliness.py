@@ -72,7 +72,7 @@ def daily_volume_outliers(
     ``min_difference`` trips and by more than ``min_ratio`` of it.
     """
     daily = countable(trips).groupBy("region", day_of("datetime").alias("day"))
-    days = fill_gaps(daily.agg(F.count("*").alias("trips")), "day", 1)
+    days = fill_gaps(daily.agg(F.count("*").alias("trips")), "day", 1, reach=7 * weeks)
     calendar = Window.partitionBy("region").orderBy("day")
     earlier = (F.lag("trips", 7 * back).over(calendar) for back in range(1, weeks + 1))
     history, baseline = F.col("history"), F.col("baseline")

@@ -13,6 +13,8 @@ from tripyard.schemas import TEXT, schema
 from tripyard.sources.storage import Storage, unique_name
 
 _LIST_COLUMNS = schema(delivery=TEXT, file_name=TEXT, claimed_name=TEXT)
+# Characters that Hadoop may take for part of a URL or a pattern.
+_UNSAFE = re.compile(r"[^\w.-]", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,10 @@ class Inbox:
     """Files arrive in ``<root>/consume``, load from ``claimed`` and end in ``done`` or ``failed``.
 
     Only paths that fully match ``pattern`` are taken. With ``renumber`` the claimed files are named
-    ``<number>_<name>``, counting on from the last claim in the order of their paths; the files of a
-    folder named ``*.csv`` are parts of one delivery and share a number. A file is archived as
-    ``done/<tag>/<its path>``, with ``archive_prefix`` before its name, so names may be reused. The
-    list of each closed claim is kept in ``ledger``.
+    ``<number>_<part>_<name>``, counting on from the last claim in the order of their paths; the
+    files of a folder named ``*.csv`` are parts of one delivery and share a number. A file is
+    archived as ``done/<tag>/<its path>``, with ``archive_prefix`` before its name, so names may be
+    reused. The list of each closed claim is kept in ``ledger``.
     """
 
     def __init__(
@@ -100,8 +102,9 @@ class Inbox:
         last_number = self._read_list(closed, "ledger")[-1]["number"] if closed else 0
         ordered = sorted(paths, key=lambda path: (_delivery_of(path), path))
         for number, (delivery, parts) in enumerate(groupby(ordered, _delivery_of), last_number + 1):
-            for path in parts:
-                claimed_name = f"{number}_{posixpath.basename(path)}" if self._renumber else path
+            for part, path in enumerate(parts):
+                plain = _UNSAFE.sub("_", posixpath.basename(path))
+                claimed_name = f"{number}_{part:06d}_{plain}" if self._renumber else path
                 yield {
                     "number": number,
                     "delivery": delivery,

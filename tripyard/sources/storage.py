@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 _PARALLEL_MOVES = 16
@@ -23,6 +24,9 @@ class Storage:
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
+        if is_instance_of(context._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # The local file system's checksum layer cannot move a file with a colon in its name.
+            self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
