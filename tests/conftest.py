@@ -18,14 +18,14 @@ NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold"
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """The session's zone has clock changes, so that any use of it shows up in the results."""
+    """Tasks are retried, and the zone has clock changes so that any use of it shows in results."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Europe/Prague",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[4]", settings)
+    return build_session("local[4,2]", settings)
 
 
 @pytest.fixture

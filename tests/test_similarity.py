@@ -2,12 +2,17 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import write_tables
-from tests.comparing import assert_matches_sql
-from tripyard.operators.proximity import Tolerance, alike_layers
+from tests.brute_force import lowest_linked
+from tests.comparing import assert_matches_sql, rows_of
+from tripyard.functions.clock import SECOND
+from tripyard.operators.lanes import lane_links, lane_matches
+from tripyard.operators.proximity import Tolerance, alike_trips
 from tripyard.plain_sql import plain_sql
 from tripyard.plans.spatial.similarity import run_near_duplicate_trips, run_similar_trip_clusters
 from tripyard.schemas import TRIPS
@@ -47,5 +52,25 @@ def test_lanes_lose_and_repeat_no_pair(spark, crowded_dir, job):
 def test_a_crowd_of_near_copies_makes_few_pairs(frame):
     rng = random.Random(0)
     trips = frame(with_ids(rng, reports(rng, 5_000, 7.5, 0.0001, 19)), TRIPS)
-    outer, lanes = alike_layers(trips, Tolerance())
-    assert (outer.pairs.count(), lanes.pairs.count()) == (0, 20 * 19 // 2)
+    alike = alike_trips(trips, Tolerance())
+    assert (alike.pairs.count(), alike.in_lanes.count()) == (0, 5_000)
+
+
+@pytest.mark.parametrize("seconds, slips", [(60, [0]), (60, [-1, 0, 1, 499_999]), (0, [0, 1])])
+def test_lanes_match_and_link_like_all_pairs(frame, as_if_large, seconds, slips):
+    rng = random.Random(0)
+    moments = [*range(-70, 70), *range(1_000, 9_000, 30)]
+    times = (rng.choice(moments) * SECOND + rng.choice(slips) for _ in range(900))
+    rows = with_ids(rng, [(rng.randrange(2), micros) for micros in times])
+    pairs = [
+        (later[0], earlier[0])
+        for earlier, later in combinations(rows, 2)
+        if earlier[1] == later[1] and abs(earlier[2] - later[2]) <= seconds * SECOND
+    ]
+    trips = frame(rows, "id long, lane long, micros long")
+
+    matches = lane_matches(trips, seconds).groupBy("id").agg(F.min("match_id"), F.sum("matches"))
+    expected = frame(pairs, "id long, other long").groupBy("id").agg(F.min("other"), F.count("*"))
+    assert rows_of(matches) == rows_of(expected)
+    alone = [(key, key) for key, *_ in rows]
+    assert lowest_linked(rows_of(lane_links(trips, seconds))) == lowest_linked(pairs + alone)

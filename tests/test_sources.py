@@ -5,6 +5,7 @@ from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tests.comparing import in_order, rows_of
 from tests.conftest import Stop
 from tests.examples import drop_file, names_below, trip
 from tripyard.plans.warehouse.exports import append_to_database
-from tripyard.schemas import TEXT, TRIP_FIELDS, TRIP_VALUES, TRIPS, schema
+from tripyard.schemas import LONG, TEXT, TRIP_FIELDS, TRIP_VALUES, TRIPS, schema
 from tripyard.session import session_settings
 from tripyard.sources.csv_files import publish_csv, read_csv, write_csv
 from tripyard.sources.database import Database, embedded_database
@@ -39,6 +40,19 @@ def test_ids_are_unique_and_rise_with_every_load(warehouse, frame, as_if_large):
     assert (0,) < min(first) and max(first) < min(second)
 
 
+def test_tasks_that_die_midway_leave_no_rows_and_no_counts(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    rows = spark.range(0, 50_000, numPartitions=4).toDF("n").mapInArrow(die_once, "n long")
+    table = Table(spark, str(tmp_path), schema(id=LONG, n=LONG))
+    assert table.append(rows).count == 50_000
+    counts = F.count("*"), F.count_distinct("id"), F.count_distinct("n"), F.max("id")
+    assert rows_of(table.read().agg(*counts)) == [(50_000, 50_000, 50_000, table.max_id())]
+
+
 def test_a_tagged_load_happens_once(warehouse, frame):
     for ride, tag in [(1, "a"), (2, "b-a"), (3, "a")]:
         loaded = warehouse.trips.append(frame([trip(ride)], TRIP_VALUES), tag)

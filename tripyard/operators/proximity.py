@@ -7,7 +7,7 @@ Three steps keep the pairs few, and none of them loses one:
   the blocks that their tolerance reaches into, about 3.6 in all. A chord is never longer than its
   arc, so this holds at the poles and the date line too.
 * In a crowded block, the spots within half the tolerance of the typical route form a *lane*. Any
-  two of them are close at both ends, so among themselves they fold into one spot per moment.
+  two of them are close at both ends, so they are not paired but left to ``operators.lanes``.
 """
 
 import math
@@ -46,54 +46,47 @@ class Tolerance:
 
 
 @dataclass(frozen=True)
-class Layer:
-    """A share of all pairs of alike trips. Each pair is in exactly one layer.
+class AlikeTrips:
+    """All alike trips. Any two share a lane, or else a spot, or else lie at two paired spots.
 
-    ``trips`` have an ``id`` and a ``SPOT``. ``copied`` names the ``spot`` of those that share one;
-    they are pairs of this layer if it ``counts_inside``. ``pairs`` has every two alike spots once:
-    ``spot``, ``copies``, ``other_spot`` and ``other_copies``.
+    ``trips`` have an ``id`` and a ``SPOT``. ``copied`` names the ``spot`` of those that share one,
+    and its ``lane`` if any. ``pairs`` has every two alike spots once, unless they share a lane:
+    ``spot``, ``copies``, ``other_spot`` and ``other_copies``. ``in_lanes`` has the ``id``, ``lane``
+    and ``micros`` of the trips in lanes, and is None where no block is crowded.
     """
 
     trips: DataFrame
     copied: Stored
     pairs: DataFrame
+    in_lanes: DataFrame | None = None
 
 
-def alike_layers(trips: DataFrame, tolerance: Tolerance, crowd: int = CROWD) -> list[Layer]:
-    """First the layer of all trips with a time and usable points, then that of the lanes if any."""
+def alike_trips(trips: DataFrame, tolerance: Tolerance, crowd: int = CROWD) -> AlikeTrips:
+    """Compare all trips that have a time and usable points."""
     timed = located(trips.where(F.isnotnull("datetime")))
-    placed = timed.select("id", epoch_micros("datetime").alias("micros"), *ROUTE)
-    spots = _fold(placed.withColumn("lane", F.lit(None).cast("long")))
+    placed = materialize(timed.select("id", epoch_micros("datetime").alias("micros"), *ROUTE))
+    folded = placed.groupBy(*SPOT).agg(F.min("id").alias("spot"), F.count("*").alias("copies"))
+    spots = materialize(folded)
     loads = _filed(spots, tolerance).groupBy("block").count()
     crowded = store(loads.where(F.col("count") > crowd).select("block"))
     if not crowded.count:
         probes, filed = _probes(spots, tolerance), _as_other(_filed(spots, tolerance))
         pairs = join_on(probes, filed, ["block"], also=_is_alike(tolerance))
-        return [Layer(placed, _copied(spots, F.lit(True)), pairs)]
+        loose = spots.withColumn("lane", F.lit(None).cast("long"))
+        return AlikeTrips(placed, _copied(loose), pairs)
 
     lanes = store(_join_lanes(spots, crowded, tolerance))
-    spots = materialize(lookup(spots.drop("lane"), lanes.select("spot", "lane"), ["spot"], "left"))
-    outer = Layer(placed, _copied(spots, F.isnull("lane")), _pairs_across_lanes(spots, tolerance))
+    spots = materialize(lookup(spots, lanes.select("spot", "lane"), ["spot"], "left"))
+    in_lanes = materialize(lookup(placed, lanes, SPOT).select("id", "lane", "micros"))
+    return AlikeTrips(placed, _copied(spots), _pairs_across_lanes(spots, tolerance), in_lanes)
 
-    in_lanes = lookup(placed, lanes, SPOT).select("id", "lane", "micros", *_LANE_ROUTE)
-    snapped = in_lanes.toDF("id", "lane", *SPOT)
-    moments = _fold(snapped)
-    inner = Layer(snapped, _copied(moments, F.lit(True)), _pairs_within_lanes(moments, tolerance))
-    return [outer, inner]
 
-
-def _fold(trips: DataFrame) -> DataFrame:
-    folded = trips.groupBy("lane", *SPOT)
-    return materialize(folded.agg(F.min("id").alias("spot"), F.count("*").alias("copies")))
-
-
-def _copied(spots: DataFrame, counts_inside: Column) -> Stored:
-    several = spots.where(F.col("copies") > 1)
-    return measure(several.select("spot", *SPOT, counts_inside.alias("counts_inside")))
+def _copied(spots: DataFrame) -> Stored:
+    return measure(spots.where(F.col("copies") > 1).drop("copies"))
 
 
 def _join_lanes(spots: DataFrame, crowded: Stored, tolerance: Tolerance) -> DataFrame:
-    """The spots near the median route of a crowded block, each with one such lane and its route."""
+    """The spots near the median route of a crowded block, each with one such ``lane``."""
     medians = (F.percentile_approx(name, 0.5).alias(name) for name in ROUTE)
     routes = (
         lookup(_filed(spots, tolerance), crowded, ["block"], "left_semi")
@@ -104,7 +97,7 @@ def _join_lanes(spots: DataFrame, crowded: Stored, tolerance: Tolerance) -> Data
     candidates = spots.select("spot", *SPOT, _block(tolerance).alias("block"))
     is_member = _is_near("lane", tolerance.km / 2 - _ROUNDING_KM)
     members = lookup(candidates, store(reaching), ["block"], also=is_member)
-    return keep_first(members.drop("block"), ["spot"], ["lane"])
+    return keep_first(members.drop("block", *_LANE_ROUTE), ["spot"], ["lane"])
 
 
 def _pairs_across_lanes(spots: DataFrame, tolerance: Tolerance) -> DataFrame:
@@ -118,12 +111,6 @@ def _pairs_across_lanes(spots: DataFrame, tolerance: Tolerance) -> DataFrame:
     return salted_join(visits, filed, shelf, also=_is_alike(tolerance))
 
 
-def _pairs_within_lanes(moments: DataFrame, tolerance: Tolerance) -> DataFrame:
-    probes, filed = _probes(moments, tolerance), _as_other(_filed(moments, tolerance))
-    visits = probes.withColumn("other_lane", F.col("lane"))
-    return salted_join(visits, filed, ["block", "other_lane"], also=_is_alike(tolerance))
-
-
 def _is_alike(tolerance: Tolerance) -> Column:
     """True from the earlier spot of a pair only, which is why time is probed forwards only."""
     delay = F.col("other_micros") - F.col("micros")

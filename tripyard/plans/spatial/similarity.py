@@ -4,36 +4,37 @@ Both jobs work on the spots of ``tripyard.operators.proximity``, so a trip that
 times is compared once.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.components import connected_components, relabel
 from tripyard.operators.joins import lookup
+from tripyard.operators.lanes import lane_links, lane_matches
 from tripyard.operators.ordering import with_running_totals
-from tripyard.operators.proximity import SPOT, Layer, Tolerance, alike_layers
+from tripyard.operators.proximity import SPOT, AlikeTrips, Tolerance, alike_trips
 from tripyard.sources.inputs import read_input
 from tripyard.sources.scratch import Stored, materialize, store
 
 
 def near_duplicate_trips(trips: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The trips alike to one with a lower id: the lowest, ``match_id``, and how many there are."""
-    return (
-        reduce(DataFrame.unionByName, map(_matches, alike_layers(trips, tolerance)))
-        .groupBy("id")
-        .agg(F.min("match_id").alias("match_id"), F.sum("matches").alias("matches"))
-    )
+    alike = alike_trips(trips, tolerance)
+    partials = _matches(alike)
+    if alike.in_lanes is not None:
+        partials = partials.unionByName(lane_matches(alike.in_lanes, tolerance.seconds))
+    totals = F.min("match_id").alias("match_id"), F.sum("matches").alias("matches")
+    return partials.groupBy("id").agg(*totals)
 
 
 def similar_trip_clusters(trips: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Give all trips linked by a chain of alike pairs their lowest id as ``cluster_id``."""
-    outer, *lanes = alike_layers(trips, tolerance)
-    links = [layer.pairs.select("spot", "other_spot") for layer in (outer, *lanes)]
-    links += [lookup(layer.trips, layer.copied, SPOT).select("spot", "id") for layer in lanes]
-    clusters = connected_components(reduce(DataFrame.union, links).toDF("a", "b"))
+    alike = alike_trips(trips, tolerance)
+    links = alike.pairs.select("spot", "other_spot").toDF("a", "b")
+    if alike.in_lanes is not None:
+        links = links.unionByName(lane_links(alike.in_lanes, tolerance.seconds))
+    clusters = connected_components(links)
 
-    at_spots = lookup(outer.trips, outer.copied, SPOT, "left").select(
+    at_spots = lookup(alike.trips, alike.copied, SPOT, "left").select(
         "id", F.coalesce("spot", "id").alias("cluster_id")
     )
     members = materialize(relabel(at_spots, clusters, "cluster_id"))
@@ -57,8 +58,8 @@ def run_similar_trip_clusters(
     return similar_trip_clusters(read_input(spark, data_dir, "trips_ldw"), Tolerance(seconds, km))
 
 
-def _matches(layer: Layer) -> DataFrame:
-    """Partial counts of each trip's matches in a layer.
+def _matches(alike: AlikeTrips) -> DataFrame:
+    """Partial counts of each trip's matches outside its own lane.
 
     Of two alike spots the *host* is the one with more copies, or else with the higher id, and the
     other is its *guest*. A host of one trip matches all its guests, which are added up at once.
@@ -68,12 +69,13 @@ def _matches(layer: Layer) -> DataFrame:
         for which in ("", "other_")
     ]
     host, guest = F.greatest(*ends), F.least(*ends)["spot"]
-    visits = layer.pairs.groupBy(
+    visits = alike.pairs.groupBy(
         host["spot"].alias("host"), F.when(host["copies"] > 1, guest).alias("guest")
     )
     links = store(visits.agg(F.min(guest).alias("match_id"), F.count("*").alias("matches")))
     single = links.rows.where(F.isnull("guest")).drop("guest").withColumnRenamed("host", "id")
-    copies = lookup(layer.trips, layer.copied, SPOT).select("spot", "id", "counts_inside")
+    counts_inside = F.isnull("lane").alias("counts_inside")
+    copies = lookup(alike.trips, alike.copied, SPOT).select("spot", "id", counts_inside)
     to_copies = links.where(F.isnotnull("guest")).select("host", "guest")
     return single.unionByName(_matches_with_copies(materialize(copies), to_copies))
 
