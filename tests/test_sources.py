@@ -18,7 +18,7 @@ from tripyard.session import session_settings
 from tripyard.sources.csv_files import publish_csv, read_csv, write_csv
 from tripyard.sources.database import Database, embedded_database
 from tripyard.sources.inbox import Inbox
-from tripyard.sources.lines import fixed_splits, number_lines, scan_lines
+from tripyard.sources.lines import number_lines, scan_in_fixed_splits, scan_lines
 from tripyard.sources.scratch import scratch_scope, shared_root, store
 from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
@@ -192,12 +192,13 @@ def test_line_numbers_are_refused_if_the_splits_change(spark, tmp_path):
             numbered.collect()
 
 
-def test_fixed_splits_outlast_a_change_of_parallelism(spark, tmp_path):
+def test_fixed_splits_outlast_changes_to_the_session(spark, tmp_path):
     for file_id in range(1, 5):
         drop_file(tmp_path, f"{file_id}_a.csv", "2", header="1")
-    with fixed_splits(spark):
-        numbered = number_lines(scan_lines(spark.read, f"{tmp_path}/consume"))
-        with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+    numbered = number_lines(scan_in_fixed_splits(spark, scan_lines, f"{tmp_path}/consume"))
+    assert numbered.sparkSession is spark
+    for name in ("spark.sql.leafNodeDefaultParallelism", "spark.sql.files.maxPartitionBytes"):
+        with session_settings(spark, {name: "1"}):
             assert rows_of(numbered, "line_no", "line_text") == [(1, "1")] * 4 + [(2, "2")] * 4
 
 

@@ -35,8 +35,8 @@ def fit_groups(
     ``points`` is read once per pass and should be stored. Its rows must differ, as an id ensures.
     """
     centres = store(_seed_centres(points, group, features, k, seed))
+    nearest = {"cluster": "centres", "former": "previous"}
     for finished in range(max_passes):
-        nearest = {"cluster": "centres", "former": "previous"}
         assigned = with_nearest(points, centres, group, features, k, nearest)
         means = _cluster_means(assigned, group, features)
         current = centres.rows.select(group, F.col("centres").alias("previous"))
@@ -74,6 +74,7 @@ def with_nearest(
             sums.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
         distances.append(f"array({', '.join(sums)}) AS {name}")
     spread = Stored(table.rows.selectExpr(group, *coordinates), table.count, table.size * k)
+    # Features are never null. Saying so keeps null checks out of the generated code.
     measured = lookup(points.fillna(0.0, list(features)), spread, [group], census=points)
     indexes = (f"int(array_position({name}, array_min({name})) - 1) AS {name}" for name in nearest)
     return measured.selectExpr(*points.columns, *distances).selectExpr(*points.columns, *indexes)

@@ -4,17 +4,18 @@ By the time they are read, files are named ``<number>_<anything>``, by their sen
 That number is the ``file_id``, and files that share one are parts of one delivery.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tripyard.operators.joins import lookup
-from tripyard.session import session_settings
+from tripyard.sources.literals import literal_rows
 from tripyard.sources.scratch import store
 
 Reader = DataFrameReader | DataStreamReader
+Scan = Callable[[Reader, str], DataFrame]
 
 # Spark weighs every file as 4 MiB or more. Most deliveries are far smaller, and tasks would then
 # get equal numbers of files, with all the large ones in the first.
@@ -45,8 +46,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """Give the rows of ``scan_lines`` their ``file_id`` and ``line_no``.
 
     Spark reads a large file in many splits and tells only the order within each. So a first pass
-    counts the lines per split, and each split is then shifted by the lines of those before it. Use
-    the result within ``fixed_splits``; it fails rather than misnumber lines if the splits change.
+    counts the lines per split, and each split is then shifted by the lines of those before it. The
+    result fails rather than misnumber lines if the splits change; see ``scan_in_fixed_splits``.
     """
     ticked = scanned.withColumn("tick", F.monotonically_increasing_id())
     split = ["file_name", "split_start"]
@@ -65,11 +66,24 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
-def fixed_splits(spark: SparkSession) -> AbstractContextManager:
-    """Cut files evenly, and in the same places throughout a block even if executors come and go."""
+def split_settings(spark: SparkSession) -> dict[str, str | int]:
+    """Settings that cut deliveries evenly, and in the same places when executors come and go."""
     defaults = {
         "spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
     }
-    unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
-    return session_settings(spark, unset)
+    return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
+
+
+def scan_in_fixed_splits(spark: SparkSession, scan: Scan, folder: str) -> DataFrame:
+    """Scan a folder so that every pass over the result reads the same splits.
+
+    A scan cuts its files by the settings of the session that made it, so it gets one of its own.
+    """
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **split_settings(spark)}.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    rows = scan(own.read, folder)
+    # The union hands the rows back to the caller's session.
+    return literal_rows(spark, [], rows.schema).unionByName(rows)

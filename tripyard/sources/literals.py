@@ -11,5 +11,5 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], columns: StructT
     """A handful of rows, or none. Unlike ``createDataFrame`` this starts no Python workers."""
     if not rows:
         return literal_rows(spark, [[None] * len(columns)], columns).limit(0)
-    structs = [F.struct(*map(F.lit, row)).cast(columns) for row in rows]
+    structs = [F.struct(*map(F.lit, row)).cast(columns.toNullable()) for row in rows]
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))

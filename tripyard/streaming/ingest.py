@@ -11,9 +11,10 @@ from tripyard.functions.rules import load_rules
 from tripyard.operators.cleaning import clean_or_refuse, first_records
 from tripyard.plans.warehouse.merge import first_sightings
 from tripyard.schemas import DOUBLE, INSTANT, LONG, TEXT, TRIP_VALUES, schema
+from tripyard.session import session_settings
 from tripyard.sources.deliveries import PLAIN, Layout
 from tripyard.sources.inputs import ANY_AGE
-from tripyard.sources.lines import fixed_splits
+from tripyard.sources.lines import split_settings
 from tripyard.sources.literals import literal_rows
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
@@ -55,7 +56,7 @@ class FileJob(StreamJob):
         while True:
             for claim in inbox.claims():
                 reader = spark.readStream.option("maxFileAge", ANY_AGE)
-                with fixed_splits(spark):
+                with session_settings(spark, split_settings(spark)):
                     self.catch_up(self._layout.scan(reader, inbox.claimed_dir))
                 inbox.archive(claim)
             if once:
