@@ -55,6 +55,16 @@ def test_a_drop_folder_goes_through_to_both_tables(warehouse, tmp_path):
     assert ingest_drop_folder(warehouse, str(tmp_path)) == []
 
 
+def test_a_file_with_a_wrong_header_fails(warehouse, tmp_path):
+    drop_file(tmp_path, "a.csv", record(1))
+    drop_file(tmp_path, "b.csv", ";".join(record(2)), header=HEADER.replace(",", ";"))
+    ingest_drop_folder(warehouse, str(tmp_path))
+    assert loaded(warehouse) == [trip(1)]
+    errors = rows_of(audit_table(warehouse).read(), "file_name", "error")
+    assert errors == [("a.csv", None), ("b.csv", "missing_columns at line 1")]
+    assert names_below(tmp_path / "failed") == ["b.csv"]
+
+
 def test_no_file_name_blocks_the_drop_folder(warehouse, tmp_path):
     names = ["at 10:30.csv", "a:b/c.csv", ".hidden.csv", "{x}*?\\%41#.csv", "two\nlines\u2028.csv"]
     for ride, name in enumerate(names):

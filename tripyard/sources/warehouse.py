@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tripyard.schemas import MALFORMED_LINES, REJECTED_RECORDS, STAGED_TRIPS, TRIPS, WEEKLY_COUNTS
 from tripyard.sources.inputs import read_input
+from tripyard.sources.literals import literal_rows
 from tripyard.sources.scratch import scratch_path
 from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
@@ -66,12 +67,14 @@ class Warehouse:
         """Lines of delivered files that could not be read as records, by ``load``."""
         return self.table("malformed_lines", MALFORMED_LINES)
 
-    def set_aside(self, lines: DataFrame | None, tag: str) -> None:
-        """Keep a load's malformed lines, if its layout can have any."""
+    def set_aside(self, lines: DataFrame | None, tag: str) -> DataFrame:
+        """Keep a load's malformed lines, if its layout can have any, and return them as stored."""
         if lines is None:
-            return
-        if count := self.malformed_lines.append(lines.withColumn("load", F.lit(tag)), tag).count:
-            log.warning("%d lines are malformed; see %s", count, self.malformed_lines.path)
+            return literal_rows(self.spark, [], MALFORMED_LINES)
+        stored = self.malformed_lines.append(lines.withColumn("load", F.lit(tag)), tag)
+        if stored.count:
+            log.warning("%d lines are malformed; see %s", stored.count, self.malformed_lines.path)
+        return stored.rows
 
     def copy_trips(self, data_dir: str) -> int:
         """Start from a copy of a data folder's ``trips_ldw``, once. Returns the highest id now."""
