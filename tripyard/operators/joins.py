@@ -1,6 +1,7 @@
 """Equi-joins that do not send a hot key's rows to a single task."""
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -89,7 +90,8 @@ def salted_join(
         return rows.withColumn("_hash", key_hash(keys)).withColumn("_salt", salt).drop("_hash")
 
     # Both terms are the same when a task is retried. The second one also parts identical rows.
-    draw = F.xxhash64(*facts.columns, F.spark_partition_id())
+    hashable = [name for name, kind in facts.dtypes if not re.search(r"map<|variant", kind)]
+    draw = F.xxhash64(*hashable, F.spark_partition_id())
     dealt = with_salt(facts, F.pmod(draw, salts).cast("int"))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how, also).drop("_salt")
