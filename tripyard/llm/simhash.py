@@ -24,7 +24,7 @@ from tripyard.llm.tasks import annotate
 from tripyard.operators.components import EDGES_PER_TASK
 from tripyard.operators.joins import lookup, shuffle_tasks
 from tripyard.operators.kernels import to_stars
-from tripyard.sources.scratch import Stored, store
+from tripyard.sources.scratch import Stored, materialize, store
 
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 16
@@ -57,7 +57,9 @@ def group_near_copies(
     """
     keyed = documents.with_text_hash(docs.select("doc_id", "text"))
     rows = documents.numbered(with_fingerprint(keyed, shingle_words).drop("text"))
-    links = link_fingerprints(store(rows.select("fingerprint").distinct()), radius, tile_size)
+    distinct = store(rows.select("fingerprint").distinct())
+    # Stored, so that no task runs the tile comparison and the component search in two workers.
+    links = materialize(link_fingerprints(distinct, radius, tile_size))
     return documents.with_components(rows, "fingerprint", links, "doc_id", "text_hash").drop("row")
 
 
