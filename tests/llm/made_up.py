@@ -38,7 +38,8 @@ def prose(seed: int, words: int = 120, lang: str = "en") -> str:
 
 def odd_documents() -> list[tuple]:
     """Ordinary rows, the odd texts, very long ones, nulls everywhere, and repeated ids and rows."""
-    texts = [*(prose(n, 60 + 9 * n) for n in range(24)), *ODD_TEXTS, prose(99, 70_000), "x" * 50_000]
+    texts = [*(prose(n, 60 + 9 * n) for n in range(24)), *ODD_TEXTS]
+    texts += [prose(99, 70_000), "x" * 50_000]
     rows = [(n, text, "en", f"s{n % 3}") for n, text in enumerate(texts)]
     return rows + [
         rows[2],

@@ -86,4 +86,5 @@ def test_held_out_documents_teach_no_language(spark, frame, tmp_path):
 )
 def test_a_report_has_a_row_for_each_row_of_the_sample(spark, sample_dir, report, table):
     given = queries.read_table(spark, sample_dir, table)
-    assert [row[:1] for row in rows_of(report(spark, sample_dir))] == rows_of(given, given.columns[0])
+    key = given.columns[0]
+    assert rows_of(report(spark, sample_dir), key) == rows_of(given, key)

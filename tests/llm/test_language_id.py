@@ -26,7 +26,8 @@ def test_held_out_texts_of_any_length_are_identified(frame, as_if_large):
     noise = [(None, None, "xx", None), (1, "1234", "xx", None), (2, prose(2), None, None)]
     model = fit_languages(frame(TRAINING + noise + TRAINING[:1] * 50, DOCUMENTS), 20, landmarks=32)
     assert model.languages == sorted(LANGUAGES) and len(model.landmarks) == 32
-    tests = [(n, prose(500 + n, 5 + n * n // 9, lang), lang, "s") for n, lang in enumerate(LANGUAGES * 30)]
+    truths = enumerate(LANGUAGES * 30)
+    tests = [(n, prose(500 + n, 5 + n * n // 9, lang), lang, "s") for n, lang in truths]
     late = (200, f"{prose(1, 400, 'fr')} {prose(1, 3000, 'de')}", "de", "s")
     predicted = with_language(frame([*tests, late], DOCUMENTS), model).collect()
     assert all(row.lang_pred == row.lang and 0 < row.score <= 1 for row in predicted)

@@ -44,7 +44,8 @@ def test_variable_fields_are_generalised(texts):
     legal = words_of(prose(500, 60))
 
     def page(number: int, name: str, town: str) -> str:
-        lines = [f"Page {number} of 9", prose(number), "", f"Posted by {name} from {town} with love"]
+        byline = f"Posted by {name} from {town} with love"
+        lines = [f"Page {number} of 9", prose(number), "", byline]
         return "\n".join([*lines, " ".join([*legal[:30], name, town, *legal[30:]])])
 
     docs = texts(page(0, "ann", "Aster"), page(1, "bo", "Brill"), page(2, "cy", "Cove"), prose(3))

@@ -75,7 +75,8 @@ def test_odd_documents_are_mixed_to_their_targets(odd_docs):
     mixed = mix.whole_documents(odd_docs, shard_as=None)
     assert mixed.schema.simpleString() == odd_docs.schema.simpleString()
     copies = Counter(rows_of(mixed, "doc_id", "text", "lang", "source"))
-    capped = [row for row in odd_documents() if row[3] in ("s2", None) and len(words_of(row[1])) > 40]
+    sizeable = [row for row in odd_documents() if len(words_of(row[1])) > 40]
+    capped = [row for row in sizeable if row[3] in ("s2", None)]
     assert {row: copies[row] for row in capped} == Counter(2 * capped)
 
 

@@ -39,7 +39,8 @@ def in_order(pieces) -> list:
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
 def test_word_by_word_equals_whole_texts(memo, tokenize, each):
     ids, offsets = encode_texts([text.encode() for text in each], memo)
-    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(tokenize, each))
+    by_text = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+    assert by_text == list(map(tokenize, each))
 
 
 def test_a_tokenizer_that_needs_context_is_refused():
@@ -109,7 +110,8 @@ def test_a_hot_id_is_spread_over_shards(frame):
 def test_repeats_can_be_kept_apart(frame):
     docs = frame([(n // 2, "Some words.") for n in range(6)], "doc_id long, text string")
     pieces = in_order(pack_documents(docs, costs=Costs(max_tokens=12), defer_repeats=True))
-    assert [(piece.sequence_id, piece.doc_id) for piece in pieces] == [divmod(n, 3) for n in range(6)]
+    placed = [(piece.sequence_id, piece.doc_id) for piece in pieces]
+    assert placed == [divmod(n, 3) for n in range(6)]
 
 
 def test_no_documents_give_no_pieces(no_docs):

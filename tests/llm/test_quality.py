@@ -13,14 +13,14 @@ from tests.llm.made_up import DOCUMENTS, odd_documents, prose, words_of
 from tripyard.llm.quality import drop_low_quality, judge_fertility, with_fertility
 from tripyard.llm.vocabularies import read_vocabulary
 
-# The first article of the Universal Declaration of Human Rights.
+# From the first article of the Universal Declaration of Human Rights.
 ARTICLE = {
     "Latin": "All human beings are born free and equal in dignity and rights.",
     "Cyrillic": "Все люди рождаются свободными и равными в своем достоинстве и правах.",
     "Greek": "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα.",
     "Arabic": "يولد جميع الناس أحرارًا متساوين في الكرامة والحقوق.",
     "Hebrew": "כל בני אדם נולדו בני חורין ושווים בערכם ובזכויותיהם.",
-    "Devanagari": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है।",
+    "Devanagari": "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता प्राप्त है।",
     "Thai": "มนุษย์ทั้งหลายเกิดมามีอิสระและเสมอภาคกันในเกียรติศักดิ์และสิทธิ",
     "Hangul": "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다.",
     "Han": "人人生而自由，在尊严和权利上一律平等。他们赋有理性和良心，并应以兄弟关系的精神相对待。",

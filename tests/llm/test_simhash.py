@@ -36,7 +36,8 @@ def lowest_linked(prints: list[int], radius: int) -> dict[int, int]:
 
 def test_odd_documents_and_near_copies_match_brute_force(odd_docs, frame):
     original = prose(7, 3000)
-    copies = [(100, original), (101, original.upper()), (102, original + " one more"), (None, original)]
+    copies = [(100, original), (101, original.upper()), (102, original + " one more")]
+    copies.append((None, original))
     docs = odd_docs.unionByName(frame(copies, "doc_id long, text string"), allowMissingColumns=True)
     prints = [(row[0], fingerprint(row[1])) for row in odd_documents() + copies]
     group = lowest_linked([value for _, value in prints], 3)

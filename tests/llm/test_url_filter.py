@@ -54,7 +54,8 @@ def test_the_longest_fitting_rule_decides(frame, clashing):
     pages = [(n or None, case[0]) for n, case in enumerate(CASES)] * 2
     judged = filter_urls(clashing(frame(pages, PAGES)), frame(URL_RULES, RULES)).collect()
     expected = [(n or None, *case) for n, case in enumerate(CASES)] * 2
-    assert in_order((r.page_id, r.url, r.host, r.path, r.rule) for r in judged) == in_order(expected)
+    found = ((row.page_id, row.url, row.host, row.path, row.rule) for row in judged)
+    assert in_order(found) == in_order(expected)
     verdicts = {host + path: {verdict} for host, path, verdict in URL_RULES}
     assert all(row.verdict in verdicts.get(row.rule, {"allow", "block"}) for row in judged)
 

@@ -175,7 +175,8 @@ def _cells(nodes: Stored, hashing: Hashing, tile_size: int) -> DataFrame:
     met = met.join(nodes.rows.select("node", "copies", "vector", "buckets"), "node")
     met = met.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
     met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    met = met.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+    ends = "tile", "partner"
+    met = met.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
     cell = [*bucket, "table", "low", "high"]
     member = F.struct("node", "copies", "tile", "at_home", "vector", "buckets")
     spread = met.repartition(shuffle_tasks(met.sparkSession), *cell)

@@ -102,7 +102,8 @@ def recurring_lines(
     """
     place = [*DOCUMENT_KEY, "line_no"]
     wider = F.explode(_generalisations(leading_tokens, similarity)).alias("template")
-    generalised = materialize(_with_relatives(lines).select(*place, wider).dropna(subset="template"))
+    proposals = _with_relatives(lines).select(*place, wider)
+    generalised = materialize(proposals.dropna(subset="template"))
     fits = lines.select(*place, _hash_of(_FIELDS).alias("template")).unionByName(generalised)
 
     texts = fits.groupBy("template", "text_hash").agg(F.min("doc_id").alias("doc_id"))

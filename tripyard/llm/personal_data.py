@@ -50,7 +50,7 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainTagger | None = None) -
 
 
 def mask_personal_data(docs: DataFrame, tagger: SkipChainTagger | None = None) -> DataFrame:
-    """``find_personal_data``, and ``masked``: the text with each span replaced by its ``[kind]``."""
+    """``find_personal_data``, and ``masked``: the text with ``[kind]`` for each span."""
     mask = partial(_find_and_mask, tagger or default_tagger())
     return annotate(docs, mask, f"{SPANS}, masked string", piece_bytes=1 << 18)
 

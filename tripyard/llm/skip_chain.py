@@ -72,7 +72,8 @@ class Lexer:
         capital = kinds[starts] == _UPPER
         echo = np.zeros_like(capital)
         for distance in range(1, len(gap) + 1):
-            twice = capital[distance:] & capital[:-distance] & (words[distance:] == words[:-distance])
+            twice = words[distance:] == words[:-distance]
+            twice &= capital[distance:] & capital[:-distance]
             echo[distance:] |= twice
             echo[:-distance] |= twice
         build = 3 * _LENGTH_CLASS.take(lengths, mode="clip") + capital + echo

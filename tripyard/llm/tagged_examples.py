@@ -44,7 +44,7 @@ _COMMON_WORDS = (
     "der die und das le la les de des el los que en un una "
     "name number call contact token secret password phone account key street dear patient"
 ).split()
-_SYLLABLES = [first + vowel for first in "bdfghklmnprstvwz" for vowel in ("a", "el", "in", "o", "ur")]
+_SYLLABLES = [first + rest for first in "bdfghklmnprstvwz" for rest in "a el in o ur".split()]
 _NUMBER_FORMATS = ("###-##-####", "###-###-####", "### ####", "#########", "X########", "#" * 16)
 
 _Part = tuple[str, str | None]
