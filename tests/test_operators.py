@@ -151,3 +151,13 @@ def test_kmeans_finds_each_groups_own_clusters(frame):
     fitted = dict(fit_groups(points, "g", ["x", "y"], k=3).rows.collect())
     rounded = {group: sorted(map(tuple, np.round(centres))) for group, centres in fitted.items()}
     assert rounded == {**true_centres, 3: [(1, 1)]}
+
+
+def test_kmeans_centres_are_means_over_all_rows(frame):
+    rng = np.random.default_rng(0)
+    clouds = [rng.normal(centre, 1, (4_000, 2)) for centre in [(0, 0), (20, 40), (40, 0)]]
+    points = frame([(1, *row) for row in np.vstack(clouds).tolist()], "g long, x double, y double")
+    [(_, centres)] = fit_groups(points, "g", ["x", "y"], k=3).rows.collect()
+    assert np.allclose(sorted(centres), np.mean(clouds, axis=1), rtol=0, atol=1e-10)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_groups(points, "g", ["x", "y"], k=3, max_passes=1)

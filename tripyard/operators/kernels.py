@@ -64,18 +64,22 @@ def walk_block(state: pd.DataFrame, links: pd.DataFrame, negligible: float) -> p
     return pd.concat([here, elsewhere.assign(visits=0.0)], ignore_index=True)
 
 
-def fit_centres(vectors: np.ndarray, k: int, seed: int, steps: int = 100) -> np.ndarray:
-    """Up to ``k`` centres of a sample: k-means++ seeding followed by Lloyd's steps."""
+def fit_centres(
+    vectors: np.ndarray, weights: np.ndarray, k: int, seed: int, steps: int = 100
+) -> np.ndarray:
+    """Up to ``k`` centres of weighted points: k-means++ seeding followed by Lloyd's steps."""
     random = np.random.default_rng(seed)
-    centres = vectors[[random.integers(len(vectors))]]
-    while len(centres) < k and (gaps := _squared_distances(vectors, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(vectors, p=gaps / gaps.sum())])
+    centres, odds = vectors[:0], weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, random.choice(vectors, p=odds / odds.sum())])
+        odds = weights * _squared_distances(vectors, centres).min(axis=1)
     nearest = None
     for _ in range(steps):
         previous, nearest = nearest, _squared_distances(vectors, centres).argmin(axis=1)
         if np.array_equal(previous, nearest):
             break
-        centres = np.array([vectors[nearest == each].mean(axis=0) for each in np.unique(nearest)])
+        members = (np.unique(nearest)[:, None] == nearest) * weights
+        centres = members @ vectors / members.sum(axis=1, keepdims=True)
     return centres
 
 

@@ -1,21 +1,17 @@
 """k-means for many groups at once, each with its own centres."""
 
-import logging
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.operators import kernels
 from tripyard.operators.joins import lookup
-from tripyard.operators.ordering import top_rows
 from tripyard.sources.scratch import Stored, store
 
-# Rows per group that place the first centres; all rows then move them.
-_SEED_ROWS = 1_000
-
-log = logging.getLogger(__name__)
+# The most cells into which a group's rows are summed up to place the first centres.
+_CELLS = 4096
 
 
 def fit_groups(
@@ -30,22 +26,25 @@ def fit_groups(
     """One row per value of the integer column ``group`` with up to ``k`` ``centres``.
 
     Each pass of Lloyd's algorithm is one scan and one aggregation for all groups together, so a
-    large group is spread over all tasks. The result is the first set of centres that the next pass
-    confirms: in no group would more than ``tolerance`` of the rows change their cluster.
-    ``points`` is read once per pass and should be stored. Its rows must differ, as an id ensures.
+    large group is spread over all tasks. The centres are means over all of a group's rows: the
+    first such means that the next pass confirms, in that no group would have more than
+    ``tolerance`` of its rows change their cluster. Raises ``RuntimeError`` if ``max_passes`` do not
+    get there. ``points`` is read once per pass and should be stored.
     """
-    centres = store(_seed_centres(points, group, features, k, seed))
-    nearest = {"cluster": "centres", "former": "previous"}
+    seeds = store(_seed_centres(points, group, features, k, seed))
+    centres = seeds.select(group, "centres", F.col("centres").alias("previous"))
     for finished in range(max_passes):
+        # Only from the third pass on are the previous centres means, and so worth confirming.
+        can_confirm = finished >= 2
+        nearest = {"cluster": "centres"} | ({"former": "previous"} if can_confirm else {})
         assigned = with_nearest(points, centres, group, features, k, nearest)
-        means = _cluster_means(assigned, group, features)
+        moved = F.col("cluster") != F.col("former") if can_confirm else F.lit(True)
         current = centres.rows.select(group, F.col("centres").alias("previous"))
-        following = store(means.join(current, group))
-        if finished and following.rows.where(F.col("moved") > tolerance).isEmpty():
+        following = store(_cluster_means(assigned, group, features, moved).join(current, group))
+        if can_confirm and following.rows.where(F.col("moved") > tolerance).isEmpty():
             return centres.select(group, F.col("previous").alias("centres"))
         centres = following
-    log.warning("k-means did not settle in %d passes", max_passes)
-    return centres.select(group, "centres")
+    raise RuntimeError(f"k-means did not settle in {max_passes} passes")
 
 
 def with_nearest(
@@ -83,32 +82,39 @@ def with_nearest(
 def _seed_centres(
     points: DataFrame, group: str, features: Sequence[str], k: int, seed: int
 ) -> DataFrame:
-    def fit(sample):
-        vectors = sample.sort_values("position")[list(features)].to_numpy()
-        centres = kernels.fit_centres(vectors, k, seed).tolist()
-        return pd.DataFrame({group: sample[group].iloc[:1].to_numpy(), "centres": [centres]})
-
-    samples = _sample(points, group, seed).select(group, "position", *features)
-    fitted = samples.groupBy(group).applyInPandas(
-        fit, f"`{group}` long, centres array<array<double>>"
+    def fit(cells):
+        cells = cells.sort_values("_cell")
+        vectors, weights = cells[list(features)].to_numpy(), cells["_rows"].to_numpy(float)
+        centres = kernels.fit_centres(vectors, weights, k, seed).tolist()
+        return pd.DataFrame({group: cells[group].iloc[:1].to_numpy(), "centres": [centres]})
+
+    by_group = _grid_summary(points, group, features).groupBy(group)
+    return by_group.applyInPandas(fit, f"`{group}` long, centres array<array<double>>")
+
+
+def _grid_summary(points: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    """All rows as the means and counts of grid cells, over two deviations around a group's mean."""
+    levels = max(2, int(_CELLS ** (1 / len(features)) + 1e-9))
+    moments = points.groupBy(group).agg(
+        *(F.avg(name).alias(f"_mean_{name}") for name in features),
+        *(F.stddev_pop(name).alias(f"_spread_{name}") for name in features),
     )
-    return fitted.withColumn("previous", F.col("centres"))
-
+    cell = F.lit(0)
+    for name in features:
+        score = F.try_divide(F.col(name) - F.col(f"_mean_{name}"), F.col(f"_spread_{name}"))
+        level = F.least(F.greatest(F.floor((score + 2) / 4 * levels), F.lit(0)), F.lit(levels - 1))
+        cell = (cell * levels + level) % (_CELLS + 1)
+    cells = lookup(points, store(moments), [group]).groupBy(group, cell.alias("_cell"))
+    return cells.agg(F.count("*").alias("_rows"), *(F.avg(name).alias(name) for name in features))
 
-def _sample(points: DataFrame, group: str, seed: int) -> DataFrame:
-    """``_SEED_ROWS`` rows of each group. Groups are thinned first, so that few rows are ranked."""
-    sizes = store(points.groupBy(group).agg(F.count("*").alias("_size")))
-    draw = F.xxhash64(F.lit(seed), *points.columns) / 2.0**64 + 0.5
-    drawn = lookup(points, sizes, [group]).withColumn("_draw", draw)
-    thinned = drawn.where(F.col("_draw") * F.col("_size") <= 2 * _SEED_ROWS)
-    return top_rows(thinned, [group], ["_draw"], _SEED_ROWS)
 
-
-def _cluster_means(assigned: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+def _cluster_means(
+    assigned: DataFrame, group: str, features: Sequence[str], moved: Column
+) -> DataFrame:
     clusters = assigned.groupBy(group, "cluster").agg(
         F.array(*map(F.avg, features)).alias("mean"),
         F.count("*").alias("rows"),
-        F.count_if(F.col("cluster") != F.col("former")).alias("moved"),
+        F.count_if(moved).alias("moved"),
     )
     return clusters.groupBy(group).agg(
         F.sort_array(F.collect_list(F.struct("cluster", "mean")))["mean"].alias("centres"),
