@@ -78,6 +78,11 @@ def test_the_forecast_is_about_as_good_as_the_baseline_or_better(spark, data_dir
     assert model_error <= 1.2 * baseline_error + 20
 
 
+@pytest.mark.parametrize("data", ["empty_dir", "awkward_large_dir"])
+def test_scores_exist_on_no_rows_and_without_broadcasts(spark, request, data):
+    test_every_trip_gets_a_finite_score(spark, request.getfixturevalue(data))
+
+
 def test_the_forecast_follows_a_trend_and_never_sees_the_test_weeks(frame):
     def trips(counts: list[int]):
         start = datetime(2020, 1, 6)
@@ -96,6 +101,19 @@ def test_the_forecast_follows_a_trend_and_never_sees_the_test_weeks(frame):
     assert predictions[-1][0] == date(2020, 10, 5)
 
 
+def test_the_coming_weeks_ignore_an_unfinished_week_and_trips_dated_ahead(frame):
+    def coming(times: list[datetime], **options) -> list[tuple]:
+        trips = frame([("Aster", time) for time in times], "region string, datetime timestamp_ntz")
+        return rows_of(forecast.forecast_coming_weeks(trips, 1, **options).drop("region"))
+
+    hourly = [datetime(2020, 1, 6) + timedelta(hours=hour) for hour in range(168 * 12 + 60)]
+    expected = [(date(2020, 3, 30), 168.0)]
+    assert coming(hourly[: 168 * 12]) == expected
+    assert coming([*hourly, datetime(2020, 4, 5, 23), datetime(2021, 4, 1)]) == expected
+    assert coming(hourly, as_of=date(2020, 3, 25)) == [(date(2020, 3, 23), 168.0)]
+    assert coming([]) == []
+
+
 def test_every_trip_gets_a_finite_score(spark, data_dir):
     scores = rows_of(unusual.run_score_unusual_trips(spark, data_dir), "id", "score")
     assert [row[:1] for row in scores] == rows_of(read_input(spark, data_dir, "trips_ldw"), "id")

@@ -7,12 +7,14 @@ history says little.
 """
 
 import logging
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.functions.clock import day_of
 from tripyard.operators.counting import count_by_monday, fill_gaps
 from tripyard.schemas import DOUBLE, LONG, schema
 from tripyard.sources.inputs import read_input
@@ -27,6 +29,7 @@ RIDGE = 50.0
 
 FORECAST_ERRORS = schema(forecasts=LONG, model_error=DOUBLE, baseline_error=DOUBLE)
 
+_FAIR_SHARE, _HARDLY_ANY = 1 / 5, 1 / 50
 _FEATURES = tuple(f"lead_of_{weeks}" for weeks in FEATURE_WEEKS)
 
 log = logging.getLogger(__name__)
@@ -46,9 +49,18 @@ def forecast_weekly_trips(trips: DataFrame, horizon: int = HORIZON) -> DataFrame
     )
 
 
-def forecast_coming_weeks(trips: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Forecast the ``horizon`` weeks after the latest trip's, having learned from all weeks."""
-    examples = materialize(_examples(trips, horizon))
+def forecast_coming_weeks(
+    trips: DataFrame, horizon: int = HORIZON, as_of: date | None = None
+) -> DataFrame:
+    """Forecast ``horizon`` weeks from that of ``as_of`` on, having learned from all weeks before.
+
+    ``as_of`` is the first day that is not complete, by default the ``first_open_day``. Its week is
+    unfinished, and any later trips are dated ahead, so neither is learned from.
+    """
+    if as_of := as_of or first_open_day(trips):
+        monday = as_of - timedelta(days=as_of.weekday())
+        trips = trips.where(day_of("datetime") < monday)
+    examples = materialize(_examples(trips, horizon, as_of and F.date_sub(F.lit(monday), 7)))
     weights = _fit(examples.where(F.isnotnull("actual")), horizon)
     return examples.where(F.col("age") == 0).select(
         "region",
@@ -57,6 +69,25 @@ def forecast_coming_weeks(trips: DataFrame, horizon: int = HORIZON) -> DataFrame
     )
 
 
+def first_open_day(trips: DataFrame) -> date | None:
+    """The day on which the trips leave off, ignoring strays; None if no trip has a time.
+
+    That is the last day with a fair share of a usual day's trips, or the next Monday if hardly any
+    trips are ever later in their week. What is usual is weighted by trips, so any number of stray
+    days cannot lower it.
+    """
+    slot = day_of("datetime").alias("day"), F.hour("datetime").alias("hour")
+    hours = materialize(trips.dropna(subset="datetime").groupBy(*slot).count())
+    days = hours.groupBy("day").agg(F.sum("count").alias("trips"), F.max("hour").alias("hour"))
+    usual = days.agg(F.percentile("trips", 0.5, F.col("trips"))).first()[0]
+    if usual is None:
+        return None
+    last = days.where(F.col("trips") >= usual * _FAIR_SHARE).orderBy(F.desc("day")).first()
+    is_later = F.weekday("day") * 24 + F.col("hour") > last.day.weekday() * 24 + last.hour
+    to_come = hours.agg(F.sum(is_later.cast("int") * F.col("count")) / F.sum("count")).first()[0]
+    return last.day + timedelta(days=7 - last.day.weekday() if to_come < _HARDLY_ANY else 0)
+
+
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The summed absolute errors of the model and of the baseline."""
     actual = F.col("actual")
@@ -77,19 +108,23 @@ def run_forecast_weekly_trips(
     return forecasts
 
 
-def run_forecast_coming_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each region's trips in the four weeks after the warehouse ends."""
-    return forecast_coming_weeks(read_input(spark, data_dir, "trips_ldw"))
+def run_forecast_coming_weeks(
+    spark: SparkSession, data_dir: str, as_of: str | None = None
+) -> DataFrame:
+    """Forecast each region's trips in the four weeks after the warehouse's last whole week."""
+    day = date.fromisoformat(as_of) if as_of else None
+    return forecast_coming_weeks(read_input(spark, data_dir, "trips_ldw"), as_of=day)
 
 
-def _examples(trips: DataFrame, horizon: int) -> DataFrame:
+def _examples(trips: DataFrame, horizon: int, last: Column | None = None) -> DataFrame:
     """Per region, week and step ``ahead``: what was known then, and the ``actual`` count to come.
 
-    ``age`` is the number of weeks from that week to the latest.
+    ``age`` is the number of weeks from that week to the ``last`` Monday, by default the latest.
     """
     counts = materialize(count_by_monday(trips))
     ends = counts.agg(F.min("week_start"), F.max("week_start")).first()
-    first, last = (F.lit(monday).cast("date") for monday in ends)
+    first, latest = (F.lit(monday).cast("date") for monday in ends)
+    last = latest if last is None else last
     padding = counts.select(
         "region", F.explode(F.array(first, last)).alias("week_start"), F.lit(0).alias("trips")
     )
