@@ -14,6 +14,8 @@ from tripyard.schemas import TIME
 from tripyard.sources.storage import unique_name
 
 URL_SETTING = "spark.tripyard.jdbc.url"
+TIMES_SETTING = "spark.tripyard.jdbc.times"
+PROPERTY_PREFIX = "spark.tripyard.jdbc.property."
 
 _ROWS_PER_ROUND_TRIP = 10_000
 _TRIES = 3
@@ -25,14 +27,22 @@ log = logging.getLogger(__name__)
 class Database:
     """A JDBC connection. ``properties`` holds the login and any other connection settings.
 
-    At most ``connections`` tasks talk to the database at once. JDBC passes timestamps through the
-    JVM's time zone; where that is not UTC, ``times_as_text`` keeps every zoneless time exact.
+    At most ``connections`` tasks talk to the database at once. ``times`` says how zoneless times
+    get there, given that JDBC passes timestamps through the JVM's time zone:
+
+    - ``cast``: they travel as text, and the database casts them to and from timestamp columns.
+    - ``text``: they are stored as text, for a database that cannot hold every zoneless time.
+    - ``jdbc``: JDBC converts them, which is exact only if all JVMs run in UTC.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    times_as_text: bool = False
+    times: str = "cast"
+
+    def __post_init__(self) -> None:
+        if self.times not in ("cast", "text", "jdbc"):
+            raise ValueError(f"times must be cast, text or jdbc, not {self.times!r}")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Append by column name. An absent table is created, its columns in alphabetical order.
@@ -41,9 +51,7 @@ class Database:
         fill a staging table of this call's own, which one transaction then copies if it holds
         exactly the rows sent. Readers see all rows or none, and no row is appended twice.
         """
-        if self.times_as_text:
-            times = [each.name for each in rows.schema if each.dataType == TIME]
-            rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
+        rows = _with_text_times(rows) if self.times == "text" else rows
         self._write(rows.select(*sorted(rows.columns)).limit(0), table)
         count = rows.count()
         if not any(self._append_once(rows, count, table) for _ in range(_TRIES)):
@@ -62,8 +70,9 @@ class Database:
         column = self._quoted(spark, split_on)
         extent = f"SELECT min({column}) AS low, max({column}) AS high FROM {table}"
         low, high = reader().option("query", extent).load().first()
+        values = self._select_list(spark, columns, "CAST({} AS VARCHAR(32))")
         rows = reader().options(
-            dbtable=table,
+            dbtable=f"(SELECT {values} FROM {table}) stored",
             preferTimestampNTZ=True,
             partitionColumn=split_on,
             lowerBound=low or 0,
@@ -78,15 +87,24 @@ class Database:
         spark = rows.sparkSession
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
         names = ", ".join(self._quoted(spark, name) for name in rows.columns)
+        values = self._select_list(spark, rows.schema, "CAST(CAST({} AS VARCHAR(32)) AS TIMESTAMP)")
+        rows = _with_text_times(rows) if self.times == "cast" else rows
         self._write(rows.limit(0), staging, "error")
         try:
             self._write(rows, staging)
             is_whole = f"(SELECT count(*) FROM {staging}) = {count}"
-            copy = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE {is_whole}"
+            copy = f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging} WHERE {is_whole}"
             return self._execute(spark, copy) == count
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
 
+    def _select_list(self, spark: SparkSession, columns: StructType, conversion: str) -> str:
+        """The quoted columns, with a conversion around the times that travel as text."""
+        values = {name: self._quoted(spark, name) for name in columns.names}
+        for name in _time_columns(columns) if self.times == "cast" else ():
+            values[name] = f"{conversion.format(values[name])} AS {values[name]}"
+        return ", ".join(values.values())
+
     def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         writer = rows.write.options(numPartitions=self.connections, batchsize=_ROWS_PER_ROUND_TRIP)
         writer.jdbc(self.url, table, mode, dict(self.properties))
@@ -105,18 +123,35 @@ class Database:
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database named by ``spark.tripyard.jdbc.url``, or else a new embedded one."""
-    url = spark.conf.get(URL_SETTING, None)
-    return Database(url) if url else embedded_database(spark)
+    """The database named by ``spark.tripyard.jdbc.url``, or else a new embedded one.
+
+    Each setting ``spark.tripyard.jdbc.property.<name>`` is passed on, such as a user or password.
+    """
+    settings = spark.conf.getAll
+    if URL_SETTING not in settings:
+        return embedded_database(spark)
+    names = [name for name in settings if name.startswith(PROPERTY_PREFIX)]
+    properties = {name.removeprefix(PROPERTY_PREFIX): settings[name] for name in names}
+    return Database(settings[URL_SETTING], properties, times=settings.get(TIMES_SETTING, "cast"))
 
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new, empty Derby database in the session's JVM, for trials. It opens no port.
 
     No other process can see it, so it works only where the executors share that JVM (local mode).
+    Times are stored as text, as Derby has no timestamps in the hour that the JVM's zone skips.
     """
     log.warning("using an embedded database that only this process sees; set %s", URL_SETTING)
     # Without this Derby writes a log file into the working directory.
     properties = spark.sparkContext._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:{unique_name()};create=true", times_as_text=True)
+    return Database(f"jdbc:derby:memory:{unique_name()};create=true", times="text")
+
+
+def _time_columns(columns: StructType) -> list[str]:
+    return [each.name for each in columns if each.dataType == TIME]
+
+
+def _with_text_times(rows: DataFrame) -> DataFrame:
+    names = _time_columns(rows.schema)
+    return rows.withColumns({name: F.col(name).cast("string") for name in names})
