@@ -24,6 +24,8 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Europe/Prague",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The tables are tiny, so the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     return build_session("local[4,2]", settings)
 
@@ -39,6 +41,8 @@ def as_if_large(spark) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The provided sample tables, with about 7,000 trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -97,11 +101,11 @@ def stop_before_commit(monkeypatch):
     def arm(name: str) -> None:
         publish = Table._publish
 
-        def dying(table: Table, *arguments) -> None:
-            if table.path.endswith(f"/{name}"):
+        def dying(table: Table, before, commit) -> None:
+            if table.path.endswith(f"/{name}") and commit.added:
                 monkeypatch.setattr(Table, "_publish", publish)
                 raise Stop(name)
-            publish(table, *arguments)
+            publish(table, before, commit)
 
         monkeypatch.setattr(Table, "_publish", dying)
 

@@ -6,11 +6,11 @@ import pytest
 
 from tests.comparing import assert_load_matches_sql, assert_matches_sql
 from tripyard.plain_sql import plain_sql
-from tripyard.plans.ingest import attempts, backlog, bucket, chunks, recovery, status
+from tripyard.plans.ingest import attempts, backlog, bucket, chunks, drop_folder, recovery, status
 from tripyard.plans.quality import repeats, timeliness, validation
 from tripyard.plans.reports import demand, estimates, sources, weekly
 from tripyard.plans.spatial import areas, places, routes, similarity
-from tripyard.plans.warehouse import corrections, exports, merge, reshaping, totals
+from tripyard.plans.warehouse import corrections, exports, merge, reshaping, restoring, totals
 
 EXACT_JOBS = [
     attempts.run_attempt_summary,
@@ -72,11 +72,19 @@ EXACT_JOBS = [
     totals.run_reconcile_weekly_counts,
     totals.run_upsert_weekly_totals,
 ]
+ONE_PER_PACKAGE = [
+    bucket.run_read_csv_files,
+    timeliness.run_late_arrivals,
+    weekly.run_weekly_trend,
+    areas.run_area_flows,
+    merge.run_staged_trip_outcomes,
+]
 LOADS = {
     "merged_trips": (merge.run_merge_trips, "trips_ldw"),
     "merged_trips_null_safe": (merge.run_merge_trips_null_safe, "trips_ldw"),
     "merged_weekly_counts": (merge.run_merge_weekly_counts, "trips_by_area_ldw"),
     "corrected_trips": (corrections.run_upsert_trip_labels, "trips_ldw"),
+    "trips_without_datasource": (restoring.run_withdraw_datasource, "trips_ldw"),
 }
 
 
@@ -90,6 +98,12 @@ def test_job_matches_its_statement(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
+@pytest.mark.parametrize("data", ["empty_dir", "awkward_large_dir"])
+@pytest.mark.parametrize("job", ONE_PER_PACKAGE, ids=lambda job: job.__name__)
+def test_job_matches_on_no_rows_and_without_broadcasts(spark, request, job, data):
+    test_job_matches_its_statement(spark, request.getfixturevalue(data), job)
+
+
 @pytest.mark.parametrize("name", LOADS)
 def test_load_matches_its_statement_and_gives_new_ids(spark, data_dir, name):
     job, old_table = LOADS[name]
@@ -101,3 +115,20 @@ def test_raw_table_holds_the_fitting_records(spark, data_dir):
     sql = statement_beside(backlog.run_load_raw_table, "raw_table_rows")
     assert_matches_sql(table.drop("id"), data_dir, sql)
     assert table.where("id > 0").select("id").distinct().count() == table.count()
+
+
+def test_stored_chunks_reach_their_staging_tables(spark, data_dir):
+    staged = chunks.run_chunks_to_staging(spark, data_dir)
+    sql = statement_beside(chunks.run_chunks_to_staging, "staged_chunks")
+    assert_matches_sql(staged.drop("id"), data_dir, sql)
+    assert staged.select("target", "id").dropna().distinct().count() == staged.count()
+
+
+def test_every_listed_file_gets_one_alert(spark, data_dir, tmp_path):
+    for _ in range(2):
+        alerts = drop_folder.run_ingest_with_alerts(spark, data_dir, str(tmp_path))
+    sql = statement_beside(drop_folder.run_ingest_with_alerts, "load_alerts")
+    assert_matches_sql(alerts.drop("started_at", "duration_s", "error_message"), data_dir, sql)
+    for alert in alerts.collect():
+        assert alert.started_at and alert.duration_s > 0
+        assert (alert.error_message is None) == (alert.kind == "finished")

@@ -30,10 +30,10 @@ def test_a_drop_folder_goes_through_to_both_tables(warehouse, tmp_path):
         "c.csv",
         f"0,{MONDAY},POINT (1 45),POINT (8 46),Other",
         "1,,POINT (9 45),POINT (8 46),Aster",
-        f'2,{MONDAY},"POINT (5',
         header=",datetime,origin_coord,destination_coord,region",
     )
     drop_file(tmp_path, "d.csv")
+    drop_file(tmp_path, "e.csv", record(5), record(6), 'Aster,"POINT (5')
     ingest_drop_folder(warehouse, str(tmp_path))
 
     assert loaded(warehouse) == in_order(
@@ -47,11 +47,12 @@ def test_a_drop_folder_goes_through_to_both_tables(warehouse, tmp_path):
         ("b.csv", "failed", 2, 2, "bad_time at line 2"),
         ("c.csv", "success", 2, 2, None),
         ("d.csv", "success", 0, 0, None),
+        ("e.csv", "failed", 3, 3, "bad_quoting at line 3"),
     ]
     assert audit.where("run_at IS NOT NULL AND duration_s > 0").count() == 4
     assert rows_of(warehouse.malformed_lines.read(), "line_no", "problem") == [(3, "bad_quoting")]
     assert names_below(tmp_path / "done") == ["a.csv", "c.csv", "d.csv"]
-    assert names_below(tmp_path / "failed") == ["b.csv"]
+    assert names_below(tmp_path / "failed") == ["b.csv", "e.csv"]
     assert ingest_drop_folder(warehouse, str(tmp_path)) == []
 
 
@@ -61,7 +62,7 @@ def test_a_file_with_a_wrong_header_fails(warehouse, tmp_path):
     ingest_drop_folder(warehouse, str(tmp_path))
     assert loaded(warehouse) == [trip(1)]
     errors = rows_of(audit_table(warehouse).read(), "file_name", "error")
-    assert errors == [("a.csv", None), ("b.csv", "missing_columns at line 1")]
+    assert errors == [("a.csv", None), ("b.csv", "missing_columns at line 0")]
     assert names_below(tmp_path / "failed") == ["b.csv"]
 
 

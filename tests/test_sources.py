@@ -16,10 +16,11 @@ from tripyard.plans.warehouse.exports import append_to_database
 from tripyard.schemas import LONG, TEXT, TRIP_FIELDS, TRIP_VALUES, TRIPS, schema
 from tripyard.session import session_settings
 from tripyard.sources.csv_files import publish_csv, read_csv, write_csv
-from tripyard.sources.database import Database, embedded_database
+from tripyard.sources.database import PROPERTY_PREFIX, TIMES_SETTING, URL_SETTING, Database
+from tripyard.sources.database import embedded_database, session_database
 from tripyard.sources.inbox import Inbox
-from tripyard.sources.lines import number_lines, scan_in_fixed_splits, scan_lines
-from tripyard.sources.scratch import scratch_scope, shared_root, store
+from tripyard.sources.lines import number_lines, scan_in_fixed_splits, scan_lines, survey_splits
+from tripyard.sources.scratch import materialize, scratch_scope, shared_root, store
 from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
 
@@ -180,13 +181,15 @@ def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         scanned = scan_lines(spark.read, f"{tmp_path}/consume")
         assert scanned.select("file_name", "split_start").distinct().count() > 10
-        numbered = rows_of(number_lines(scanned))
+        lines = number_lines(scanned, survey_splits(scanned))
+        numbered = rows_of(lines, "file_id", "line_no", "line_text")
     assert numbered == [(file_id, n, str(n)) for file_id in (1, 2) for n in range(1, 3001)]
 
 
 def test_line_numbers_are_refused_if_the_splits_change(spark, tmp_path):
     drop_file(tmp_path, "1_a.csv", *map(str, range(2, 3001)), header="1")
-    numbered = number_lines(scan_lines(spark.read, f"{tmp_path}/consume"))
+    scanned = scan_lines(spark.read, f"{tmp_path}/consume")
+    numbered = number_lines(scanned, survey_splits(scanned))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         with pytest.raises(SparkRuntimeException, match="the splits changed"):
             numbered.collect()
@@ -195,7 +198,8 @@ def test_line_numbers_are_refused_if_the_splits_change(spark, tmp_path):
 def test_fixed_splits_outlast_changes_to_the_session(spark, tmp_path):
     for file_id in range(1, 5):
         drop_file(tmp_path, f"{file_id}_a.csv", "2", header="1")
-    numbered = number_lines(scan_in_fixed_splits(spark, scan_lines, f"{tmp_path}/consume"))
+    scanned = scan_in_fixed_splits(spark, f"{tmp_path}/consume")
+    numbered = number_lines(scanned, survey_splits(scanned))
     assert numbered.sparkSession is spark
     for name in ("spark.sql.leafNodeDefaultParallelism", "spark.sql.files.maxPartitionBytes"):
         with session_settings(spark, {name: "1"}):
@@ -226,3 +230,24 @@ def test_database_appends_keep_earlier_rows(spark, frame):
     for row in rows:
         stored = append_to_database(frame([row], TRIPS), database, "trips")
     assert rows_of(stored) == rows
+
+
+@pytest.mark.parametrize("mode, column_type", [("cast", "timestamp"), ("text", "string")])
+def test_a_callers_database_gets_exact_times_in_any_zone(spark, frame, mode, column_type):
+    # Times around a clock change. Derby's own timestamps lack the skipped hour, so that needs text.
+    times = ["2018-10-28 00:30:00.25", "2018-10-28 02:30:00", None]
+    times += ["2018-03-25 02:30:00"] * (mode == "text")
+    rows = [(ride, *trip(ride, time=time)) for ride, time in enumerate(times)]
+    url = embedded_database(spark).url.removesuffix(";create=true")
+    settings = {URL_SETTING: url, TIMES_SETTING: mode, f"{PROPERTY_PREFIX}create": "true"}
+    with session_settings(spark, settings):
+        database = session_database(spark)
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    usual_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Prague"))
+    try:
+        stored = materialize(append_to_database(frame(rows, TRIPS), database, "trips"))
+    finally:
+        zones.setDefault(usual_zone)
+    assert rows_of(stored) == rows
+    assert dict(spark.read.jdbc(url, "trips").dtypes)["datetime"] == column_type

@@ -15,16 +15,18 @@ from tripyard.operators.cleaning import LOAD_CHUNK_SIZE
 from tripyard.plans.ingest.bucket import ingest_bucket
 from tripyard.plans.ingest.chunks import stage_chunk_files
 from tripyard.plans.ingest.drop_folder import ingest_drop_folder
-from tripyard.plans.ingest.status import FILE_STATUS, audit_table
+from tripyard.plans.ingest.run_log import alert_table
 from tripyard.plans.warehouse.merge import merge_trips, merge_weekly_counts
 from tripyard.plans.warehouse.reshaping import compact_warehouse
+from tripyard.plans.warehouse.restoring import restore_from_export
 from tripyard.session import build_session
 from tripyard.sources.deliveries import NUMBERED, PLAIN, Layout
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming.following import LIVE_TABLES, follow
-from tripyard.streaming.ingest import LandTrips, MergeTrips
+from tripyard.streaming.ingest import LandTrips, LoadWarehouse, MergeTrips
 
 LAYOUTS = {"plain": PLAIN, "numbered": NUMBERED}
+WATCHERS = {"load": LoadWarehouse, "merge": MergeTrips, "land": LandTrips}
 SHOWN_ROWS = 50
 
 
@@ -70,7 +72,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "drop_dir", "warehouse")
     ingest.add_argument("--chunk-size", type=int, default=LOAD_CHUNK_SIZE)
     watch = add("watch", _watch, "drop_dir", "warehouse")
-    watch.add_argument("--land", action="store_true", help="only clean files, into landed_trips")
+    watch.add_argument(
+        "--mode",
+        choices=WATCHERS,
+        default="load",
+        help="load both tables like 'ingest', or quarantine bad records and merge or land trips",
+    )
     live = add("follow", _follow, "data_dir", "warehouse")
     live.add_argument("table", choices=LIVE_TABLES)
     for command in (watch, live):
@@ -84,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     add("stage", _stage, "chunk_dir", "warehouse")
     merge = add("merge", _merge, "warehouse")
     merge.add_argument("--null-safe", action="store_true", help="treat nulls in a key as equal")
+    add("restore", _restore, "export_dir", "warehouse")
     add("compact", _compact, "warehouse")
     add("tidy", _tidy, "warehouse")
     add("sql", _sql, "warehouse", "statement")
@@ -107,8 +115,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     layout = _layout(options)
     for tag in ingest_drop_folder(warehouse, options.drop_dir, layout, options.chunk_size):
-        status = audit_table(warehouse).loaded(tag).rows.select(*FILE_STATUS.names)
-        status.orderBy("status", "file_id").show(SHOWN_ROWS, truncate=False)
+        alerts = alert_table(warehouse).loaded(tag).rows.drop("attempts", "try_no", "duration_s")
+        alerts.orderBy("kind", "file_id").show(SHOWN_ROWS, truncate=False)
 
 
 def _ingest_bucket(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,9 +126,8 @@ def _ingest_bucket(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge files into the warehouse as they appear in DROP_DIR/consume."""
-    kind = LandTrips if options.land else MergeTrips
-    job = kind(Warehouse(spark, options.warehouse), _layout(options))
+    """Load files into the warehouse as they appear in DROP_DIR/consume."""
+    job = WATCHERS[options.mode](Warehouse(spark, options.warehouse), _layout(options))
     job.watch(options.drop_dir, options.once)
 
 
@@ -145,6 +152,12 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{trips.count} trips and {counts.count} weekly counts added")
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the warehouse's trips from what export_trips_csv wrote to EXPORT_DIR."""
+    trips = restore_from_export(Warehouse(spark, options.warehouse), options.export_dir)
+    print(f"the warehouse has {trips.count()} trips")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the warehouse's trips by month, with one row per trip key."""
     print(f"{compact_warehouse(Warehouse(spark, options.warehouse).trips).count()} trips kept")

@@ -3,7 +3,7 @@
 A condition is true for a broken rule, and false or null otherwise.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tripyard.functions.clock import parse_time
 from tripyard.functions.keys import any_null
 from tripyard.functions.points import is_sound_point, split_point
-from tripyard.schemas import RECORD_FIELDS
+from tripyard.schemas import COORDINATES, RECORD_FIELDS
 
 # Widths of the warehouse's text columns, in Unicode code points.
 REGION_WIDTH = 10
 TEXT_WIDTH = 100
+WIDTHS = {"region": REGION_WIDTH, **dict.fromkeys(("datasource", *COORDINATES), TEXT_WIDTH)}
 
 Rules = Mapping[str, Column]
 
@@ -36,6 +37,16 @@ def unsplit_rules() -> Rules:
     return _table_rules(longest > TEXT_WIDTH)
 
 
+def width_rules(columns: Collection[str]) -> Rules:
+    """The same widths as rules on cleaned rows, for those of the columns that have one."""
+    # Counting bytes is free, and spares nearly every value from having its characters counted.
+    return {
+        f"long_{name}": F.expr(f"octet_length({name}) > {width} AND length({name}) > {width}")
+        for name, width in WIDTHS.items()
+        if name in columns
+    }
+
+
 def advisory_rules() -> Rules:
     """Flaws that are worth reporting but do not stop a load."""
     return {

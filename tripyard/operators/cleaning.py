@@ -37,8 +37,12 @@ def first_records(records: DataFrame, *within: str) -> DataFrame:
     """The first record, by file and line, of each trip in each group of ``within``.
 
     Trips compare by the raw text of both points and the time, so region and datasource play no
-    part. Adds ``copies``, the number of records that a kept one stands for.
+    part. Adds ``copies``, the number of records that a kept one stands for. Lines with a ``flaw``
+    are no trips, and all stay.
     """
+    if "flaw" in records.columns and "_line" not in within:
+        apart = records.withColumn("_line", F.when(F.isnotnull("flaw"), F.xxhash64(*ARRIVAL_ORDER)))
+        return first_records(apart, *within, "_line").drop("_line")
     # Spark sorts to find these groups. Points all begin alike, so it is faster with a time first.
     timed = records.withColumn("_time", F.col("datetime").try_cast("timestamp_ntz"))
     order = [name for name in ARRIVAL_ORDER if name not in within]
@@ -52,8 +56,9 @@ def first_in_chunk(records: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def with_problem(records: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``problem``, the first of ``rules`` that a record breaks, or null."""
-    return records.withColumn("problem", first_broken(rules))
+    """Add ``problem``: a line's ``flaw``, the first of ``rules`` that it breaks, or null."""
+    flaws = ["flaw"] if "flaw" in records.columns else []
+    return records.withColumn("problem", F.coalesce(*flaws, first_broken(rules)))
 
 
 def split_by_problem(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

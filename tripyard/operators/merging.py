@@ -1,12 +1,15 @@
 """Comparing a batch with a much larger stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripyard.functions.clock import month_label
 from tripyard.operators.bloom import filter_size, sift
 from tripyard.operators.joins import broadcast_limit, join_on
+from tripyard.schemas import ARRIVAL_ORDER
+from tripyard.sources.scratch import Stored
 from tripyard.sources.table import Table
 
 
@@ -38,8 +41,8 @@ def narrow_to_batch(
     return sift(stored, batch, key, batch_rows)
 
 
-def possible_matches(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``narrow_to_batch`` for a monthly table, of which only the batch's months are read.
+def possible_matches(stored: Table | DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``narrow_to_batch`` month by month. Of a monthly table only the batch's months are read.
 
     A large batch lies mostly in the newest months, but its few late trips reach all the others. So
     the months with the fewest batch rows are narrowed as far as one broadcast goes, and only the
@@ -47,6 +50,12 @@ def possible_matches(table: Table, batch: DataFrame, key: Sequence[str]) -> Data
     should be cheap to read.
     """
     month = month_label("datetime")
+
+    def read(months: Collection[str]) -> DataFrame:
+        if isinstance(stored, Table):
+            return stored.read(months)
+        return stored.where(month.isin(*months))
+
     limit = broadcast_limit(batch.sparkSession)
     counts = dict(batch.groupBy(month).count().collect())
     sparse, sparse_rows = set(), 0
@@ -56,8 +65,21 @@ def possible_matches(table: Table, batch: DataFrame, key: Sequence[str]) -> Data
             sparse_rows += counts[label]
     dense = counts.keys() - sparse
     late = batch.where(~month.isin(*dense)) if dense else batch
-    narrowed = narrow_to_batch(table.read(sparse), late, key, sparse_rows)
-    return narrowed.unionByName(table.read(dense)) if dense else narrowed
+    narrowed = narrow_to_batch(read(sparse), late, key, sparse_rows)
+    return narrowed.unionByName(read(dense)) if dense else narrowed
+
+
+def append_new_records(table: Table, records: DataFrame) -> Stored:
+    """Append the records whose file and line the table lacks.
+
+    Loads come in order of file, so the statistics of its Parquet files rule out most of the table.
+    """
+    if table.exists():
+        lowest, highest = records.agg(F.min("file_id"), F.max("file_id")).first()
+        nearby = table.read().where(F.col("file_id").between(lowest, highest))
+        if not nearby.isEmpty():
+            records = unseen(records, nearby, ARRIVAL_ORDER)
+    return table.append(records)
 
 
 def upsert(table: Table, changed: DataFrame, key: Sequence[str]) -> None:

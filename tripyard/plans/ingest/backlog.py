@@ -1,5 +1,6 @@
 """Jobs on a whole backlog of delivered records at once."""
 
+import logging
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,25 @@ from pyspark.sql import functions as F
 from tripyard.functions.clock import parse_time
 from tripyard.functions.rules import time_rules, unsplit_rules
 from tripyard.operators.cleaning import first_records, split_by_problem, to_trips, with_problem
+from tripyard.operators.merging import append_new_records
 from tripyard.schemas import ARRIVAL_ORDER, LONG, TEXT, TIME, TRIP_FIELDS, schema
 from tripyard.sources.inputs import read_input
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
 TYPED_RECORDS = schema(
-    id=LONG, region=TEXT, origin_coord=TEXT, destination_coord=TEXT, datetime=TIME, datasource=TEXT
+    id=LONG,
+    region=TEXT,
+    origin_coord=TEXT,
+    destination_coord=TEXT,
+    datetime=TIME,
+    datasource=TEXT,
+    file_id=LONG,
+    line_no=LONG,
 )
 
+log = logging.getLogger(__name__)
+
 
 def clean_trips(records: DataFrame, fix_axes: bool = False) -> tuple[DataFrame, DataFrame]:
     """Keep each trip's first record, parse its time and split its points.
@@ -43,11 +54,15 @@ def raw_table(warehouse: Warehouse) -> Table:
     return warehouse.table("trips_raw", TYPED_RECORDS)
 
 
-def append_raw_records(warehouse: Warehouse, records: DataFrame, tag: str | None = None) -> None:
-    """Append the records that fit the raw table's types and widths, and quarantine the others."""
+def append_raw_records(warehouse: Warehouse, records: DataFrame) -> None:
+    """Append the records that fit the raw table's types and widths, and quarantine the others.
+
+    Records are known by file and line, so inputs may overlap and a rerun adds nothing.
+    """
     fitting, refused = split_by_problem(with_problem(records, unsplit_rules()))
-    warehouse.reject(refused, tag)
-    raw_table(warehouse).append(fitting.withColumn("datetime", parse_time("datetime")), tag)
+    if count := append_new_records(warehouse.quarantine, refused).count:
+        log.warning("%d records were refused; see %s", count, warehouse.quarantine.path)
+    append_new_records(raw_table(warehouse), fitting.withColumn("datetime", parse_time("datetime")))
 
 
 def run_clean_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,5 +88,5 @@ def run_load_raw_table(
     borders = [lowest + (highest - lowest + 1) * index // appends for index in range(appends + 1)]
     for first, following in pairwise(borders):
         batch = records.where(F.col("file_id").between(first, following - 1))
-        append_raw_records(warehouse, batch, tag=f"files_{first}_{following - 1}")
-    return raw_table(warehouse).read()
+        append_raw_records(warehouse, batch)
+    return raw_table(warehouse).read().drop(*ARRIVAL_ORDER)

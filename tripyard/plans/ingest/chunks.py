@@ -1,9 +1,14 @@
 """Cutting deliveries into chunks, handing chunks on as files, and staging such files."""
 
+import logging
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripyard.functions.clock import day_of
+from tripyard.functions.rules import first_broken, width_rules
 from tripyard.operators.cleaning import DEFAULT_CHUNK_SIZE, chunk_of, first_in_chunk, to_trips
 from tripyard.operators.counting import count_by_week
 from tripyard.operators.joins import lookup
@@ -11,10 +16,11 @@ from tripyard.operators.ordering import with_position
 from tripyard.plans.ingest.status import drop_files_with_bad_times
 from tripyard.schemas import ARRIVAL_ORDER, LONG, TEXT, TRIP_VALUES, WEEKLY_VALUES, schema
 from tripyard.sources.csv_files import publish_csv, read_csv
-from tripyard.sources.inbox import Inbox
+from tripyard.sources.inbox import Claim, Inbox
 from tripyard.sources.inputs import read_input
 from tripyard.sources.lines import file_id_of
-from tripyard.sources.scratch import measure
+from tripyard.sources.scratch import Stored, measure
+from tripyard.sources.storage import Storage, unique_name
 from tripyard.sources.warehouse import Warehouse
 
 # The part of a chunk's label or file name that marks weekly counts.
@@ -23,9 +29,14 @@ WEEKLY_MARK = "week_of_year_by_area"
 CHUNK = schema(file_id=LONG, chunk_no=LONG)
 TRIP_CHUNKS = schema(CHUNK, TRIP_VALUES, label=TEXT)
 WEEKLY_CHUNKS = schema(CHUNK, WEEKLY_VALUES, label=TEXT)
+# A delivered file's id, or the negated number of a chunk file whose rows name no delivered file.
+REFUSED_FILES = schema(file_id=LONG, bad_rows=LONG, error=TEXT)
 
+_TRIP_FILES, _WEEKLY_FILES = "trips.parquet", f"trips_df_{WEEKLY_MARK}.parquet"
 _VISIBLE_FILES = r"([^/._][^/]*/)*[^/._][^/]*"
 
+log = logging.getLogger(__name__)
+
 
 def chunk_split(records: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Number a backlog from 0 in arrival order and cut it into full chunks, across file borders."""
@@ -37,14 +48,18 @@ def write_chunk_files(
     warehouse: Warehouse,
     records: DataFrame,
     files: DataFrame,
+    chunk_dir: str,
     chunk_size: int = DEFAULT_CHUNK_SIZE,
 ) -> DataFrame:
     """Store the listed files as cleaned chunks and as per-chunk weekly counts.
 
-    The tables are ``trip_chunks`` and ``weekly_chunks``. Each row carries its file, its chunk and a
-    label made of the file's name, arrival date and the chunk number, so files of the same name and
-    day never collide. Returns a ``trips`` and a ``weekly`` row per chunk, with the rows read back.
+    Both appear at once in ``<chunk_dir>/consume/chunks``, ready for ``stage_chunk_files``, and
+    replace chunks that still wait there. Each row carries its file, its chunk and a label made of
+    the file's name, arrival date and the chunk number, so files of the same name and day never
+    collide. Returns a ``trips`` and a ``weekly`` row per chunk, with the rows read back.
     """
+    spark, run = warehouse.spark, unique_name()
+    draft, folder = f"{chunk_dir}/_drafts/{run}", f"{chunk_dir}/consume/chunks"
     names = measure(
         files.select(
             "file_id",
@@ -57,12 +72,15 @@ def write_chunk_files(
     listed = lookup(records, names.select("file_id"), ["file_id"], "left_semi")
     cleaned = to_trips(first_in_chunk(drop_files_with_bad_times(warehouse, listed), chunk_size))
     labelled = lookup(cleaned, names, ["file_id"], census=records).withColumn("label", trips_label)
-    trips = warehouse.table("trip_chunks", TRIP_CHUNKS).replace(labelled).rows
-
+    labelled.select(*TRIP_CHUNKS.names).write.parquet(f"{draft}/{_TRIP_FILES}")
+    trips = spark.read.schema(TRIP_CHUNKS).parquet(f"{draft}/{_TRIP_FILES}")
     counts = lookup(count_by_week(trips, *CHUNK.names), names, ["file_id"], census=trips)
-    weekly_table = warehouse.table("weekly_chunks", WEEKLY_CHUNKS)
-    weekly = weekly_table.replace(counts.withColumn("label", weekly_label)).rows
+    counts = counts.withColumn("label", weekly_label).select(*WEEKLY_CHUNKS.names)
+    counts.write.parquet(f"{draft}/{_WEEKLY_FILES}")
+    Storage(spark, chunk_dir).swap_in(draft, folder, f"{chunk_dir}/_previous/{run}")
 
+    trips = spark.read.schema(TRIP_CHUNKS).parquet(f"{folder}/{_TRIP_FILES}")
+    weekly = spark.read.schema(WEEKLY_CHUNKS).parquet(f"{folder}/{_WEEKLY_FILES}")
     trip_rows = trips.groupBy(*CHUNK.names).agg(F.count("*").alias("trips"))
     weekly_rows = weekly.groupBy(*CHUNK.names).agg(F.count("*").alias("weekly"))
     sizes = trip_rows.join(weekly_rows, CHUNK.names, "left").fillna(0, ["weekly"])
@@ -88,33 +106,33 @@ def clean_chunks_to_csv(warehouse: Warehouse, records: DataFrame, chunk_size: in
 def stage_chunk_files(warehouse: Warehouse, chunk_dir: str) -> DataFrame:
     """Make the Parquet files in ``<chunk_dir>/consume`` the only content of the staging tables.
 
-    Files with ``week_of_year_by_area`` in their name hold weekly counts and all others trips.
-    Loaded files are archived with the prefix ``processed_``. A run that finds an unfinished one
-    completes that and leaves newer files for the next. Returns both tables, told apart by
-    ``target``.
+    Files, or folders of parts, with ``week_of_year_by_area`` in their name hold weekly counts and
+    all others trips. Over-long text keeps all rows with its ``file_id`` out of both tables, or its
+    whole chunk file if there is no such column, and is reported in ``refused_files``. Chunk files
+    are archived with the prefix ``processed_``. A run that finds a staged load not yet archived
+    completes that and leaves newer files for the next. Returns ``both_tables``.
     """
-    inbox = Inbox(warehouse.spark, chunk_dir, _VISIBLE_FILES, archive_prefix="processed_")
-    claim = next(inbox.claims(), None)
-    file_name = F.col("_metadata.file_name")
-    is_weekly = file_name.contains(WEEKLY_MARK)
-    routes = (
-        (warehouse.staged_trips, TRIP_VALUES, ~is_weekly),
-        (warehouse.staged_weekly_counts, WEEKLY_VALUES, is_weekly),
-    )
-    for table, columns, is_routed_here in routes:
-        if claim and table.loaded(claim.tag):
-            continue
-        table.clear()
-        if claim:
-            # A condition on the file name is applied to the listing, so other files stay unopened.
-            rows = warehouse.spark.read.schema(columns).parquet(claim.folder).where(is_routed_here)
-            table.append(rows.withColumn("file_id", file_id_of(file_name)), claim.tag)
-    if claim:
-        inbox.archive(claim)
-
-    trips = warehouse.staged_trips.read().select(F.lit("trips").alias("target"), "*")
-    weekly = warehouse.staged_weekly_counts.read().withColumn("target", F.lit("trips_by_area"))
-    return trips.drop("file_id").unionByName(weekly, allowMissingColumns=True)
+    inbox = _chunk_inbox(warehouse.spark, chunk_dir)
+    open_tags = inbox.unfinished()
+    is_staged = open_tags and warehouse.staged_trips.loaded(open_tags[-1])
+    claims = list(islice(inbox.claims(), len(open_tags) if is_staged else None))
+    if not is_staged:
+        warehouse.staged_trips.clear()
+        warehouse.staged_weekly_counts.clear()
+    if claims:
+        refused = _stage(warehouse, claims)
+    for claim in claims:
+        own = claim.files.select((-F.col("file_id")).alias("file_id")).join(refused.rows, "file_id")
+        inbox.archive(claim, {-row.file_id for row in own.collect()} if refused.count else ())
+    trips = warehouse.staged_trips.read().drop("file_id")
+    return both_tables(trips, warehouse.staged_weekly_counts.read())
+
+
+def both_tables(trips: DataFrame, weekly_counts: DataFrame) -> DataFrame:
+    """Trips and weekly counts in one view, told apart by ``target``."""
+    weekly_counts = weekly_counts.withColumn("target", F.lit("trips_by_area"))
+    trips = trips.select(F.lit("trips").alias("target"), "*")
+    return trips.unionByName(weekly_counts, allowMissingColumns=True)
 
 
 def run_chunk_split(
@@ -130,7 +148,20 @@ def run_write_chunk_files(
     """Store every delivered file as labelled Parquet chunks of 10,000 records."""
     records = read_input(spark, data_dir, "raw_trips")
     files = read_input(spark, data_dir, "drop_files")
-    return write_chunk_files(Warehouse(spark, output_dir), records, files)
+    warehouse = Warehouse(spark, output_dir)
+    return write_chunk_files(warehouse, records, files, f"{warehouse.path}/chunks")
+
+
+def run_chunks_to_staging(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take every delivered file through stored chunk files into both staging tables."""
+    warehouse = Warehouse(spark, output_dir)
+    chunk_dir = f"{warehouse.path}/chunks"
+    if _chunk_inbox(spark, chunk_dir).unfinished():
+        stage_chunk_files(warehouse, chunk_dir)
+    run_write_chunk_files(spark, data_dir, warehouse.path)
+    return stage_chunk_files(warehouse, chunk_dir)
 
 
 def run_clean_chunks_to_csv(
@@ -141,5 +172,36 @@ def run_clean_chunks_to_csv(
     return clean_chunks_to_csv(Warehouse(spark, output_dir), records, chunk_size)
 
 
+def _chunk_inbox(spark: SparkSession, chunk_dir: str) -> Inbox:
+    return Inbox(spark, chunk_dir, _VISIBLE_FILES, archive_prefix="processed_")
+
+
+def _stage(warehouse: Warehouse, claims: list[Claim]) -> Stored:
+    """Stage all claims as one load, under the tag of the last. Returns the refused files."""
+    tag, file_name = claims[-1].tag, F.col("_metadata.file_name")
+
+    def read(values: StructType, is_routed_here: Column) -> DataFrame:
+        # A condition on the file name is applied to the listing, so other files stay unopened.
+        reader = warehouse.spark.read.schema(schema(values, file_id=LONG))
+        rows = reader.parquet(*(claim.folder for claim in claims)).where(is_routed_here)
+        problem = F.when(F.lit(warehouse.check_widths), first_broken(width_rules(values.names)))
+        origin = F.coalesce("file_id", -file_id_of(file_name))
+        return rows.withColumns({"file_id": origin, "problem": problem})
+
+    trips = read(TRIP_VALUES, ~file_name.contains(WEEKLY_MARK))
+    weekly = read(WEEKLY_VALUES, file_name.contains(WEEKLY_MARK))
+    bad = both_tables(trips, weekly).where(F.isnotnull("problem")).groupBy("file_id")
+    report = bad.agg(F.count("*").alias("bad_rows"), F.min("problem").alias("error"))
+    table = warehouse.table("refused_files", REFUSED_FILES)
+    refused = table.replace(report, tag).select("file_id")
+    if refused.count:
+        log.warning("%d files have over-long values; see %s", refused.count, table.path)
+        trips = lookup(trips, refused, ["file_id"], "left_anti")
+        weekly = lookup(weekly, refused, ["file_id"], "left_anti")
+    warehouse.staged_trips.replace(trips, tag)
+    warehouse.staged_weekly_counts.replace(weekly, tag)
+    return refused
+
+
 def _label(*marks: str) -> Column:
     return F.concat_ws("_", "stem", *map(F.lit, marks), "arrival", "chunk_no")

@@ -11,6 +11,7 @@ from tripyard.functions.rules import advisory_rules, load_rules
 from tripyard.operators.cleaning import split_by_problem, with_problem
 from tripyard.operators.csv_lines import BODY_CLASSES, classify_lines
 from tripyard.operators.locating import SIDES
+from tripyard.operators.merging import append_new_records
 from tripyard.schemas import ARRIVAL_ORDER, LABELS, RECORD_FIELDS, RECORDS, TEXT, schema
 from tripyard.sources.inputs import read_input
 from tripyard.sources.literals import literal_rows
@@ -30,16 +31,16 @@ def broken_rules(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_trips(warehouse: Warehouse, records: DataFrame, tag: str) -> DataFrame:
+def quarantine_bad_trips(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Append each record, unchanged, to either ``accepted`` or the quarantine.
 
-    ``tag`` names the batch, so a rerun after a stop completes the pair of writes without repeating
-    one. Returns the ``broken_rules`` of what was written.
+    Records are known by file and line, so inputs may overlap, and a rerun after a stop completes
+    the pair of writes without repeating one. Returns the records' ``broken_rules``.
     """
     sound, bad = split_by_problem(with_problem(records, load_rules()))
-    quarantined = warehouse.quarantine.append(bad, tag).rows.drop("problem")
-    accepted = warehouse.table("accepted", RECORDS).append(sound, tag).rows
-    return broken_rules(accepted.unionByName(quarantined))
+    append_new_records(warehouse.quarantine, bad)
+    append_new_records(warehouse.table("accepted", RECORDS), sound)
+    return broken_rules(records)
 
 
 def repair_records(records: DataFrame) -> DataFrame:
@@ -120,11 +121,11 @@ def label_spellings(trips: DataFrame) -> DataFrame:
 
 
 def run_quarantine_bad_trips(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "backlog"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate all delivered records, once per ``batch`` name, and list every broken rule."""
+    """Validate all delivered records and list every broken rule."""
     records = read_input(spark, data_dir, "raw_trips")
-    return quarantine_bad_trips(Warehouse(spark, output_dir), records, batch)
+    return quarantine_bad_trips(Warehouse(spark, output_dir), records)
 
 
 def run_repair_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,6 @@ def run_upsert_trip_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the staged batch as corrections to a copy of the warehouse."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, check_widths=False)
     warehouse.copy_trips(data_dir)
     return upsert_trip_labels(warehouse.trips, read_input(spark, data_dir, "trips_stg"))

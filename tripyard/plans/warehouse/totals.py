@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.counting import count_by_monday, count_by_week
-from tripyard.plans.warehouse.merge import new_trips
-from tripyard.schemas import DATE, LONG, TEXT, schema
+from tripyard.operators.merging import possible_matches, unseen
+from tripyard.schemas import DATE, LONG, TEXT, TRIP_FIELDS, TRIP_KEY, schema
 from tripyard.sources.inputs import read_input
+from tripyard.sources.storage import unique_name
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
@@ -26,6 +27,30 @@ def add_to_weekly_totals(table: Table, trips: DataFrame, tag: str) -> None:
     table.replace(merged.withColumn("total", F.col("previous") + F.col("added")), tag)
 
 
+def merge_with_totals(warehouse: Warehouse, staged: DataFrame, last_old_id: int) -> DataFrame:
+    """Append the new staged trips, add exactly those to ``weekly_totals`` and return that table.
+
+    Trips are new by their key with respect to the rows up to ``last_old_id``. With respect to later
+    rows they are new by all their values, nulls equal, so overlapping batches end like one batch.
+    Totals are added under the tag of their merge, so a rerun after a stop catches up.
+    """
+    trips, totals = warehouse.trips, warehouse.table("weekly_totals", WEEKLY_TOTALS)
+
+    def catch_up() -> None:
+        tag = trips.last_tag()
+        if not totals.exists():
+            add_to_weekly_totals(totals, trips.read(), tag)
+        elif tag and (merged := trips.loaded(tag)).count:
+            add_to_weekly_totals(totals, merged.rows, tag)
+
+    catch_up()
+    known, is_old = possible_matches(trips, staged, TRIP_KEY), F.col("id") <= last_old_id
+    new = unseen(staged.select(*TRIP_FIELDS).distinct(), known.where(is_old), TRIP_KEY)
+    trips.append(unseen(new, known.where(~is_old), TRIP_FIELDS, null_safe=True), unique_name())
+    catch_up()
+    return totals.read()
+
+
 def reconcile_weekly_counts(trips: DataFrame, partials: DataFrame) -> DataFrame:
     """Compare the sum of the partial counts of each region and week with its true count.
 
@@ -52,15 +77,12 @@ def reconcile_weekly_counts(trips: DataFrame, partials: DataFrame) -> DataFrame:
 
 
 def run_upsert_weekly_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str = "staged"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Start weekly totals from the warehouse and add the staged batch, once per ``batch`` name."""
-    table = Warehouse(spark, output_dir).table("weekly_totals", WEEKLY_TOTALS)
-    loaded = read_input(spark, data_dir, "trips_ldw")
-    staged = read_input(spark, data_dir, "trips_stg")
-    add_to_weekly_totals(table, loaded, tag="initial-count")
-    add_to_weekly_totals(table, new_trips(loaded, staged), tag=f"batch-{batch}")
-    return table.read()
+    """Merge the staged batch into a copy of the warehouse and keep its weekly totals true."""
+    warehouse = Warehouse(spark, output_dir, check_widths=False)
+    last_copied_id = warehouse.copy_trips(data_dir)
+    return merge_with_totals(warehouse, read_input(spark, data_dir, "trips_stg"), last_copied_id)
 
 
 def run_reconcile_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Taking files from a drop folder so that a stop loses none and loads none twice."""
 
+import heapq
 import json
 import posixpath
 import re
@@ -8,13 +9,20 @@ from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripyard.schemas import TEXT, schema
+from tripyard.schemas import LONG, TEXT, schema
 from tripyard.sources.storage import Storage, unique_name
 
-_LIST_COLUMNS = schema(delivery=TEXT, file_name=TEXT, claimed_name=TEXT)
+CLAIM_SETTING = "spark.tripyard.filesPerClaim"
+DEFAULT_FILES_PER_CLAIM = 5_000
+
+# So many claims are cut from one listing of the drop folder.
+_CLAIMS_PER_LISTING = 40
+_LIST_COLUMNS = schema(file_id=LONG, delivery=TEXT)
 # Characters that Hadoop may take for part of a URL or a pattern.
 _UNSAFE = re.compile(r"[^\w.-]", re.ASCII)
+_LONGEST_NAME = 200
 
 
 @dataclass(frozen=True)
@@ -22,8 +30,7 @@ class Claim:
     """A fixed set of files to be loaded together.
 
     ``tag`` stays the same if the load is taken up again. ``folder`` holds the files, and ``files``
-    lists each one's ``file_name`` in the drop folder, its ``claimed_name`` in ``folder`` and the
-    ``delivery`` that it is, or is a part of.
+    lists the ``file_id`` and ``file_name`` of each delivery.
     """
 
     tag: str
@@ -34,11 +41,15 @@ class Claim:
 class Inbox:
     """Files arrive in ``<root>/consume``, load from ``claimed`` and end in ``done`` or ``failed``.
 
-    Only paths that fully match ``pattern`` are taken. With ``renumber`` the claimed files are named
-    ``<number>_<part>_<name>``, counting on from the last claim in the order of their paths; the
-    files of a folder named ``*.csv`` are parts of one delivery and share a number. A file is
-    archived as ``done/<tag>/<its path>``, with ``archive_prefix`` before its name, so names may be
-    reused. The list of each closed claim is kept in ``ledger``.
+    Only paths that fully match ``pattern`` are taken. Claimed files are named
+    ``<file_id>_<part>_<name>``. With ``renumber`` the ids count on from the last claim in the order
+    of the paths, and the files of a folder named ``*.csv`` or ``*.parquet`` are parts of one
+    delivery. Otherwise each name begins with its sender's id. A file is archived as
+    ``done/<tag>/<its path>``, with ``archive_prefix`` before its name, so names may be reused. The
+    list of each closed claim is kept in ``ledger``, by day.
+
+    A claim ends with the delivery that brings it to ``spark.tripyard.filesPerClaim`` files, so the
+    names held and moved at a time do not grow with the backlog.
     """
 
     def __init__(
@@ -55,78 +66,103 @@ class Inbox:
         self._renumber = renumber
         self._archive_prefix = archive_prefix
         self._storage = Storage(spark, root)
+        self._claim_size = int(spark.conf.get(CLAIM_SETTING, str(DEFAULT_FILES_PER_CLAIM)))
         self.claimed_dir = f"{root}/claimed"
 
+    def unfinished(self) -> list[str]:
+        """The tags of the claims that are not archived yet, oldest first."""
+        tags = self._storage.names(self.claimed_dir)
+        return [tag for tag in tags if self._storage.exists(f"{self.claimed_dir}/{tag}/files.json")]
+
     def claims(self) -> Iterator[Claim]:
-        """The claims that earlier runs left unarchived, then one for all files now waiting."""
-        for tag in self._storage.names(self.claimed_dir):
-            if self._storage.exists(self._list_path(tag)):
-                yield self._collect(tag)
-        found = self._storage.walk(f"{self._root}/consume")
-        if waiting := list(filter(self._pattern.fullmatch, found)):
-            tag = unique_name()
-            entries = self._entries(waiting)
-            # The list comes first, so that a stop among the moves can be made good.
-            self._storage.publish_text(self._list_path(tag), "\n".join(map(json.dumps, entries)))
-            yield self._collect(tag)
-
-    def archive(self, claim: Claim, failed: Collection[str] = ()) -> None:
-        """Close a claim. Files whose ``file_name`` is in ``failed`` go there, others to done."""
-        present = set(self._storage.walk(claim.folder))
+        """The ``unfinished`` claims, then new ones in order of delivery until no file waits."""
+        yield from map(self._collect, self.unfinished())
+        while deliveries := self._waiting():
+            batch, files = [], 0
+            for parts in deliveries:
+                batch.append(parts)
+                files += len(parts)
+                if files >= self._claim_size or parts is deliveries[-1]:
+                    yield self._claim(batch)
+                    batch, files = [], 0
+
+    def archive(self, claim: Claim, failed: Collection[int] = ()) -> None:
+        """Close a claim. The files whose ``file_id`` is in ``failed`` go there, others to done."""
+        home = f"{self.claimed_dir}/{claim.tag}"
+        present = set(self._storage.names(claim.folder))
         moves = []
-        for name, claimed in self._listed(claim.tag):
-            if claimed in present:
-                end = self._folder("failed" if name in failed else "done", claim.tag)
-                moves.append((f"{claim.folder}/{claimed}", f"{end}/{self._archive_name(name)}"))
+        for entry in self._read_list(home):
+            if entry["claimed_name"] in present:
+                end = f"{self._root}/{'failed' if entry['file_id'] in failed else 'done'}"
+                target = f"{end}/{claim.tag}/{self._archive_name(entry['path'])}"
+                moves.append((f"{claim.folder}/{entry['claimed_name']}", target))
         self._storage.move_all(moves)
-        self._storage.move(self._folder("claimed", claim.tag), self._folder("ledger", claim.tag))
+        self._storage.move(home, f"{self._root}/ledger/{claim.tag.partition('T')[0]}/{claim.tag}")
+
+    def _waiting(self) -> list[list[str]]:
+        """The paths of the first deliveries that wait, each of them complete."""
+
+        def found() -> Iterator[tuple[str | int, str]]:
+            paths = filter(self._pattern.fullmatch, self._storage.walk(f"{self._root}/consume"))
+            return ((_delivery_of(p) if self._renumber else _sender_id(p), p) for p in paths)
+
+        limit = self._claim_size * _CLAIMS_PER_LISTING
+        first = heapq.nsmallest(limit, found())
+        if len(first) == limit:
+            last = first[-1]
+            first += sorted(each for each in found() if each[0] == last[0] and each > last)
+        return [[path for _, path in parts] for _, parts in groupby(first, lambda each: each[0])]
+
+    def _claim(self, deliveries: list[list[str]]) -> Claim:
+        tag, entries = unique_name(), []
+        for number, parts in enumerate(deliveries, self._last_id() + 1):
+            for part, path in enumerate(parts):
+                file_id = number if self._renumber else _sender_id(path)
+                plain = _UNSAFE.sub("_", posixpath.basename(_delivery_of(path)))[-_LONGEST_NAME:]
+                entry = {"file_id": file_id, "delivery": _delivery_of(path), "path": path}
+                entry["claimed_name"] = f"{file_id}_{part:06d}_{plain}"
+                entries.append(json.dumps(entry))
+        # The list comes first, so that a stop among the moves can be made good.
+        self._storage.publish_text(f"{self.claimed_dir}/{tag}/files.json", "\n".join(entries))
+        return self._collect(tag)
 
     def _collect(self, tag: str) -> Claim:
         """Move in the listed files that are neither claimed nor archived yet."""
-        folder = f"{self.claimed_dir}/{tag}/files"
-        present = set(self._storage.walk(folder))
-        ends = self._folder("done", tag), self._folder("failed", tag)
+        home = f"{self.claimed_dir}/{tag}"
+        present = set(self._storage.names(f"{home}/files"))
+        ends = (f"{self._root}/{end}/{tag}" for end in ("done", "failed"))
         archived = {name for end in ends for name in self._storage.walk(end)}
         self._storage.move_all(
-            (f"{self._root}/consume/{name}", f"{folder}/{claimed}")
-            for name, claimed in self._listed(tag)
-            if claimed not in present and self._archive_name(name) not in archived
+            (f"{self._root}/consume/{entry['path']}", f"{home}/files/{entry['claimed_name']}")
+            for entry in self._read_list(home)
+            if entry["claimed_name"] not in present
+            and self._archive_name(entry["path"]) not in archived
         )
-        return Claim(tag, folder, self._spark.read.schema(_LIST_COLUMNS).json(self._list_path(tag)))
-
-    def _listed(self, tag: str) -> list[tuple[str, str]]:
-        return [(each["file_name"], each["claimed_name"]) for each in self._read_list(tag)]
-
-    def _entries(self, paths: list[str]) -> Iterator[dict]:
-        closed = self._storage.last_name(f"{self._root}/ledger")
-        last_number = self._read_list(closed, "ledger")[-1]["number"] if closed else 0
-        ordered = sorted(paths, key=lambda path: (_delivery_of(path), path))
-        for number, (delivery, parts) in enumerate(groupby(ordered, _delivery_of), last_number + 1):
-            for part, path in enumerate(parts):
-                plain = _UNSAFE.sub("_", posixpath.basename(path))
-                claimed_name = f"{number}_{part:06d}_{plain}" if self._renumber else path
-                yield {
-                    "number": number,
-                    "delivery": delivery,
-                    "file_name": path,
-                    "claimed_name": claimed_name,
-                }
-
-    def _read_list(self, tag: str, stage: str = "claimed") -> list[dict]:
-        lines = self._storage.read_text(self._list_path(tag, stage)).splitlines()
-        return [json.loads(line) for line in lines]
-
-    def _list_path(self, tag: str, stage: str = "claimed") -> str:
-        return f"{self._folder(stage, tag)}/files.json"
-
-    def _folder(self, stage: str, tag: str) -> str:
-        return f"{self._root}/{stage}/{tag}"
-
-    def _archive_name(self, file_name: str) -> str:
-        parent, slash, name = file_name.rpartition("/")
+        listed = self._spark.read.schema(_LIST_COLUMNS).json(f"{home}/files.json").coalesce(1)
+        files = listed.groupBy("file_id").agg(F.min("delivery").alias("file_name"))
+        return Claim(tag, f"{home}/files", files)
+
+    def _last_id(self) -> int:
+        if tags := self.unfinished():
+            return self._read_list(f"{self.claimed_dir}/{tags[-1]}")[-1]["file_id"]
+        for day in reversed(self._storage.names(f"{self._root}/ledger")):
+            if tag := self._storage.last_name(f"{self._root}/ledger/{day}"):
+                return self._read_list(f"{self._root}/ledger/{day}/{tag}")[-1]["file_id"]
+        return 0
+
+    def _read_list(self, home: str) -> list[dict]:
+        return list(map(json.loads, self._storage.read_text(f"{home}/files.json").splitlines()))
+
+    def _archive_name(self, path: str) -> str:
+        parent, slash, name = path.rpartition("/")
         return f"{parent}{slash}{self._archive_prefix}{name}"
 
 
 def _delivery_of(path: str) -> str:
     folder = posixpath.dirname(path)
-    return folder if folder.endswith(".csv") else path
+    kind = posixpath.splitext(folder)[1]
+    return folder if kind in (".csv", ".parquet") and path.endswith(kind) else path
+
+
+def _sender_id(path: str) -> int:
+    return int(posixpath.basename(path).partition("_")[0])

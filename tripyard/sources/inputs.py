@@ -30,7 +30,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The rows of the Parquet files that appear below the folder ``<name>.parquet``."""
+    """The rows of the Parquet files that appear in a warehouse's table or in ``<name>.parquet``.
+
+    A table's rows can come again, as when it is gathered, so the job must not mind repeats.
+    """
+    table = Table(spark, f"{data_dir}/{name}", INPUT_TABLES[name])
     reader = spark.readStream.schema(INPUT_TABLES[name])
     options = {"recursiveFileLookup": True, "maxFileAge": ANY_AGE}
-    return reader.options(**options).parquet(f"{data_dir}/{name}.parquet")
+    return reader.options(**options).parquet(table.path + ("" if table.exists() else ".parquet"))

@@ -1,21 +1,21 @@
-"""The lines of CSV files with their numbers, read by many tasks and without a shuffle.
+"""The lines of CSV files with their numbers, read by many tasks in two passes.
 
-By the time they are read, files are named ``<number>_<anything>``, by their sender or by the inbox.
-That number is the ``file_id``, and files that share one are parts of one delivery.
+By the time they are read, files are named ``<number>_<anything>`` by the inbox. That number is the
+``file_id``, and files that share one are parts of one delivery.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tripyard.functions.csv_text import has_odd_quotes
 from tripyard.operators.joins import lookup
 from tripyard.sources.literals import literal_rows
-from tripyard.sources.scratch import store
+from tripyard.sources.scratch import Stored, store
 
-Reader = DataFrameReader | DataStreamReader
-Scan = Callable[[Reader, str], DataFrame]
+SPLIT = ("file_name", "split_start")
+# A record on more lines than this is taken for a quote that is never closed.
+MOST_LINES_PER_RECORD = 10_000
 
 # Spark weighs every file as 4 MiB or more. Most deliveries are far smaller, and tasks would then
 # get equal numbers of files, with all the large ones in the first.
@@ -27,42 +27,87 @@ def file_id_of(path: Column) -> Column:
     return F.substring_index(F.substring_index(path, "/", -1), "_", 1).cast("long")
 
 
-def csv_files(reader: Reader) -> Reader:
-    """Make a reader take the CSV files at any depth below a folder."""
-    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-
+def scan_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, named_by: str = "file_name"
+) -> DataFrame:
+    """The lines of all CSV files below a folder, each with the file split that it came from.
 
-def scan_lines(reader: Reader, folder: str) -> DataFrame:
-    """The lines of all CSV files below a folder, each with the file split that it came from."""
-    lines = csv_files(reader).text(folder, lineSep="\n")
+    Where names are not unique, let files be ``named_by`` their ``file_path``.
+    """
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     return lines.select(
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata")[named_by].alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give the rows of ``scan_lines`` their ``file_id`` and ``line_no``.
+def survey_splits(scanned: DataFrame, file_id: Column | None = None) -> Stored:
+    """The first pass: for each split, all that a task must know about the splits before it.
 
-    Spark reads a large file in many splits and tells only the order within each. So a first pass
-    counts the lines per split, and each split is then shifted by the lines of those before it. The
-    result fails rather than misnumber lines if the splits change; see ``scan_in_fixed_splits``.
+    That is its ``file_id``, the number of its ``last_line``, its file's ``header``, the
+    ``open_line`` on which a quoted value began that is still open where the split starts, and
+    whether the delivery ``has_breaks``, that is, any line that leaves a quote open.
     """
-    ticked = scanned.withColumn("tick", F.monotonically_increasing_id())
-    split = ["file_name", "split_start"]
-    so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy(*split))
+    tick, text = F.col("tick"), F.col("line_text")
+    delivery = Window.partitionBy("file_id")
+    whole_file = Window.partitionBy("file_id", "file_name").orderBy("split_start")
+    earlier = whole_file.rowsBetween(Window.unboundedPreceding, -1)
+    last_odd_line = F.col("last_line") - F.col("last_tick") + F.col("last_odd_tick")
+    is_open = F.sum("odd_lines").over(earlier) % 2 == 1
     splits = (
-        ticked.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("tick").alias("last_tick"))
-        .withColumn("file_id", file_id_of(F.col("file_name")))
-        .withColumn("last_line", so_far)
+        scanned.withColumn("tick", F.monotonically_increasing_id())
+        .groupBy(*SPLIT)
+        .agg(
+            F.count("*").alias("lines"),
+            F.max(tick).alias("last_tick"),
+            F.count_if(has_odd_quotes(text)).alias("odd_lines"),
+            F.max(F.when(has_odd_quotes(text), tick)).alias("last_odd_tick"),
+            F.min_by(text, tick).alias("first_text"),
+        )
+        .withColumn("file_id", file_id_of(F.col("file_name")) if file_id is None else file_id)
+        .withColumn("last_line", F.sum("lines").over(delivery.orderBy(*SPLIT)))
     )
+    return store(
+        splits.select(
+            *(*SPLIT, "file_id", "lines", "last_tick", "last_line"),
+            F.first("first_text").over(whole_file).alias("header"),
+            F.when(is_open, F.max(last_odd_line).over(earlier)).alias("open_line"),
+            (F.max("odd_lines").over(delivery) > 0).alias("has_breaks"),
+        )
+    )
+
+
+def number_lines(scanned: DataFrame, splits: Stored) -> DataFrame:
+    """The second pass: give each line its ``line_no`` and its split's columns, without a shuffle.
+
+    Spark tells only the order within a split, so each is shifted by the lines before it. The result
+    fails rather than misnumber lines if the splits change; see ``scan_in_fixed_splits``.
+    """
+    ticked = scanned.withColumn("tick", F.monotonically_increasing_id())
     remaining = F.col("last_tick") - F.col("tick")
     line_no = F.when(remaining.between(0, F.col("lines") - 1), F.col("last_line") - remaining)
     moved = F.raise_error(F.concat(F.lit("the splits changed while reading "), "file_name"))
-    return lookup(ticked, store(splits), split, "left").select(
-        "file_id", line_no.otherwise(moved).alias("line_no"), "line_text"
+    return lookup(ticked, splits, SPLIT, "left").withColumn("line_no", line_no.otherwise(moved))
+
+
+def join_quoted_breaks(lines: DataFrame) -> DataFrame:
+    """Join the numbered lines that a quoted value runs over, under the number of the first.
+
+    Such a record begins and ends with a line that has an odd number of quotes.
+    """
+    line_no, is_odd = F.col("line_no"), has_odd_quotes(F.col("line_text"))
+    earlier = Window.partitionBy(*SPLIT).orderBy(line_no).rowsBetween(Window.unboundedPreceding, -1)
+    is_inside = (F.count_if(is_odd).over(earlier) % 2 == 1) != F.isnotnull("open_line")
+    opened = F.coalesce(F.max(F.when(is_odd, line_no)).over(earlier), "open_line")
+    is_continued = is_inside & (line_no - opened < MOST_LINES_PER_RECORD)
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    text = F.array_join(parts, "\n").alias("line_text")
+    return (
+        lines.withColumn("first", F.when(is_continued, opened).otherwise(line_no))
+        .groupBy("file_id", "file_name", "first")
+        .agg(F.min("split_start").alias("split_start"), text)
+        .withColumnRenamed("first", "line_no")
     )
 
 
@@ -75,8 +120,10 @@ def split_settings(spark: SparkSession) -> dict[str, str | int]:
     return {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
 
 
-def scan_in_fixed_splits(spark: SparkSession, scan: Scan, folder: str) -> DataFrame:
-    """Scan a folder so that every pass over the result reads the same splits.
+def scan_in_fixed_splits(
+    spark: SparkSession, folder: str, named_by: str = "file_name"
+) -> DataFrame:
+    """``scan_lines``, such that every pass over the result reads the same splits.
 
     A scan cuts its files by the settings of the session that made it, so it gets one of its own.
     """
@@ -84,6 +131,6 @@ def scan_in_fixed_splits(spark: SparkSession, scan: Scan, folder: str) -> DataFr
     for name, value in {**spark.conf.getAll, **split_settings(spark)}.items():
         if own.conf.isModifiable(name) or not name.startswith("spark."):
             own.conf.set(name, value)
-    rows = scan(own.read, folder)
+    rows = scan_lines(own.read, folder, named_by)
     # The union hands the rows back to the caller's session.
     return literal_rows(spark, [], rows.schema).unionByName(rows)

@@ -67,6 +67,12 @@ class Storage:
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(self._rename, targets, targets.values()))
 
+    def swap_in(self, draft: str, target: str, previous: str) -> None:
+        """Move a finished folder to ``target``, and whatever lay there to ``previous``."""
+        if self.exists(target):
+            self.move(target, previous)
+        self.move(draft, target)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
@@ -100,8 +106,12 @@ class Storage:
         if not self._fs.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
-    def _entries(self, folder: str) -> list:
-        return list(self._fs.listStatus(self._path(folder))) if self.exists(folder) else []
+    def _entries(self, folder: str) -> Iterator:
+        """The folder's entries, which HDFS and S3A fetch page by page."""
+        if self.exists(folder):
+            entries = self._fs.listStatusIterator(self._path(folder))
+            while entries.hasNext():
+                yield entries.next()
 
 
 class TemporaryFolder:

@@ -4,6 +4,9 @@ Spark writes each load to a new folder, ``<path>/part=<name>``. A small file in
 lists the folders that make up the table, and readers follow the newest list. So a failed load is
 never seen, a table can be rewritten from itself, and a load that is repeated under the same tag
 happens once. A table has one writer at a time. Superseded folders are left in place.
+
+Nothing lists the commits: they are numbered without gaps, and each tag has a file of its own.
+Small loads are gathered as they pile up, so the cost of a load does not grow with the table's age.
 """
 
 import json
@@ -16,13 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripyard.functions.clock import month_label
-from tripyard.schemas import TEXT, schema
+from tripyard.functions.rules import Rules, first_broken
+from tripyard.schemas import LONG, TEXT, schema
 from tripyard.sources.literals import literal_rows
 from tripyard.sources.scratch import Stored, size_metrics
 from tripyard.sources.storage import Storage, unique_name
 
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
-_VERSION_DIGITS = 10
+_ORIGIN = schema(file_id=LONG)
+# Once a table has so many loads below this size, they are rewritten as one.
+_SMALL_LOADS, _SMALL_BYTES = 32, 128 << 20
 
 
 @dataclass(frozen=True)
@@ -31,11 +37,14 @@ class _Commit:
 
     version: int = 0
     columns: str = ""
+    monthly: bool = False
     folders: list[str] = field(default_factory=list)
     max_id: int = 0
     added: list[str] = field(default_factory=list)
     count: int = 0
     size: int = 0
+    tag: str = ""
+    small_parts: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -44,13 +53,22 @@ class Table:
     Rows are bound by column name and must have the declared types. If there is an ``id`` column,
     rows without an id get one that is unique and above all ids of earlier loads. A ``monthly``
     table has a folder per month of ``datetime``, so that months can be read and replaced alone.
+    A load is refused as a whole if a row without an id breaks one of the ``rules``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, monthly: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        monthly: bool = False,
+        rules: Rules | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.columns = columns
         self.monthly = monthly
+        self._rules = rules
         self._storage = Storage(spark, path)
         self._commits = f"{path}/_commits"
 
@@ -60,13 +78,17 @@ class Table:
         commit = cls(spark, path, StructType())._commit()
         if not commit.version:
             return None
-        monthly = any(map(_month, commit.folders))
-        return cls(spark, path, StructType.fromDDL(commit.columns), monthly)
+        return cls(spark, path, StructType.fromDDL(commit.columns), commit.monthly)
 
     def exists(self) -> bool:
         """Whether the table has had a load."""
         return self._commit().version > 0
 
+    def create(self) -> None:
+        """Make the table, without rows, unless it exists."""
+        if not self.exists():
+            self.clear()
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the result.
 
@@ -75,17 +97,28 @@ class Table:
         folders = self._commit().folders
         return self._scan([name for name in folders if months is None or _month(name) in months])
 
-    def max_id(self) -> int:
-        """The highest id that the table has ever held, and at least 0."""
-        return self._commit().max_id
+    def max_id(self, tag: str | None = None) -> int:
+        """The highest id that the table has held so far, or up to a tagged load; at least 0."""
+        return (self._tagged(tag) if tag else self._commit()).max_id
 
     def loaded(self, tag: str) -> Stored | None:
         """The rows that were loaded under ``tag``, if any load has it."""
         if not _TAG.fullmatch(tag):
             raise ValueError(f"a tag may hold letters, digits, '_', '.' and '-', not {tag!r}")
-        commit = self._commit(tag)
+        commit = self._tagged(tag)
         return self._added(commit) if commit.version else None
 
+    def last_tag(self) -> str:
+        """The tag of the latest load, or the empty text."""
+        return self._commit().tag
+
+    def origins(self, tag: str) -> DataFrame:
+        """The ``file_id`` that came with each row of a load, even if it is no column here."""
+        paths = [f"{self.path}/{name}" for name in self._tagged(tag).added]
+        if not paths:
+            return literal_rows(self.spark, [], _ORIGIN)
+        return self.spark.read.schema(_ORIGIN).parquet(*paths)
+
     def append(self, rows: DataFrame, tag: str | None = None) -> Stored:
         """Add rows, unless ``tag`` is loaded already. Returns the load as read back."""
         return self.replace(rows, tag, months=())
@@ -97,16 +130,17 @@ class Table:
         if tag and (done := self.loaded(tag)):
             return done
         before = self._commit()
+        if months is not None and len(before.small_parts) >= _SMALL_LOADS:
+            small = [name for name in before.folders if _part(name) in before.small_parts]
+            large = [name for name in before.folders if name not in small]
+            before = self._load(before, self._scan(small).hint("rebalance"), large, None)
         kept = [] if months is None else [f for f in before.folders if _month(f) not in months]
-        added, metrics = self._write(rows, before.max_id)
-        commit = self._after(before, folders=kept + added, added=added, **metrics)
-        self._publish(commit, tag)
-        return self._added(commit)
+        return self._added(self._load(before, rows, kept, tag))
 
     def clear(self) -> None:
         """Leave the table without rows."""
         before = self._commit()
-        self._publish(self._after(before, max_id=before.max_id), None)
+        self._publish(before, self._after(before, max_id=before.max_id))
 
     def gather(self) -> None:
         """Rewrite the small files of many loads as few large ones. Rows, ids and tags are kept."""
@@ -123,17 +157,31 @@ class Table:
         return [f"{self.path}/{name}" for name in parts if name not in used]
 
     def _parts(self) -> set[str]:
-        return {name.partition("/")[0] for name in self._commit().folders}
+        return set(map(_part, self._commit().folders))
 
     def _after(self, before: _Commit, **fields) -> _Commit:
-        return _Commit(before.version + 1, self.columns.simpleString(), **fields)
+        return _Commit(before.version + 1, self.columns.simpleString(), self.monthly, **fields)
+
+    def _load(self, before: _Commit, rows: DataFrame, kept: list[str], tag: str | None) -> _Commit:
+        added, metrics = self._write(rows, before.max_id)
+        if broken := metrics.pop("broken"):
+            raise ValueError(f"{self.path} refuses rows with {broken}; nothing was loaded")
+        small = {*before.small_parts} & {*map(_part, kept)}
+        small.update(map(_part, added if metrics["size"] < _SMALL_BYTES else []))
+        fields = {"folders": kept + added, "added": added, "small_parts": sorted(small)}
+        commit = self._after(before, tag=tag or "", **fields, **metrics)
+        self._publish(before, commit)
+        return commit
 
     def _write(self, rows: DataFrame, max_id: int) -> tuple[list[str], dict]:
         rows = self._conform(rows)
         if self.monthly:
             # Rebalancing splits a crowded month over many tasks and packs quiet ones together.
             rows = rows.withColumn("month", month_label("datetime")).hint("rebalance", "month")
-        highest = F.lit(max_id)
+        highest, broken = F.lit(max_id), F.lit(None).cast("string")
+        if self._rules:
+            rows = rows.withColumn("_is_new", F.isnull("id"))
+            broken = F.min(F.when(F.col("_is_new"), first_broken(self._rules)))
         if "id" in self.columns.names:
             # No shuffle follows, so a retried task renumbers only its own files. Each task takes
             # 2**33 ids, which leaves room for a billion tasks in the life of a table.
@@ -141,7 +189,8 @@ class Table:
             rows = rows.withColumn("id", F.coalesce("id", fresh))
             highest = F.greatest(F.max("id"), highest)
         written = Observation()
-        writer = rows.observe(written, highest.alias("max_id"), *size_metrics(self.columns)).write
+        metrics = highest.alias("max_id"), broken.alias("broken"), *size_metrics(self.columns)
+        writer = rows.observe(written, *metrics).drop("_is_new").write
         part = f"part={unique_name()}"
         writer.parquet(f"{self.path}/{part}", partitionBy="month" if self.monthly else None)
         if self.monthly:
@@ -152,11 +201,12 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         if "id" not in rows.columns:
             rows = rows.withColumn("id", F.lit(None).cast("long"))
-        rows = rows.select(*self.columns.names)
-        wanted, given = self.columns.simpleString(), rows.schema.simpleString()
+        names = self.columns.names
+        wanted, given = self.columns.simpleString(), rows.select(*names).schema.simpleString()
         if given != wanted:
             raise TypeError(f"{self.path} takes {wanted}, not {given}")
-        return rows
+        origin = [name for name in _ORIGIN.names if name in rows.columns and name not in names]
+        return rows.select(*names, *origin)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -169,18 +219,45 @@ class Table:
     def _added(self, commit: _Commit) -> Stored:
         return Stored(self._scan(commit.added), commit.count, commit.size)
 
-    def _commit(self, tag: str = "*") -> _Commit:
-        """The newest commit, or the one with a given tag."""
-        name = self._storage.last_name(self._commits, f"{'[0-9]' * _VERSION_DIGITS}-{tag}.json")
-        if name is None:
+    def _commit(self) -> _Commit:
+        """The newest commit, found by steps that double and then halve."""
+        version, step, growing = 0, 1, True
+        while step:
+            found = self._storage.exists(self._commit_path(version + step))
+            version += step * found
+            growing &= found
+            step = step * 2 if growing else step // 2
+        return self._read_commit(version)
+
+    def _tagged(self, tag: str) -> _Commit:
+        newest, marker = self._commit(), f"{self._commits}/tags/{tag}.txt"
+        if newest.tag == tag:
+            return newest
+        known = self._storage.exists(marker)
+        return self._read_commit(int(self._storage.read_text(marker)) if known else 0)
+
+    def _read_commit(self, version: int) -> _Commit:
+        if not version:
             return _Commit()
-        return _Commit(**json.loads(self._storage.read_text(f"{self._commits}/{name}")))
+        return _Commit(**json.loads(self._storage.read_text(self._commit_path(version))))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self._commits}/{version:010d}.json"
+
+    def _publish(self, before: _Commit, commit: _Commit) -> None:
+        """A tag gets its file as its commit stops being the newest, so no stop can lose a tag."""
+        marker = f"{self._commits}/tags/{before.tag}.txt"
+        if before.tag and not self._storage.exists(marker):
+            self._storage.publish_text(marker, str(before.version))
+        text = json.dumps(asdict(commit))
+        try:
+            self._storage.publish_text(self._commit_path(commit.version), text)
+        except FileExistsError:
+            raise RuntimeError(f"another writer changed {self.path}; nothing was loaded") from None
+
 
-    def _publish(self, commit: _Commit, tag: str | None) -> None:
-        if self._commit().version != commit.version - 1:
-            raise RuntimeError(f"another writer changed {self.path}; nothing was loaded")
-        name = f"{commit.version:0{_VERSION_DIGITS}d}-{tag or unique_name()}.json"
-        self._storage.publish_text(f"{self._commits}/{name}", json.dumps(asdict(commit)))
+def _part(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _month(folder: str) -> str:

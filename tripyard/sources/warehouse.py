@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripyard.functions.rules import width_rules
 from tripyard.schemas import MALFORMED_LINES, REJECTED_RECORDS, STAGED_TRIPS, TRIPS, WEEKLY_COUNTS
 from tripyard.sources.inputs import read_input
-from tripyard.sources.literals import literal_rows
 from tripyard.sources.scratch import scratch_path
 from tripyard.sources.storage import Storage
 from tripyard.sources.table import Table
 
+COPY_TAG = "initial-copy"
+
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
     """A folder of tables: loaded and staged trips and weekly counts, and what jobs add to them.
 
-    Without a ``path`` it is a new scratch folder, which ends with the application.
+    Without a ``path`` it is a new scratch folder, which ends with the application. The loaded
+    and staged tables refuse new rows with over-long text, unless ``check_widths`` is off.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, check_widths: bool = True):
+        self.check_widths = check_widths
         self.spark = spark
         self.path = path or scratch_path(spark, "warehouse")
 
@@ -33,22 +37,22 @@ class Warehouse:
     @property
     def trips(self) -> Table:
         """All loaded trips, by month."""
-        return self.table("trips_ldw", TRIPS, monthly=True)
+        return self._core("trips_ldw", TRIPS, monthly=True)
 
     @property
     def weekly_counts(self) -> Table:
         """The per-chunk weekly counts of all loads."""
-        return self.table("trips_by_area_ldw", WEEKLY_COUNTS)
+        return self._core("trips_by_area_ldw", WEEKLY_COUNTS)
 
     @property
     def staged_trips(self) -> Table:
         """The trips of the current load, each with the file that brought it."""
-        return self.table("trips_stg", STAGED_TRIPS)
+        return self._core("trips_stg", STAGED_TRIPS)
 
     @property
     def staged_weekly_counts(self) -> Table:
         """The per-chunk weekly counts of the current load."""
-        return self.table("trips_by_area_stg", WEEKLY_COUNTS)
+        return self._core("trips_by_area_stg", WEEKLY_COUNTS)
 
     @property
     def quarantine(self) -> Table:
@@ -67,17 +71,15 @@ class Warehouse:
         """Lines of delivered files that could not be read as records, by ``load``."""
         return self.table("malformed_lines", MALFORMED_LINES)
 
-    def set_aside(self, lines: DataFrame | None, tag: str) -> DataFrame:
-        """Keep a load's malformed lines, if its layout can have any, and return them as stored."""
-        if lines is None:
-            return literal_rows(self.spark, [], MALFORMED_LINES)
+    def set_aside(self, lines: DataFrame, tag: str) -> DataFrame:
+        """Keep a load's malformed lines and return them as stored."""
         stored = self.malformed_lines.append(lines.withColumn("load", F.lit(tag)), tag)
         if stored.count:
             log.warning("%d lines are malformed; see %s", stored.count, self.malformed_lines.path)
         return stored.rows
 
     def copy_trips(self, data_dir: str) -> int:
-        """Start from a copy of a data folder's ``trips_ldw``, once. Returns the highest id now."""
+        """Start from a copy of a data folder's ``trips_ldw``, once. Returns its highest id."""
         return _copy(self.trips, data_dir, "trips_ldw")
 
     def copy_weekly_counts(self, data_dir: str) -> int:
@@ -95,7 +97,11 @@ class Warehouse:
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
 
+    def _core(self, name: str, columns: StructType, monthly: bool = False) -> Table:
+        rules = width_rules(columns.names) if self.check_widths else None
+        return Table(self.spark, f"{self.path}/{name}", columns, monthly, rules)
+
 
 def _copy(table: Table, data_dir: str, name: str) -> int:
-    table.append(read_input(table.spark, data_dir, name), tag="initial-copy")
-    return table.max_id()
+    table.append(read_input(table.spark, data_dir, name), COPY_TAG)
+    return table.max_id(COPY_TAG)

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.rules import load_rules
 from tripyard.operators.cleaning import clean_or_refuse, first_records
+from tripyard.operators.csv_lines import malformed_lines, records_of
+from tripyard.operators.joins import lookup
+from tripyard.plans.ingest.drop_folder import load_files, report_failures
 from tripyard.plans.warehouse.merge import first_sightings
 from tripyard.schemas import DOUBLE, INSTANT, LONG, TEXT, TRIP_VALUES, schema
 from tripyard.session import session_settings
 from tripyard.sources.deliveries import PLAIN, Layout
+from tripyard.sources.inbox import Claim
 from tripyard.sources.inputs import ANY_AGE
-from tripyard.sources.lines import split_settings
+from tripyard.sources.lines import scan_lines, split_settings
 from tripyard.sources.literals import literal_rows
+from tripyard.sources.scratch import store
 from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 from tripyard.streaming.job import POLL_SECONDS, StreamJob
@@ -26,6 +31,8 @@ BATCH_LOG = schema(
     records=LONG,
     rejected=LONG,
     loaded=LONG,
+    malformed_lines=LONG,
+    failed_files=LONG,
     error=TEXT,
     run_at=INSTANT,
     duration_s=DOUBLE,
@@ -33,16 +40,12 @@ BATCH_LOG = schema(
 
 
 class FileJob(StreamJob):
-    """A job on the files of a drop folder that quarantines bad records and logs every batch."""
+    """A job on the files of a drop folder. Each claim of files is one batch of the stream."""
 
     def __init__(self, warehouse: Warehouse, layout: Layout = PLAIN):
         super().__init__(warehouse)
         self._layout = layout
-
-    @property
-    def batch_log(self) -> Table:
-        """One ``success`` row per batch with its counts, and a ``failed`` row per failed try."""
-        return self.warehouse.table(f"{self.name}_batches", BATCH_LOG)
+        self._claim: Claim | None = None
 
     def watch(self, drop_dir: str, once: bool = False) -> None:
         """Stream in the files of ``<drop_dir>/consume``: every 30 seconds, or just ``once``.
@@ -55,56 +58,123 @@ class FileJob(StreamJob):
         inbox = self._layout.inbox(spark, drop_dir)
         while True:
             for claim in inbox.claims():
+                self._claim = claim
                 reader = spark.readStream.option("maxFileAge", ANY_AGE)
                 with session_settings(spark, split_settings(spark)):
-                    self.catch_up(self._layout.scan(reader, inbox.claimed_dir))
-                inbox.archive(claim)
+                    self.catch_up(scan_lines(reader, inbox.claimed_dir))
+                inbox.archive(claim, self.failures(claim))
             if once:
                 return
             sleep(POLL_SECONDS)
 
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        """Load under the claim's tag, which unlike the batch's outlasts a lost checkpoint."""
+        self.load(batch, self._claim)
+
     @abstractmethod
-    def load(self, records: DataFrame, tag: str) -> dict[str, int]:
-        """Load a batch and count its ``records``, the ``rejected`` and the ``loaded`` ones."""
+    def load(self, lines: DataFrame, claim: Claim) -> None:
+        """Load the scanned lines of a claim, without repeating what is done already."""
 
-    def apply(self, batch: DataFrame, tag: str) -> None:
+    @abstractmethod
+    def failures(self, claim: Claim) -> set[int]:
+        """The ids of the files of a loaded claim that were refused."""
+
+
+class LoadWarehouse(FileJob):
+    """The whole recurring job: ``load_files`` keeps both warehouse tables current."""
+
+    name = "warehouse_load"
+
+    @property
+    def table(self) -> Table:
+        """The warehouse's trips."""
+        return self.warehouse.trips
+
+    def load(self, lines: DataFrame, claim: Claim) -> None:
+        """Load each sound file's trips and weekly counts, and raise its alert."""
+        load_files(self.warehouse, claim.tag, claim.files, lambda: self._layout.parse(lines))
+
+    def failures(self, claim: Claim) -> set[int]:
+        """The files with a ``failed`` alert."""
+        return report_failures(self.warehouse, claim.tag)
+
+
+class QuarantiningJob(FileJob):
+    """Quarantines bad records instead of failing their file, and logs every batch.
+
+    Only a wrong header or an unreadable line fails a file, as nothing in it can then be trusted.
+    """
+
+    @property
+    def batch_log(self) -> Table:
+        """A row per batch, ``success`` or ``files_failed``, and a ``failed`` row per crash."""
+        return self.warehouse.table(f"{self.name}_batches", BATCH_LOG)
+
+    @abstractmethod
+    def select(self, records: DataFrame) -> DataFrame:
+        """The records to judge, each with the number of ``copies`` that it stands for."""
+
+    @abstractmethod
+    def new_rows(self, trips: DataFrame) -> DataFrame:
+        """The rows to append for the sound trips of a batch."""
+
+    def load(self, lines: DataFrame, claim: Claim) -> None:
         """Load the batch, unless the log shows that it is complete already."""
-        if self.batch_log.loaded(tag):
+        if self.batch_log.loaded(claim.tag):
             return
         run_at, started = datetime.now(timezone.utc), perf_counter()
 
         def entry(**values) -> DataFrame:
-            values.update(batch=tag, run_at=run_at, duration_s=perf_counter() - started)
+            values.update(batch=claim.tag, run_at=run_at, duration_s=perf_counter() - started)
             row = [values.get(name) for name in BATCH_LOG.names]
             return literal_rows(self.warehouse.spark, [row], BATCH_LOG)
 
         try:
-            records, malformed = self._layout.parse(batch)
-            self.warehouse.set_aside(malformed, tag)
-            counts = self.load(records, tag)
+            counts = self._write(self._layout.parse(lines), claim.tag)
         except Exception as error:
             self.batch_log.append(entry(status="failed", error=str(error)))
             raise
-        self.batch_log.append(entry(status="success", **counts), tag)
-
-
-class LandTrips(FileJob):
+        status = "files_failed" if counts["failed_files"] else "success"
+        self.batch_log.append(entry(status=status, **counts), claim.tag)
+
+    def failures(self, claim: Claim) -> set[int]:
+        """The files with a malformed line."""
+        lines = self.warehouse.malformed_lines.loaded(claim.tag)
+        if not (lines and lines.count):
+            return set()
+        return {row.file_id for row in lines.rows.select("file_id").distinct().collect()}
+
+    def _write(self, parsed: DataFrame, tag: str) -> dict[str, int]:
+        trips, refused, verdicts = clean_or_refuse(self.select(parsed), load_rules())
+        records, malformed = verdicts.rows.agg(F.sum("copies"), F.count("flaw")).fillna(0).first()
+        counts = {"records": records - malformed, "malformed_lines": malformed, "failed_files": 0}
+        if malformed:
+            lines = self.warehouse.set_aside(malformed_lines(refused), tag)
+            damaged = store(lines.select("file_id").distinct())
+            trips = lookup(trips, damaged, ["file_id"], "left_anti")
+            refused = lookup(refused, damaged, ["file_id"], "left_anti")
+            counts["failed_files"] = damaged.count
+        counts["rejected"] = self.warehouse.reject(refused, tag)
+        counts["loaded"] = self.table.append(self.new_rows(records_of(trips)), tag).count
+        return counts
+
+
+class LandTrips(QuarantiningJob):
     """Cleans each file on its own, into a landing table. Repeats in different files survive."""
 
     name = "landed_trips"
     columns = schema(schema(file_id=LONG, line_no=LONG), TRIP_VALUES)
 
-    def load(self, records: DataFrame, tag: str) -> dict[str, int]:
-        """Keep each trip's first record per file; land it or, if it is bad, quarantine it."""
-        trips, refused, verdicts = clean_or_refuse(first_records(records, "file_id"), load_rules())
-        return {
-            "records": verdicts.rows.agg(F.sum("copies")).first()[0] or 0,
-            "rejected": self.warehouse.reject(refused, tag),
-            "loaded": self.table.append(trips, tag).count,
-        }
+    def select(self, records: DataFrame) -> DataFrame:
+        """Each trip's first record in each file."""
+        return first_records(records, "file_id")
 
+    def new_rows(self, trips: DataFrame) -> DataFrame:
+        """All of them."""
+        return trips
 
-class MergeTrips(FileJob):
+
+class MergeTrips(QuarantiningJob):
     """Appends the first record of every trip that the warehouse has never seen, however old."""
 
     name = "merged_trips"
@@ -114,11 +184,10 @@ class MergeTrips(FileJob):
         """The warehouse's trips."""
         return self.warehouse.trips
 
-    def load(self, records: DataFrame, tag: str) -> dict[str, int]:
-        """Quarantine the bad records and merge the others, with nulls equal."""
-        trips, refused, verdicts = clean_or_refuse(records, load_rules())
-        return {
-            "records": verdicts.count,
-            "rejected": self.warehouse.reject(refused, tag),
-            "loaded": self.table.append(first_sightings(self.table, trips), tag).count,
-        }
+    def select(self, records: DataFrame) -> DataFrame:
+        """Every record."""
+        return records.withColumn("copies", F.lit(1))
+
+    def new_rows(self, trips: DataFrame) -> DataFrame:
+        """The first sighting of each new key, with nulls equal."""
+        return first_sightings(self.table, trips)

@@ -44,7 +44,7 @@ class StatusAlerts(StreamJob):
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Append the alerts that the outbox lacks, however often their message has come."""
-        alerts = store(batch.distinct())
+        alerts = store(batch.dropDuplicates(["attempt_id"]))
         sent = narrow_to_batch(self.table.read(), alerts.rows, ["attempt_id"], alerts.count)
         fresh = unseen(alerts.rows, sent, ["attempt_id"])
         self.table.append(lookup(fresh, self._names, ["file_id"], "left", census=alerts.rows), tag)
