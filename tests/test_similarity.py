@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.awkward import write_tables
 from tests.brute_force import lowest_linked
 from tests.comparing import assert_matches_sql, rows_of
 from tripyard.functions.clock import SECOND
+from tripyard.operators import crowds
 from tripyard.operators.lanes import lane_links, lane_matches
 from tripyard.operators.proximity import Tolerance, alike_trips
 from tripyard.plain_sql import plain_sql
@@ -39,12 +41,13 @@ def crowded_dir(tmp_path_factory) -> str:
     rng = random.Random(0)
     rows = reports(rng, 500, 7.5, 0.0002, 200) + reports(rng, 500, 7.5, 0.0012, 400)
     rows += reports(rng, 60, 7.5, 0.0002, 5_000) + reports(rng, 500, 180, 0.0004, 90)
-    rows += rng.choices(rows, k=400)
+    rows += rng.choices(rows, k=400) + rows[495:505] * 40
     return write_tables(tmp_path_factory.mktemp("crowded"), {"trips_ldw": with_ids(rng, rows)})
 
 
 @pytest.mark.parametrize("job", [run_near_duplicate_trips, run_similar_trip_clusters])
-def test_lanes_lose_and_repeat_no_pair(spark, crowded_dir, job):
+def test_lanes_and_crowds_lose_and_repeat_no_pair(spark, crowded_dir, monkeypatch, job):
+    monkeypatch.setattr(crowds, "TILE", 150)
     sql = plain_sql("tripyard.plans.spatial", job.__name__.removeprefix("run_"))
     assert_matches_sql(job(spark, crowded_dir), crowded_dir, sql)
 
@@ -56,6 +59,29 @@ def test_a_crowd_of_near_copies_makes_few_pairs(frame):
     assert (alike.pairs.count(), alike.in_lanes.count()) == (0, 5_000)
 
 
+def test_a_wide_crowd_makes_no_pairs(frame):
+    rng = random.Random(0)
+    trips = frame(with_ids(rng, reports(rng, 4_000, 7.5, 0.0006, 59)), TRIPS)
+    alike = alike_trips(trips, Tolerance(), crowd=0)
+    assert alike.pairs.count() == 0 and alike.in_crowds.count() < 50 * 4_000
+
+
+def test_twice_the_crowd_takes_about_three_times_the_distances(monkeypatch):
+    distances, measured = crowds._distances, []
+
+    def counting(points, others):
+        measured[-1] += len(points) * len(others)
+        return distances(points, others)
+
+    monkeypatch.setattr(crowds, "_distances", counting)
+    for count in (2_000, 4_000):
+        measured.append(0)
+        points = np.random.default_rng(0).uniform(0, [0.12, 0.12, 0], (count, 3))
+        expected = distances(points, points) <= 0.1
+        assert np.array_equal(crowds.within_reach(points, points, 0.1), expected)
+    assert measured[1] < 3.1 * measured[0] and measured[1] < 4_000**2 / 8
+
+
 @pytest.mark.parametrize("seconds, slips", [(60, [0]), (60, [-1, 0, 1, 499_999]), (0, [0, 1])])
 def test_lanes_match_and_link_like_all_pairs(frame, as_if_large, seconds, slips):
     rng = random.Random(0)

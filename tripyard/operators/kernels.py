@@ -28,15 +28,20 @@ def to_stars(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFra
         yield _stars(np.concatenate(held))
 
 
-def _stars(edges: np.ndarray) -> pd.DataFrame:
-    nodes, ends = np.unique(edges, return_inverse=True)
-    ends = ends.reshape(edges.shape)
-    root = np.arange(len(nodes))
+def lowest_linked(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of so many nodes, numbered from 0, the lowest to which pairs of ``ends`` lead."""
+    root = np.arange(nodes)
     while len(ends := ends[ends[:, 0] != ends[:, 1]]):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
         while (root[root] != root).any():
             root = root[root]
         ends = root[ends]
+    return root
+
+
+def _stars(edges: np.ndarray) -> pd.DataFrame:
+    nodes, ends = np.unique(edges, return_inverse=True)
+    root = lowest_linked(ends.reshape(edges.shape), len(nodes))
     leaves = root != np.arange(len(nodes))
     return pd.DataFrame({"a": nodes[leaves], "b": nodes[root[leaves]]})
 

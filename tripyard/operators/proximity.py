@@ -1,6 +1,6 @@
 """Finding trips that are close in time and at both ends, without comparing all pairs.
 
-Three steps keep the pairs few, and none of them loses one:
+Four steps keep the pairs few, and none of them loses one:
 
 * Exact copies are folded into a *spot*, named after their lowest id.
 * Spots are filed in *blocks* of time and of three-dimensional space at either end, and meet only
@@ -8,6 +8,7 @@ Three steps keep the pairs few, and none of them loses one:
   arc, so this holds at the poles and the date line too.
 * In a crowded block, the spots within half the tolerance of the typical route form a *lane*. Any
   two of them are close at both ends, so they are not paired but left to ``operators.lanes``.
+* The other meetings of single trips in a crowded block are left to ``operators.crowds``.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.clock import SECOND, epoch_micros
 from tripyard.functions.geo import EARTH_RADIUS_KM, haversine_km, space_km
 from tripyard.functions.keys import all_of, floor_div
+from tripyard.operators.crowds import crowd_matches
 from tripyard.operators.joins import join_on, lookup, salted_join
 from tripyard.operators.locating import ROUTE, SIDES, located
 from tripyard.operators.ordering import keep_first
@@ -33,6 +35,8 @@ CROWD = 200
 _SPACE_WIDTH = 10
 _TIME_WIDTH = 5
 _ROUNDING_KM = 1e-6
+# In a crowd, a spot with no more copies than this is cheaper as single trips than in pairs.
+_FEW_COPIES = 32
 _SPOT_COLUMNS = ("spot", "copies", "lane", *SPOT)
 _LANE_ROUTE = tuple(f"lane_{name}" for name in ROUTE)
 
@@ -47,18 +51,20 @@ class Tolerance:
 
 @dataclass(frozen=True)
 class AlikeTrips:
-    """All alike trips. Any two share a lane, or else a spot, or else lie at two paired spots.
+    """All alike trips. Any two share a lane, a spot or a crowd, or else lie at two paired spots.
 
     ``trips`` have an ``id`` and a ``SPOT``. ``copied`` names the ``spot`` of those that share one,
-    and its ``lane`` if any. ``pairs`` has every two alike spots once, unless they share a lane:
-    ``spot``, ``copies``, ``other_spot`` and ``other_copies``. ``in_lanes`` has the ``id``, ``lane``
-    and ``micros`` of the trips in lanes, and is None where no block is crowded.
+    and its ``lane`` if any. ``pairs`` has every two alike spots once, unless they meet in a
+    lane or a crowd: ``spot``, ``copies``, ``other_spot`` and ``other_copies``. ``in_lanes`` has the
+    ``id``, ``lane`` and ``micros`` of the trips in lanes, and ``in_crowds`` the ``crowd_matches``.
+    Both are None where no block is crowded.
     """
 
     trips: DataFrame
     copied: Stored
     pairs: DataFrame
     in_lanes: DataFrame | None = None
+    in_crowds: DataFrame | None = None
 
 
 def alike_trips(trips: DataFrame, tolerance: Tolerance, crowd: int = CROWD) -> AlikeTrips:
@@ -76,9 +82,11 @@ def alike_trips(trips: DataFrame, tolerance: Tolerance, crowd: int = CROWD) -> A
         return AlikeTrips(placed, _copied(loose), pairs)
 
     lanes = store(_join_lanes(spots, crowded, tolerance))
-    spots = materialize(lookup(spots, lanes.select("spot", "lane"), ["spot"], "left"))
+    spots = lookup(spots, lanes.select("spot", "lane"), ["spot"], "left")
+    spots = materialize(_unfold_crowds(spots, placed, crowded, tolerance))
     in_lanes = materialize(lookup(placed, lanes, SPOT).select("id", "lane", "micros"))
-    return AlikeTrips(placed, _copied(spots), _pairs_across_lanes(spots, tolerance), in_lanes)
+    pairs, in_crowds = _across_lanes(spots, tolerance)
+    return AlikeTrips(placed, _copied(spots.drop("in_crowd")), pairs, in_lanes, in_crowds)
 
 
 def _copied(spots: DataFrame) -> Stored:
@@ -100,15 +108,36 @@ def _join_lanes(spots: DataFrame, crowded: Stored, tolerance: Tolerance) -> Data
     return keep_first(members.drop("block", *_LANE_ROUTE), ["spot"], ["lane"])
 
 
-def _pairs_across_lanes(spots: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _unfold_crowds(
+    spots: DataFrame, placed: DataFrame, crowded: Stored, tolerance: Tolerance
+) -> DataFrame:
+    """Make each trip of a crowded block a spot ``in_crowd``, unless it is one of many copies."""
+    marks = crowded.select("block", F.lit(True).alias("is_crowded"))
+    in_crowd = F.isnotnull("is_crowded") & (F.col("copies") <= _FEW_COPIES)
+    marked = lookup(_filed(spots, tolerance), marks, ["block"], "left")
+    marked = marked.select(*spots.columns, in_crowd.alias("in_crowd"))
+    unfolds = F.col("in_crowd") & (F.col("copies") > 1)
+    singles = lookup(placed, store(marked.where(unfolds)), SPOT)
+    singles = singles.withColumns({"spot": F.col("id"), "copies": F.lit(1)}).drop("id")
+    return marked.where(~unfolds).unionByName(singles)
+
+
+def _across_lanes(spots: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, DataFrame]:
     """Each probe visits a block's loose spots and each of its lanes, except the probe's own."""
-    probes, filed = _probes(spots, tolerance), _as_other(_filed(spots, tolerance))
+    probes, filed = _probes(spots.drop("in_crowd"), tolerance), _as_other(_filed(spots, tolerance))
     shelf = ["block", "other_lane"]
     lanes = store(filed.select(*shelf).dropna().distinct())
     is_foreign = ~F.col("lane").eqNullSafe(F.col("other_lane"))
     lane_visits = lookup(probes, lanes, ["block"], also=is_foreign, census=filed)
     visits = probes.unionByName(lane_visits, allowMissingColumns=True)
-    return salted_join(visits, filed, shelf, also=_is_alike(tolerance))
+
+    is_single = F.col("copies") == 1
+    hosts = _filed(spots.where("in_crowd"), tolerance).withColumnRenamed("lane", "other_lane")
+    sides = (rows.select(*shelf, "spot", *SPOT) for rows in (visits.where(is_single), hosts))
+    in_crowds = materialize(crowd_matches(*sides, shelf, tolerance.seconds, tolerance.km))
+    kinds = F.when(is_single, F.lit([False])).otherwise(F.lit([False, True]))
+    visits = visits.withColumn("in_crowd", F.explode(kinds))
+    return salted_join(visits, filed, [*shelf, "in_crowd"], also=_is_alike(tolerance)), in_crowds
 
 
 def _is_alike(tolerance: Tolerance) -> Column:

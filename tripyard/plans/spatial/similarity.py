@@ -22,6 +22,7 @@ def near_duplicate_trips(trips: DataFrame, tolerance: Tolerance = Tolerance()) -
     partials = _matches(alike)
     if alike.in_lanes is not None:
         partials = partials.unionByName(lane_matches(alike.in_lanes, tolerance.seconds))
+        partials = partials.unionByName(alike.in_crowds.where(F.col("matches") > 0).drop("root"))
     totals = F.min("match_id").alias("match_id"), F.sum("matches").alias("matches")
     return partials.groupBy("id").agg(*totals)
 
@@ -32,6 +33,7 @@ def similar_trip_clusters(trips: DataFrame, tolerance: Tolerance = Tolerance())
     links = alike.pairs.select("spot", "other_spot").toDF("a", "b")
     if alike.in_lanes is not None:
         links = links.unionByName(lane_links(alike.in_lanes, tolerance.seconds))
+        links = links.union(alike.in_crowds.select("id", "root"))
     clusters = connected_components(links)
 
     at_spots = lookup(alike.trips, alike.copied, SPOT, "left").select(
