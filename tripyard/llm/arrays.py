@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import regex
+from numpy.typing import DTypeLike
 
 NEWLINE = ord("\n")
 
@@ -65,6 +66,13 @@ def slices(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def unsliced(values: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``slices``, for a whole array of large binaries."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1) // np.dtype(dtype).itemsize
+    return np.frombuffer(data, dtype, offsets[-1]), offsets
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 32-bit polynomial hash of each span, which depends on its values alone."""
     powers = np.cumprod(np.full(len(values) + 1, _HASH_BASE, np.uint32), dtype=np.uint32)

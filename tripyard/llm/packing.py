@@ -74,8 +74,8 @@ def pack_documents(
     ``defer_repeats``, rows that repeat an id move to the end of their run, away from their twins.
     Other columns are ignored, and no documents give no pieces.
     """
-    if costs.max_tokens < 1:
-        raise ValueError("max_tokens must be positive")
+    if costs.max_tokens < 1 or min(costs.between_sentences, costs.within_sentence) < 0:
+        raise ValueError("max_tokens must be positive and no penalty negative")
     spark = docs.sparkSession
     definition = BytePairs.check(read_vocabulary(tokenizer))
     packer = once_per_worker(spark, partial(_RunPacker, definition, costs, end_id))
@@ -106,19 +106,19 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: i
     sequence costs the same. The best way to reach a place is therefore from the cheapest place
     within reach, which a queue of rising costs holds at its front.
     """
-    cost, previous, queue = [0] * len(places), [0] * len(places), deque([0])
-    for here in range(1, len(places)):
-        while places[queue[0]] < places[here] - max_tokens:
+    previous, queue = {}, deque([(0, places[0])])
+    for place, penalty in zip(places[1:], penalties[1:]):
+        while queue[0][1] < place - max_tokens:
             queue.popleft()
-        previous[here] = queue[0]
-        cost[here] = cost[queue[0]] + max_tokens + penalties[here]
-        while queue and cost[queue[-1]] >= cost[here]:
+        cost, previous[place] = queue[0]
+        cost += max_tokens + penalty
+        while queue[-1][0] >= cost:
             queue.pop()
-        queue.append(here)
-    path = [len(places) - 1]
-    while path[-1]:
-        path.append(previous[path[-1]])
-    return [places[index] for index in reversed(path)]
+        queue.append((cost, place))
+    cuts = [places[-1]]
+    while cuts[-1] in previous:
+        cuts.append(previous[cuts[-1]])
+    return cuts[::-1]
 
 
 def _shard_borders(rows: DataFrame, least_bytes: int) -> np.ndarray:

@@ -6,18 +6,19 @@ apart into more, rarer or more monotonous tokens than prose of the same script a
 
 from collections.abc import Mapping
 from functools import partial
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
 from tripyard.llm.documents import DOCUMENT_KEY, unwrap, with_text_hash, wrap
 from tripyard.llm.tasks import annotate, once_per_worker
-from tripyard.llm.vocabularies import BytePairs, Pieces, WordMemo, read_vocabulary
+from tripyard.llm.vocabularies import BytePairs, Pieces, WordMemo, read_vocabulary, valid_utf8
 from tripyard.operators.joins import lookup
 from tripyard.sources.scratch import materialize, store
 
@@ -166,7 +167,7 @@ class _Gauge:
 
     def measure(self, texts: list[bytes]) -> dict:
         """The ``MEASURES`` of each text."""
-        data, offsets = arrays.flat_bytes(texts)
+        data, offsets = arrays.flat_bytes(valid_utf8(texts))
         starts, ends = arrays.word_bounds(data)
         word_offsets = np.searchsorted(starts, offsets)
         words_and_gaps = arrays.slices(data, np.append(np.stack([starts, ends], 1), len(data)))
@@ -199,9 +200,11 @@ class _Gauge:
         return list(SCRIPT_BANDS)[letters.argmax()]
 
 
-def _encode_both(pairs: BytePairs, pieces: Pieces, words: list[bytes]) -> list[bytes]:
-    in_a_sentence = [b" " + word for word in words]
-    return list(map(add, pairs.encode(in_a_sentence), pieces.encode(words, first_id=pairs.size)))
+def _encode_both(pairs: BytePairs, pieces: Pieces, words: pa.Array) -> pa.Array:
+    space, nothing = (pa.scalar(text, pa.large_binary()) for text in (b" ", b""))
+    in_a_sentence = pc.binary_join_element_wise(space, words, nothing)
+    both = pairs.encode(in_a_sentence), pieces.encode(words, first_id=pairs.size)
+    return pc.binary_join_element_wise(*both, nothing)
 
 
 def _repeated_lines(text: bytes) -> int:

@@ -8,17 +8,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tripyard.llm.arrays import NEWLINE, offsets_of, slices
+from tripyard.llm.arrays import NEWLINE, offsets_of, scramble, slices, span_hashes, unsliced
 from tripyard.llm.tasks import values_of
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_MEMO_BYTES = 64 << 20
+_MEMO_SLOTS = 1 << 22
 _LONGEST_REMEMBERED = 48
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT, _TEXTS_PER_CALL = 256, 32
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -27,25 +29,42 @@ def read_vocabulary(path: str) -> bytes:
     return Path(folder, path).read_bytes()
 
 
+def valid_utf8(texts: Sequence[bytes]) -> list[bytes]:
+    """The texts with U+FFFD for any broken sequence, which Spark lets through but no tokenizer."""
+    return [text.decode(errors="replace").encode() for text in texts]
+
+
 class WordMemo:
-    """Remembers the ids of a bounded number of words. Results never depend on what it holds."""
+    """Remembers the packed ids of words in bounded memory. Results never depend on what it holds.
+
+    A word's hash names one slot, which goes to the first word that asks, and so mostly to common
+    ones. Every hit is verified against the word itself.
+    """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._packed = pa.array([b""], pa.large_binary())
+        self._entries = np.zeros(_MEMO_SLOTS, np.int32)
 
     def ids(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words in order, and the offsets between the words."""
-        distinct = values_of(words.dictionary)
-        packed = list(map(self._known.get, distinct))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(unknown, self._encode([distinct[index] for index in unknown])):
-            packed[index] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(distinct[index]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[index]] = ids
-        _, offsets, data = pa.array(packed, pa.large_binary()).take(words.indices).buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(words) + 1) // TOKEN_ID.itemsize
-        return np.frombuffer(data, TOKEN_ID, offsets[-1]), offsets
+        distinct = words.dictionary
+        data, offsets = unsliced(distinct, np.uint8)
+        slots = scramble(span_hashes(data, offsets[:-1], offsets[1:])) & (_MEMO_SLOTS - 1)
+        entries = self._entries[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), distinct))
+        encoded = self._encode(distinct.take(unknown))
+
+        if self._words.nbytes + self._packed.nbytes < _MEMO_BYTES:
+            fits = ((entries == 0) & (np.diff(offsets) <= _LONGEST_REMEMBERED))[unknown]
+            self._entries[slots[unknown[fits]]] = len(self._words) + np.arange(fits.sum())
+            self._words = pa.concat_arrays([self._words, distinct.take(unknown[fits])])
+            self._packed = pa.concat_arrays([self._packed, encoded.filter(fits)])
+
+        places = np.arange(len(distinct))
+        places[unknown] = len(distinct) + np.arange(len(unknown))
+        packed = pa.concat_arrays([self._packed.take(entries), encoded])
+        return unsliced(packed.take(places[words.indices.to_numpy()]), TOKEN_ID)
 
 
 class BytePairs:
@@ -70,20 +89,22 @@ class BytePairs:
         """The text of each id."""
         return [self._tokenizer.decode([id]) for id in range(self.size)]
 
-    def encode(self, words: Sequence[bytes]) -> list[bytes]:
-        """The packed ids of each word."""
-        texts = [word.decode(errors="replace") for word in words]
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Words go in joined wherever they are sure to be split."""
+        data, offsets = unsliced(words, np.uint8)
+        is_border = ~_certain_token_starts(data)[offsets]
+        is_border[::_WORDS_PER_TEXT] = True
+        texts = values_of(slices(data, offsets[is_border]).cast(pa.large_string()))
         ids: list[int] = []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
             [encoding] = self._tokenizer.encode_batch_fast(
-                [texts[first : first + _WORDS_PER_CALL]],
+                [texts[first : first + _TEXTS_PER_CALL]],
                 is_pretokenized=True,
                 add_special_tokens=False,
             )
             ids += encoding.ids
         flat = np.array(ids, TOKEN_ID)
-        word_ends = offsets_of([len(text.encode()) for text in texts])
-        return values_of(slices(flat, np.searchsorted(offsets_of(self._lengths[flat]), word_ends)))
+        return slices(flat, np.searchsorted(offsets_of(self._lengths[flat]), offsets))
 
 
 class Pieces:
@@ -93,16 +114,16 @@ class Pieces:
         self._processor = SentencePieceProcessor(model_proto=model)
         self.is_byte = np.array(self._processor.is_byte(list(range(len(self._processor)))))
 
-    def encode(self, words: Sequence[bytes], first_id: int = 0) -> list[bytes]:
+    def encode(self, words: pa.Array, first_id: int = 0) -> pa.Array:
         """The packed ids of each word, counted from ``first_id``."""
-        texts = [word.decode(errors="replace") for word in words]
-        ids = self._processor.encode(texts, num_threads=1)
+        ids = self._processor.encode(values_of(words.cast(pa.large_string())), num_threads=1)
         flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID) + first_id
-        return values_of(slices(flat, offsets_of(list(map(len, ids)))))
+        return slices(flat, offsets_of(list(map(len, ids))))
 
 
 def encode_texts(texts: Sequence[bytes], memo: WordMemo) -> tuple[np.ndarray, np.ndarray]:
     """The ids that ``BytePairs`` gives whole texts, and the offsets between the texts."""
+    texts = valid_utf8(texts)
     data = np.frombuffer(b"".join(texts), np.uint8)
     text_offsets = offsets_of(list(map(len, texts)))
     is_cut = _certain_token_starts(data)
