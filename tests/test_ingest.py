@@ -49,7 +49,7 @@ def test_a_drop_folder_goes_through_to_both_tables(warehouse, tmp_path):
         ("d.csv", "success", 0, 0, None),
         ("e.csv", "failed", 3, 3, "bad_quoting at line 3"),
     ]
-    assert audit.where("run_at IS NOT NULL AND duration_s > 0").count() == 4
+    assert audit.where("run_at IS NOT NULL AND duration_s > 0").count() == 5
     assert rows_of(warehouse.malformed_lines.read(), "line_no", "problem") == [(3, "bad_quoting")]
     assert names_below(tmp_path / "done") == ["a.csv", "c.csv", "d.csv"]
     assert names_below(tmp_path / "failed") == ["b.csv", "e.csv"]

@@ -37,7 +37,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         name.removeprefix("run_"): job
         for module in modules
         for name, job in vars(importlib.import_module(module.name)).items()
-        if name.startswith("run_")
+        if name.startswith("run_") and inspect.isfunction(job)
     }
 
 

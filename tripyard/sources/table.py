@@ -112,12 +112,13 @@ class Table:
         """The tag of the latest load, or the empty text."""
         return self._commit().tag
 
-    def origins(self, tag: str) -> DataFrame:
-        """The ``file_id`` that came with each row of a load, even if it is no column here."""
+    def with_origins(self, tag: str) -> DataFrame:
+        """A load's rows with the ``file_id`` that they came with, even if it is no column here."""
         paths = [f"{self.path}/{name}" for name in self._tagged(tag).added]
+        columns = self.columns if "file_id" in self.columns.names else schema(self.columns, _ORIGIN)
         if not paths:
-            return literal_rows(self.spark, [], _ORIGIN)
-        return self.spark.read.schema(_ORIGIN).parquet(*paths)
+            return literal_rows(self.spark, [], columns)
+        return self.spark.read.schema(columns).parquet(*paths)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Stored:
         """Add rows, unless ``tag`` is loaded already. Returns the load as read back."""
