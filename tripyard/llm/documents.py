@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.tasks import materialize_pass
 from tripyard.operators.components import connected_components, relabel
 from tripyard.operators.joins import lookup
-from tripyard.sources.scratch import materialize, store
+from tripyard.sources.scratch import store
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -23,7 +24,7 @@ def with_text_hash(docs: DataFrame) -> DataFrame:
 
 def numbered(rows: DataFrame) -> DataFrame:
     """Store narrow rows with a unique ``row``, which tells even identical ones apart."""
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    return materialize_pass(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def wrap(docs: DataFrame, *also: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
 from tripyard.llm.documents import DOCUMENT_KEY, unwrap, with_text_hash, wrap
-from tripyard.llm.tasks import annotate
+from tripyard.llm.tasks import annotate, materialize_pass
 from tripyard.operators.joins import lookup
 from tripyard.sources.scratch import materialize, store
 
@@ -64,7 +64,7 @@ def drop_recurring_lines(
     document dedup. Null ids come last, and ties go by a hash of the text. Null and empty texts and
     blank lines are unchanged. Texts and lines of any length are parsed whole.
     """
-    lines = materialize(parse_lines(docs, leading_tokens))
+    lines = materialize_pass(parse_lines(docs, leading_tokens))
     found = recurring_lines(lines, min_documents, leading_tokens, similarity)
     doomed = found.where(~F.col("in_first")) if keep_first else found
     numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")

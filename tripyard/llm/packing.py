@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.arrays import offsets_of, slices
-from tripyard.llm.tasks import in_pieces, once_per_worker, values_of
+from tripyard.llm.tasks import each_value, in_pieces, once_per_worker
 from tripyard.llm.vocabularies import BytePairs, WordMemo, encode_texts, read_vocabulary
 from tripyard.operators.joins import shuffle_tasks
 from tripyard.operators.ordering import with_running_totals
@@ -154,7 +154,7 @@ def _pack_shards(
     documents = (
         _Document(*row)
         for batch in batches
-        for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), values_of(batch[2]))
+        for row in zip(batch[0].to_pylist(), batch[1].to_pylist(), each_value(batch[2]))
     )
     for shard, members in groupby(documents, attrgetter("shard")):
         next_sequence = shard << 32

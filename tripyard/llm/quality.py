@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
 from tripyard.llm.documents import DOCUMENT_KEY, unwrap, with_text_hash, wrap
-from tripyard.llm.tasks import annotate, once_per_worker
+from tripyard.llm.tasks import annotate, materialize_pass, once_per_worker
 from tripyard.llm.vocabularies import BytePairs, Pieces, WordMemo, read_vocabulary, valid_utf8
 from tripyard.operators.joins import lookup
-from tripyard.sources.scratch import materialize, store
+from tripyard.sources.scratch import store
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -83,7 +83,7 @@ def with_fertility(
     scripts = {rf"\p{{{name}}}": code for code, name in enumerate(list(SCRIPT_BANDS)[1:], 2)}
     script_of = arrays.character_table({r"\p{L}": 1, **scripts})
     gauge = once_per_worker(docs.sparkSession, partial(_Gauge, *vocabularies, script_of))
-    return annotate(docs, lambda texts: gauge().measure(texts), MEASURES, piece_bytes=2 << 20)
+    return annotate(docs, lambda texts: gauge().measure(texts), MEASURES)
 
 
 def judge_fertility(
@@ -108,7 +108,7 @@ def judge_fertility(
     carried = {*DOCUMENT_KEY, "lang", *(part.split()[0] for part in MEASURES.split(","))}
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    rows = materialize(measured.select(*(name for name in measured.columns if name in carried)))
+    rows = materialize_pass(measured.select([name for name in measured.columns if name in carried]))
     rows = rows.withColumn("base_failed", too_short | repetitive)
 
     peers = store(_fit_bands(rows.where(~F.col("base_failed"))).where(F.col("peers") >= min_peers))

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripyard.session import session_settings
+from tripyard.sources.scratch import materialize
+
 T = TypeVar("T")
 
 PIECE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_VALUES_AT_ONCE = 64
+
 
 def annotate(
     docs: DataFrame,
@@ -30,8 +36,9 @@ def annotate(
     arrow_schema = to_arrow_schema(schema)
 
     def describe_batch(texts: pa.Array) -> pa.Array:
-        pieces = in_pieces(values_of(texts), len, piece_bytes)
+        pieces = in_pieces(each_value(texts), len, piece_bytes)
         parts = [pa.RecordBatch.from_pydict(describe(piece), arrow_schema) for piece in pieces]
+        release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Marked like this, a filter on one result does not make Spark run the function a second time.
@@ -41,6 +48,12 @@ def annotate(
     return described.withColumns({name: F.col(spare)[name] for name in schema.names}).drop(spare)
 
 
+def materialize_pass(annotated: DataFrame) -> DataFrame:
+    """Run a pass over the texts now and store its result, sending Python only small batches."""
+    with session_settings(annotated.sparkSession, {_BATCH_SETTING: 4 * PIECE_BYTES}):
+        return materialize(annotated)
+
+
 def in_pieces(items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items, cut after each one that brings their total size to ``limit``."""
     piece, total = [], 0
@@ -59,6 +72,18 @@ def values_of(strings: pa.Array) -> list:
     return strings.to_numpy(zero_copy_only=False).tolist()
 
 
+def each_value(strings: pa.Array) -> Iterator:
+    """``values_of``, copied out a few at a time."""
+    for first in range(0, len(strings), _VALUES_AT_ONCE):
+        yield from values_of(strings.slice(first, _VALUES_AT_ONCE))
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Allocators would keep it for as long as the worker is reused."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def by_column(rows: Sequence[Mapping]) -> dict[str, list]:
     """Turn one mapping per row into one list per column."""
     return {name: [row[name] for row in rows] for name in rows[0]}

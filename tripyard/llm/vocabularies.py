@@ -13,11 +13,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tripyard.llm.arrays import NEWLINE, offsets_of, scramble, slices, span_hashes, unsliced
-from tripyard.llm.tasks import values_of
+from tripyard.llm.tasks import release_memory, values_of
 
 TOKEN_ID = np.dtype("<u4")
 
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 48 << 20
 _MEMO_SLOTS = 1 << 22
 _LONGEST_REMEMBERED = 48
 _WORDS_PER_TEXT, _TEXTS_PER_CALL = 256, 32
@@ -48,6 +48,7 @@ class WordMemo:
 
     def ids(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words in order, and the offsets between the words."""
+        release_memory()
         distinct = words.dictionary
         data, offsets = unsliced(distinct, np.uint8)
         slots = scramble(span_hashes(data, offsets[:-1], offsets[1:])) & (_MEMO_SLOTS - 1)
