@@ -6,7 +6,7 @@ from random import Random
 
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import odd_documents, prose, words_of
-from tripyard.llm.line_templates import drop_recurring_lines
+from tripyard.llm.line_templates import drop_recurring_lines, list_templates
 
 
 def templates(line: str) -> set[tuple]:
@@ -51,6 +51,9 @@ def test_variable_fields_are_generalised(texts):
     docs = texts(page(0, "ann", "Aster"), page(1, "bo", "Brill"), page(2, "cy", "Cove"), prose(3))
     expected = [(n, f"{prose(n)}\n") for n in range(3)] + [(3, prose(3))]
     assert rows_of(drop_recurring_lines(docs, keep_first=False), "doc_id", "text") == expected
+    legal[30:30] = ["<*>", "<*>"]
+    spelled = ["Page <*> of 9", "Posted by <*> from <*> with love", " ".join(legal)]
+    assert rows_of(list_templates(docs)) == [(text, 3) for text in sorted(spelled)]
 
 
 def test_whole_copies_count_once_and_emptied_documents_can_go(texts):

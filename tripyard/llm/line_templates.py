@@ -30,6 +30,7 @@ from tripyard.llm.tasks import annotate, materialize_pass
 from tripyard.operators.joins import lookup
 from tripyard.sources.scratch import materialize, store
 
+_TOKEN = r"[^\x20\x09-\x0D]+"
 _FIELDS = [f"field_{index}" for index in range(8)]
 # Two variable fields leave at least one of these three parts as it is.
 _PARTS = [_FIELDS[0::3], _FIELDS[1::3], _FIELDS[2::3]]
@@ -76,7 +77,7 @@ def drop_recurring_lines(
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     if drop_emptied:
-        filled = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+        filled = F.filter("lines", lambda line: line.rlike(_TOKEN))
         rows = rows.where(dropped.isNull() | (F.size(filled) > F.size(dropped)))
     results = {"text": F.when(dropped.isNull(), text).otherwise(shortened)}
     if report_as:
@@ -84,6 +85,27 @@ def drop_recurring_lines(
     return unwrap(rows, results)
 
 
+def list_templates(
+    docs: DataFrame, min_documents: int = 3, leading_tokens: int = 2, similarity: float = 0.7
+) -> DataFrame:
+    """The recurring templates for a person to review: each one's ``text`` and its ``documents``.
+
+    ``<*>`` stands wherever the lines of a template differ.
+    """
+    lines = materialize_pass(parse_lines(docs, leading_tokens))
+    found = store(recurring_lines(lines, min_documents, leading_tokens, similarity).distinct())
+    by_line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    texts = with_text_hash(docs.select("doc_id", "text")).select(*DOCUMENT_KEY, by_line)
+    tokens = lookup(texts, found, [*DOCUMENT_KEY, "line_no"], census=lines).select(
+        "template", "documents", F.posexplode(F.regexp_extract_all("line", F.lit(_TOKEN), 0))
+    )
+    token = F.when(F.min("col") == F.max("col"), F.min("col")).otherwise("<*>").alias("token")
+    slots = tokens.groupBy("template", "documents", "pos").agg(token)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("pos", "token")))["token"], " ")
+    spelled = slots.groupBy("template", "documents").agg(text.alias("text"))
+    return spelled.groupBy("text").agg(F.max("documents").alias("documents"))
+
+
 def parse_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     """One narrow row per line with a token: its document, number, leaf and fields."""
     columns = f"lines array<struct<{', '.join(map(': '.join, _LINE.items()))}>>"

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.arrays import offsets_of, slices
+from tripyard.llm.arrays import slices
 from tripyard.llm.tasks import each_value, in_pieces, once_per_worker
 from tripyard.llm.vocabularies import BytePairs, WordMemo, encode_texts, read_vocabulary
 from tripyard.operators.joins import shuffle_tasks
