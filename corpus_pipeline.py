@@ -3,8 +3,12 @@
 Each stage takes what the one before kept. Its result is written as Parquet to the shared checkpoint
 folder and read back, so a lost executor costs only a part of one stage. All stages but the last
 return the columns of their input, whatever those are called, and no documents give no rows.
+
+As a script it takes a data folder and a new folder for the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.llm.line_templates import drop_recurring_lines
@@ -12,6 +16,7 @@ from tripyard.llm.packing import pack_documents
 from tripyard.llm.quality import drop_low_quality
 from tripyard.llm.queries import on_all_cores, piece_digests, production_mix, read_table
 from tripyard.llm.simhash import drop_near_copies
+from tripyard.session import build_session
 from tripyard.sources.scratch import materialize
 
 
@@ -70,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
