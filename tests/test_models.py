@@ -67,6 +67,7 @@ def test_the_region_model_parts_neighbours_and_ignores_test_labels(warehouse, fr
     result = regions.infer_missing_region(warehouse, frame(train + held_out + unlabelled, TRIPS))
     filled = rows_of(result.where("region IS NULL"), "id", "predicted_region")
     assert filled == [(101, "East"), (102, "West"), (103, "West")]
+    assert rows_of(warehouse.tables()["region_model_scores"].read()) == [(8, 0.0)]
 
 
 def test_the_forecast_is_about_as_good_as_the_baseline_or_better(spark, data_dir):
