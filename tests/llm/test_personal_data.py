@@ -92,6 +92,11 @@ def test_a_cue_reaches_distant_mentions_in_its_own_document_only(texts):
     assert rows_of(masked, "doc_id", "masked") == expected
 
 
+def test_a_value_is_masked_to_its_end(texts):
+    masked = mask_personal_data(texts("On the form. SSN: 000-12-3456"))
+    assert rows_of(masked, "masked") == [("On the form. SSN: [number]",)]
+
+
 def test_odd_clean_documents_have_no_spans(odd_docs, no_docs):
     assert rows_of(find_personal_data(odd_docs), "spans") == [([],)] * len(odd_documents())
     assert find_personal_data(no_docs).collect() == []

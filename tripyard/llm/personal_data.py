@@ -29,6 +29,7 @@ _PATTERNS = {
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 
+_REST_OF_VALUE = regex.compile(r"(?:-?\w++)*+")
 _TELLTALES = b"@0123456789"
 # The digit sum of twice each digit, for Luhn's check.
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
@@ -77,13 +78,22 @@ def _find(tagger: SkipChainTagger, texts: list[bytes]) -> dict:
     found = []
     for raw, text, tagged in zip(texts, decoded, tagger.tag(decoded)):
         spans = list(_pattern_spans(text)) if any(byte in raw for byte in _TELLTALES) else []
-        taken = bytearray(len(text))
-        for _, start, end in spans:
-            taken[start:end] = b"\x01" * (end - start)
-        found.append(spans + sorted(span for span in tagged if not any(taken[span[1] : span[2]])))
+        found.append(spans + sorted(_added_spans(text, tagged, spans)))
     return {"spans": found}
 
 
+def _added_spans(text: str, tagged: list[Span], known: list[Span]) -> Iterator[Span]:
+    """The tagged spans that are new, each drawn out so that no tail of a value stays readable."""
+    taken = bytearray(len(text))
+    for _, start, end in known:
+        taken[start:end] = b"\x01" * (end - start)
+    for kind, start, end in tagged:
+        if not any(taken[start:end]):
+            end = _REST_OF_VALUE.match(text, end).end()
+            taken[start:end] = b"\x01" * (end - start)
+            yield kind, start, end
+
+
 def _pattern_spans(text: str) -> Iterator[Span]:
     for kind, pattern in _PATTERNS.items():
         for match in pattern.finditer(text):
