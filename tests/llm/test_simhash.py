@@ -1,6 +1,7 @@
 """SimHash groups equal those of comparing all pairs."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import lower_ascii, odd_documents, prose, words_of
-from tripyard.llm.simhash import drop_near_copies, group_near_copies, link_fingerprints
+from tripyard.llm.simhash import drop_near_copies, group_near_copies, lane_masks, link_fingerprints
 from tripyard.operators.components import connected_components
 from tripyard.sources.scratch import store
 
@@ -54,11 +55,13 @@ def test_odd_documents_and_near_copies_match_brute_force(odd_docs, frame):
     assert all(row[0] == row[2] for row in kept)
 
 
-@pytest.mark.parametrize("radius, tile_size", [(3, 8), (0, 64), (9, 16384)])
-def test_tiles_miss_no_link(frame, as_if_large, radius, tile_size):
+@pytest.mark.parametrize(
+    "radius, tile_size, copies", [(3, 8, 900), (0, 64, 900), (9, 16384, 900), (9, 3, 60)]
+)
+def test_tiles_miss_no_link(frame, as_if_large, radius, tile_size, copies):
     random = Random(radius)
     values = [0, (1 << 64) - 1, *(random.getrandbits(64) for _ in range(150))]
-    for step in range(900):
+    for step in range(copies):
         near = values[2] if step % 3 == 0 else random.choice(values)
         flips = random.sample(range(64), random.randint(1, radius + 2))
         values.append(near ^ sum(1 << bit for bit in flips))
@@ -69,6 +72,15 @@ def test_tiles_miss_no_link(frame, as_if_large, radius, tile_size):
     assert rows_of(labels.rows) == expected
 
 
+@pytest.mark.parametrize("bits, count", [(3, 4), (16, 4), (17, 10), (24, 10), (30, 20)])
+def test_no_three_bits_touch_every_mask(bits, count):
+    masks = lane_masks(3, bits)
+    assert len(masks) == count
+    assert all(mask.bit_count() >= bits and mask < 1 << 64 for mask in masks)
+    for flips in map(sum, combinations([1 << bit for bit in range(64)], 3)):
+        assert not all(mask & flips for mask in masks)
+
+
 def test_one_whole_row_of_each_group_stays(odd_docs, as_if_large):
     kept = drop_near_copies(odd_docs)
     assert kept.schema.simpleString() == odd_docs.schema.simpleString()

@@ -5,13 +5,14 @@ least as many bits as their counts do, so tile pairs further apart than the radi
 others are compared in full, by exclusive-or and bit count.
 
 That alone would leave almost half of all pairs. So tiles are made per lane: fingerprints within
-radius r agree on one of any r + 1 separate stretches of bits, and a lane holds those that agree on
-one. The stretches lengthen as the corpus grows, and no link is ever missed.
+radius r agree on k of any r + k separate stretches of bits, and a lane holds those that agree on
+the same k. Lanes take more bits as the corpus grows, so they stay small, and no link is missed.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ from tripyard.sources.scratch import Stored, materialize, store
 _SHINGLES_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 16
 _LEAST_LANE_BITS = 3
+_MOST_MASKS = 64
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
@@ -74,13 +76,9 @@ def link_fingerprints(fingerprints: Stored, radius: int, tile_size: int) -> Data
     """Links ``a``-``b`` that connect the distinct fingerprints just as all pairs in reach would."""
     if not 0 <= radius < 64:
         raise ValueError("the radius must be from 0 to 63 bits")
-    stretch = min(64 // (radius + 1), 32)
-    bits = min(stretch, max(_LEAST_LANE_BITS, (fingerprints.count // tile_size).bit_length()))
-    lanes = [
-        F.shiftrightunsigned("fingerprint", index * stretch).bitwiseAND((1 << bits) - 1)
-        + (index << bits)
-        for index in range(radius + 1)
-    ]
+    bits = max(_LEAST_LANE_BITS, (fingerprints.count // tile_size).bit_length())
+    masks = np.array(lane_masks(radius, bits), np.uint64).view(np.int64).tolist()
+    lanes = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     members = fingerprints.rows.select(
         "fingerprint",
         F.bit_count("fingerprint").alias("population"),
@@ -111,6 +109,22 @@ def link_fingerprints(fingerprints: Stored, radius: int, tile_size: int) -> Data
     return pairs.mapInPandas(partial(_link_tiles, radius=radius), "a long, b long")
 
 
+def lane_masks(radius: int, bits: int) -> list[int]:
+    """Masks such that any two fingerprints within the radius are equal under one of them.
+
+    Each joins as few stretches as give it ``bits`` bits. A fingerprint is copied once per mask, so
+    masks stay shorter than that rather than number over ``_MOST_MASKS``.
+    """
+    joined = 1
+    while joined * (64 // (radius + joined)) < bits:
+        if comb(radius + joined + 1, radius) > _MOST_MASKS:
+            break
+        joined += 1
+    width = min(64 // (radius + joined), -(-bits // joined))
+    stretches = [((1 << width) - 1) << index * width for index in range(radius + joined)]
+    return list(map(sum, combinations(stretches, joined)))
+
+
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
     words = text.lower().split()
     if not words:
