@@ -7,6 +7,9 @@ their exact cosine, so no false link is possible.
 
 Pairs exist only inside a task, as a product of two tiles of bounded size. What leaves the task is a
 count per vector and a spanning forest.
+
+A crowd of nearly equal vectors is not compared within itself. Those within half the threshold's
+angle of one pivot form a core, whose members all link with each other by the triangle inequality.
 """
 
 from collections.abc import Iterator
@@ -24,13 +27,16 @@ from tripyard.llm.arrays import offsets_of, scramble
 from tripyard.llm.documents import numbered, with_components
 from tripyard.operators.joins import lookup, shuffle_tasks
 from tripyard.operators.kernels import to_stars
-from tripyard.sources.scratch import Stored, materialize, store
+from tripyard.sources.scratch import materialize, store
 
 _DIGEST = ["digest_a", "digest_b"]
 _ROUNDS = 3
 _LEAST_WIDTH = 64
 _AXES_PROBED = 3
 _COORDINATES_AT_ONCE = 1 << 18
+_BUCKET = ["within", "bucket"]
+# A core is this much tighter than it need be, so that rounding cannot admit a false link.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -111,9 +117,10 @@ def group_near_vectors(
     nodes = distinct.agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     hashed = F.arrow_udf(_bucket_function(hashing), "array<long>")("vector")
     nodes = store(nodes.withColumn("buckets", hashed))
+    cored = _with_cores(nodes.rows, hashing, threshold, tile_size)
     verify = partial(_verify_cells, tables=hashing.tables, threshold=threshold)
-    found = _cells(nodes, hashing, tile_size).mapInArrow(verify, "a long, b long, links long")
-    found = materialize(found)
+    found = _cells(cored, hashing, tile_size).mapInArrow(verify, "a long, b long, links long")
+    found = materialize(found.unionByName(_core_links(cored)))
 
     degrees = store(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")))
     members = rows.select("vec_id", "row", *_DIGEST)
@@ -152,33 +159,89 @@ def _bucket_function(hashing: Hashing):
     return buckets_of
 
 
-def _cells(nodes: Stored, hashing: Hashing, tile_size: int) -> DataFrame:
+def _cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+    lengths = left.value_lengths().to_numpy()
+    cosines = np.zeros(len(left))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        a, b = (_directions(_matrix(side.take(rows))) for side in (left, right))
+        cosines[rows] = np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b))
+    return pa.array(cosines)
+
+
+def _with_cores(nodes: DataFrame, hashing: Hashing, threshold: float, tile_size: int) -> DataFrame:
+    """Add ``core``, the node of a pivot within half the threshold's angle, or null.
+
+    Each bucket of the first table that overfills a tile has one pivot. A vector tries those of all
+    its probes and prefers the fullest bucket, so a crowd on a border between buckets stays whole.
+    """
+    homes = nodes.withColumn("bucket", F.col("buckets")[0]).groupBy(*_BUCKET)
+    sizes = homes.agg(F.count("*").alias("size"), F.min_by("node", _DIGEST[0]).alias("core"))
+    crowded = store(sizes.where(F.col("size") > tile_size))
+    if not crowded.count:
+        return nodes.withColumn("core", F.lit(None).cast("long"))
+    pivots = store(lookup(nodes.select("node", "vector").toDF("core", "pivot"), crowded, ["core"]))
+    probed = F.explode(F.slice("buckets", 1, hashing.probes)).alias("bucket")
+    offers = lookup(nodes.select("node", "within", "vector", probed), pivots, _BUCKET)
+    half_angle = (max(1 + threshold, 0) / 2) ** 0.5 + _CORE_MARGIN
+    near = offers.where(F.arrow_udf(_cosines, "double")("vector", "pivot") >= half_angle)
+    cores = near.groupBy("node").agg(F.max_by("core", F.struct("size", "bucket")).alias("core"))
+    return materialize(nodes.join(cores, "node", "left"))
+
+
+def _core_links(nodes: DataFrame) -> DataFrame:
+    """Each member ``a`` of a core with its pivot ``b``, and its ``links`` to the other members."""
+    members = nodes.dropna(subset="core").select("node", "core", "copies")
+    totals = store(members.groupBy("core").agg(F.sum("copies").alias("total")))
+    others = F.col("total") - F.col("copies")
+    return lookup(members, totals, ["core"]).select("node", "core", others).toDF("a", "b", "links")
+
+
+def _shared_buckets(visits: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets with pairs to verify, and the tiles for their ``main_core`` and for the rest."""
+    used = F.max("at_home").alias("used")
+    crowds = visits.groupBy(*_BUCKET).agg(F.count("*").alias("size"), used)
+    in_cores = visits.dropna(subset="core").groupBy(*_BUCKET, "core").count()
+    largest = in_cores.groupBy(*_BUCKET).agg(F.max(F.struct("count", "core")).alias("largest"))
+    settled = F.coalesce("largest.count", F.lit(0))
+    shared = crowds.where(F.col("used") & (F.col("size") > 1)).join(largest, _BUCKET, "left")
+    return shared.where(F.col("size") > settled).select(
+        *_BUCKET,
+        F.col("largest.core").alias("main_core"),
+        F.ceil(settled / tile_size).alias("core_tiles"),
+        F.ceil((F.col("size") - settled) / tile_size).alias("loose_tiles"),
+    )
+
+
+def _cells(nodes: DataFrame, hashing: Hashing, tile_size: int) -> DataFrame:
     """The ``members`` of each pair of tiles of a bucket where two vectors can meet.
 
-    Buckets are sized on ids alone, so the many vectors that meet no other are not copied.
+    Buckets are sized on ids alone, so the many vectors that meet no other are not copied. The tiles
+    of a bucket's largest core are paired only with its other tiles.
     """
     probes = F.size("buckets") / hashing.tables
-    visits = nodes.rows.select("node", "within", probes.alias("probes"), F.posexplode("buckets"))
+    visits = nodes.select("node", "core", "within", probes.alias("probes"), F.posexplode("buckets"))
     visits = visits.select(
         "node",
+        "core",
         "within",
         F.col("col").alias("bucket"),
         F.floor(F.col("pos") / F.col("probes")).alias("table"),
         (F.col("pos") % F.col("probes") == 0).alias("at_home"),
     )
-    bucket = ["within", "bucket"]
-    crowds = visits.groupBy(*bucket).agg(F.count("*").alias("size"), F.max("at_home").alias("used"))
-    tiles = F.ceil(F.col("size") / tile_size).alias("tiles")
-    shared = store(crowds.where(F.col("used") & (F.col("size") > 1)).select(*bucket, tiles))
-
-    met = lookup(visits, shared, bucket)
-    met = met.join(nodes.rows.select("node", "copies", "vector", "buckets"), "node")
-    met = met.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
-    met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    met = lookup(visits, store(_shared_buckets(visits, tile_size)), _BUCKET)
+    met = met.join(nodes.select("node", "copies", "vector", "buckets"), "node")
+
+    in_core, draw = F.col("core") == F.col("main_core"), F.xxhash64("node")
+    loose, settled = F.col("loose_tiles"), F.col("core_tiles")
+    tile = F.when(in_core, loose + F.pmod(draw, settled)).otherwise(F.pmod(draw, loose))
+    partners = F.sequence(F.lit(0), F.when(in_core, loose).otherwise(loose + settled) - 1)
+    met = met.withColumn("tile", tile).withColumn("partner", F.explode(partners))
     ends = "tile", "partner"
     met = met.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
-    cell = [*bucket, "table", "low", "high"]
-    member = F.struct("node", "copies", "tile", "at_home", "vector", "buckets")
+    cell = [*_BUCKET, "table", "low", "high"]
+    core_or_own = F.coalesce("core", -1 - F.col("node")).alias("core")
+    member = F.struct("node", core_or_own, "copies", "tile", "at_home", "vector", "buckets")
     spread = met.repartition(shuffle_tasks(met.sparkSession), *cell)
     cells = spread.groupBy(*cell).agg(F.collect_list(member).alias("members"))
     return cells.select("table", (F.col("low") == F.col("high")).alias("one_tile"), "members")
@@ -215,15 +278,15 @@ def _new_pairs(
     """The verified pairs that meet in this cell first, as two rows of positions in ``members``.
 
     A host is at home in the bucket, and a guest is any member. Each member carries all its buckets,
-    so a task can tell whether a pair is another cell's to count.
+    so a task can tell whether a pair is another cell's to count. Pairs in a core are no cell's.
     """
-    nodes, tiles = (members.field(name).to_numpy() for name in ("node", "tile"))
+    nodes, cores, tiles = (members.field(name).to_numpy() for name in ("node", "core", "tile"))
     hosts = np.flatnonzero(members.field("at_home").to_numpy(zero_copy_only=False))
     vectors = _directions(_matrix(members.field("vector")))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     close = vectors[hosts] @ vectors.T / np.sqrt(squares[hosts, None] * squares) >= threshold
     sides = nodes if one_tile else tiles
-    host, guest = np.nonzero(close & (sides[hosts, None] != sides))
+    host, guest = np.nonzero(close & (sides[hosts, None] != sides) & (cores[hosts, None] != cores))
     pairs = np.stack([hosts[host], guest])
 
     buckets = _matrix(members.field("buckets")).reshape(len(members), tables, -1)
