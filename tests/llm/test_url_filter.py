@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -85,6 +86,30 @@ def test_unlisted_hosts_are_judged_like_the_listed_ones(frame):
     assert rows_of(judged, "page_id", "verdict") == list(enumerate(truths))[200:]
 
 
+def test_examples_teach_the_models_and_rules_still_decide(frame):
+    examples = [(f"http://casino-bonus{n}.test/win", "block") for n in range(20)]
+    examples += [(f"http://library{n}.test/history", "allow") for n in range(20)]
+    examples += [examples[0], (examples[0][0], "allow"), (None, "block"), ("http://a.test", None)]
+    urls = examples[0][0], "http://casino.test/", "http://library.test/", examples[1][0]
+    judged = filter_urls(
+        frame(list(enumerate(urls)), PAGES),
+        frame([("casino-bonus1.test", "/", "allow")], RULES),
+        examples=frame(examples, "url string, verdict string"),
+    )
+    expected = ["block", "block", "allow", "allow"]
+    assert rows_of(judged, "page_id", "verdict") == list(enumerate(expected))
+
+
+def test_names_that_say_nothing_leave_the_chances_open(frame):
+    random = Random(0)
+    hosts = ["".join(random.choices(ascii_lowercase, k=12)) + ".test" for _ in range(300)]
+    urls = [f"http://{host}/{page}" for host in hosts for page in range(10)]
+    rules = [(host, "/", random.choice(["allow", "block"])) for host in hosts[:200]]
+    judged = filter_urls(frame(list(enumerate(urls)), PAGES), frame(rules, RULES))
+    chances = [row.block_chance for row in judged.where("rule IS NULL").collect()]
+    assert sum(0.1 < chance < 0.9 for chance in chances) > 0.95 * len(chances)
+
+
 def test_block_wins_a_tie_and_one_verdict_teaches_nothing(frame):
     rules = frame([("a.test", None, "allow"), ("A.test", "", "block"), (None, "/", "block")], RULES)
     judged = filter_urls(frame([(1, "http://a.test"), (2, "http://b.test/")], PAGES), rules)

@@ -24,7 +24,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
 # The chance of a character when nothing is known, as if it were one of the printable ASCII ones.
 _BLIND_GUESS = 1 / 96
-# One in so many labelled URLs is left out of the models, to calibrate them.
+# One in so many labelled hosts is left out of the models, to calibrate them.
 _FOLDS = 5
 _LEAST_VARIANCE = 1e-4
 
@@ -40,7 +40,11 @@ class MarkovModels:
 
 
 def filter_urls(
-    pages: DataFrame, rules: DataFrame, order: int = 4, block_from: float = 0.5
+    pages: DataFrame,
+    rules: DataFrame,
+    order: int = 4,
+    block_from: float = 0.5,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``log_ratio``, ``block_chance`` and ``verdict`` to pages.
 
@@ -48,6 +52,8 @@ def filter_urls(
     subdomains if the path starts with its own. The longest that fits decides, and block wins a tie.
     The URLs that rules decide train and calibrate the models; the others are blocked if their
     ``block_chance`` is over ``block_from``. Unless the models saw both verdicts, that chance is 0.
+    ``examples`` are further rows of ``url`` and ``verdict`` to learn from, such as reviewed pages
+    of an earlier crawl. They decide nothing themselves, and those with a null are ignored.
 
     The host follows the first ``://`` and has A-Z in lower case; the path ends before ``?`` or
     ``#``. Both are empty if ``url`` is null or has no ``://``, and then no rule fits. Each distinct
@@ -57,8 +63,10 @@ def filter_urls(
     url = F.coalesce("url", F.lit(""))
     keyed = pages.select(F.struct("*").alias("document"), url.alias("url"), _key(url).alias("key"))
     urls = materialize(_with_rule(keyed.select("key", "url").distinct(), rules))
-    held_out = F.pmod(F.xxhash64("key"), F.lit(_FOLDS)) == 0
-    labelled = F.col("verdict").isNotNull()
+    if examples is not None:
+        urls = urls.unionByName(materialize(_distinct_examples(examples)), allowMissingColumns=True)
+    labelled, held_out = F.col("verdict").isNotNull(), F.col("held_out")
+    urls = urls.withColumn("held_out", _is_held_out(urls.where(labelled)))
     models = fit_models(urls.where(labelled & ~held_out), order)
     scored = store(log_ratios(urls, models).join(urls.drop("url"), "key"))
 
@@ -112,6 +120,23 @@ def _key(url: Column) -> Column:
     return F.unhex(F.md5(url))
 
 
+def _distinct_examples(examples: DataFrame) -> DataFrame:
+    """Their keys are longer than those of pages, so that no page finds an example's verdict."""
+    usable = examples.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+    key = F.concat(_key(F.col("url")), F.col("verdict").cast("binary"))
+    return usable.select(key.alias("key"), "url", "verdict").distinct()
+
+
+def _is_held_out(labelled: DataFrame) -> Column:
+    """Whole hosts are held out, as the models are to judge hosts that they have never seen.
+
+    One host of each verdict always stays, so that a short list leaves neither model empty.
+    """
+    draw = F.xxhash64(_host(F.col("url")))
+    staying = [lowest for _, lowest in labelled.groupBy("verdict").agg(F.min(draw)).collect()]
+    return (F.pmod(draw, F.lit(_FOLDS)) == 0) & ~draw.isin(staying)
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
