@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
 from tests.llm.made_up import odd_documents, prose
-from tripyard.llm.packing import Costs, cheapest_cuts, pack_documents
+from tripyard.llm.packing import Costs, assemble_sequences, cheapest_cuts, pack_documents
 from tripyard.llm.queries import piece_digests
 from tripyard.llm.vocabularies import BytePairs, WordMemo, encode_texts, read_vocabulary
 
@@ -114,5 +114,21 @@ def test_repeats_can_be_kept_apart(frame):
     assert placed == [divmod(n, 3) for n in range(6)]
 
 
+def test_assembled_sequences_hold_all_ids_and_then_the_padding(frame, tokenize):
+    rows = [(None, None), *((n, prose(n, 9 * n)) for n in range(8))]
+    pieces = pack_documents(frame(rows, "doc_id long, text string"), costs=Costs(max_tokens=100))
+    stream, owners = [], []
+    for sequence in assemble_sequences(pieces, pad_id=70_000).orderBy("sequence_id").collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == (sequence.length if sequence.length.bit_count() == 1 else 100)
+        assert set(ids[sequence.length :]) <= {70_000}
+        stream += ids[: sequence.length]
+        for doc_id, length in zip(sequence.doc_ids, np.diff([*sequence.offsets, sequence.length])):
+            owners += [doc_id] * length
+    expected = [(doc_id, token) for doc_id, text in rows for token in tokenize(text) + [1]]
+    assert list(zip(owners, stream, strict=True)) == expected
+
+
 def test_no_documents_give_no_pieces(no_docs):
-    assert pack_documents(no_docs).collect() == []
+    pieces = pack_documents(no_docs)
+    assert pieces.collect() == [] and assemble_sequences(pieces).collect() == []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.arrays import slices
 from tripyard.llm.tasks import each_value, in_pieces, once_per_worker
-from tripyard.llm.vocabularies import BytePairs, WordMemo, encode_texts, read_vocabulary
+from tripyard.llm.vocabularies import TOKEN_ID, BytePairs, WordMemo, encode_texts, read_vocabulary
 from tripyard.operators.joins import shuffle_tasks
 from tripyard.operators.ordering import with_running_totals
 from tripyard.sources.scratch import materialize
@@ -99,6 +99,23 @@ def pack_documents(
     return ordered.mapInArrow(pack, PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
+    """Join the pieces of ``pack_documents`` to one row per sequence, as a trainer reads them.
+
+    ``ids`` holds the ``length`` ids of the pieces and then ``pad_id`` for each token of padding.
+    ``doc_ids`` and ``offsets`` say whose piece starts where, for masking attention across them. A
+    group is a single sequence, so its size is bounded. No pieces give no sequences.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    sizes = F.sum("length").alias("length"), F.max("padding").alias("padding")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
+    all_bytes = ((F.col("length") + F.col("padding")) * TOKEN_ID.itemsize).cast("int")
+    padded = F.rpad(joined, all_bytes, F.lit(np.array(pad_id, TOKEN_ID).tobytes()))
+    places = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    sequences = pieces.groupBy("sequence_id").agg(parts, *sizes)
+    return sequences.select("sequence_id", "length", *places, padded.alias("ids"))
+
+
 def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], max_tokens: int) -> list[int]:
     """The places to cut, from the first to the last, with the least padding plus penalties.
 
