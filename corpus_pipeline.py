@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.llm.line_templates import drop_recurring_lines
-from tripyard.llm.packing import pack_documents
+from tripyard.llm.packing import assemble_sequences, pack_documents
 from tripyard.llm.quality import drop_low_quality
 from tripyard.llm.queries import on_all_cores, piece_digests, production_mix, read_table
 from tripyard.llm.simhash import drop_near_copies
@@ -82,8 +82,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--sequences", action="store_true", help="write padded sequences instead")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+    pieces = run(build_session(), options.data_dir)
+    (assemble_sequences(pieces) if options.sequences else pieces).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
