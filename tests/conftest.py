@@ -1,6 +1,7 @@
 """A local Spark session and the data folders on which jobs are compared with plain SQL."""
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -14,6 +15,15 @@ from tripyard.sources.table import Table
 from tripyard.sources.warehouse import Warehouse
 
 NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+JAVA_OPTIONS = (
+    # The tables are tiny, so the optimising compiler would cost more time than it saves.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages" if sys.platform == "linux" else "",
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
 
 
 @pytest.fixture(scope="session")
@@ -24,8 +34,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Europe/Prague",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        # The tables are tiny, so the optimising compiler would cost more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
     }
     return build_session("local[4,2]", settings)
 
