@@ -80,6 +80,17 @@ def test_odd_documents_are_mixed_to_their_targets(odd_docs):
     assert {row: copies[row] for row in capped} == Counter(2 * capped)
 
 
+@pytest.mark.parametrize("twins", [0, 150])
+def test_rows_that_decide_for_themselves_are_those_of_the_shards(corpus, frame, twins):
+    rows = [(900, None, "en", "b"), (901, " \n", "en", "b"), (None, prose(1), None, "b")]
+    docs = corpus.unionByName(frame(rows + [(7, prose(7, 9), "en", None)] * twins, DOCUMENTS))
+    mix = plan_mix(docs, WEIGHTS | {None: 0.5}, max_epochs=3, seed=5)
+    unsharded = mix.whole_documents(docs, shard_as=None)
+    plan = unsharded._jdf.queryExecution().executedPlan().toString()
+    assert ("hashpartitioning" in plan) == bool(twins)
+    assert rows_of(unsharded) == rows_of(mix.whole_documents(docs).drop("shard"))
+
+
 def test_no_documents_and_no_words(no_docs, texts):
     assert production_mix(no_docs).whole_documents(no_docs).collect() == []
     assert rows_of(production_mix(texts(None)).by_document(), "target", "taken") == [(0.0, 0)]

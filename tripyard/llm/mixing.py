@@ -13,11 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.apportionment import capped_shares, sainte_lague
-from tripyard.llm.documents import DOCUMENT_KEY, numbered, pick_documents, with_text_hash
+from tripyard.llm.documents import DOCUMENT_KEY, numbered, pick_documents, unwrap
+from tripyard.llm.documents import with_text_hash, wrap
 from tripyard.llm.tasks import annotate
 from tripyard.operators.joins import lookup, shuffle_tasks
 from tripyard.operators.ordering import with_running_totals
@@ -42,6 +43,7 @@ class Mix:
     sized: DataFrame
     quotas: DataFrame
     slices: DataFrame
+    seed: int
 
     def by_document(self) -> DataFrame:
         """``sized`` with the number of words ``taken`` from each document, repeats counted."""
@@ -49,13 +51,39 @@ class Mix:
         return self.sized.join(taken, "row", "left").fillna({"taken": 0}).drop("row")
 
     def whole_documents(self, docs: DataFrame, shard_as: str | None = "shard") -> DataFrame:
-        """The planned ``docs`` uncut, once for each slice that has their middle, with its shard."""
+        """The planned ``docs`` uncut, once for each slice that has their middle, with its shard.
+
+        Without ``shard_as`` no text is shuffled: a row can tell from its own draw whether it lies
+        before the end of its source's last quota. Only an end among identical rows needs a join.
+        """
         middle = F.floor(F.col("size") / 2) - F.col("first_word")
         picks = self.slices.where((middle >= 0) & (middle < F.col("words")))
+        if not shard_as:
+            ends = self._last_turns(picks)
+            if not self._parts_twins(ends):
+                return self._taken_until(docs, ends)
         shard = [F.col("shard").alias(shard_as)] if shard_as else []
         picks = picks.select(*DOCUMENT_KEY, "source", *shard)
         return pick_documents(docs, self.sized, picks, also=["source"])
 
+    def _last_turns(self, picks: DataFrame) -> Stored:
+        """For each source, the place on its tape of the last document picked."""
+        last = F.max(F.struct("epoch", _draw(self.seed, "epoch"), "row")).alias("last")
+        ends = picks.groupBy("source").agg(last).select("source", "last.*")
+        return store(ends.toDF("source", "last_epoch", "last_draw", "last_row"))
+
+    def _parts_twins(self, ends: Stored) -> bool:
+        is_twin = _draw(self.seed, "last_epoch") == F.col("last_draw")
+        is_left_out = is_twin & (F.col("row") > F.col("last_row"))
+        return not lookup(self.sized, ends, ["source"], "left_semi", is_left_out).isEmpty()
+
+    def _taken_until(self, docs: DataFrame, ends: Stored) -> DataFrame:
+        worded = wrap(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), "source")
+        is_late = _draw(self.seed, "last_epoch") > F.col("last_draw")
+        turns = F.array_repeat(F.lit(0), F.col("last_epoch").cast("int") - is_late.cast("int"))
+        rows = lookup(worded, ends, ["source"], census=self.sized)
+        return unwrap(rows.select("document", F.explode(turns)), {})
+
 
 def plan_mix(
     docs: DataFrame,
@@ -96,7 +124,7 @@ def plan_mix(
     sized = lookup(rows, sources, ["source"])
     quotas = _quotas(spark, targets, blocks, shards, shard_blocks)
     slices = _slices(_tape(sized, max_epochs, seed), quotas, sources, block_words)
-    return Mix(sized.drop("stride"), quotas, slices)
+    return Mix(sized.drop("stride"), quotas, slices, seed)
 
 
 def _count_words(texts: list[bytes]) -> dict:
@@ -139,13 +167,17 @@ def _apportion(
         yield pa.record_batch(columns, ["shard", "rank", "first_block", "blocks"])
 
 
+def _draw(seed: int, epoch: str) -> Column:
+    return F.xxhash64(F.lit(seed), epoch, *DOCUMENT_KEY)
+
+
 def _tape(sized: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     """Each document in each epoch that its source needs, with the word at which it ends there."""
     epochs = F.least(F.floor(F.col("target") / F.col("source_size")) + 1, F.lit(max_epochs))
     turns = (
         sized.where((F.col("size") > 0) & (F.col("target") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), epochs)))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *DOCUMENT_KEY))
+        .withColumn("draw", _draw(seed, "epoch"))
         .drop("target", "source_size")
     )
     return with_running_totals(turns, ["rank"], ["epoch", "draw", "row"], {"upto": F.col("size")})
