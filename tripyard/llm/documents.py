@@ -59,6 +59,21 @@ def pick_documents(
     return unwrap(picked, {name: F.col(name) for name in picks.columns if name not in keys})
 
 
+def keep_documents(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """One document for each ``DOCUMENT_KEY`` that ``judged`` marks as ``kept`` on any of its rows.
+
+    Only the keys that lose a row are looked up, which in a filter are far fewer than the others.
+    """
+    by_key = judged.groupBy(*DOCUMENT_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    losing = store(by_key.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
+    rows, thinned = wrap(docs), losing.where(F.col("kept"))
+    staying = lookup(rows, losing, DOCUMENT_KEY, "left_anti", census=judged)
+    if not thinned.rows.isEmpty():
+        twins = lookup(rows, thinned, DOCUMENT_KEY, "left_semi", census=judged)
+        staying = staying.unionByName(twins.dropDuplicates(list(DOCUMENT_KEY)))
+    return unwrap(staying, {})
+
+
 def with_components(rows: DataFrame, node: str, links: DataFrame, name: str, tie: str) -> DataFrame:
     """Group ``numbered`` rows whose ``node`` is equal or joined by a chain of links ``a``-``b``.
 

@@ -67,9 +67,7 @@ def group_near_copies(
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The one row of ``docs`` that ``group_near_copies`` keeps of each group, with all columns."""
-    groups = group_near_copies(docs, shingle_words, radius)
-    kept = groups.where("kept").select(*documents.DOCUMENT_KEY)
-    return documents.pick_documents(docs, groups, kept)
+    return documents.keep_documents(docs, group_near_copies(docs, shingle_words, radius))
 
 
 def link_fingerprints(fingerprints: Stored, radius: int, tile_size: int) -> DataFrame:
