@@ -99,6 +99,7 @@ def test_dropping_keeps_whole_rows_and_their_repeats(odd_docs):
     expected = [row for row in odd_documents() if len(words_of(row[1])) >= 50]
     assert kept.schema.simpleString() == odd_docs.schema.simpleString()
     assert Counter(rows_of(kept, "doc_id", "text", "lang", "source")) == Counter(expected)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_no_documents_give_no_rows(no_docs):

@@ -4,7 +4,7 @@ A vocabulary is built from ordinary text. Symbol soup, shouting, wrong encodings
 apart into more, rarer or more monotonous tokens than prose of the same script and language does.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
-from tripyard.llm.documents import DOCUMENT_KEY, unwrap, with_text_hash, wrap
+from tripyard.llm.documents import unwrap
 from tripyard.llm.tasks import annotate, materialize_pass, once_per_worker
 from tripyard.llm.vocabularies import BytePairs, Pieces, WordMemo, read_vocabulary, valid_utf8
 from tripyard.operators.joins import lookup
@@ -93,6 +93,7 @@ def judge_fertility(
     script_bands: Mapping[str, Band] = SCRIPT_BANDS,
     deviations: float = 4.0,
     min_peers: int = 20,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Add ``base_failed``, the first ``reason`` for rejection and ``kept`` to measured rows.
 
@@ -103,9 +104,9 @@ def judge_fertility(
     few peers, whose measures are less certain, and has no edge with under ``min_peers``.
 
     A null ``lang`` is a language like any other, equal rows get equal verdicts, and no rows give
-    none. Only ``lang``, the measures, ``doc_id`` and any ``text_hash`` are carried over.
+    none. Only ``lang``, the measures and the columns in ``carry`` are carried over.
     """
-    carried = {*DOCUMENT_KEY, "lang", *(part.split()[0] for part in MEASURES.split(","))}
+    carried = {*carry, "lang", *(part.split()[0] for part in MEASURES.split(","))}
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     rows = materialize_pass(measured.select([name for name in measured.columns if name in carried]))
@@ -127,12 +128,13 @@ def judge_fertility(
 
 
 def drop_low_quality(docs: DataFrame, **limits) -> DataFrame:
-    """The rows that ``judge_fertility`` keeps under the given limits, with all their columns."""
-    keyed = with_text_hash(docs.select("doc_id", "lang", "text"))
-    judged = judge_fertility(with_fertility(keyed), **limits)
-    keys = [*DOCUMENT_KEY, "lang"]
-    rejected = store(judged.where(~F.col("kept")).select(*keys).distinct())
-    return unwrap(lookup(wrap(docs, "lang"), rejected, keys, "left_anti", census=judged), {})
+    """The rows that ``judge_fertility`` keeps under the given limits, with all their columns.
+
+    Each row is stored beside its measures and meets only the bands, so no text is shuffled.
+    """
+    wrapped = docs.select(F.struct("*").alias("document"), "lang", "text")
+    judged = judge_fertility(with_fertility(wrapped), carry=["document"], **limits)
+    return unwrap(judged.where("kept"), {})
 
 
 def _fit_bands(rows: DataFrame) -> DataFrame:
