@@ -16,6 +16,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tripyard.sources.storage import Storage, unique_name
 
+# For writes that are read only once they have returned; nothing looks for a _SUCCESS file there.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _WORD = 8
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -76,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, write them to scratch and read them back."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

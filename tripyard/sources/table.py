@@ -22,7 +22,7 @@ from tripyard.functions.clock import month_label
 from tripyard.functions.rules import Rules, first_broken
 from tripyard.schemas import LONG, TEXT, schema
 from tripyard.sources.literals import literal_rows
-from tripyard.sources.scratch import Stored, size_metrics
+from tripyard.sources.scratch import NO_MARKER, Stored, size_metrics
 from tripyard.sources.storage import Storage, unique_name
 
 _TAG = re.compile(r"[\w.-]+", re.ASCII)
@@ -191,7 +191,7 @@ class Table:
             highest = F.greatest(F.max("id"), highest)
         written = Observation()
         metrics = highest.alias("max_id"), broken.alias("broken"), *size_metrics(self.columns)
-        writer = rows.observe(written, *metrics).drop("_is_new").write
+        writer = rows.observe(written, *metrics).drop("_is_new").write.options(**NO_MARKER)
         part = f"part={unique_name()}"
         writer.parquet(f"{self.path}/{part}", partitionBy="month" if self.monthly else None)
         if self.monthly:
