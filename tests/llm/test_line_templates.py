@@ -4,17 +4,20 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import odd_documents, prose, words_of
+from tripyard.llm import line_matching
 from tripyard.llm.line_templates import drop_recurring_lines, list_templates
 
 
 def templates(line: str) -> set[tuple]:
-    """The templates of a line with at most ten tokens, where each field is a token."""
+    """All templates of a short line."""
     tokens = words_of(line)
     if any(token.isalpha() for token in tokens):
         tokens = ["<*>" if any(map(str.isdigit, token)) else token for token in tokens]
-    counts = [count for count in range(3) if 10 * (len(tokens) - count) >= 7 * len(tokens)]
+    counts = range(3 * len(tokens) // 10 + 1)
     masks = (mask for count in counts for mask in combinations(range(2, len(tokens)), count))
     return {tuple("<*>" if at in mask else t for at, t in enumerate(tokens)) for mask in masks}
 
@@ -56,6 +59,50 @@ def test_variable_fields_are_generalised(texts):
     assert rows_of(list_templates(docs)) == [(text, 3) for text in sorted(spelled)]
 
 
+def test_only_the_similarity_bounds_the_variable_tokens(texts):
+    def footer(seed: int, value: str, places: range) -> str:
+        words = words_of(prose(seed, 40))
+        return " ".join(value if at in places else word for at, word in enumerate(words))
+
+    twelve, thirteen = range(2, 38, 3), range(2, 40, 3)
+    names = "ann", "bo", "cy"
+    docs = texts(*(f"{footer(1, name, twelve)}\n{footer(2, name, thirteen)}" for name in names))
+    dropped = rows_of(drop_recurring_lines(docs), "doc_id", "dropped_lines")
+    assert dropped == [(0, []), (1, [0]), (2, [0])]
+    assert rows_of(list_templates(docs)) == [(footer(1, "<*>", twelve), 3)]
+
+
+def share_a_template(group: list[list[str]]) -> bool:
+    variable = [at for at, tokens in enumerate(zip(*group)) if len(set(tokens)) > 1]
+    lost = max(sum(not line[at].isdigit() for at in variable) for line in group)
+    return 10 * lost <= 3 * len(group[0])
+
+
+@pytest.mark.parametrize("tile_lines, needed", [(256, 3), (3, 3), (5, 4)])
+def test_scattered_variable_words_match_brute_force(texts, monkeypatch, tile_lines, needed):
+    monkeypatch.setattr(line_matching, "_TILE_LINES", tile_lines)
+    random = Random(2)
+
+    def varied(words: list[str], rate: float) -> list[str]:
+        values = ["ann", "bo", "cy", "7"]
+        tail = [random.choice(values) if random.random() < rate else word for word in words[2:]]
+        return words[:2] + tail
+
+    bases = [(words_of(prose(n, n)), rate) for n, rate in [(8, 0.3), (20, 0.25), (45, 0.2)]]
+    pages = [[varied(*base) for base in bases * 2] for _ in range(14)]
+    gone = defaultdict(set)
+    for base in range(3):
+        places = [(doc_id, number) for doc_id in range(14) for number in (base, base + 3)]
+        for group in combinations(places, needed):
+            if len(dict(group)) == needed and share_a_template([pages[d][n] for d, n in group]):
+                for doc_id, number in group[1:]:
+                    gone[doc_id].add(number)
+    docs = texts(*("\n".join(map(" ".join, page)) for page in pages)).repartition(3)
+    dropped = rows_of(drop_recurring_lines(docs, needed), "doc_id", "dropped_lines")
+    assert dropped == [(doc_id, sorted(gone[doc_id])) for doc_id in range(14)]
+    assert 15 < sum(map(len, gone.values())) < 70
+
+
 def test_whole_copies_count_once_and_emptied_documents_can_go(texts):
     footer = "Sent from my toaster"
     pages = [prose(0)] * 4 + [f"{prose(n)}\n{footer}" for n in (1, 2)] + [f" \n{footer}", " "]

@@ -4,37 +4,31 @@ Lines are parsed like log messages, by a tree of fixed depth (He and others, "Dr
 
 1. Tokens with a digit become the wildcard ``<*>``, unless that would leave no word in the line.
 2. The number of tokens and then the leading tokens lead to a leaf.
-3. The remaining tokens form eight fields, of one token at most in a short line. Lines of a leaf
-   that differ in one or two fields only share the template with wildcards there.
+3. Lines of a leaf share the template with wildcards wherever they differ, as long as each of them
+   keeps the share of its tokens that the similarity asks for.
 
 A log parser does step 3 by comparing each line with its leaf's templates so far. That depends on
-the order of the lines and puts a hot leaf in one task. Here each line names the templates that it
-fits and Spark counts them, which gives the same result however the lines are spread.
-
-A template's id is the exclusive-or of its leaf's and fields' 64-bit hashes. A wildcard hashes to
-zero, so making a field variable is one more exclusive-or and no text is shuffled to find templates.
+the order of the lines and puts a hot leaf in one task. Here equal lines are folded into a variant,
+and each variant searches its leaf (see ``line_matching``), which gives the same result however the
+lines are spread. Tokens are compared by their hashes, so no text is shuffled to find templates.
 """
 
-from collections.abc import Iterable
-from functools import partial, reduce
-from itertools import combinations
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm import arrays
 from tripyard.llm.documents import DOCUMENT_KEY, unwrap, with_text_hash, wrap
+from tripyard.llm.line_matching import WILDCARD, shared_templates
 from tripyard.llm.tasks import annotate, materialize_pass
 from tripyard.operators.joins import lookup
 from tripyard.sources.scratch import materialize, store
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
-_FIELDS = [f"field_{index}" for index in range(8)]
-# Two variable fields leave at least one of these three parts as it is.
-_PARTS = [_FIELDS[0::3], _FIELDS[1::3], _FIELDS[2::3]]
-_LINE = {"line_no": "int", "tokens": "int", "leaf": "long"} | dict.fromkeys(_FIELDS, "long")
+_LINE = {"line_no": "int", "tokens": "int", "leaf": "long", "variant": "long", "hashes": "binary"}
 
 _LETTER, _DIGIT = 1, 2
 _BYTE_KINDS = np.array(
@@ -55,7 +49,7 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template occurs in ``min_documents`` or more documents.
 
-    Fields count as variable only while ``similarity`` of a line's tokens remain. With
+    Any tokens after the leading ones may vary, while ``similarity`` of a line's tokens remain. With
     ``keep_first`` the lowest ``doc_id`` keeps its lines of a template, so that a passage does not
     vanish from the corpus altogether. The column ``report_as`` is added or replaced to list what
     went, by line number from 0. All other columns stay, and so do all rows, unless ``drop_emptied``
@@ -66,8 +60,11 @@ def drop_recurring_lines(
     blank lines are unchanged. Texts and lines of any length are parsed whole.
     """
     lines = materialize_pass(parse_lines(docs, leading_tokens))
-    found = recurring_lines(lines, min_documents, leading_tokens, similarity)
-    doomed = found.where(~F.col("in_first")) if keep_first else found
+    templates = recurring_templates(lines, min_documents, similarity)
+    keeper = F.when(~F.max("preceded"), F.min("first.text_hash")).alias("keeper")
+    recurring = store(templates.groupBy("variant").agg(keeper))
+    found = lookup(lines.drop("hashes"), recurring, ["variant"])
+    doomed = found.where(~F.col("text_hash").eqNullSafe(F.col("keeper"))) if keep_first else found
     numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
     by_document = store(doomed.groupBy(*DOCUMENT_KEY).agg(numbers))
 
@@ -90,10 +87,20 @@ def list_templates(
 ) -> DataFrame:
     """The recurring templates for a person to review: each one's ``text`` and its ``documents``.
 
-    ``<*>`` stands wherever the lines of a template differ.
+    ``<*>`` stands wherever the lines of a template differ. Every recurring line fits at least one
+    of the templates, and ``documents`` counts all distinct texts with a line that fits.
     """
     lines = materialize_pass(parse_lines(docs, leading_tokens))
-    found = store(recurring_lines(lines, min_documents, leading_tokens, similarity).distinct())
+    templates = recurring_templates(lines, min_documents, similarity)
+    hashes = lines.groupBy("variant").agg(F.first("hashes").alias("hashes"))
+    patterns = templates.join(hashes, "variant").select(
+        "leaf", F.coalesce("template", "hashes").alias("pattern")
+    )
+    fitting = lookup(lines, store(patterns.distinct()), ["leaf"], also=_fits_pattern(similarity))
+    template = F.xxhash64("leaf", "pattern").alias("template")
+    fits = materialize(fitting.select(*DOCUMENT_KEY, "line_no", template))
+    counts = fits.groupBy("template").agg(F.count_distinct("text_hash").alias("documents"))
+    found = store(lookup(fits, store(counts), ["template"]))
     by_line = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     texts = with_text_hash(docs.select("doc_id", "text")).select(*DOCUMENT_KEY, by_line)
     tokens = lookup(texts, found, [*DOCUMENT_KEY, "line_no"], census=lines).select(
@@ -107,62 +114,44 @@ def list_templates(
 
 
 def parse_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """One narrow row per line with a token: its document, number, leaf and fields."""
+    """One row per line with a token: its document, number, leaf, variant and tokens' hashes."""
     columns = f"lines array<struct<{', '.join(map(': '.join, _LINE.items()))}>>"
     keyed = with_text_hash(docs.select("doc_id", "text"))
     parsed = annotate(keyed, partial(_parse, leading_tokens=leading_tokens), columns)
     return parsed.select(*DOCUMENT_KEY, F.inline("lines"))
 
 
-def recurring_lines(
-    lines: DataFrame, min_documents: int, leading_tokens: int, similarity: float
-) -> DataFrame:
-    """Each parsed line with each recurring ``template`` that it fits.
+def recurring_templates(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
+    """One or more rows for each ``variant`` of the parsed lines that fits a recurring template.
 
-    ``documents`` is the number of distinct texts with that template, and ``in_first`` tells whether
-    this line's is the first of them.
+    A null ``template`` is the variant itself. ``first`` is the variant's first text, and one of its
+    rows is marked ``preceded`` if it shares any recurring template with a text before that.
     """
-    place = [*DOCUMENT_KEY, "line_no"]
-    wider = F.explode(_generalisations(leading_tokens, similarity)).alias("template")
-    proposals = _with_relatives(lines).select(*place, wider)
-    generalised = materialize(proposals.dropna(subset="template"))
-    fits = lines.select(*place, _hash_of(_FIELDS).alias("template")).unionByName(generalised)
-
-    texts = fits.groupBy("template", "text_hash").agg(F.min("doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), *DOCUMENT_KEY))["text_hash"]
-    templates = texts.groupBy("template").agg(F.count("*").alias("documents"), first.alias("first"))
-    recurring = store(templates.where(F.col("documents") >= min_documents))
-    in_first = (F.col("text_hash") == F.col("first")).alias("in_first")
-    return lookup(fits, recurring, ["template"]).select(*place, "template", "documents", in_first)
-
-
-def _hash_of(fields: Iterable[str]) -> Column:
-    return reduce(lambda total, name: total.bitwiseXOR(F.col(name)), fields, F.col("leaf"))
-
-
-def _with_relatives(lines: DataFrame) -> DataFrame:
-    """The lines that share a part with a different line. Only they can gain from a wildcard."""
-    keys = [F.xxhash64(F.lit(index), _hash_of(part)) for index, part in enumerate(_PARTS)]
-    parts = lines.withColumn("part", F.explode(F.array(*keys)))
-    varies = F.min(_hash_of(_FIELDS)) != F.max(_hash_of(_FIELDS))
-    shared = parts.groupBy("part").agg(varies.alias("varies")).where("varies").select("part")
-    return lookup(parts, store(shared), ["part"], "left_semi").drop("part").distinct()
-
-
-def _generalisations(leading_tokens: int, similarity: float) -> Column:
-    """A line's templates with one or two fields made variable; null where too little remains."""
-    tail = f"greatest(tokens - {leading_tokens}L, 0)"
-    width = {
-        name: f"({tail} * {index + 1} div {len(_FIELDS)} - {tail} * {index} div {len(_FIELDS)})"
-        for index, name in enumerate(_FIELDS)
-    }
-    options = []
-    for variable in [*combinations(_FIELDS, 1), *combinations(_FIELDS, 2)]:
-        is_new = " AND ".join(f"{name} != 0" for name in variable)
-        remaining = " - ".join(["tokens", *map(width.get, variable)])
-        template = " ^ ".join(["leaf", *(name for name in _FIELDS if name not in variable)])
-        options.append(f"IF({is_new} AND {remaining} >= {similarity} * tokens, {template}, NULL)")
-    return F.expr(f"array({', '.join(options)})")
+    variant = ["variant", "leaf", "tokens"]
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
+    place = F.row_number().over(
+        Window.partitionBy("variant").orderBy(F.asc_nulls_last("doc_id"), "text_hash")
+    )
+    texts = lines.groupBy(*variant, "text_hash").agg(F.min("doc_id").alias("doc_id"))
+    # So many texts make any template of the variant recur; further ones cannot change a verdict.
+    earliest = texts.withColumn("place", place).where(F.col("place") <= max(min_documents, 1))
+    folded = earliest.groupBy(*variant).agg(
+        F.min(rank).alias("first"), F.collect_list("text_hash").alias("texts")
+    )
+    variants = materialize(folded.withColumn("needed", F.lit(min_documents)))
+    verbatim = variants.where(F.size("texts") >= F.col("needed")).select(
+        "leaf", "variant", "first", F.lit(False).alias("preceded")
+    )
+    shared = shared_templates(lines, variants, similarity)
+    return shared.unionByName(verbatim, allowMissingColumns=True)
+
+
+def _fits_pattern(similarity: float) -> Column:
+    """Whether a line differs from ``pattern`` at its wildcards only, and at few enough of them."""
+    own, wanted = (f"substring({name}, 4 * at + 1, 4)" for name in ("hashes", "pattern"))
+    differing = f"filter(sequence(0, tokens - 1), at -> {own} != {wanted})"
+    remains = f"tokens - size({differing}) >= {min(similarity, 1)} * tokens"
+    return F.expr(f"{remains} AND forall({differing}, at -> {wanted} = X'{WILDCARD:08x}')")
 
 
 def _parse(texts: list[bytes], leading_tokens: int) -> dict:
@@ -173,22 +162,22 @@ def _parse(texts: list[bytes], leading_tokens: int) -> dict:
     line = arrays.owners(token_offsets)
 
     position = np.arange(len(starts)) - token_offsets[line]
-    hashes = arrays.scramble(position << 32 | arrays.span_hashes(data, starts, ends))
+    hashes = arrays.span_hashes(data, starts, ends)
     kinds = np.bitwise_or.reduceat(_BYTE_KINDS.take(data), starts)
     has_word = arrays.sums(kinds == _LETTER, token_offsets) > 0
-    hashes[(kinds >= _DIGIT) & has_word[line]] = 0
-    prefix = np.append(0, np.bitwise_xor.accumulate(hashes))
+    hashes[(kinds >= _DIGIT) & has_word[line]] = WILDCARD
+    prefix = np.append(0, np.bitwise_xor.accumulate(arrays.scramble(position << 32 | hashes)))
 
     filled = np.flatnonzero(np.diff(token_offsets))
     first, tokens = token_offsets[filled], np.diff(token_offsets)[filled]
     lead = np.minimum(tokens, leading_tokens)
-    steps = np.arange(len(_FIELDS) + 1)[:, None] * (tokens - lead) // len(_FIELDS)
-    marks = prefix[first + lead + steps]
-    leaf = arrays.scramble(-tokens) ^ prefix[first] ^ marks[0]
+    root = arrays.scramble(-tokens) ^ prefix[first]
+    leaf, variant = root ^ prefix[first + lead], root ^ prefix[first + tokens]
+    by_line = arrays.slices(hashes, arrays.offsets_of(tokens)).cast(pa.binary())
 
     first_lines = np.searchsorted(line_starts, offsets)
     text_offsets = np.searchsorted(filled, first_lines)
     line_no = filled - first_lines[arrays.owners(text_offsets)]
-    columns = [line_no.astype(np.int32), tokens.astype(np.int32), leaf, *(marks[:-1] ^ marks[1:])]
+    columns = [line_no.astype(np.int32), tokens.astype(np.int32), leaf, variant, by_line]
     parsed = pa.StructArray.from_arrays(columns, list(_LINE))
     return {"lines": pa.ListArray.from_arrays(text_offsets.astype(np.int32), parsed)}
