@@ -71,6 +71,27 @@ def test_beliefs_are_near_the_exact_marginals(skips, error):
     assert marginals == pytest.approx(exact / exact.sum(axis=0), abs=error)
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("kind", [0, 1])
+def test_a_label_reaches_the_end_of_a_long_chain(kind):
+    evidence = np.repeat([[0], [-0.1]], 500, axis=1)
+    evidence[1, 0] = 20
+    links = [np.empty((2, 0), int)] * 2
+    links[kind] = np.arange(499), np.arange(1, 500)
+    # An entity is followed by another one, and nothing else is.
+    table = np.array([[0, -30], [-30, 0.1]])
+    beliefs, _ = propagate(evidence, links, np.array([table, table]))
+    assert beliefs.argmax(axis=0).sum() == 500
+
+
+def test_messages_that_never_settle_give_a_warning():
+    random = np.random.default_rng(7)
+    evidence, tables = random.normal(size=(3, 9)), 8 * random.normal(size=(2, 3, 3))
+    links = [(np.arange(9 - step), np.arange(step, 9)) for step in (1, 3)]
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        propagate(evidence, links, tables)
+
+
 def test_skip_links_raise_the_held_out_recall():
     examples = tagged_examples(300, seed=1)
     truth = {(n, *span) for n, (_, spans) in enumerate(examples) for span in spans}

@@ -7,6 +7,7 @@ links form loops, and the labels' marginals come from loopy belief propagation.
 """
 
 import unicodedata
+import warnings
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -29,7 +30,7 @@ _STEP = 0.6
 _HINT_ODDS, _CLEAR_ODDS = 1 / 4, 3
 _CERTAIN = np.float32(20)
 _TOLERANCE = 0.02
-_MOST_SWEEPS = 100
+_SWEEPS_PER_MENTION = 100
 
 
 class Tokens(NamedTuple):
@@ -210,6 +211,9 @@ def propagate(
     Within one kind of link a token is at most once on each side. Messages start as if every sender
     were surely no entity, which is true of nearly all. A token sends anew only if that may be wrong
     or its own belief has moved, so the sweeps cost little where a text has no entities.
+
+    Sweeps go on until no token is restless. Around loops messages can also swing for ever; that
+    ends with a ``RuntimeWarning``, after a number of sweeps that grows with the longest chains.
     """
     beliefs, messages, channels = evidence.copy(), [], []
     # The most that being an entity can add to what a token sends, which bounds the starting error.
@@ -226,7 +230,7 @@ def propagate(
             channels.append((link_from, target, np.exp(rows.T), sent, received))
 
     restless = beliefs[1:].max(axis=0, initial=-np.inf) - beliefs[0] + pull > np.log(_TOLERANCE)
-    for _ in range(_MOST_SWEEPS):
+    for _ in _sweeps(links, len(restless)):
         senders = np.flatnonzero(restless)
         if not len(senders):
             break
@@ -244,9 +248,30 @@ def propagate(
             moved = beliefs.take(target[live], 1)
             odds = moved[1:].max(axis=0, initial=-np.inf) - moved[0] - change.min(axis=0)
             restless[target[live]] |= odds + pull[target[live]] > np.log(_TOLERANCE)
+    if restless.any():
+        warnings.warn(f"the labels of {restless.sum()} tokens did not settle", RuntimeWarning, 2)
     return beliefs, messages
 
 
+def _sweeps(links: Sequence[tuple[np.ndarray, np.ndarray]], tokens: int) -> Iterator[int]:
+    """Enough sweeps to cross the longest text and to settle anew at each mention of a word.
+
+    Nearly all texts are done within the first mention's share, so chains are measured only then.
+    """
+    yield from range(_SWEEPS_PER_MENTION)
+    neighbours, *skips = (_longest_chain(left, right, tokens) for left, right in links)
+    yield from range(neighbours + _SWEEPS_PER_MENTION * sum(skips))
+
+
+def _longest_chain(left: np.ndarray, right: np.ndarray, tokens: int) -> int:
+    """The most links in a row, found by doubling each token's stride."""
+    ahead, length = np.arange(tokens), np.zeros(tokens, np.int64)
+    ahead[left], length[left] = right, 1
+    for _ in range(tokens.bit_length()):
+        ahead, length = ahead[ahead], length + length[ahead]
+    return int(length.max(initial=0))
+
+
 def _normalised(logarithms: np.ndarray) -> np.ndarray:
     weights = np.exp(np.maximum(logarithms - logarithms.max(axis=0), -40))
     return weights / weights.sum(axis=0)
