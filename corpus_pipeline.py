@@ -31,17 +31,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines whose template recurs, and the documents that this leaves without a word.
 
-    Null and empty texts pass unchanged, and repeated rows are treated alike.
+    Null and empty texts pass unchanged, and repeated rows are treated alike. Long lines of only two
+    texts go in the next stage: cutting them here would hide a pair of near copies from it.
     """
-    return drop_recurring_lines(docs, report_as=None, drop_emptied=True)
+    return drop_recurring_lines(docs, report_as=None, drop_emptied=True, long_line=None)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each group of near copies.
 
-    Repeated rows are such a group, and so are all null and empty texts together.
+    Repeated rows are such a group, and so are all null and empty texts together. A long line that
+    two of the remaining texts share then stays only in the first; a text left without a word goes.
     """
-    return drop_near_copies(docs, shingle_words=3, radius=3)
+    distinct = materialize(drop_near_copies(docs, shingle_words=3, radius=3))
+    return drop_recurring_lines(distinct, report_as=None, drop_emptied=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

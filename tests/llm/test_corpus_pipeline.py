@@ -34,6 +34,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, odd_docs, frame):
     assert rows_of(pieces, "doc_id") == [row[:1] for row in kept["source_mixing"]]
 
 
+def test_a_passage_of_two_texts_stays_once_and_a_near_copy_goes_whole(spark, texts):
+    passage, long = prose(300, 60).replace("\n", " "), prose(200, 4000)
+    pages = [f"{prose(1)}\n{passage}", f"{prose(2)}\n{passage}", long, f"{long} indeed"]
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, texts(*pages), "unused"))
+    kept = corpus_pipeline.keep_one_of_each(spark, stripped, "unused")
+    assert rows_of(kept, "doc_id", "text") == [(0, pages[0]), (1, prose(2)), (2, long)]
+
+
 def test_no_documents_give_no_pieces(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

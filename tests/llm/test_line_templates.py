@@ -103,6 +103,14 @@ def test_scattered_variable_words_match_brute_force(texts, monkeypatch, tile_lin
     assert 15 < sum(map(len, gone.values())) < 70
 
 
+def test_a_long_line_recurs_from_two_texts_on(texts):
+    short, long, varying, own = (" ".join(words_of(prose(n, n))) for n in (50, 51, 60, 70))
+    first, second = (f"{short}\n{long}\n{varying} {name}" for name in ("ann", "bo"))
+    cleaned = drop_recurring_lines(texts(first, second, second, own, own))
+    expected = [[], [1, 2], [1, 2], [], []]
+    assert rows_of(cleaned, "doc_id", "dropped_lines") == list(enumerate(expected))
+
+
 def test_whole_copies_count_once_and_emptied_documents_can_go(texts):
     footer = "Sent from my toaster"
     pages = [prose(0)] * 4 + [f"{prose(n)}\n{footer}" for n in (1, 2)] + [f" \n{footer}", " "]

@@ -46,9 +46,13 @@ def drop_recurring_lines(
     keep_first: bool = True,
     drop_emptied: bool = False,
     report_as: str | None = "dropped_lines",
+    long_line: int | None = 50,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template occurs in ``min_documents`` or more documents.
 
+    Lines of over ``long_line`` tokens do not coincide by chance, so for them two documents are
+    enough. With None, all lines need ``min_documents``.
+
     Any tokens after the leading ones may vary, while ``similarity`` of a line's tokens remain. With
     ``keep_first`` the lowest ``doc_id`` keeps its lines of a template, so that a passage does not
     vanish from the corpus altogether. The column ``report_as`` is added or replaced to list what
@@ -60,7 +64,7 @@ def drop_recurring_lines(
     blank lines are unchanged. Texts and lines of any length are parsed whole.
     """
     lines = materialize_pass(parse_lines(docs, leading_tokens))
-    templates = recurring_templates(lines, min_documents, similarity)
+    templates = recurring_templates(lines, min_documents, similarity, long_line)
     keeper = F.when(~F.max("preceded"), F.min("first.text_hash")).alias("keeper")
     recurring = store(templates.groupBy("variant").agg(keeper))
     found = lookup(lines.drop("hashes"), recurring, ["variant"])
@@ -83,7 +87,11 @@ def drop_recurring_lines(
 
 
 def list_templates(
-    docs: DataFrame, min_documents: int = 3, leading_tokens: int = 2, similarity: float = 0.7
+    docs: DataFrame,
+    min_documents: int = 3,
+    leading_tokens: int = 2,
+    similarity: float = 0.7,
+    long_line: int | None = 50,
 ) -> DataFrame:
     """The recurring templates for a person to review: each one's ``text`` and its ``documents``.
 
@@ -91,7 +99,7 @@ def list_templates(
     of the templates, and ``documents`` counts all distinct texts with a line that fits.
     """
     lines = materialize_pass(parse_lines(docs, leading_tokens))
-    templates = recurring_templates(lines, min_documents, similarity)
+    templates = recurring_templates(lines, min_documents, similarity, long_line)
     hashes = lines.groupBy("variant").agg(F.first("hashes").alias("hashes"))
     patterns = templates.join(hashes, "variant").select(
         "leaf", F.coalesce("template", "hashes").alias("pattern")
@@ -121,7 +129,9 @@ def parse_lines(docs: DataFrame, leading_tokens: int) -> DataFrame:
     return parsed.select(*DOCUMENT_KEY, F.inline("lines"))
 
 
-def recurring_templates(lines: DataFrame, min_documents: int, similarity: float) -> DataFrame:
+def recurring_templates(
+    lines: DataFrame, min_documents: int, similarity: float, long_line: int | None
+) -> DataFrame:
     """One or more rows for each ``variant`` of the parsed lines that fits a recurring template.
 
     A null ``template`` is the variant itself. ``first`` is the variant's first text, and one of its
@@ -138,7 +148,9 @@ def recurring_templates(lines: DataFrame, min_documents: int, similarity: float)
     folded = earliest.groupBy(*variant).agg(
         F.min(rank).alias("first"), F.collect_list("text_hash").alias("texts")
     )
-    variants = materialize(folded.withColumn("needed", F.lit(min_documents)))
+    is_long = F.lit(False) if long_line is None else F.col("tokens") > long_line
+    needed = F.when(is_long, min(min_documents, 2)).otherwise(min_documents)
+    variants = materialize(folded.withColumn("needed", needed))
     verbatim = variants.where(F.size("texts") >= F.col("needed")).select(
         "leaf", "variant", "first", F.lit(False).alias("preceded")
     )
