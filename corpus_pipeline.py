@@ -17,7 +17,7 @@ from tripyard.llm.quality import drop_low_quality
 from tripyard.llm.queries import on_all_cores, piece_digests, production_mix, read_table
 from tripyard.llm.simhash import drop_near_copies
 from tripyard.session import build_session
-from tripyard.sources.scratch import materialize
+from tripyard.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Repeated rows are such a group, and so are all null and empty texts together. A long line that
     two of the remaining texts share then stays only in the first; a text left without a word goes.
     """
-    distinct = materialize(drop_near_copies(docs, shingle_words=3, radius=3))
+    distinct = drop_near_copies(docs, shingle_words=3, radius=3)
     return drop_recurring_lines(distinct, report_as=None, drop_emptied=True)
 
 
@@ -73,10 +73,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in the data folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents.parquet`` in the data folder.
+
+    Once a stage's result is written, its intermediate tables and the result before it are freed.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = materialize(stage(spark, docs, sf_dir), f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 

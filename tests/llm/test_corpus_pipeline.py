@@ -4,12 +4,14 @@ import hashlib
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.made_up import DOCUMENTS, prose
 from tripyard.llm import queries
+from tripyard.sources import scratch
 from tripyard.sources.scratch import materialize
 
 
@@ -42,6 +44,25 @@ def test_a_passage_of_two_texts_stays_once_and_a_near_copy_goes_whole(spark, tex
     assert rows_of(kept, "doc_id", "text") == [(0, pages[0]), (1, prose(2)), (2, long)]
 
 
+def stored_columns(folder) -> set[str]:
+    return {name for path in folder.rglob("*.parquet") for name in pq.read_schema(path).names}
+
+
+def test_dedup_leaves_no_copy_of_texts_or_tokens_behind(spark, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    kept = corpus_pipeline.keep_one_of_each(spark, texts(prose(1), prose(1)), "unused")
+    assert rows_of(kept, "doc_id", "text") == [(0, prose(1))]
+    assert stored_columns(tmp_path) & {"dropped", "text", "hashes"} == {"dropped"}
+
+
+def test_a_run_keeps_only_its_result(spark, texts, tmp_path, monkeypatch):
+    texts(prose(1), prose(2)).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"{tmp_path}/scratch")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert set(rows_of(pieces, "doc_id")) == {(0,), (1,)}
+    assert stored_columns(tmp_path / "scratch") == set(pieces.columns)
+
+
 def test_no_documents_give_no_pieces(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import rows_of
 from tests.conftest import NO_BROADCASTS
-from tests.examples import MONDAY, trip
+from tests.examples import MONDAY, drop_file, record, trip
 from tripyard.operators.bloom import filter_size
 from tripyard.operators.joins import BROADCAST_SETTING, salted_join
 from tripyard.operators.merging import possible_matches
 from tripyard.plans.ingest.backlog import run_clean_trips
 from tripyard.plans.ingest.chunks import run_chunk_split
+from tripyard.plans.ingest.drop_folder import _new_trips
 from tripyard.plans.quality.timeliness import run_late_arrivals
 from tripyard.plans.reports import demand, sources
 from tripyard.plans.spatial import areas, similarity
-from tripyard.schemas import TRIP_FIELDS, TRIP_KEY, TRIP_VALUES
+from tripyard.schemas import STAGED_TRIPS, TRIP_FIELDS, TRIP_KEY, TRIP_VALUES
 from tripyard.session import session_settings
+from tripyard.sources.deliveries import EXPORTED, NUMBERED, PLAIN
+from tripyard.sources.lines import scan_in_fixed_splits
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
@@ -93,3 +96,24 @@ def test_a_salted_join_shuffles_each_side_once(spark, as_if_large, how):
     facts = spark.range(8000).selectExpr("id", "id % 3 AS key")
     plan = plan_of(salted_join(facts, spark.range(400).toDF("key"), ["key"], how))
     assert plan.count("Exchange") == len(re.findall("Exchange .*_salt", plan)) == 2
+
+
+@pytest.mark.parametrize("layout", [PLAIN, NUMBERED, EXPORTED])
+def test_lines_are_parsed_by_methods_that_the_jvm_compiles(spark, tmp_path, capsys, layout):
+    drop_file(tmp_path, "1_a.csv", record(1))
+    parsed = layout.parse(scan_in_fixed_splits(spark, f"{tmp_path}/consume"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        parsed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot only interprets a method of more bytes than this.
+    assert 0 < max(map(int, sizes)) <= 8000
+
+
+def test_a_load_drops_known_trips_before_it_ranks_the_others(warehouse, frame, as_if_large):
+    warehouse.trips.append(frame([trip(1)], TRIP_VALUES))
+    files = [(trip(1), 1), (trip(2, "a"), 1), (trip(2, "a"), 1), (trip(2, "b"), 1), (trip(2), 2)]
+    staged = frame([(None, *values, file_id) for values, file_id in files], STAGED_TRIPS)
+    new = _new_trips(warehouse, staged)
+    plan = plan_of(new)
+    assert plan.rindex("Window") < plan.index("LeftAnti") and plan.count("Sort [") == 3
+    assert rows_of(new, "file_id", *TRIP_FIELDS) == [(1, *trip(2, "a")), (1, *trip(2, "b"))]

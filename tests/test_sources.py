@@ -1,5 +1,6 @@
 """Stored tables, scratch space, the inbox, CSV files and the SQL database."""
 
+import os
 import random
 from contextlib import nullcontext
 from pathlib import Path
@@ -18,7 +19,7 @@ from tripyard.session import session_settings
 from tripyard.sources.csv_files import publish_csv, read_csv, write_csv
 from tripyard.sources.database import PROPERTY_PREFIX, TIMES_SETTING, URL_SETTING, Database
 from tripyard.sources.database import embedded_database, session_database
-from tripyard.sources.inbox import Inbox
+from tripyard.sources.inbox import CLAIM_SETTING, Inbox
 from tripyard.sources.lines import number_lines, scan_in_fixed_splits, scan_lines, survey_splits
 from tripyard.sources.scratch import materialize, scratch_scope, shared_root, store
 from tripyard.sources.storage import Storage
@@ -251,3 +252,33 @@ def test_a_callers_database_gets_exact_times_in_any_zone(spark, frame, mode, col
         zones.setDefault(usual_zone)
     assert rows_of(stored) == rows
     assert dict(spark.read.jdbc(url, "trips").dtypes)["datetime"] == column_type
+
+
+@pytest.mark.parametrize("settings, sizes", [({}, [2, 8, 10]), ({CLAIM_SETTING: 5}, [5] * 4)])
+def test_claims_grow_with_a_backlog_unless_fixed(spark, tmp_path, monkeypatch, settings, sizes):
+    monkeypatch.setattr("tripyard.sources.inbox.DEFAULT_FILES_PER_CLAIM", 2)
+    for number in range(20):
+        drop_file(tmp_path, f"{number:02}.csv")
+    with session_settings(spark, settings):
+        inbox = Inbox(spark, str(tmp_path), r".*\.csv")
+    claimed = []
+    for claim in inbox.claims():
+        claimed.append(rows_of(claim.files))
+        inbox.archive(claim)
+    assert list(map(len, claimed)) == sizes
+    assert sum(claimed, []) == [(number + 1, f"{number:02}.csv") for number in range(20)]
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://", None])
+def test_files_are_listed_and_moved_alike_by_any_path(spark, tmp_path, monkeypatch, prefix):
+    names = ["a b.csv", "inner/100%25.csv"]
+    for name in names:
+        drop_file(tmp_path, name)
+    root = os.path.relpath(tmp_path) if prefix is None else f"{prefix}{tmp_path}"
+    storage, sent = Storage(spark, root), []
+    to_jvm = storage._path
+    monkeypatch.setattr(storage, "_path", lambda path: sent.append(path) or to_jvm(path))
+    assert sorted(storage.walk(f"{root}/consume")) == names
+    storage.move_all((f"{root}/consume/{name}", f"{root}/done/{name}") for name in names)
+    assert sorted(storage.walk(root)) == [f"done/{name}" for name in names]
+    assert any(path.endswith(".csv") for path in sent) == (prefix is None)

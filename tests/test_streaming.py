@@ -156,3 +156,22 @@ def test_files_are_overdue_until_a_timely_load_is_known(warehouse, arrive):
 
     assert step([1], [attempt(1, 2, "success", minutes=61)]) == [(1, None)]
     assert step([2], [attempt(2, 1, "success", minutes=60)]) == [(2, 3660)]
+
+
+def test_a_batch_of_many_files_starts_no_task_per_file(spark, warehouse, tmp_path, monkeypatch):
+    for number in range(60):
+        drop_file(tmp_path, f"{number}.csv", record(number))
+    job, queries = LandTrips(warehouse), []
+    start = job.start
+
+    def recording(*arguments, **options):
+        queries.append(start(*arguments, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(job, "start", recording)
+    job.watch(str(tmp_path), once=True)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(queries[0].runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for each in jobs for stage in each.stageIds))
+    assert max(stage.numTasks for stage in stages) < 20
+    assert job.table.read().count() == 60

@@ -25,7 +25,7 @@ from tripyard.llm.documents import DOCUMENT_KEY, unwrap, with_text_hash, wrap
 from tripyard.llm.line_matching import WILDCARD, shared_templates
 from tripyard.llm.tasks import annotate, materialize_pass
 from tripyard.operators.joins import lookup
-from tripyard.sources.scratch import materialize, store
+from tripyard.sources.scratch import materialize, scratch_path, scratch_scope, store
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
 _LINE = {"line_no": "int", "tokens": "int", "leaf": "long", "variant": "long", "hashes": "binary"}
@@ -63,17 +63,22 @@ def drop_recurring_lines(
     document dedup. Null ids come last, and ties go by a hash of the text. Null and empty texts and
     blank lines are unchanged. Texts and lines of any length are parsed whole.
     """
-    lines = materialize_pass(parse_lines(docs, leading_tokens))
-    templates = recurring_templates(lines, min_documents, similarity, long_line)
-    keeper = F.when(~F.max("preceded"), F.min("first.text_hash")).alias("keeper")
-    recurring = store(templates.groupBy("variant").agg(keeper))
-    found = lookup(lines.drop("hashes"), recurring, ["variant"])
-    doomed = found.where(~F.col("text_hash").eqNullSafe(F.col("keeper"))) if keep_first else found
-    numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
-    by_document = store(doomed.groupBy(*DOCUMENT_KEY).agg(numbers))
+    spark = docs.sparkSession
+    verdict_path = scratch_path(spark, "rows")
+    # The parsed lines are about as large as the texts, so only the verdicts outlast this block.
+    with scratch_scope(spark):
+        lines = materialize_pass(parse_lines(docs, leading_tokens))
+        templates = recurring_templates(lines, min_documents, similarity, long_line)
+        keeper = F.when(~F.max("preceded"), F.min("first.text_hash")).alias("keeper")
+        recurring = store(templates.groupBy("variant").agg(keeper))
+        doomed = lookup(lines.drop("hashes"), recurring, ["variant"])
+        if keep_first:
+            doomed = doomed.where(~F.col("text_hash").eqNullSafe(F.col("keeper")))
+        numbers = F.sort_array(F.collect_set("line_no")).alias("dropped")
+        by_document = store(doomed.groupBy(*DOCUMENT_KEY).agg(numbers), verdict_path)
 
     text, dropped = F.col("document.text"), F.col("dropped")
-    rows = lookup(wrap(docs), by_document, DOCUMENT_KEY, "left", census=lines)
+    rows = lookup(wrap(docs), by_document, DOCUMENT_KEY, "left")
     rows = rows.withColumn("lines", F.when(dropped.isNotNull(), F.split(text, "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
     shortened = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
