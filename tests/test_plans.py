@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.comparing import rows_of
 from tests.conftest import NO_BROADCASTS
 from tests.examples import MONDAY, drop_file, record, trip
+from tripyard.operators import merging
 from tripyard.operators.bloom import filter_size
 from tripyard.operators.joins import BROADCAST_SETTING, salted_join
 from tripyard.operators.merging import possible_matches
@@ -91,6 +92,20 @@ def test_a_large_batch_still_narrows_the_months_of_its_late_trips(spark, warehou
     assert rows_of(narrowed, *TRIP_FIELDS) == sorted([trip(7, time=late), *map(trip, range(50))])
 
 
+def test_trips_of_new_months_take_no_room_in_the_filter(warehouse, frame, monkeypatch):
+    late, sift, filters = "2017-01-01 00:00:00", merging.sift, []
+
+    def recording(rows: DataFrame, wanted: DataFrame, key, capacity: int) -> DataFrame:
+        filters.append((wanted.count(), capacity))
+        return sift(rows, wanted, key, capacity)
+
+    monkeypatch.setattr(merging, "sift", recording)
+    warehouse.trips.append(frame([trip(ride, time=late) for ride in range(9)], TRIP_VALUES))
+    batch = frame([trip(7, time=late), *map(trip, range(100))], TRIP_VALUES)
+    narrowed = possible_matches(warehouse.trips, batch, TRIP_KEY)
+    assert filters == [(1, 1)] and rows_of(narrowed, *TRIP_FIELDS) == [trip(7, time=late)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_shuffles_each_side_once(spark, as_if_large, how):
     facts = spark.range(8000).selectExpr("id", "id % 3 AS key")
