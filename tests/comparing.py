@@ -1,6 +1,7 @@
 """Comparing a Spark result with DuckDB's, whatever the order of the rows."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -74,3 +75,9 @@ def _is_close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def most_in_a_task(rows: DataFrame) -> int:
+    """The number of rows in the fullest partition."""
+    placed = rows.selectExpr("spark_partition_id()", "*").collect()
+    return max(Counter(row[0] for row in placed).values())
