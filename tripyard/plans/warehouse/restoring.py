@@ -12,8 +12,10 @@ from tripyard.operators.cleaning import clean_or_refuse, split_by_problem, to_tr
 from tripyard.operators.joins import lookup
 from tripyard.operators.merging import narrow_to_batch, unseen
 from tripyard.operators.ordering import keep_first
+from tripyard.operators.sizing import task_settings
 from tripyard.plans.ingest.status import FAILED_FILES, failed_files
 from tripyard.schemas import ARRIVAL_ORDER, REJECTED_RECORDS, TEXT, TRIP_FIELDS, TRIP_KEY, schema
+from tripyard.session import session_settings
 from tripyard.sources.deliveries import EXPORTED
 from tripyard.sources.inputs import read_input
 from tripyard.sources.lines import scan_in_fixed_splits
@@ -38,7 +40,7 @@ def restore_from_export(warehouse: Warehouse, location: str) -> DataFrame:
     with scratch_scope(spark):
         scanned = scan_in_fixed_splits(spark, folder, named_by="file_path")
         records = EXPORTED.parse(scanned, file_id=F.xxhash64("file_name"))
-        trips, refused, _ = clean_or_refuse(records, load_rules())
+        trips, refused, parsed = clean_or_refuse(records, load_rules())
 
         listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         paths = listing.select(F.xxhash64("_metadata.file_path").alias("file_id"), "path")
@@ -52,7 +54,8 @@ def restore_from_export(warehouse: Warehouse, location: str) -> DataFrame:
 
         warehouse.table("restore_quarantine", REJECTED_RECORDS).replace(refused)
         distinct, present = trips.select(*TRIP_FIELDS).distinct(), warehouse.trips.read()
-        warehouse.trips.append(unseen(distinct, present, TRIP_FIELDS, null_safe=True))
+        with session_settings(spark, task_settings(spark, parsed.size)):
+            warehouse.trips.append(unseen(distinct, present, TRIP_FIELDS, null_safe=True))
     return warehouse.trips.read()
 
 
